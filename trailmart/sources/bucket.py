@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +25,28 @@ class DateRange:
 
     @classmethod
     def parse(cls, start_date: str, end_date: str) -> DateRange:
-        return cls(_parse_date(start_date), _parse_date(end_date))
+        return cls(parse_date(start_date), parse_date(end_date))
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, keyed by their path from there.
+    """The files below ``root``, keyed by their path from there, except names that start with '.' or '_'.
 
     A filter on the key skips files before they are opened, and content is read only if it is selected.
-    Spark does not see empty files, nor names that start with a dot or an underscore.
     """
-    return _as_objects(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root), root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    scanned = _as_objects(files.withColumn("uri", F.col("_metadata.file_path")), root)
+    # Spark lists empty files but does not scan them. They are failed uploads, which the report must name.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())})).selectExpr(
+        "uri", "timestamp_micros(0) AS modificationTime", "0L AS length", "X'' AS content"
+    )
+    return scanned.unionByName(_as_objects(listed, root).join(scanned, "object_key", "left_anti"))
 
 
 def stream_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``read_folder`` as a stream. Each key arrives once; a replaced file is left to the next daily run."""
+    """``read_folder`` as a stream. Each key arrives once; replaced and empty files are left to a daily run."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true")
-    return _as_objects(reader.option("maxFileAge", "36500d").load(root), root)
+    files = reader.option("maxFileAge", "36500d").load(root)
+    return _as_objects(files.withColumn("uri", F.col("_metadata.file_path")), root)
 
 
 def list_objects(objects: DataFrame, dates: DateRange) -> DataFrame:
@@ -55,8 +62,8 @@ def list_objects(objects: DataFrame, dates: DateRange) -> DataFrame:
 
 def _as_objects(files: DataFrame, root: str) -> DataFrame:
     folder = re.sub(r"^\w+:/*", "", Files(files.sparkSession, root).qualified(root)).rstrip("/")
-    # The metadata path is a URI, in which a plus sign stands for itself.
-    path = r"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), r'^\w+:/*', '')"
+    # In a URI's path a plus sign stands for itself.
+    path = r"regexp_replace(url_decode(replace(uri, '+', '%2B')), r'^\w+:/*', '')"
     return files.selectExpr(
         f"substring({path}, {len(folder) + 2}) AS object_key",
         "timestamp_ntz'1970-01-01' + unix_micros(modificationTime) * interval 1 microsecond AS last_modified",
@@ -65,7 +72,7 @@ def _as_objects(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _parse_date(text: str) -> date:
+def parse_date(text: str) -> date:
     parts = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)", text, re.ASCII)
     if parts is None:
         raise ValueError(f"{text!r} is not written as year-month-day")
