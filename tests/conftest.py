@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import settings, write_tables
+from tests.helpers import AS_IF_LARGE, settings, write_tables
 from tests.messy_shop import messy_tables
-from trailmart.operators.skew import HOT_KEY_ROWS_SETTING
 from trailmart.session import build_session
 from trailmart.storage.warehouse import Warehouse
 
@@ -16,7 +15,9 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # The jobs are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",
@@ -39,7 +40,7 @@ def sample_dir(data_root):
 
 @pytest.fixture(scope="session")
 def large_dir(data_root):
-    """Enough rows to judge a model by."""
+    """Enough rows to measure a model by."""
     return str(data_root / "sf0.1")
 
 
@@ -55,13 +56,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: hot keys, shuffled joins and several partitions."""
-    large = {
-        HOT_KEY_ROWS_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -57,12 +57,13 @@ def _add_click(tables, chance, click, events):
         )
         for _ in range(chance.choices([0, 1, 2], [5, 90, 5])[0]):
             path = chance.choice(PATHS)
+            referers = ["https://find.example/?q", f"https://shop.example{PRODUCTS[number % 5]}", None]
             tables["location"].append(
                 {
                     "event_id": event,
                     "page_url": path and f"https://shop.example{path}{chance.choice(['', '', '?q=1#x', '#a?b'])}",
                     "page_url_path": path,
-                    "referer_url": chance.choice(["https://find.example/?q", f"https://shop.example{PRODUCTS[number % 5]}", None]),
+                    "referer_url": chance.choice(referers),
                     "utm_source": source if chance.random() < 0.8 else chance.choice(SOURCES),
                     "utm_campaign": campaign,
                 }
@@ -115,8 +116,8 @@ def _objects(tables):
         return zipped({**visit(name), "more/geo_events.jsonl": b'{"click_id": "x"}\n' + line + b"\n"})
 
     odd_members = {
-        "out/device_events_and_geo_events.jsonl": b'{"click_id": "c1", "geo_latitude": 0.00050, "geo_longitude": 1E2}\r\n',
-        "geo_events_2.jsonl": b' {"click_id": "c2", "ip_address": [1, {"a": 2.0}], "geo_country": 1, "geo_country": null}',
+        "out/device_events_and_geo_events.jsonl": b'{"geo_latitude": 0.00050, "geo_longitude": 1E2}\r\n',
+        "geo_events_2.jsonl": b' {"ip_address": [1, {"a": 2.0}], "geo_country": 1, "geo_country": null}',
         "device_events.jsonl": json_lines(
             {"click_id": "monitor", "device_type": "Watch", "device_is_mobile": "yes", "os": True, "OS": "x"},
             *({"click_id": f"c{number}", "device_type": "", "device_is_mobile": True} for number in range(20)),

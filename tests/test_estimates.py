@@ -87,7 +87,8 @@ def test_heavy_urls(spark, data_dir):
 def test_time_to_purchase(spark, data_dir):
     sorted_waits = statement("""
         SELECT device_type, list(wait ORDER BY wait)
-        FROM (SELECT click_id, (epoch_us(min(event_time) FILTER (is_purchase)) - epoch_us(min(event_time))) / 1e6 AS wait
+        FROM (SELECT click_id,
+                     (epoch_us(min(event_time) FILTER (is_purchase)) - epoch_us(min(event_time))) / 1e6 AS wait
               FROM page_views GROUP BY click_id HAVING bool_or(is_purchase))
         LEFT JOIN click_devices USING (click_id) GROUP BY device_type""")
     waits = dict(run_sql(data_dir, sorted_waits).fetchall())

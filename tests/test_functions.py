@@ -98,7 +98,8 @@ def test_values_that_are_not_text_are_read_as_written(spark):
 
 def damaged_lines(count):
     chance = random.Random(3)
-    sound = ['{"a": "x\\n\\u00e9", "b": -1.5e3, "c": [true, null, {"a": ""}]}', '{"a":"1","z":"é"}', "{}", "[{}]", '"a"', "10"]
+    nested = '{"a": "x\\n\\u00e9", "b": -1.5e3, "c": [true, null, {"a": ""}]}'
+    sound = [nested, '{"a":"1","z":"é"}', "{}", "[{}]", '"a"', "10"]
     pieces = [*'{}[]",:\\ \t\r\x00\x1c\xa0﻿0-.e/\'', "{}", "NaN", "null", "//", '],"x":[']
     for _ in range(count):
         line = chance.choice(sound)
@@ -108,7 +109,7 @@ def damaged_lines(count):
         yield line.encode(chance.choice(["utf-8"] * 9 + ["latin-1"]), "ignore")
 
 
-def test_lines_are_judged_like_a_strict_json_parser_judges_them(spark):
+def test_lines_get_the_faults_that_a_strict_json_parser_finds(spark):
     lines = sorted(set(damaged_lines(20_000)))
     rows = spark.createDataFrame([(line,) for line in lines], "line binary").withColumn("text", decoded(F.col("line")))
     rows = rows.withColumn("json", literals_as_text(F.col("text")))

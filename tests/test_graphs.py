@@ -46,7 +46,8 @@ def test_page_importance_solves_the_page_rank_equations(spark, data_dir):
     for (source, target), count in Counter(links).items():
         weights[urls.index(target), urls.index(source)] = count
     spread = np.where(weights.any(axis=0), weights, 1)
-    scores = np.linalg.solve(np.eye(len(urls)) - 0.85 * spread / spread.sum(axis=0), np.full(len(urls), 0.15) / len(urls))
+    jumps = np.full(len(urls), 0.15) / len(urls)
+    scores = np.linalg.solve(np.eye(len(urls)) - 0.85 * spread / spread.sum(axis=0), jumps)
     expected = zip(urls, scores.tolist(), weights.sum(axis=1).astype(int).tolist())
     assert_same_rows(journeys.page_importance(spark, data_dir), expected)
 

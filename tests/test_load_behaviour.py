@@ -72,15 +72,15 @@ def test_a_file_is_replaced_only_by_a_sound_new_delivery(warehouse, bucket):
 
 def test_a_stop_inside_a_batch_shows_nothing_of_it_and_finished_batches_are_kept(spark, warehouse, bucket, monkeypatch):
     objects = bucket(*(delivery(name, name) for name in "abcde"))
-    judge, calls = loader.judge_objects, []
+    outcomes, calls = loader.object_outcomes, []
 
     def stop_in_second_batch(notes):
         calls.append(notes)
         if len(calls) == 2:
             raise InterruptedError
-        return judge(notes)
+        return outcomes(notes)
 
-    monkeypatch.setattr(loader, "judge_objects", stop_in_second_batch)
+    monkeypatch.setattr(loader, "object_outcomes", stop_in_second_batch)
     with pytest.raises(InterruptedError):
         loader.load_date_range(warehouse, objects, OCTOBER, batch_size=2)
     assert stored_events(warehouse) == ["a", "b"]

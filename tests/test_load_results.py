@@ -16,7 +16,9 @@ def loaded_folder(data_dir, tmp_path):
     """A folder with the raw tables as they should be after the load."""
     before, brought = plain_loader.load(data_dir)
     files = (before | brought).items()
-    tables = {name: [row for (table, _), rows in files if table is spec for row in rows] for name, spec in TABLES.items()}
+    tables = {
+        name: [row for (table, _), rows in files if table is spec for row in rows] for name, spec in TABLES.items()
+    }
     return write_tables(tmp_path / "expected", **tables)
 
 
@@ -65,7 +67,8 @@ def test_backfill_counts_each_request_on_its_own_and_stores_files_once(spark, da
         failed = sum(not each.sound for each in selected)
         brought = {(table, each.key): rows for each in selected if each.sound for table, rows in each.rows().items()}
         files |= brought
-        expected.append((request_id, "failed" if failed else "done", len(selected), failed, sum(map(len, brought.values()))))
+        rows_loaded = sum(map(len, brought.values()))
+        expected.append((request_id, "failed" if failed else "done", len(selected), failed, rows_loaded))
 
     assert_same_rows(loading.backfill_load_requests(spark, data_dir, warehouse_dir=warehouse.root), expected)
     stored = loading.raw_rows(warehouse).groupBy("raw_table", "input_file_name").count()
@@ -74,7 +77,8 @@ def test_backfill_counts_each_request_on_its_own_and_stores_files_once(spark, da
 
 def test_merged_mart_equals_a_rebuild_and_merges_only_once(spark, data_dir, warehouse, tmp_path):
     statement, expected_dir = marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG, loaded_folder(data_dir, tmp_path)
-    old, new = ({row[:3]: row[3:] for row in run_sql(folder, statement).fetchall()} for folder in (data_dir, expected_dir))
+    old = {row[:3]: row[3:] for row in run_sql(data_dir, statement).fetchall()}
+    new = {row[:3]: row[3:] for row in run_sql(expected_dir, statement).fetchall()}
     expected = [
         (*key, "delete" if key not in new else "update" if key in old else "insert", *new.get(key, (0, 0)))
         for key in old | new
@@ -143,7 +147,8 @@ def test_key_drift_counts_values_nulls_and_absences(spark, data_dir):
         for key in set(table.json_keys).union(*objects):
             given = [each[key] for each in objects if key in each]
             nulls = given.count(None)
-            expected.append((table.name, key, key in table.json_keys, len(given) - nulls, nulls, len(objects) - len(given)))
+            counts = (len(given) - nulls, nulls, len(objects) - len(given))
+            expected.append((table.name, key, key in table.json_keys, *counts))
     assert_same_rows(loading.json_key_drift(spark, data_dir), expected)
 
 

@@ -27,7 +27,11 @@ def other_future_dir(sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("query", "outcome"),
-    [(models.purchase_propensity, "bought"), (models.product_recommendations, ""), (models.hourly_traffic_forecast, "actual")],
+    [
+        (models.purchase_propensity, "bought"),
+        (models.product_recommendations, ""),
+        (models.hourly_traffic_forecast, "actual"),
+    ],
 )
 def test_predictions_do_not_depend_on_what_happens_later(spark, sample_dir, other_future_dir, query, outcome):
     def predictions(folder):
@@ -40,7 +44,8 @@ def test_predictions_do_not_depend_on_what_happens_later(spark, sample_dir, othe
 def test_propensity_scores_every_later_click(spark, data_dir):
     result = models.purchase_propensity(spark, data_dir)
     later_clicks = statement(f"""
-        SELECT click_id, bool_or(is_purchase) AS bought FROM page_views GROUP BY ALL HAVING min(event_time) >= {SPLIT}""")
+        SELECT click_id, bool_or(is_purchase) AS bought FROM page_views
+        GROUP BY click_id HAVING min(event_time) >= {SPLIT}""")
     assert_matches_sql(result.where("probability BETWEEN 0 AND 1").drop("probability"), data_dir, later_clicks)
 
 
@@ -149,11 +154,12 @@ def test_monitors_and_crawlers_are_told_from_people_and_left_out_of_the_mart(spa
         *visit("polite", 2, 60, 2, "Indexbot/1.0 (+https://index.example)"),
     ]
     everyone = write_tables(tmp_path / "all", **dict.fromkeys(["browser", "location", "device"], people + programs))
-    verdicts = {row.click_id: row.is_automated for row in models.detect_automated_clicks(spark, everyone).collect()}
-    assert verdicts == {row["click_id"]: False for row in people} | {row["click_id"]: True for row in programs}
+    flags = {row.click_id: row.is_automated for row in models.detect_automated_clicks(spark, everyone).collect()}
+    assert flags == {row["click_id"]: False for row in people} | {row["click_id"]: True for row in programs}
 
     only_people = write_tables(tmp_path / "people", **dict.fromkeys(["browser", "location", "device"], people))
-    assert_matches_sql(marts.human_events_mart(spark, everyone), only_people, marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG)
+    human_mart = marts.human_events_mart(spark, everyone)
+    assert_matches_sql(human_mart, only_people, marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG)
 
 
 def test_only_the_site_monitor_of_the_sample_is_flagged(spark, sample_dir):

@@ -37,7 +37,7 @@ def largest_partition_share(rows):
 def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, how, nulls_match):
     labels = {"hot": "a", None: "b", "7": "c", "absent": "d"}
     dimension = spark.createDataFrame(list(labels.items()), "key string, label string")
-    joined = lookup(skewed.select("key", "id"), dimension, find_hot_keys(skewed, "key"), how, nulls_match)
+    joined = lookup(skewed.select("key", "id"), dimension, find_hot_keys(skewed, "key"), how, nulls_match=nulls_match)
     found = [(key, id, labels.get(key) if key or nulls_match else None) for key, _, id, _ in skewed.collect()]
     assert_same_rows(joined, [row for row in found if row[2] or how == "left"])
     assert largest_partition_share(joined) < 0.35
@@ -64,9 +64,9 @@ def test_equal_rows_are_spread_over_tasks_and_still_numbered_one_by_one(spark):
 
 
 def test_least_row_never_mixes_rows(spark):
-    rows = [("a", None, "1", "p"), ("a", "x", None, "q"), ("a", "x", "9", "r"), ("b", None, None, "s"), (None, "", "1", "t")]
-    least = least_row(spark.createDataFrame(rows, "key string, one string, two string, rest string"), "key", ["one", "two"])
-    assert_same_rows(least, rows[2:])
+    kept = [("a", "x", "9", "r"), ("b", None, None, "s"), (None, "", "1", "t")]
+    rows = spark.createDataFrame([("a", None, "1", "p"), ("a", "x", None, "q"), *kept], ["key", "one", "two", "rest"])
+    assert_same_rows(least_row(rows, "key", ["one", "two"]), kept)
 
 
 def test_narrowing_keeps_every_match_and_little_else(spark):

@@ -1,22 +1,33 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings
 
-AREAS = ("marts", "dashboard", "events", "quality", "audience", "journeys", "streams")
+STATED_QUERIES = {
+    name.lower(): (getattr(import_module(f"trailmart.plans.{area}"), name.lower()), statement)
+    for area in ("streams", "marts", "dashboard", "events", "quality", "audience", "journeys")
+    for name, statement in vars(import_module(f"trailmart.plans.{area}_sql")).items()
+    if name[0].isupper() and isinstance(statement, str)
+}
 
 
-def stated_queries():
-    for area in AREAS:
-        queries, statements = import_module(f"trailmart.plans.{area}"), import_module(f"trailmart.plans.{area}_sql")
-        for name, statement in vars(statements).items():
-            if name[0].isupper() and isinstance(statement, str):
-                yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark):
+    """The outcome of each selected query on one folder. They mostly wait for Spark, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(query, statement):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_returns_what_its_statement_returns(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    with settings(spark, AS_IF_LARGE if request.param == "messy" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *stated) for name, stated in STATED_QUERIES.items() if name in selected}
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_returns_what_its_statement_returns(comparisons, name):
+    comparisons[name].result()

@@ -42,7 +42,8 @@ def test_counts_are_added_once_per_position(warehouse, rows):
         table.add_counts(rows(("a", None, 5), (None, None, -2), ("a", "", 0), ("b", "x", 1)), 1)
     assert_same_rows(table.read(), [("a", None, 6), ("a", "", 3), ("zero", "x", 0), ("b", "x", 1)])
     assert_same_rows(table.read(before=1), first)
-    assert_same_rows(table.changes_at(1), [("a", None, 6, "update"), (None, None, 0, "delete"), ("b", "x", 1, "insert")])
+    changes = [("a", None, 6, "update"), (None, None, 0, "delete"), ("b", "x", 1, "insert")]
+    assert_same_rows(table.changes_at(1), changes)
 
 
 def test_replacing_groups_touches_only_what_differs(warehouse, rows):

@@ -9,7 +9,7 @@ from trailmart.plans import streams, streams_sql
 from trailmart.schemas import BROWSER
 from trailmart.storage.files import Files
 from trailmart.streaming import activity, marts
-from trailmart.streaming.job import STATE_DEFAULTS
+from trailmart.streaming.job import STATE_PROVIDER_SETTING
 from trailmart.streaming.replay import by_file_date, replay
 
 STATED = [name.lower() for name in vars(streams_sql) if name.startswith("STREAM_")]
@@ -43,16 +43,18 @@ def test_each_event_is_passed_on_once_as_one_of_its_rows(spark, data_dir, wareho
     assert sorted(row.event_id for row in passed_on) == sorted({dict(row)["event_id"] for row in delivered} - {None})
     assert {tuple(sorted(row.asDict().items())) for row in passed_on} <= delivered
     assert_same_rows(streams.stream_dedupe_events(spark, data_dir, warehouse.root), map(tuple, passed_on))
-    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+    assert spark.conf.get(STATE_PROVIDER_SETTING, None) is None
 
 
-def arriving(day, clock, event=None):
-    timestamp = clock and f"2025-10-01 {clock}:00"
-    return {"click_id": "c", "event_id": event or clock, "event_timestamp": timestamp, "input_file_name": key_for(day, "a")}
+def arriving(day, clock=None, **columns):
+    """A row of the one click, in the file of that day, about an event on the first of the month."""
+    event = {"event_id": clock, "event_timestamp": clock and f"2025-10-01 {clock}:00"}
+    return {"click_id": "c", "input_file_name": key_for(day, "a"), **event, **columns}
 
 
 def test_a_late_event_joins_two_sessions(spark, warehouse, tmp_path):
-    rows = [arriving(1, "10:00"), arriving(1, "11:00"), arriving(1, "11:31"), arriving(2, "10:30"), arriving(2, "10:00")]
+    rows = [arriving(1, "10:00"), arriving(1, "11:00"), arriving(1, "11:31")]
+    rows += [arriving(2, "10:30"), arriving(2, "10:00")]
     job = activity.ClickSessions(warehouse)
     replay(job, Clickstream.from_folder(spark, write_tables(tmp_path, browser=rows)).browser, delivery=by_file_date())
     sessions = job.home.table(activity.CLICK_SESSIONS)
@@ -64,10 +66,10 @@ def test_a_lesser_geo_row_moves_the_purchase_and_empties_its_old_region(spark, w
     places = {1: "XB", 2: "XC", 3: "XA"}
     data_dir = write_tables(
         tmp_path,
-        browser=[arriving(1, None, "e")],
+        browser=[arriving(1, event_id="e")],
         location=[{"event_id": "e", "page_url_path": "/confirmation"}],
         device=[{"click_id": "c", "user_custom_id": "u"}],
-        geo=[{"click_id": "c", "geo_country": country, "input_file_name": key_for(day, "a")} for day, country in places.items()],
+        geo=[arriving(day, geo_country=country) for day, country in places.items()],
     )
     raw = Clickstream.from_folder(spark, data_dir)
     job = marts.RegionBuyersStream(warehouse, raw)

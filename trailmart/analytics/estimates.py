@@ -13,6 +13,7 @@ from trailmart.marts.definitions import source_visits
 from trailmart.operators.grouping import with_total
 from trailmart.operators.ordered import with_position
 from trailmart.schemas import TableSpec
+from trailmart.session import shuffle_partitions
 from trailmart.storage.scratch import materialize
 
 # 2^14 registers or entries give a standard error of about 0.8%.
@@ -64,7 +65,7 @@ def source_overlap(raw: Clickstream) -> DataFrame:
     # The result has a row for each two sources, and exactly those are formed, as pairs of numbers.
     pairs = numbered.where("number > 1").selectExpr("explode(sequence(1L, number - 1)) AS a", "number AS b")
     return (
-        pairs.repartition("a")
+        pairs.repartition(shuffle_partitions(pairs.sparkSession), "a")
         .join(side("a"), "a")
         .join(side("b"), "b")
         .selectExpr(
@@ -99,7 +100,8 @@ def heavy_urls(raw: Clickstream, share: float = HEAVY_SHARE) -> DataFrame:
 def time_to_purchase(raw: Clickstream) -> DataFrame:
     """Per device type, quantiles of the seconds from a click's first view to its first purchase."""
     wait = F.min(F.when(is_purchase(), F.col("event_time"))) - F.min("event_time")
-    quantiles = F.percentile_approx(F.expr("(wait div interval 1 microsecond) / 1e6"), [*QUANTILES.values()], QUANTILE_ACCURACY)
+    seconds = F.expr("(wait div interval 1 microsecond) / 1e6")
+    quantiles = F.percentile_approx(seconds, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         raw.views()
         .groupBy("click_id")

@@ -47,10 +47,8 @@ def chosen_geo_rows(raw: Clickstream) -> DataFrame:
 
 def enrich_events(raw: Clickstream) -> DataFrame:
     """One row per pair of a browser and a location row whose click has both a device and a place."""
-    events = raw.events.where("click_id IS NOT NULL")
-    pairs = events.select("event_id", "click_id", "event_time", "event_type", "browser_name").join(
-        raw.location.select("event_id", "page_url", "page_url_path", "utm_source", "utm_campaign"), "event_id"
-    )
+    page_columns = ["page_url", "page_url_path", "utm_source", "utm_campaign"]
+    pairs = _every_pair(raw, ["event_time", "event_type", "browser_name"], page_columns)
     return (
         lookup(pairs, raw.devices.join(raw.places, "click_id"), raw.hot_clicks)
         .withColumns({"is_purchase": _holds(is_purchase()), "is_product_page": _holds(is_product_page())})
@@ -63,7 +61,8 @@ def number_by_purchase(raw: Clickstream) -> DataFrame:
 
     So every group ends with its purchase, and group 0 is what followed the last one. All null users are one.
     """
-    return _counted_backwards(raw).select("user_custom_id", *reversed(JOURNEY_ORDER), "page_url_path", "confirmation_group")
+    numbered = _counted_backwards(raw)
+    return numbered.select("user_custom_id", "event_id", "event_timestamp", "page_url_path", "confirmation_group")
 
 
 def pages_before_each_purchase(raw: Clickstream) -> DataFrame:
@@ -83,13 +82,19 @@ def pages_before_each_purchase(raw: Clickstream) -> DataFrame:
 
 def _counted_backwards(raw: Clickstream, **sums: Column) -> DataFrame:
     """Count purchases, and any other ``sums``, from each user's last event back to each of their events."""
-    events = raw.browser.where("click_id IS NOT NULL").select("click_id", *JOURNEY_ORDER)
-    pairs = events.join(raw.location.select("event_id", "page_url_path"), "event_id")
+    pairs = _every_pair(raw, ["event_timestamp"], ["page_url_path"])
     journeys = lookup(pairs, raw.devices, raw.hot_clicks).select(
         "user_custom_id", *JOURNEY_ORDER, "page_url_path", _holds(is_purchase()).alias("bought")
     )
     backwards = [F.desc_nulls_first(column) for column in (*JOURNEY_ORDER, "bought", "page_url_path")]
-    return with_running_sums(journeys, "user_custom_id", backwards, {"confirmation_group": F.expr("int(bought)"), **sums})
+    sums["confirmation_group"] = F.expr("int(bought)")
+    return with_running_sums(journeys, "user_custom_id", backwards, sums)
+
+
+def _every_pair(raw: Clickstream, event_columns: list[str], page_columns: list[str]) -> DataFrame:
+    """Like ``Clickstream.pairs`` for events with a click, but with a row for every copy."""
+    events = raw.events.select("event_id", "click_id", *event_columns).dropna(subset=["event_id", "click_id"])
+    return lookup(events, raw.location.select("event_id", *page_columns), raw.hot_events)
 
 
 def _holds(condition: Column) -> Column:

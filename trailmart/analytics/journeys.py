@@ -51,34 +51,9 @@ def transitions(views: DataFrame) -> DataFrame:
 
 
 def funnel(raw: Clickstream) -> DataFrame:
-    """Per device type, the clicks that saw a product page, then the cart, then payment, then bought.
-
-    Nothing is sorted. The best cart view is the first after the click's first product page, and the best
-    payment view for a purchase is the last before the click's last purchase.
-    """
-    path = F.col("page_url_path")
-    stage = F.when(is_product_page(), 1).when(path == CART_PATH, 2).when(path == PAYMENT_PATH, 3).when(is_purchase(), 4)
-    # Only the least product view and the greatest purchase matter, and of other pages only that there are any.
-    marks = materialize(
-        raw.views()
-        .select("click_id", stage.alias("stage"), F.struct(*VIEW_ORDER).alias("view"))
-        .groupBy("click_id", F.expr("if(stage IN (2, 3), struct(stage, view), NULL) AS checkout"))
-        .agg(
-            F.expr("min(if(stage = 1, view, NULL)) AS first_product"),
-            F.expr("max(if(stage = 4, view, NULL)) AS last_purchase"),
-        )
-    )
-    clicks = marks.where("checkout IS NULL").drop("checkout")
-    checkouts = lookup(marks.where("checkout IS NOT NULL").select("click_id", "checkout.*"), clicks, raw.hot_clicks, "left")
-    cart = "min(if(stage = 2 AND view > first_product, view, NULL))"
-    furthest = f"""CASE WHEN max(if(stage = 3 AND view < last_purchase, view, NULL)) > {cart} THEN 4
-                        WHEN max(if(stage = 3, view, NULL)) > {cart} THEN 3
-                        WHEN {cart} IS NOT NULL THEN 2
-                        WHEN count(first_product) > 0 THEN 1 END"""
+    """Per device type, the clicks that saw a product page (1), then the cart (2), payment (3) and bought (4)."""
     return (
-        union_all([clicks, checkouts])
-        .groupBy("click_id")
-        .agg(F.expr(f"{furthest} AS furthest"))
+        _furthest_stages(raw)
         .join(raw.devices, "click_id", "left")
         .groupBy("device_type")
         .agg(F.array(*(F.expr(f"count_if(furthest >= {stage})") for stage in (1, 2, 3, 4))).alias("reached"))
@@ -139,3 +114,34 @@ def viewed_together(raw: Clickstream) -> DataFrame:
             "double(shared) * clicks / (double(baskets_a) * baskets_b) AS lift",
         )
     )
+
+
+def _furthest_stages(raw: Clickstream) -> DataFrame:
+    """The last funnel stage of each click with views, found without sorting any.
+
+    The best cart view is the first after the click's first product page, and the best payment view for
+    reaching a purchase is the last before the click's last purchase.
+    """
+    view = F.struct(*VIEW_ORDER)
+    # Each cart or payment view stays a row of its own. A click's other views become one row with its two ends.
+    marks = materialize(
+        raw.views()
+        .groupBy("click_id", F.when(F.col("page_url_path").isin(CART_PATH, PAYMENT_PATH), view).alias("checkout"))
+        .agg(
+            F.min(F.when(is_product_page(), view)).alias("first_product"),
+            F.max(F.when(is_purchase(), view)).alias("last_purchase"),
+        )
+    )
+    ends = marks.where("checkout IS NULL").drop("checkout")
+    checkouts = marks.where("checkout IS NOT NULL").select("click_id", "checkout")
+
+    is_cart, is_payment = (f"checkout.page_url_path = '{path}'" for path in (CART_PATH, PAYMENT_PATH))
+    best_cart = f"min(checkout) FILTER (WHERE {is_cart} AND checkout > first_product)"
+    furthest = f"""CASE
+        WHEN max(checkout) FILTER (WHERE {is_payment} AND checkout < last_purchase) > {best_cart} THEN 4
+        WHEN max(checkout) FILTER (WHERE {is_payment}) > {best_cart} THEN 3
+        WHEN {best_cart} IS NOT NULL THEN 2
+        WHEN count(first_product) > 0 THEN 1
+        ELSE 0 END"""
+    with_ends = lookup(checkouts, ends, raw.hot_clicks, "left")
+    return union_all([ends, with_ends]).groupBy("click_id").agg(F.expr(f"{furthest} AS furthest"))

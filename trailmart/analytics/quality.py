@@ -9,7 +9,7 @@ from trailmart.clickstream import Clickstream
 from trailmart.functions.object_keys import file_date
 from trailmart.functions.pages import is_purchase
 from trailmart.operators.grouping import stack, union_all
-from trailmart.operators.skew import find_hot_keys, lookup
+from trailmart.operators.skew import lookup
 from trailmart.schemas import BROWSER, LOCATION, RAW_TABLES, SOURCE_FILE, RawTable
 
 BASELINE_DAYS = 7
@@ -18,12 +18,16 @@ ANOMALY_FACTOR = 2
 
 def join_coverage(raw: Clickstream) -> DataFrame:
     """Per file, the browser rows that lack a location, device or geo row anywhere, or a readable time."""
-    located = raw.location.where("event_id IS NOT NULL").select("event_id").distinct().withColumn("located", F.lit(True))
+    located = raw.location.where("event_id IS NOT NULL").selectExpr("event_id", "true AS located").distinct()
     events = raw.events.selectExpr(SOURCE_FILE, "event_id", "click_id", "event_time IS NULL AS unreadable")
     per_click = (
-        lookup(events, located, find_hot_keys(raw.browser, "event_id"), "left")
+        lookup(events, located, raw.hot_events, "left")
         .groupBy(SOURCE_FILE, "click_id")
-        .agg(F.expr("count(*) AS events"), F.expr("count(located) AS located"), F.expr("count_if(unreadable) AS unreadable"))
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("count(located) AS located"),
+            F.expr("count_if(unreadable) AS unreadable"),
+        )
     )
     return (
         lookup(per_click, _click_partners(raw), raw.hot_clicks, "left")

@@ -23,6 +23,8 @@ from trailmart.session import build_session
 from trailmart.sources.bucket import DateRange, parse_date, read_folder
 from trailmart.storage.warehouse import Warehouse
 
+Command = Callable[[Warehouse, argparse.Namespace], None]
+
 SHOWN_ROWS = 50
 _CHARTS = {chart.name.removeprefix("chart_"): chart for chart in CHARTS}
 
@@ -98,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trailmart", description=__doc__)
     commands = parser.add_subparsers(title="commands", required=True)
 
-    def command(run: Callable[[Warehouse, argparse.Namespace], None], reads_bucket: bool = False) -> argparse.ArgumentParser:
+    def command(run: Command, reads_bucket: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         options.add_argument("--warehouse", required=True, help="the folder that holds raw tables and marts")

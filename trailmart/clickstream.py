@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailmart.functions.times import event_time, hour_of
 from trailmart.operators.grouping import least_row
 from trailmart.operators.joins import narrow_to
-from trailmart.operators.skew import HotKeys, find_hot_keys
+from trailmart.operators.skew import HotKeys, find_hot_keys, lookup
 from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RawTable
 from trailmart.sources.tables import read_table
 
@@ -74,6 +74,11 @@ class Clickstream:
         rows = self.geo.where("click_id IS NOT NULL").select("click_id", *PLACE_CHOICE)
         return least_row(rows, "click_id", PLACE_CHOICE)
 
+    @cached_property
+    def hot_events(self) -> HotKeys:
+        """The event ids with very many browser rows, such as one that a collector keeps retrying."""
+        return find_hot_keys(self.browser, "event_id")
+
     @cached_property
     def hot_clicks(self) -> HotKeys:
         """The clicks with very many events, such as a site monitor."""
@@ -88,12 +93,11 @@ class Clickstream:
         """``events`` with the ``page_columns`` of each of their location rows that passes ``where``.
 
         Location rows that agree on these columns are joined once and counted in ``copies``, so an event that
-        was delivered n times costs n rows and not n squared. Both sides reach the join straight from a
-        shuffle, which lets adaptive execution split the partition of a hot event id.
+        was delivered n times costs n rows, spread over many tasks, and not n squared.
         """
         location = self.location if where is None else self.location.where(where)
         pages = location.groupBy("event_id", *page_columns).agg(F.count("*").alias("copies"))
-        return self.events.join(pages, "event_id")
+        return lookup(self.events.where("event_id IS NOT NULL"), pages, self.hot_events, spread_by=())
 
     def views(self, where: Column | None = None) -> DataFrame:
         """Page views, each once however often it was delivered. They have a click, a time and a path."""

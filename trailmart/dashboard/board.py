@@ -77,7 +77,6 @@ class Dashboard:
     def _all_charts(self, select: Callable[[DataFrame], DataFrame], per: Sequence[str]) -> DataFrame:
         kept = {mart: select(self.mart(mart)) for mart in MARTS}
         charts = {
-            chart.name: chart.values(kept[chart.mart], per).selectExpr(*per, *chart.dimensions, f"{chart.value} AS value")
-            for chart in CHARTS
+            chart.name: chart.values(kept[chart.mart], per).withColumnRenamed(chart.value, "value") for chart in CHARTS
         }
         return stack(charts, "chart").select(*per, "chart", *_DIMENSIONS, "value")

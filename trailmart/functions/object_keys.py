@@ -11,7 +11,9 @@ from trailmart.schemas import RAW_TABLES
 
 def _date_parts(column: str) -> list[str]:
     """The values of the last year=, month= and day= segments, each empty if there is none."""
-    return [f"regexp_extract({column}, r'(?s)^(?:.*/)?{part}=([^/=]*)', 1)" for part in ("year", "month", "day")]
+    # Without such a segment the text after it is the whole key, and so begins with the slash put before it.
+    rests = [f"substring_index('/' || {column}, '/{part}=', -1)" for part in ("year", "month", "day")]
+    return [f"substring_index(substring_index({rest}, '/', 1), '=', 1)" for rest in rests]
 
 
 def names_a_date(column: str) -> Column:

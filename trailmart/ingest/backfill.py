@@ -30,11 +30,14 @@ def run_backfill(warehouse: Warehouse, objects: DataFrame, requests: DataFrame)
     status = F.expr("if(status = 'selected' AND wanted IS NULL, 'out_of_range', status)")
     report = load_listing(warehouse, objects, dated.join(wanted, "file_date", "left").withColumn("status", status))
 
-    counts = {"objects_selected": "count(*)", "objects_failed": "count_if(status = 'failed')", "rows_loaded": "sum(rows_loaded)"}
-    per_day = report.groupBy("file_date").agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
-    per_request = (
-        requested_days.join(per_day, "file_date").groupBy("request_id").agg(*(F.sum(name).alias(name) for name in counts))
+    per_day = report.groupBy("file_date").agg(
+        F.expr("count(*) AS objects_selected"),
+        F.expr("count_if(status = 'failed') AS objects_failed"),
+        F.expr("sum(rows_loaded) AS rows_loaded"),
     )
+    counts = per_day.columns[1:]
+    totals = [F.sum(name).alias(name) for name in counts]
+    per_request = requested_days.join(per_day, "file_date").groupBy("request_id").agg(*totals)
     return requests.join(per_request, "request_id", "left").selectExpr(
         "request_id",
         "CASE WHEN NOT valid THEN 'invalid' WHEN objects_failed > 0 THEN 'failed' ELSE 'done' END AS status",

@@ -13,7 +13,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.ingest.parsing import judge_objects, parse_objects
+from trailmart.ingest.parsing import object_outcomes, parse_objects
+from trailmart.operators.grouping import latest_row
 from trailmart.schemas import TableSpec
 from trailmart.sources.bucket import DateRange, list_objects
 from trailmart.storage.raw_store import RawStore
@@ -40,6 +41,10 @@ LOAD_REPORT = TableSpec(
     key=("object_key",),
 )
 
+# A scan is not split below the first size, but zipped text is worth a task of its own from the second.
+_SCAN_BYTES_PER_TASK = 4 << 20
+_UNZIP_BYTES_PER_TASK = 256 << 10
+
 _IDENTITY = ["object_key", "last_modified", "size_bytes"]
 _PROBLEMS_NAMED = 20
 
@@ -108,11 +113,12 @@ def load_batches(
     count = batch_size
     while count == batch_size:
         batch = remaining.orderBy("object_key").limit(batch_size)
-        count, first_key, last_key = batch.selectExpr("count(*)", "min(object_key)", "max(object_key)").first()
+        extent = batch.selectExpr("count(*)", "sum(size_bytes)", "min(object_key)", "max(object_key)")
+        count, size_bytes, first_key, last_key = extent.first()
         if count:
             # The key range reaches the scan, so the content of other batches is not read.
             in_range = objects.where(F.col("object_key").between(first_key, last_key))
-            _load_batch(store, in_range, batch)
+            _load_batch(store, in_range, batch, size_bytes)
             remaining = pending.where(F.col("object_key") > last_key)
             yield count
 
@@ -131,10 +137,13 @@ def load_report(store: RawStore, listing: DataFrame) -> DataFrame:
     )
 
 
-def _load_batch(store: RawStore, objects: DataFrame, batch: DataFrame) -> None:
-    chosen = objects.join(F.broadcast(batch.select("object_key")), "object_key", "left_semi")
-    store.add_load(parse_objects(chosen), lambda notes: judge_objects(notes).join(batch, "object_key"))
+def _load_batch(store: RawStore, objects: DataFrame, batch: DataFrame, size_bytes: int) -> None:
+    chosen = objects.join(F.broadcast(batch), _IDENTITY, "left_semi")
+    cores = store.spark.sparkContext.defaultParallelism
+    if size_bytes < cores * _SCAN_BYTES_PER_TASK:
+        chosen = chosen.repartition(min(cores, 1 + size_bytes // _UNZIP_BYTES_PER_TASK), "object_key")
+    store.add_load(parse_objects(chosen), lambda notes: object_outcomes(notes).join(batch, "object_key"))
 
 
 def _latest_entries(store: RawStore) -> DataFrame:
-    return store.ledger().groupBy("object_key").agg(F.expr("max_by(struct(*), load) AS entry")).select("entry.*")
+    return latest_row(store.ledger(), "object_key", "load")

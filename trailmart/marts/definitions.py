@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
@@ -21,7 +21,7 @@ from trailmart.operators.grouping import nulls_last
 from trailmart.operators.skew import lookup
 from trailmart.schemas import TableSpec
 
-# Whether a view came before a purchase is judged by the clock's text as it was sent, not by its meaning.
+# Whether a view came before a purchase is decided by the clock's text as it was sent, not by its meaning.
 JOURNEY_ORDER = ("event_timestamp", "event_id")
 
 
@@ -50,22 +50,10 @@ def events_by_browser_device(raw: Clickstream) -> DataFrame:
     )
 
 
-def last_purchases(raw: Clickstream) -> DataFrame:
-    """The place of each buyer's last purchase in ``JOURNEY_ORDER``. All null users are one buyer."""
+def journey_views(raw: Clickstream, where: Column) -> DataFrame:
+    """The views of the pages that pass ``where``, each with its ``turn`` in ``JOURNEY_ORDER``."""
     return (
-        raw.pairs(where=is_purchase())
-        .groupBy("click_id")
-        .agg(F.max(nulls_last(JOURNEY_ORDER)).alias("last_purchase"))
-        .join(raw.devices, "click_id")
-        .groupBy("user_custom_id")
-        .agg(F.max("last_purchase").alias("last_purchase"))
-    )
-
-
-def product_views(raw: Clickstream) -> DataFrame:
-    """Views of product pages, each with its ``turn`` in ``JOURNEY_ORDER``."""
-    return (
-        raw.pairs("page_url_path", where=is_product_page())
+        raw.pairs("page_url_path", where=where)
         .where("click_id IS NOT NULL")
         .withColumn("turn", nulls_last(JOURNEY_ORDER))
         .selectExpr("click_id", "turn", "hour", "page_url_path AS page_url", "browser_name", "copies")
@@ -80,9 +68,18 @@ def pages_leading_to_purchases(raw: Clickstream) -> DataFrame:
     """Product views that their user followed with a purchase, at any later time and in any click.
 
     That is so exactly if the view is not after the user's last purchase, so no user's events are sorted.
+    All null users count as one user.
     """
-    clicks_of_buyers = lookup(raw.devices, last_purchases(raw), raw.hot_users, nulls_match=True)
-    views = lookup(product_views(raw), clicks_of_buyers, raw.hot_clicks)
+    last_purchases = (
+        journey_views(raw, is_purchase())
+        .groupBy("click_id")
+        .agg(F.max("turn").alias("turn"))
+        .join(raw.devices, "click_id")
+        .groupBy("user_custom_id")
+        .agg(F.max("turn").alias("last_purchase"))
+    )
+    clicks_of_buyers = lookup(raw.devices, last_purchases, raw.hot_users, nulls_match=True)
+    views = lookup(journey_views(raw, is_product_page()), clicks_of_buyers, raw.hot_clicks)
     return count_page_views(views.where("turn <= last_purchase"))
 
 
@@ -126,7 +123,9 @@ def buyers_by_region(raw: Clickstream) -> DataFrame:
     return count_buyers(buying_hours(raw), raw.places)
 
 
-def _hourly_mart(name: str, dimensions: list[str], counts: list[str], build: Callable[[Clickstream], DataFrame]) -> Mart:
+def _hourly_mart(
+    name: str, dimensions: list[str], counts: list[str], build: Callable[[Clickstream], DataFrame]
+) -> Mart:
     columns = {"hour": "timestamp_ntz", **dict.fromkeys(dimensions, "string"), **dict.fromkeys(counts, "bigint")}
     return Mart(name, columns, key=("hour", *dimensions), build=build)
 

@@ -10,6 +10,7 @@ from trailmart.marts.definitions import EVENTS
 from trailmart.operators.grouping import nulls_last, stack, union_all
 from trailmart.operators.joins import narrow_to
 from trailmart.schemas import BROWSER, DEVICE, LOCATION
+from trailmart.session import run_together
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.versions import NO_POSITION
 from trailmart.storage.warehouse import Warehouse
@@ -54,7 +55,12 @@ def count_differences(history: Clickstream) -> DataFrame:
         )
     )
     recount = history.around(materialize(narrow_to(history.browser, touched, "event_id")))
-    tables = {BROWSER: recount.browser, LOCATION: materialize(recount.location), DEVICE: materialize(recount.device)}
+    location, device = run_together(
+        recount.browser.sparkSession,
+        lambda: materialize(recount.location),
+        lambda: materialize(recount.device.distinct()),
+    )
+    tables = {BROWSER: recount.browser, LOCATION: location, DEVICE: device}
 
     def mart_of(flag: str) -> DataFrame:
         return EVENTS.build(Clickstream(lambda table: tables[table].where(flag)))

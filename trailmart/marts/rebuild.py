@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trailmart.clickstream import Clickstream
 from trailmart.marts.definitions import JOURNEY_ORDER, MARTS, Mart
+from trailmart.session import run_together
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.versions import NO_POSITION
 from trailmart.storage.warehouse import Warehouse
@@ -20,10 +20,15 @@ _EVENT_COLUMNS = ("click_id", *JOURNEY_ORDER, "hour", "browser_name")
 class _SharedClickstream(Clickstream):
     """A clickstream whose event join and device choice, the bulk of every mart's work, are done only once."""
 
-    def __init__(self, raw: Clickstream):
+    def __init__(self, spark: SparkSession, raw: Clickstream):
         super().__init__(raw.table)
-        self._pairs = materialize(raw.pairs(*_PAGE_COLUMNS).select(*_EVENT_COLUMNS, *_PAGE_COLUMNS, "copies"))
-        self.devices = materialize(raw.devices)
+        self._pairs, self.devices, self.hot_clicks, self.hot_users = run_together(
+            spark,
+            lambda: materialize(raw.pairs(*_PAGE_COLUMNS).select(*_EVENT_COLUMNS, *_PAGE_COLUMNS, "copies")),
+            lambda: materialize(raw.devices),
+            lambda: raw.hot_clicks,
+            lambda: raw.hot_users,
+        )
 
     def pairs(self, *page_columns: str, where: Column | None = None) -> DataFrame:
         pairs = self._pairs if where is None else self._pairs.where(where)
@@ -39,16 +44,12 @@ def rebuild_mart(warehouse: Warehouse, raw: Clickstream, mart: Mart, load: int =
 
 def rebuild_marts(warehouse: Warehouse, raw: Clickstream, load: int = NO_POSITION) -> None:
     """Replace all five marts, side by side, from one state of the raw tables."""
-    with scratch_scope(), ThreadPoolExecutor(len(MARTS)) as pool:
-        shared = _SharedClickstream(raw)
-        writes = []
-        for mart in MARTS:
-            overwrite = inheritable_thread_target(warehouse.spark)(warehouse.table(mart).overwrite)
-            writes.append(pool.submit(overwrite, mart.build(shared), load))
-        for write in writes:
-            write.result()
+    with scratch_scope():
+        shared = _SharedClickstream(warehouse.spark, raw)
+        run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, shared, mart, load) for mart in MARTS))
 
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Rebuild all five marts from the warehouse's own raw tables."""
-    rebuild_marts(warehouse, warehouse.raw.snapshot(), warehouse.raw.latest_load)
+    load = warehouse.raw.latest_load
+    rebuild_marts(warehouse, warehouse.raw.snapshot(load), load)

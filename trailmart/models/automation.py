@@ -14,6 +14,7 @@ from trailmart.functions.times import floor_time
 from trailmart.operators.grouping import union_all
 from trailmart.operators.skew import lookup
 from trailmart.schemas import BROWSER
+from trailmart.storage.scratch import materialize
 
 AUTOMATED_FROM = 0.5
 
@@ -80,12 +81,15 @@ def score_clicks(raw: Clickstream) -> DataFrame:
     human_chance = " * ".join(f"(1 - {weight}d * {strength})" for weight, strength in SIGNS.values())
     shown = ", ".join(f"if({strength} > 0, '{name}', NULL)" for name, (_, strength) in SIGNS.items())
     return click_behaviour(raw).selectExpr(
-        "*", f"1 - {human_chance} AS score", f"concat_ws(',', {shown}) AS signs", f"score >= {AUTOMATED_FROM} AS is_automated"
+        "*",
+        f"1 - {human_chance} AS score",
+        f"concat_ws(',', {shown}) AS signs",
+        f"score >= {AUTOMATED_FROM} AS is_automated",
     )
 
 
 def without_automated_clicks(raw: Clickstream) -> Clickstream:
     """The clickstream less the events of automated clicks, ready for any mart or analysis."""
-    automated = score_clicks(raw).where("is_automated").select("click_id", "is_automated")
+    automated = materialize(score_clicks(raw).where("is_automated").select("click_id", "is_automated"))
     human = lookup(raw.browser, automated, raw.hot_clicks, "left").where("is_automated IS NULL").drop("is_automated")
     return Clickstream(lambda table: human if table is BROWSER else raw.table(table))

@@ -18,13 +18,13 @@ from trailmart.operators.grouping import nulls_last, union_all
 from trailmart.storage.scratch import materialize
 from trailmart.storage.versions import Versions
 
-_LANDING_COLUMNS = ("utm_source", "utm_medium", "utm_campaign", "referer_medium", "browser_name")
-FEATURES = (*_LANDING_COLUMNS, "section", "device_type", "signed_in")
+_LANDING_COLUMNS = ("utm_source", "utm_medium", "referer_medium")
+FEATURES = (*_LANDING_COLUMNS, "section", "device_type")
 
 # Hashing gives the model a fixed size and a place for values that it has never seen.
 HASHED_FEATURES = 1 << 14
 L2_PENALTY = 5.0
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 25
 
 
 def click_openings(raw: Clickstream) -> DataFrame:
@@ -33,7 +33,7 @@ def click_openings(raw: Clickstream) -> DataFrame:
     The features come from its first view and its device rows only.
     """
     return (
-        raw.pairs("page_url_path", "utm_source", "utm_medium", "utm_campaign", "referer_medium")
+        raw.pairs("page_url_path", *_LANDING_COLUMNS)
         .dropna(subset=["click_id", *VIEW_ORDER])
         .groupBy("click_id")
         .agg(
@@ -48,7 +48,6 @@ def click_openings(raw: Clickstream) -> DataFrame:
             *(f"lower(trim(landing.tags.{column})) AS {column}" for column in _LANDING_COLUMNS),
             "regexp_extract(landing.page_url_path, '^/?[^/_]*', 0) AS section",
             "lower(trim(device_type)) AS device_type",
-            "user_custom_id IS NOT NULL AS signed_in",
         )
     )
 

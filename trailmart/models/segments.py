@@ -13,7 +13,7 @@ from trailmart.storage.scratch import materialize
 
 COUNTS = ("click_count", "view_count", "product_views", "purchases")
 SEGMENTS = 5
-RESTARTS = 3
+RESTARTS = 2
 MAX_ITERATIONS = 30
 
 
@@ -47,8 +47,9 @@ def segment_users(raw: Clickstream, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardised_point(users: DataFrame) -> Column:
-    moments = users.selectExpr(*(f"array(avg(log1p({count})), stddev_pop(log1p({count})))" for count in COUNTS)).first()
-    scores = [(F.log1p(count) - mean) / spread if spread else F.lit(0.0) for count, (mean, spread) in zip(COUNTS, moments)]
+    logs = [F.log1p(count) for count in COUNTS]
+    moments = users.select(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    scores = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     return array_to_vector(F.array(*scores))
 
 

@@ -23,12 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("a", "b").distinct())
     while not merges or not links.isEmpty():
         merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_relink(links, merges[-1]))
 
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
-        components = earlier.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        joined = earlier.join(later, "component", "left")
+        components = joined.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -43,7 +44,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
+def _relink(links: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         links.join(targets.selectExpr("node AS a", "component AS new_a"), "a")
         .join(targets.selectExpr("node AS b", "component AS new_b"), "b")

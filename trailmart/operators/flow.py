@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailmart.storage.scratch import materialize
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 12
 MAX_CYCLES = 1000
 TOLERANCE = 1e-13
 

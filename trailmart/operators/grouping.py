@@ -34,6 +34,11 @@ def least_row(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return least.selectExpr(*(column if column == key else f"least.{column}" for column in rows.columns))
 
 
+def latest_row(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """One whole row per key: the one with the greatest ``version``."""
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), version).alias("latest")).select("latest.*")
+
+
 def top_overall(rows: DataFrame, measure: str, ties: Sequence[str], count: int) -> DataFrame:
     """The ``count`` rows with the greatest measure, numbered in a first column ``rank``."""
     order = _best_first(measure, ties)

@@ -1,11 +1,13 @@
 """Finding hot keys, and joining on them.
 
-Adaptive execution splits an oversized join partition only when both sides come straight from a shuffle.
-A table that was just reduced to one row per key does not, so joins to such a table are salted here.
+Adaptive execution misses two kinds of skew that are common here, so those joins are salted. It splits a join
+partition only when both sides come straight from a shuffle, which a table just reduced to one row per key does
+not. And it goes by bytes, while a million copies of one row compress to almost nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,20 +59,27 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner", nulls_match: bool = False
+    facts: DataFrame,
+    dimension: DataFrame,
+    hot: HotKeys,
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Inner or left join on ``hot.column`` to a table with few rows per key.
 
-    The facts of a hot key are spread over all partitions, and only that key's dimension rows are repeated.
+    The facts of a hot key are spread over many tasks, and only that key's dimension rows are repeated. Facts
+    are spread by the partition they come from and the columns ``spread_by``, by default all of them, so a
+    task that is run again sends every row to the same place.
     """
     keys = [hot.column]
     if hot:
         salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-        # A retried task gives every row the same salt again; the partition id separates equal rows.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
+        spread = F.hash(F.spark_partition_id(), *(facts.columns if spread_by is None else spread_by))
         last_salt = F.when(hot.matches(), salts - 1).otherwise(0)
-        facts = facts.withColumn("salt", F.when(hot.matches(), salt).otherwise(0))
+        facts = facts.withColumn("salt", F.when(hot.matches(), F.pmod(spread, F.lit(salts))).otherwise(0))
         dimension = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
         keys.append("salt")
-    join = join_null_safe if nulls_match else type(facts).join
-    return join(facts, dimension, keys, how).drop("salt")
+    joined = join_null_safe(facts, dimension, keys, how) if nulls_match else facts.join(dimension, keys, how)
+    return joined.drop("salt")

@@ -14,7 +14,7 @@ _EVENT_TIME = r"""CASE
     WHEN regexp_full_match(
             clock, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?[+-]([01]\d|2[0-3]):[0-5]\d')
         THEN try_cast(clock[:-7] AS timestamp)
-            - to_minutes(if(clock[-6] = '-', -1, 1) * (try_cast(clock[-5:-4] AS int) * 60 + try_cast(clock[-2:] AS int)))
+            - if(clock[-6] = '-', -1, 1) * try_cast(clock[-5:] || ':00' AS interval)
     WHEN regexp_full_match(clock, '\d{9,10}') THEN make_timestamp(try_cast(clock AS bigint) * 1000000)
     WHEN regexp_full_match(clock, '\d{14}') THEN try_strptime(clock, '%Y%m%d%H%M%S')
     WHEN regexp_full_match(clock, '\d\d/\d\d/\d{4} \d\d:\d\d:\d\d') THEN try_strptime(clock, '%d/%m/%Y %H:%M:%S')
@@ -68,8 +68,10 @@ _DEFINITIONS = {
     "pages_mart": """
         SELECT hour, page_url_path AS page_url, browser_name, device_type, count(*) AS cnt
         FROM numbered_pairs WHERE is_product_page AND confirmation_group > 0 GROUP BY 1, 2, 3, 4""",
-    "campaigns_mart": "SELECT hour, utm_source, utm_campaign, count(*) AS cnt FROM page_pairs WHERE is_purchase GROUP BY ALL",
-    "sources_mart": "SELECT hour, utm_source, count(DISTINCT user_custom_id) AS cnt_users FROM device_pairs GROUP BY ALL",
+    "campaigns_mart": """
+        SELECT hour, utm_source, utm_campaign, count(*) AS cnt FROM page_pairs WHERE is_purchase GROUP BY ALL""",
+    "sources_mart": """
+        SELECT hour, utm_source, count(DISTINCT user_custom_id) AS cnt_users FROM device_pairs GROUP BY ALL""",
     "regions_mart": """
         SELECT hour, geo_country, geo_region_name, count(DISTINCT user_custom_id) AS cnt_users
         FROM placed_pairs WHERE is_purchase GROUP BY ALL""",

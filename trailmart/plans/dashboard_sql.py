@@ -18,7 +18,8 @@ _NOTHING_CHOSEN = """(SELECT 0 AS filter_id, NULL::timestamp AS time_from, NULL:
 def _kept(mart: str, selections: str = "dashboard_filters") -> str:
     """The rows of a mart that pass each selection."""
     lists = "".join(
-        f" AND (coalesce(len({name}), 0) = 0 OR list_contains({name}, {column}))" for name, column in _LISTS[mart].items()
+        f" AND (coalesce(len({name}), 0) = 0 OR list_contains({name}, {column}))"
+        for name, column in _LISTS[mart].items()
     )
     return f"""(
         SELECT filter_id, m.* FROM {selections} f, {mart} m

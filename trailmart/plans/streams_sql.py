@@ -21,7 +21,8 @@ STREAM_CLICK_SESSIONS = statement("""
 """)
 
 STREAM_TRENDING_PRODUCTS = statement("""
-    SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY view_count DESC, page_url))::int AS rank,
+    SELECT window_start,
+           (row_number() OVER (PARTITION BY window_start ORDER BY view_count DESC, page_url))::int AS rank,
            page_url, view_count
     FROM (SELECT time_bucket(INTERVAL 15 MINUTES, event_time) - to_minutes(15 * back) AS window_start,
                  page_url_path AS page_url, count(*) AS view_count

@@ -26,8 +26,9 @@ class TableSpec:
         return ", ".join(f"`{column}` {kind}" for column, kind in (self.columns | extra).items())
 
     def empty(self, spark: SparkSession, **extra: str) -> DataFrame:
-        nulls = [f"cast(NULL AS {kind}) AS `{column}`" for column, kind in (self.columns | extra).items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        columns = self.columns | extra
+        nulls = ", ".join(f"cast(NULL AS {kind})" for kind in columns.values())
+        return spark.sql(f"VALUES ({nulls}) LIMIT 0").toDF(*columns)
 
     def read(self, spark: SparkSession, *paths: str, **extra: str) -> DataFrame:
         """Scan Parquet paths by this schema plus ``extra`` columns; no path gives no rows."""

@@ -56,9 +56,9 @@ class RawStore:
         """The number of the latest commit; it grows with every load."""
         return max((version.number for version in self.versions.committed()), default=NO_POSITION)
 
-    def snapshot(self) -> Clickstream:
-        """The tables as they are now, whatever is loaded later. Each row has the ``load`` that brought it."""
-        live = self._live()
+    def snapshot(self, load: int | None = None) -> Clickstream:
+        """The tables as they are now, or were after ``load``. Each row has the ``load`` that brought it."""
+        live = self._live(load)
 
         def read(table: RawTable) -> DataFrame:
             rows = self._written(table, live)
@@ -69,9 +69,8 @@ class RawStore:
 
     def history(self, since: int) -> Clickstream:
         """The rows that the tables held after load ``since`` or hold now, flagged ``before`` and ``after``."""
-        committed = self.versions.committed()
-        versions = since_last_full([version for version in committed if version.number <= since])
-        versions += [version for version in committed if version.number > since and not version.full]
+        later_loads = [version for version in self.versions.committed() if version.number > since and not version.full]
+        versions = self._live(since) + later_loads
 
         def read(table: RawTable) -> DataFrame:
             rows = self._written(table, versions)
@@ -105,17 +104,17 @@ class RawStore:
             origin = Files(self.spark, data_dir).qualified(data_dir)
             self.versions.files.create(f"{version.path}/{_ADOPTED_FROM}", origin)
 
-    def add_load(self, records: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> None:
+    def add_load(self, records: DataFrame, outcomes: Callable[[DataFrame], DataFrame]) -> None:
         """Store one load, reading the objects only once.
 
-        ``records`` go to the raw table named in their ``part`` column, or to 'notes'. ``verdicts`` turns the
+        ``records`` go to the raw table named in their ``part`` column, or to 'notes'. ``outcomes`` turns the
         stored notes into ledger entries. Only the rows of the objects that it calls 'loaded' become visible.
         """
         earlier = self.ledger()
         with self.versions.commit(full=False) as version:
             records.withColumn("load", F.lit(version.number)).write.partitionBy("part").parquet(version.path)
             notes = self.spark.read.schema(records.drop("part").schema).parquet(f"{version.path}/part=notes")
-            entries = self._write_ledger(version, verdicts(notes))
+            entries = self._write_ledger(version, outcomes(notes))
             withdrawn = _withdrawals(earlier, entries).withColumn("withdrawn_by", F.lit(version.number))
             withdrawn.write.parquet(f"{version.path}/withdrawn")
 
@@ -127,8 +126,8 @@ class RawStore:
                 snapshot.table(table).write.parquet(f"{version.path}/part={table.name}")
             ledger.write.parquet(f"{version.path}/ledger")
 
-    def _live(self) -> list[Version]:
-        return since_last_full(self.versions.committed())
+    def _live(self, load: int | None = None) -> list[Version]:
+        return since_last_full([each for each in self.versions.committed() if load is None or each.number <= load])
 
     def _written(self, table: RawTable, versions: list[Version]) -> DataFrame:
         files = self.versions.files

@@ -50,8 +50,10 @@ class Table:
         return self._latest_changes([each for each in committed if each.position == position and not each.full])
 
     def overwrite(self, rows: DataFrame, position: int = NO_POSITION) -> None:
+        """Replace the whole content. Files are sorted by the key, so that filters on it can skip most of them."""
+        rows = self._conform(rows)
         with self.versions.commit(full=True, position=position) as version:
-            self._conform(rows).write.parquet(version.path)
+            (rows.sortWithinPartitions(*self.spec.key) if self.spec.key else rows).write.parquet(version.path)
 
     def append(self, rows: DataFrame, position: int) -> None:
         """Add rows to a table without a key."""

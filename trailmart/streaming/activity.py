@@ -9,10 +9,12 @@ from trailmart.clickstream import Clickstream
 from trailmart.functions.object_keys import file_date
 from trailmart.functions.pages import is_product_page
 from trailmart.functions.times import event_time, hour_of
+from trailmart.operators.copies import fold_copies
 from trailmart.operators.grouping import top_per_group, union_all
 from trailmart.operators.joins import join_null_safe
 from trailmart.operators.sessions import merge_spans, session_slot
 from trailmart.schemas import BROWSER, SOURCE_FILE, TableSpec
+from trailmart.session import run_together
 from trailmart.storage.scratch import materialize
 from trailmart.storage.warehouse import Warehouse
 from trailmart.streaming.job import MicroBatchJob
@@ -50,7 +52,7 @@ class ClickSessions(MicroBatchJob):
 
     def prepare(self, browser: DataFrame) -> DataFrame:
         events = browser.select("click_id", "event_id", event_time().alias("event_time")).dropna()
-        return events.dropDuplicates().drop("event_id")
+        return fold_copies(events, events.columns).drop("copies").dropDuplicates().drop("event_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         sessions = self.home.table(CLICK_SESSIONS)
@@ -129,17 +131,21 @@ class HourCloser(MicroBatchJob):
         # The hour of the greatest event time is always open, so the open hours also keep the clock.
         carried = still_open.read(before=batch_id)
         rows = join_null_safe(batch, F.broadcast(_clock_before_each_date(batch, carried)), ["file_date"])
-        self.home.table(LATE_ROWS).append(rows.where(is_closed), batch_id)
-
-        on_time = rows.where(f"NOT {is_closed}").selectExpr("hour", "1L AS on_time_rows", "event_time AS latest")
-        hours = materialize(
-            on_time.unionByName(carried)
+        hours = (
+            rows.where(f"NOT {is_closed}")
+            .selectExpr("hour", "1L AS on_time_rows", "event_time AS latest")
+            .unionByName(carried)
             .groupBy("hour")
             .agg(F.sum("on_time_rows").alias("on_time_rows"), F.max("latest").alias("latest"))
+            .transform(materialize)
         )
         hours = hours.withColumn("clock", hours.agg(F.max("latest")).scalar())
-        closed.append(hours.where(is_closed), batch_id)
-        still_open.overwrite(hours.where(f"NOT {is_closed}"), batch_id)
+        run_together(
+            self.spark,
+            lambda: self.home.table(LATE_ROWS).append(rows.where(is_closed), batch_id),
+            lambda: closed.append(hours.where(is_closed), batch_id),
+            lambda: still_open.overwrite(hours.where(f"NOT {is_closed}"), batch_id),
+        )
 
     def finish(self) -> None:
         """Close every hour that is still open, the null hour too. Call it when the stream has ended for good."""

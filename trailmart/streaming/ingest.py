@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from trailmart.ingest.loader import LOAD_REPORT, load_report, load_selected
+from trailmart.operators.copies import fold_copies
+from trailmart.operators.grouping import latest_row
 from trailmart.schemas import BROWSER
 from trailmart.sources.bucket import DateRange, list_objects
 from trailmart.storage.scratch import materialize, scratch_scope
@@ -32,7 +34,8 @@ class ObjectLoader(StreamJob):
 
     def update(self, objects: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            listing = materialize(list_objects(objects, DateRange()), self.spark)
+            listing = latest_row(list_objects(objects, DateRange()), "object_key", "last_modified")
+            listing = materialize(listing, self.spark)
             load_selected(self.store, objects, listing)
             self.report.upsert(load_report(self.store, listing), batch_id)
 
@@ -47,7 +50,8 @@ class EventDeduplicator(StreamJob):
     name = "event_deduplicator"
 
     def writer(self, browser: DataFrame) -> DataStreamWriter:
-        first_seen = browser.where("event_id IS NOT NULL").select(*BROWSER.columns).dropDuplicates(["event_id"])
+        events = fold_copies(browser.where("event_id IS NOT NULL"), ["event_id"])
+        first_seen = events.select(*BROWSER.columns).dropDuplicates(["event_id"])
         return first_seen.writeStream.format("parquet").option("path", self._folder)
 
     def result(self) -> DataFrame:

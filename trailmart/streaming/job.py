@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # State that never expires belongs on disk, not on the executors' heaps.
-STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+_STATE_ON_DISK = {
+    STATE_PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -48,7 +53,7 @@ class StreamJob(ABC):
         """Start or resume. The query ends when it has caught up, unless it is to run ``every`` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.home.root}/checkpoint")
-        with _unless_set(self.spark, STATE_DEFAULTS):
+        with _starting, _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
 
@@ -73,8 +78,12 @@ class MicroBatchJob(StreamJob):
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply defaults while a query starts, which is when it copies the session's settings."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset while a query starts, which is when it copies the settings."""
+    # Every state partition commits files in every batch, and adaptive execution cannot merge them.
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(STATE_PROVIDER_SETTING, None) is None:
+        defaults |= _STATE_ON_DISK
     missing = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)

@@ -6,22 +6,21 @@ proportion to its own size, and only the mart rows that it changes are written.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import ClassVar
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from trailmart.clickstream import PLACE_CHOICE, Clickstream
-from trailmart.functions.pages import is_purchase
+from trailmart.functions.pages import is_product_page, is_purchase
 from trailmart.functions.times import event_time, hour_of
 from trailmart.marts import definitions as marts
+from trailmart.operators.copies import fold_copies
 from trailmart.operators.grouping import least_row, union_all
 from trailmart.operators.joins import join_null_safe, narrow_to
-from trailmart.operators.skew import lookup
+from trailmart.operators.skew import find_hot_keys, lookup
 from trailmart.schemas import TableSpec
+from trailmart.session import run_together
 from trailmart.storage.scratch import materialize
 from trailmart.storage.warehouse import Warehouse
 from trailmart.streaming.job import MicroBatchJob
@@ -91,28 +90,31 @@ class LeadingPagesStream(BrowserMartStream):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         raw = self.raw.around(batch)
         buyers, waiting = self.home.table(LAST_PURCHASES), self.home.table(WAITING_VIEWS)
-        buyers.upsert(self._later_purchases(marts.last_purchases(raw), buyers.read(before=batch_id)), batch_id)
+        views = marts.journey_views(raw, is_product_page() | is_purchase())
+        views = materialize(lookup(views, raw.devices, raw.hot_clicks).drop("click_id"))
+        standings = materialize(self._standings(views, buyers.read(before=batch_id)))
+        advanced = standings.where("NOT last_purchase <=> known_purchase")
 
-        views = materialize(lookup(marts.product_views(raw), raw.devices, raw.hot_clicks).drop("click_id"))
-        arrived = self._judged(views, narrow_to(buyers.read(), views, "user_custom_id"))
-        waiting.append(arrived.where("NOT leads"), batch_id)
-
-        advanced = buyers.changes_at(batch_id).drop("action")
+        hot_users = find_hot_keys(views, "user_custom_id")
+        arrived = lookup(views.where(is_product_page("page_url")), standings, hot_users, nulls_match=True)
         candidates = narrow_to(waiting.read(before=batch_id), advanced, "user_custom_id")
-        earlier = narrow_to(buyers.read(before=batch_id), advanced, "user_custom_id")
-        released = self._judged(self._judged(candidates, earlier).where("NOT leads"), advanced)
-        self.mart.add_counts(marts.count_page_views(arrived.unionByName(released).where("leads")), batch_id)
-
-    def _judged(self, views: DataFrame, buyers: DataFrame) -> DataFrame:
-        """The views, with whether each ``leads`` to the purchase that ``buyers`` has for its user."""
-        joined = lookup(views, buyers, self.raw.hot_users, "left", nulls_match=True)
-        return joined.withColumn("leads", F.expr("coalesce(turn <= last_purchase, false)")).drop("last_purchase")
+        woken = lookup(candidates, advanced, hot_users, nulls_match=True)
+        uncounted = arrived.unionByName(woken.where("known_purchase IS NULL OR turn > known_purchase"))
+        run_together(
+            self.spark,
+            lambda: buyers.upsert(advanced, batch_id),
+            lambda: waiting.append(arrived.where("last_purchase IS NULL OR turn > last_purchase"), batch_id),
+            lambda: self.mart.add_counts(marts.count_page_views(uncounted.where("turn <= last_purchase")), batch_id),
+        )
 
     @staticmethod
-    def _later_purchases(bought: DataFrame, known: DataFrame) -> DataFrame:
-        bought = materialize(bought)
-        known = narrow_to(known, bought, "user_custom_id").withColumnRenamed("last_purchase", "known")
-        return join_null_safe(bought, known, ["user_custom_id"], "left").where("known IS NULL OR last_purchase > known")
+    def _standings(views: DataFrame, buyers: DataFrame) -> DataFrame:
+        """For each user of a batch, the last purchase known before it and the last one with it."""
+        purchase = F.when(is_purchase("page_url"), F.col("turn"))
+        bought = views.groupBy("user_custom_id").agg(F.max(purchase).alias("last_purchase"))
+        known = narrow_to(buyers, views, "user_custom_id").withColumnRenamed("last_purchase", "known_purchase")
+        both = join_null_safe(bought, known, ["user_custom_id"], "left")
+        return both.withColumn("last_purchase", F.greatest("last_purchase", "known_purchase"))
 
 
 class SourceUsersStream(BrowserMartStream):
@@ -126,8 +128,8 @@ class SourceUsersStream(BrowserMartStream):
         visits = materialize(marts.source_visits(self.raw.around(batch)).distinct())
         known = narrow_to(seen.read(before=batch_id), visits, *visits.columns)
         new = join_null_safe(visits, known, visits.columns, "left_anti")
-        seen.append(new, batch_id)
-        self.mart.add_counts(new.groupBy(*self.spec.key).agg(F.count("user_custom_id").alias("cnt_users")), batch_id)
+        counts = new.groupBy(*self.spec.key).agg(F.count("user_custom_id").alias("cnt_users"))
+        run_together(self.spark, lambda: seen.append(new, batch_id), lambda: self.mart.add_counts(counts, batch_id))
 
 
 class CampaignPurchasesStream(MartStream):
@@ -139,8 +141,11 @@ class CampaignPurchasesStream(MartStream):
     def prepare(self, browser: DataFrame, location: DataFrame) -> DataFrame:
         times = browser.withColumn("event_time", event_time()).select("event_id", hour_of().alias("hour"))
         purchases = location.where(is_purchase()).select("event_id", "utm_source", "utm_campaign")
-        pairs = _count_copies(times, "deliveries").join(_count_copies(purchases, "copies"), "event_id")
-        return pairs.selectExpr(*self.spec.key, "deliveries * copies AS cnt")
+        return (
+            fold_copies(times, times.columns, "browser_copies")
+            .join(fold_copies(purchases, purchases.columns, "location_copies"), "event_id")
+            .selectExpr(*self.spec.key, "browser_copies * location_copies AS cnt")
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.mart.add_counts(batch.groupBy(*self.spec.key).agg(F.sum("cnt").alias("cnt")), batch_id)
@@ -176,19 +181,3 @@ class RegionBuyersStream(MartStream):
         if not table.exists:
             table.overwrite(marts.buying_hours(self.raw))
         return table.read()
-
-
-def _count_copies(stream: DataFrame, name: str) -> DataFrame:
-    """Fold equal rows into one with a count, Arrow batch by Arrow batch.
-
-    A stream cannot be aggregated before a join, and an event that is delivered n times on both streams would
-    otherwise cost n squared rows in one task.
-    """
-    columns = stream.columns
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*columns, "count_all"]).rename_columns([*columns, name]).to_batches()
-
-    return stream.mapInArrow(fold, StructType([*stream.schema, StructField(name, LongType())]))
