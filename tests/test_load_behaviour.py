@@ -34,7 +34,7 @@ def bucket(spark):
 
 def stored_events(warehouse):
     """The sorted event ids, which all four tables must agree on."""
-    found = loading.raw_rows(warehouse).selectExpr("coalesce(event_id, click_id)").collect()
+    found = warehouse.raw.snapshot().all_rows().selectExpr("coalesce(event_id, click_id)").collect()
     events = sorted(row[0] for row in found)
     assert events == sorted(events[::4] * 4)
     return events[::4]

@@ -71,7 +71,7 @@ def test_backfill_counts_each_request_on_its_own_and_stores_files_once(spark, da
         expected.append((request_id, "failed" if failed else "done", len(selected), failed, rows_loaded))
 
     assert_same_rows(loading.backfill_load_requests(spark, data_dir, warehouse_dir=warehouse.root), expected)
-    stored = loading.raw_rows(warehouse).groupBy("raw_table", "input_file_name").count()
+    stored = warehouse.raw.snapshot().all_rows().groupBy("raw_table", "input_file_name").count()
     assert_same_rows(stored, [(table.name, key, len(rows)) for (table, key), rows in files.items() if rows])
 
 

@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("trailmart").setLevel(logging.INFO)
     try:
         args.run(Warehouse(build_session(), args.warehouse), args)
-    except (LoadRejected, FileNotFoundError) as error:
+    except (LoadRejected, FileNotFoundError, FileExistsError) as error:
         print(f"trailmart: {error}", file=sys.stderr)
         return 1
     return 0

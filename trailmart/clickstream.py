@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.times import event_time, hour_of
-from trailmart.operators.grouping import least_row
+from trailmart.operators.grouping import least_row, stack
 from trailmart.operators.joins import narrow_to
 from trailmart.operators.skew import HotKeys, find_hot_keys, lookup
 from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RawTable
@@ -89,6 +89,10 @@ class Clickstream:
         """The users that may have very many clicks, such as the null user of everyone signed out."""
         return find_hot_keys(self.device, "user_custom_id")
 
+    def all_rows(self) -> DataFrame:
+        """The rows of all four tables, labelled by ``raw_table``, with nulls in the columns that a table lacks."""
+        return stack({table.name: self.table(table) for table in (BROWSER, LOCATION, DEVICE, GEO)}, "raw_table")
+
     def pairs(self, *page_columns: str, where: Column | None = None) -> DataFrame:
         """``events`` with the ``page_columns`` of each of their location rows that passes ``where``.
 

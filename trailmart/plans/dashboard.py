@@ -1,7 +1,7 @@
 """The dashboard over the raw tables in ``data_dir``.
 
-Each query stores the marts that it needs in a new warehouse and answers from there. To answer from a warehouse
-that a daily run maintains, use ``Dashboard`` directly.
+Each query stores the marts that it needs in the warehouse and answers from there. To answer from marts
+that a daily run maintains, without rebuilding them, use ``Dashboard`` directly.
 """
 
 from __future__ import annotations
@@ -18,93 +18,102 @@ from trailmart.sources.tables import read_table
 from trailmart.storage.warehouse import Warehouse
 
 
-def chart_events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_events_per_hour(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Events per hour, to find the peaks of activity."""
-    return _chart(spark, data_dir, charts.EVENTS_PER_HOUR)
+    return _chart(spark, data_dir, warehouse_dir, charts.EVENTS_PER_HOUR)
 
 
-def chart_purchases_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_purchases_per_hour(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Purchases per hour, including the hours with events but no purchase."""
-    return _chart(spark, data_dir, charts.PURCHASES_PER_HOUR)
+    return _chart(spark, data_dir, warehouse_dir, charts.PURCHASES_PER_HOUR)
 
 
-def chart_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_top_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten product pages most often viewed on the way to a purchase."""
-    return _chart(spark, data_dir, charts.TOP_PAGES)
+    return _chart(spark, data_dir, warehouse_dir, charts.TOP_PAGES)
 
 
-def chart_events_by_browser_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_events_by_browser_device(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Events per hour, browser and device type."""
-    return _chart(spark, data_dir, charts.EVENTS_BY_BROWSER_DEVICE)
+    return _chart(spark, data_dir, warehouse_dir, charts.EVENTS_BY_BROWSER_DEVICE)
 
 
-def chart_purchases_by_browser_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_purchases_by_browser_device(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Purchases per browser and device type."""
-    return _chart(spark, data_dir, charts.PURCHASES_BY_BROWSER_DEVICE)
+    return _chart(spark, data_dir, warehouse_dir, charts.PURCHASES_BY_BROWSER_DEVICE)
 
 
-def chart_top_pages_by_browser_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_top_pages_by_browser_device(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The ten combinations of product page, device type and browser most often seen before a purchase."""
-    return _chart(spark, data_dir, charts.TOP_PAGES_BY_BROWSER_DEVICE)
+    return _chart(spark, data_dir, warehouse_dir, charts.TOP_PAGES_BY_BROWSER_DEVICE)
 
 
-def chart_purchases_by_source_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_purchases_by_source_campaign(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Purchases per source and campaign, with each source's total."""
-    return _chart(spark, data_dir, charts.PURCHASES_BY_SOURCE_CAMPAIGN)
+    return _chart(spark, data_dir, warehouse_dir, charts.PURCHASES_BY_SOURCE_CAMPAIGN)
 
 
-def chart_user_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_user_share_by_source(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each source's share of the summed hourly user counts."""
-    return _chart(spark, data_dir, charts.USER_SHARE_BY_SOURCE)
+    return _chart(spark, data_dir, warehouse_dir, charts.USER_SHARE_BY_SOURCE)
 
 
-def chart_top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_top_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten region names with the greatest summed hourly buyer counts."""
-    return _chart(spark, data_dir, charts.TOP_REGIONS)
+    return _chart(spark, data_dir, warehouse_dir, charts.TOP_REGIONS)
 
 
-def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_default_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All nine charts as the dashboard opens: each over the last day of its mart."""
-    return _with_all_marts(spark, data_dir).view()
+    return _with_all_marts(spark, data_dir, warehouse_dir).view()
 
 
-def dashboard_selected_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_selected_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All nine charts under every saved selection."""
-    return _with_all_marts(spark, data_dir).views(read_table(spark, data_dir, DASHBOARD_FILTERS))
+    selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
+    return _with_all_marts(spark, data_dir, warehouse_dir).views(selections)
 
 
-def filter_browser_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_browser_device(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Hourly events and purchases for each selection of time range, browsers and device types."""
-    return _with_mart(spark, data_dir, EVENTS).hourly_activity(read_table(spark, data_dir, DASHBOARD_FILTERS))
+    selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
+    return _with_mart(spark, data_dir, warehouse_dir, EVENTS).hourly_activity(selections)
 
 
-def filter_source_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_source_campaign(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Purchases per source and campaign for each selection of time range, sources and campaigns."""
     selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
-    return _with_mart(spark, data_dir, CAMPAIGN_PURCHASES).campaign_purchases(selections)
+    return _with_mart(spark, data_dir, warehouse_dir, CAMPAIGN_PURCHASES).campaign_purchases(selections)
 
 
-def cross_filter_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_filter_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What each selection keeps of each of the five marts."""
-    return _with_all_marts(spark, data_dir).cross_filter(read_table(spark, data_dir, DASHBOARD_FILTERS))
+    selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
+    return _with_all_marts(spark, data_dir, warehouse_dir).cross_filter(selections)
 
 
-def export_chart_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_chart_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the purchases per source and campaign as one CSV file, and return what is read back from it."""
-    return _with_mart(spark, data_dir, CAMPAIGN_PURCHASES).export(charts.PURCHASES_BY_SOURCE_CAMPAIGN)
+    return _with_mart(spark, data_dir, warehouse_dir, CAMPAIGN_PURCHASES).export(charts.PURCHASES_BY_SOURCE_CAMPAIGN)
 
 
-def _chart(spark: SparkSession, data_dir: str, chart: charts.Chart) -> DataFrame:
-    return _with_mart(spark, data_dir, chart.mart).chart(chart)
+def _chart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, chart: charts.Chart) -> DataFrame:
+    return _with_mart(spark, data_dir, warehouse_dir, chart.mart).chart(chart)
 
 
-def _with_mart(spark: SparkSession, data_dir: str, mart: Mart) -> Dashboard:
-    warehouse = Warehouse(spark)
+def _with_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: Mart) -> Dashboard:
+    warehouse = Warehouse(spark, warehouse_dir)
     rebuild_mart(warehouse, Clickstream.from_folder(spark, data_dir), mart)
     return Dashboard(warehouse)
 
 
-def _with_all_marts(spark: SparkSession, data_dir: str) -> Dashboard:
-    warehouse = Warehouse(spark)
+def _with_all_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Dashboard:
+    warehouse = Warehouse(spark, warehouse_dir)
     rebuild_marts(warehouse, Clickstream.from_folder(spark, data_dir))
     return Dashboard(warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
-from trailmart.plans.loading import adopted_warehouse, bucket, raw_rows
+from trailmart.plans.inputs import adopted_warehouse, bucket
 from trailmart.schemas import BROWSER, LOCATION, SOURCE_FILE
 from trailmart.storage.warehouse import Warehouse
 from trailmart.streaming import activity, ingest, marts
@@ -22,7 +22,8 @@ def stream_load_objects(spark: SparkSession, data_dir: str, warehouse_dir: str |
     warehouse = adopted_warehouse(spark, data_dir, warehouse_dir)
     replay(ingest.ObjectLoader(warehouse), bucket(spark, data_dir), delivery=by_file("object_key"))
     return (
-        raw_rows(warehouse)
+        warehouse.raw.snapshot()
+        .all_rows()
         .withColumn("id", F.expr(f"if(raw_table IN ('{BROWSER.name}', '{LOCATION.name}'), event_id, click_id)"))
         .groupBy("raw_table", SOURCE_FILE)
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
-from trailmart.operators.grouping import stack
 from trailmart.schemas import RAW_TABLES, SOURCE_FILE, RawTable, TableSpec
 from trailmart.sources.tables import read_table
 from trailmart.storage.files import Files
@@ -51,6 +50,10 @@ class RawStore:
         self.spark = spark
         self.versions = Versions(spark, path)
 
+    @property
+    def exists(self) -> bool:
+        return bool(self.versions.committed())
+
     @property
     def latest_load(self) -> int:
         """The number of the latest commit; it grows with every load."""
@@ -89,13 +92,13 @@ class RawStore:
 
     def adopt(self, data_dir: str) -> None:
         """Start an empty store from existing raw tables. They are read in place and never changed."""
-        if self.versions.committed():
-            return
-        tables = {table.name: read_table(self.spark, data_dir, table).select(SOURCE_FILE) for table in RAW_TABLES}
+        if self.exists:
+            raise FileExistsError(f"{self.versions.root} already holds raw tables")
         entries = (
-            stack(tables, "raw_table")
+            Clickstream.from_folder(self.spark, data_dir)
+            .all_rows()
             .groupBy(F.col(SOURCE_FILE).alias("object_key"))
-            .pivot("raw_table", list(tables))
+            .pivot("raw_table", [table.name for table in RAW_TABLES])
             .count()
             .selectExpr("object_key", "'adopted' AS status", f"{line_counts_sql()} AS line_counts")
         )
