@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped between their writes end up where unbroken ones do."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -43,6 +45,12 @@ def test_each_event_is_passed_on_once_as_one_of_its_rows(spark, data_dir, wareho
     assert sorted(row.event_id for row in passed_on) == sorted({dict(row)["event_id"] for row in delivered} - {None})
     assert {tuple(sorted(row.asDict().items())) for row in passed_on} <= delivered
     assert_same_rows(streams.stream_dedupe_events(spark, data_dir, warehouse.root), map(tuple, passed_on))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, messy_dir, warehouse):
+    streams.stream_dedupe_events(spark, messy_dir, warehouse.root)
+    (first_batch,) = Path(warehouse.root).glob("streams/*/checkpoint/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
     assert spark.conf.get(STATE_PROVIDER_SETTING, None) is None
 
 

@@ -93,14 +93,14 @@ def removal_effects(raw: Clickstream) -> DataFrame:
 
 
 def _timed_pairs(raw: Clickstream) -> DataFrame:
-    return raw.pairs("utm_source", "page_url_path").where("click_id IS NOT NULL AND event_time IS NOT NULL")
+    return raw.pairs("utm_source", is_purchase().alias("bought")).dropna(subset=["click_id", "event_time"])
 
 
 def _touches_and_purchases(raw: Clickstream) -> tuple[DataFrame, DataFrame]:
     """The touches and the purchases of signed-in users, each at its earliest ``time``."""
     marks = (
         _timed_pairs(raw)
-        .groupBy("click_id", "utm_source", F.when(is_purchase(), F.col("event_id")).alias("event_id"))
+        .groupBy("click_id", "utm_source", F.expr("if(bought, event_id, NULL) AS event_id"))
         .agg(F.min("event_time").alias("time"))
     )
     marks = materialize(lookup(marks, raw.users, raw.hot_clicks))
@@ -144,7 +144,7 @@ def _journey_steps(raw: Clickstream) -> DataFrame:
         .agg(
             F.expr(f"'{_SOURCE}' || coalesce(min(utm_source), '{DIRECT_SOURCE}') AS state"),
             F.min("event_time").alias("time"),
-            (F.count_if(is_purchase()) > 0).alias("bought"),
+            F.expr("count_if(bought) > 0 AS bought"),
         )
         .join(raw.users, "click_id")
         .selectExpr("user_custom_id", "struct(time, click_id) AS turn", "state", "bought")

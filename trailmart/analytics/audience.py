@@ -81,9 +81,9 @@ def conversion_by_campaign(raw: Clickstream) -> DataFrame:
     tags = ["utm_source", "utm_campaign"]
     # Other pages leave one row per click and tags, so the distinct counts below start from few rows.
     touches = (
-        raw.pairs(*tags, "page_url_path")
+        raw.pairs(*tags, is_purchase().alias("bought"))
         .where("click_id IS NOT NULL")
-        .select(*tags, "click_id", F.when(is_purchase(), F.col("event_id")).alias("purchase"))
+        .selectExpr(*tags, "click_id", "if(bought, event_id, NULL) AS purchase")
         .distinct()
     )
     return (

@@ -93,7 +93,7 @@ class Clickstream:
         """The rows of all four tables, labelled by ``raw_table``, with nulls in the columns that a table lacks."""
         return stack({table.name: self.table(table) for table in (BROWSER, LOCATION, DEVICE, GEO)}, "raw_table")
 
-    def pairs(self, *page_columns: str, where: Column | None = None) -> DataFrame:
+    def pairs(self, *page_columns: str | Column, where: Column | None = None) -> DataFrame:
         """``events`` with the ``page_columns`` of each of their location rows that passes ``where``.
 
         Location rows that agree on these columns are joined once and counted in ``copies``, so an event that

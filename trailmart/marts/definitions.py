@@ -38,12 +38,9 @@ class Mart(TableSpec):
 def events_by_browser_device(raw: Clickstream) -> DataFrame:
     """Events and purchases per hour, browser and device type."""
     return (
-        raw.pairs("page_url_path")
+        raw.pairs(is_purchase().alias("bought"))
         .groupBy("click_id", "hour", "browser_name")
-        .agg(
-            F.sum("copies").alias("events"),
-            F.sum(F.when(is_purchase(), F.col("copies")).otherwise(0)).alias("purchases"),
-        )
+        .agg(F.expr("sum(copies) AS events"), F.expr("sum(if(bought, copies, 0)) AS purchases"))
         .join(raw.devices, "click_id")
         .groupBy("hour", "browser_name", "device_type")
         .agg(F.sum("events").alias("total_event_count"), F.sum("purchases").alias("buy_cnt"))

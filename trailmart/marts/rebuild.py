@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from trailmart.clickstream import Clickstream
 from trailmart.marts.definitions import JOURNEY_ORDER, MARTS, Mart
+from trailmart.schemas import RAW_TABLES
 from trailmart.session import run_together
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.versions import NO_POSITION
@@ -21,7 +22,9 @@ class _SharedClickstream(Clickstream):
     """A clickstream whose event join and device choice, the bulk of every mart's work, are done only once."""
 
     def __init__(self, spark: SparkSession, raw: Clickstream):
-        super().__init__(raw.table)
+        # Opening all tables up front fixes the files that every mart is built from.
+        tables = {table: raw.table(table) for table in RAW_TABLES}
+        super().__init__(lambda table: tables[table])
         self._pairs, self.devices, self.hot_clicks, self.hot_users = run_together(
             spark,
             lambda: materialize(raw.pairs(*_PAGE_COLUMNS).select(*_EVENT_COLUMNS, *_PAGE_COLUMNS, "copies")),
@@ -30,7 +33,7 @@ class _SharedClickstream(Clickstream):
             lambda: raw.hot_users,
         )
 
-    def pairs(self, *page_columns: str, where: Column | None = None) -> DataFrame:
+    def pairs(self, *page_columns: str | Column, where: Column | None = None) -> DataFrame:
         pairs = self._pairs if where is None else self._pairs.where(where)
         return pairs.select(*_EVENT_COLUMNS, *page_columns, "copies")
 
