@@ -1,15 +1,17 @@
 """Reruns, stops, replacements and the two kinds of bucket. The damaged objects are made up for the tests."""
 
+import os
+import shutil
 from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, bucket_object, json_lines, key_for, read_rows, zipped
+from tests.helpers import assert_same_rows, bucket_object, json_lines, key_for, read_rows, write_tables, zipped
 from trailmart.daily import run_daily
 from trailmart.ingest import loader
 from trailmart.ingest.audit import bad_lines
 from trailmart.marts.definitions import EVENTS, MARTS
-from trailmart.marts.incremental import catch_up_events_mart
+from trailmart.marts.incremental import catch_up_marts
 from trailmart.plans import loading
 from trailmart.schemas import BUCKET_OBJECTS
 from trailmart.sources import archives
@@ -119,7 +121,7 @@ def test_a_run_that_stops_among_the_marts_leaves_each_whole_and_can_be_repeated(
 
 def test_compaction_changes_neither_the_tables_nor_later_loads_and_merges(warehouse, bucket):
     loader.load_date_range(warehouse, bucket(delivery("a", "1"), delivery("b", "2")), OCTOBER)
-    catch_up_events_mart(warehouse)
+    catch_up_marts(warehouse, [EVENTS])
     loader.load_date_range(warehouse, bucket(delivery("a", "3", minute=1)), OCTOBER)
     warehouse.raw.compact()
     assert stored_events(warehouse) == ["2", "3"]
@@ -127,11 +129,26 @@ def test_compaction_changes_neither_the_tables_nor_later_loads_and_merges(wareho
 
     for replacement in ("4", "5"):
         loader.load_date_range(warehouse, bucket(delivery("b", replacement, minute=int(replacement))), OCTOBER)
-        catch_up_events_mart(warehouse)
+        catch_up_marts(warehouse, [EVENTS])
         assert stored_events(warehouse) == ["3", replacement]
         assert_same_rows(warehouse.table(EVENTS).read(), [(None, name, None, 1, 0) for name in ("3", replacement)])
 
 
+def test_catching_up_counts_adopted_rows_and_refuses_an_expired_starting_point(warehouse, bucket, tmp_path):
+    event = [{"event_id": "0", "click_id": "0", "browser_name": "0"}]
+    warehouse.raw.adopt(write_tables(tmp_path / "old", browser=event, location=event, device=event, geo=event))
+    catch_up_marts(warehouse, [EVENTS])
+    assert_same_rows(warehouse.table(EVENTS).read(), [(None, "0", None, 1, 0)])
+
+    loader.load_date_range(warehouse, bucket(delivery("a", "1")), OCTOBER)
+    warehouse.raw.compact()
+    for folder in filter(os.path.isdir, warehouse.superseded_paths()):
+        shutil.rmtree(folder)
+    assert stored_events(warehouse) == ["0", "1"]
+    with pytest.raises(FileNotFoundError, match="expired"):
+        catch_up_marts(warehouse, [EVENTS])
+
+
 def test_a_folder_of_zips_loads_like_the_bucket_table(spark, messy_dir, tmp_path):
     folder = tmp_path / "my bucket+ü"
     for item in read_rows(messy_dir, BUCKET_OBJECTS):

@@ -6,6 +6,7 @@ from datetime import date
 from tests import plain_loader
 from tests.helpers import TABLES, assert_matches_sql, assert_same_rows, run_sql, write_tables
 from trailmart.marts.definitions import EVENTS, MARTS
+from trailmart.marts.incremental import INCREMENTAL_MARTS
 from trailmart.plans import loading, marts_sql, streams
 from trailmart.schemas import RAW_TABLES
 
@@ -75,20 +76,36 @@ def test_backfill_counts_each_request_on_its_own_and_stores_files_once(spark, da
     assert_same_rows(stored, [(table.name, key, len(rows)) for (table, key), rows in files.items() if rows])
 
 
-def test_merged_mart_equals_a_rebuild_and_merges_only_once(spark, data_dir, warehouse, tmp_path):
-    statement, expected_dir = marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG, loaded_folder(data_dir, tmp_path)
-    old = {row[:3]: row[3:] for row in run_sql(data_dir, statement).fetchall()}
-    new = {row[:3]: row[3:] for row in run_sql(expected_dir, statement).fetchall()}
-    expected = [
-        (*key, "delete" if key not in new else "update" if key in old else "insert", *new.get(key, (0, 0)))
+def expected_changes(mart, before_dir, after_dir):
+    def counts(folder):
+        rows = run_sql(folder, getattr(marts_sql, mart.name.upper())).fetchall()
+        return {row[: len(mart.key)]: row[len(mart.key) :] for row in rows}
+
+    old, new, zeros = counts(before_dir), counts(after_dir), [0] * len(mart.values)
+    return [
+        (*key, "delete" if key not in new else "update" if key in old else "insert", *new.get(key, zeros))
         for key in old | new
         if old.get(key) != new.get(key)
     ]
+
+
+def test_merged_mart_equals_a_rebuild_and_merges_only_once(spark, data_dir, warehouse, tmp_path):
+    statement, expected_dir = marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG, loaded_folder(data_dir, tmp_path)
+    expected = expected_changes(EVENTS, data_dir, expected_dir)
     assert_same_rows(loading.upsert_mart_after_load(spark, data_dir, warehouse_dir=warehouse.root), expected)
     assert_same_rows(loading.upsert_mart_after_load(spark, data_dir, warehouse_dir=warehouse.root), [])
     assert_matches_sql(warehouse.table(EVENTS).read(), expected_dir, statement)
 
 
+def test_four_merged_marts_equal_their_rebuilds_and_report_what_changed(spark, data_dir, warehouse, tmp_path):
+    changes = loading.upsert_marts_after_load(spark, data_dir, warehouse_dir=warehouse.root)
+    expected_dir = loaded_folder(data_dir, tmp_path)
+    for mart in INCREMENTAL_MARTS:
+        assert_matches_sql(warehouse.table(mart).read(), expected_dir, getattr(marts_sql, mart.name.upper()))
+        reported = changes.where(f"mart = '{mart.name}'").select(*mart.key, "action", *mart.values)
+        assert_same_rows(reported, expected_changes(mart, data_dir, expected_dir))
+
+
 def listing_status(delivery):
     if not all(delivery.date_parts):
         return "undated"

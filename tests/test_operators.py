@@ -10,9 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
-from trailmart.operators import cooccurrence
+from trailmart.operators import cooccurrence, flow
 from trailmart.operators.components import connected_components
-from trailmart.operators.flow import solve_flow
 from trailmart.operators.grouping import least_row
 from trailmart.operators.joins import narrow_to
 from trailmart.operators.ordered import with_neighbours, with_position, with_running_sums
@@ -88,16 +87,32 @@ FLOWS = {
     "long chain": [(node, node + 1, 1.0) for node in range(30)],
     "no edges": [],
 }
+LONG_LOOP = [(node, node + 1, 1.0) for node in range(300)] + [(300, 0, 0.999)]
 
 
-@pytest.mark.parametrize("name", FLOWS)
-def test_flow_equals_the_direct_solution(spark, name):
-    matrix = np.eye(40)
-    for source, target, weight in FLOWS[name]:
+def assert_flow_is_solved(spark, links):
+    matrix = np.eye(400)
+    for source, target, weight in links:
         matrix[target, source] -= weight
-    expected = [("only", node, value) for node, value in enumerate(np.linalg.inv(matrix)[:, 0].tolist()) if value]
-    edges = spark.createDataFrame([*FLOWS[name], (39, 0, 0.5)], "source int, target int, weight double")
-    assert_same_rows(solve_flow(edges, spark.sql("SELECT 'only' AS system, 0 AS node, 1 AS value")), expected)
+    values = np.linalg.solve(matrix, np.eye(400)[0]).tolist()
+    expected = [("only", node, value) for node, value in enumerate(values) if value]
+    edges = spark.createDataFrame([*links, (399, 0, 0.5)], "source int, target int, weight double")
+    assert_same_rows(flow.solve_flow(edges, spark.sql("SELECT 'only' AS system, 0 AS node, 1 AS value")), expected)
+
+
+@pytest.mark.parametrize("name", FLOWS)
+def test_flow_settles_by_iteration_alone(spark, monkeypatch, name):
+    monkeypatch.setattr(flow, "MAX_DIRECT_NODES", 0)
+    assert_flow_is_solved(spark, FLOWS[name])
+
+
+def test_flow_that_will_not_settle_is_solved_directly_if_small_and_else_an_error(spark, monkeypatch):
+    monkeypatch.setattr(flow, "CYCLES_BEFORE_DIRECT", 1)
+    monkeypatch.setattr(flow, "MAX_CYCLES", 2)
+    assert_flow_is_solved(spark, LONG_LOOP)
+    monkeypatch.setattr(flow, "MAX_DIRECT_NODES", 300)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        assert_flow_is_solved(spark, LONG_LOOP)
 
 
 def shared_counts(spark, baskets):

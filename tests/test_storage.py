@@ -62,8 +62,8 @@ def test_many_changes_are_folded_into_a_full_version(warehouse, rows, monkeypatc
         table.add_counts(rows(("a", "x", 1), ("a", str(position), 1)), position)
     assert_same_rows(table.read(), [("a", "x", 4), *(("a", str(position), 1) for position in range(4))])
     assert_same_rows(table.read(before=2), [("a", "x", 2), ("a", "0", 1), ("a", "1", 1)])
-    superseded = warehouse.superseded_folders()
-    assert len(superseded) == 3
+    superseded = warehouse.superseded_paths()
+    assert sorted(int(Path(path).name.split("_")[0]) for path in superseded) == [0, 0, 1, 1, 2, 2]
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 

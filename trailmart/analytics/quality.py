@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
 from trailmart.functions.object_keys import file_date
-from trailmart.functions.pages import is_purchase
-from trailmart.operators.grouping import stack, union_all
-from trailmart.operators.skew import lookup
+from trailmart.functions.pages import is_product_page, is_purchase
+from trailmart.marts.definitions import JOURNEY_ORDER
+from trailmart.operators.grouping import nulls_last, stack, union_all
+from trailmart.operators.skew import find_hot_keys, lookup
 from trailmart.schemas import BROWSER, LOCATION, RAW_TABLES, SOURCE_FILE, RawTable
+from trailmart.storage.scratch import materialize
 
 BASELINE_DAYS = 7
 ANOMALY_FACTOR = 2
@@ -64,6 +66,31 @@ def reconcile_purchases(raw: Clickstream) -> DataFrame:
     )
 
 
+def reconcile_leading_pages(raw: Clickstream) -> DataFrame:
+    """Per product page, the views that the leading-pages mart credits against those a purchase really followed.
+
+    The mart orders events by their clock text and takes all signed-out visitors for one user. The stricter count
+    goes by event time, and credits a signed-out view only to a purchase in its own click.
+    """
+    pairs = raw.pairs("page_url_path", where=is_product_page() | is_purchase()).where("click_id IS NOT NULL")
+    pairs = pairs.select("click_id", nulls_last(JOURNEY_ORDER).alias("turn"), "event_time", "page_url_path", "copies")
+    visitor = F.expr("coalesce('user:' || user_custom_id, 'click:' || click_id)")
+    views = materialize(lookup(pairs, raw.devices, raw.hot_clicks).withColumn("visitor", visitor).drop("click_id"))
+
+    products = views.where(is_product_page())
+    for who, order in (("user_custom_id", "turn"), ("visitor", "event_time")):
+        last_purchases = views.where(is_purchase()).groupBy(who).agg(F.max(order).alias(f"last_{order}"))
+        products = lookup(products, last_purchases, find_hot_keys(views, who), "left", nulls_match=True)
+    credited, followed = "(turn <= last_turn) <=> true", "(event_time <= last_event_time) <=> true"
+    return products.groupBy(F.col("page_url_path").alias("page_url")).agg(
+        F.expr("sum(copies) AS view_count"),
+        F.expr(f"sum(if({credited}, copies, 0)) AS credited"),
+        F.expr(f"sum(if({followed}, copies, 0)) AS followed"),
+        F.expr(f"sum(if({credited} AND NOT {followed}, copies, 0)) AS overcredited"),
+        F.expr(f"sum(if({followed} AND NOT {credited}, copies, 0)) AS missed"),
+    )
+
+
 def repeated_events(raw: Clickstream) -> DataFrame:
     """The events with several browser or location rows, and whether those differ in more than their file.
 

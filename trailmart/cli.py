@@ -16,7 +16,8 @@ from trailmart.dashboard.charts import CHARTS
 from trailmart.dashboard.filters import LIST_COLUMNS, Selection
 from trailmart.ingest.backfill import run_backfill
 from trailmart.ingest.loader import LoadRejected, load_date_range
-from trailmart.marts.incremental import catch_up_events_mart
+from trailmart.marts.definitions import stack_marts
+from trailmart.marts.incremental import catch_up_marts
 from trailmart.marts.rebuild import refresh_marts
 from trailmart.schemas import BUCKET_OBJECTS, LOAD_REQUESTS
 from trailmart.session import build_session
@@ -65,8 +66,8 @@ def marts(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the latest loads into the events mart without rebuilding it."""
-    _show(catch_up_events_mart(warehouse).groupBy("action").count().orderBy("action"))
+    """Merge the latest loads into all marts but that of leading pages, without rebuilding them."""
+    _show(stack_marts(catch_up_marts(warehouse), "action").groupBy("mart", "action").count().orderBy("mart", "action"))
 
 
 def chart(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -91,9 +92,9 @@ def compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def superseded(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """List the folders that no table needs any more."""
-    for folder in warehouse.superseded_folders():
-        print(folder)
+    """List the paths that no table needs any more."""
+    for path in warehouse.superseded_paths():
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,7 +6,7 @@ which is one visit, has device rows (with its user) and geo rows. Any of them ma
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,6 +107,10 @@ class Clickstream:
         """Page views, each once however often it was delivered. They have a click, a time and a path."""
         return self.pairs("page_url_path", where=where).select("click_id", *VIEW_ORDER).dropna().distinct()
 
+    def replacing(self, tables: Mapping[RawTable, DataFrame]) -> Clickstream:
+        """This clickstream with other rows in some of its tables."""
+        return Clickstream(lambda table: tables[table] if table in tables else self.table(table))
+
     def around(self, browser: DataFrame) -> Clickstream:
         """The clickstream of a batch of browser rows.
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.dashboard.charts import CHARTS, Chart
-from trailmart.dashboard.filters import Selection, apply_selections
+from trailmart.dashboard.filters import LIST_COLUMNS, Selection, apply_selections
 from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, MARTS, Mart
-from trailmart.operators.grouping import stack
+from trailmart.operators.grouping import stack, union_all
 from trailmart.storage.warehouse import Warehouse
 
 _DIMENSIONS = ("hour", "page_url", "browser_name", "device_type", "utm_source", "utm_campaign", "geo_region_name")
@@ -45,6 +45,21 @@ class Dashboard:
         """``view`` for every row of a table of selections."""
         return self._all_charts(lambda rows: apply_selections(rows, selections), per=("filter_id",))
 
+    def filter_options(self) -> DataFrame:
+        """The values that each list of a selection can offer, with the first and last hour they occur in."""
+        options = [
+            self.mart(mart).selectExpr(f"'{name}' AS list_name", f"{column} AS value", "hour")
+            for mart in MARTS
+            for name, column in LIST_COLUMNS.items()
+            if column in mart.key
+        ]
+        return (
+            union_all(options)
+            .dropna()
+            .groupBy("list_name", "value")
+            .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
+        )
+
     def hourly_activity(self, selections: DataFrame) -> DataFrame:
         """Events and purchases per selection and hour."""
         return (

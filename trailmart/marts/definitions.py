@@ -9,7 +9,7 @@ place. A hot click then brings a few rows per hour to that join, however many ev
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
 from trailmart.functions.pages import is_product_page, is_purchase
-from trailmart.operators.grouping import nulls_last
+from trailmart.operators.grouping import nulls_last, stack
 from trailmart.operators.skew import lookup
 from trailmart.schemas import TableSpec
 
@@ -148,3 +148,10 @@ REGION_BUYERS = _hourly_mart(
 )
 
 MARTS = (EVENTS, LEADING_PAGES, CAMPAIGN_PURCHASES, SOURCE_USERS, REGION_BUYERS)
+
+
+def stack_marts(rows: Mapping[Mart, DataFrame], *extra: str) -> DataFrame:
+    """Rows of several marts as one table: the ``mart``, all dimensions, any ``extra`` columns and all counts."""
+    dimensions = dict.fromkeys(column for mart in rows for column in mart.key)
+    counts = dict.fromkeys(column for mart in rows for column in mart.values)
+    return stack({mart.name: each for mart, each in rows.items()}, "mart").select("mart", *dimensions, *extra, *counts)

@@ -1,87 +1,113 @@
-"""Bringing the events mart up to date by recounting only the events that loads have touched."""
+"""Bringing stored marts up to date by recounting only what loads have touched.
+
+An event is touched if one of its rows came or went, or if its click now has another device or place. The raw
+tables are scanned for those events, but only they are shuffled.
+
+The mart of leading pages is left to the full rebuild, because one purchase can credit views of any age.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.clickstream import Clickstream
-from trailmart.marts.definitions import EVENTS
+from trailmart.clickstream import DEVICE_CHOICE, PLACE_CHOICE, Clickstream
+from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, REGION_BUYERS, SOURCE_USERS, Mart
 from trailmart.operators.grouping import nulls_last, stack, union_all
-from trailmart.operators.joins import narrow_to
-from trailmart.schemas import BROWSER, DEVICE, LOCATION
+from trailmart.operators.joins import join_null_safe, narrow_to
+from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION
 from trailmart.session import run_together
 from trailmart.storage.scratch import materialize, scratch_scope
+from trailmart.storage.table import Table
 from trailmart.storage.versions import NO_POSITION
 from trailmart.storage.warehouse import Warehouse
 
+ADDITIVE_MARTS = (EVENTS, CAMPAIGN_PURCHASES)
+INCREMENTAL_MARTS = (*ADDITIVE_MARTS, SOURCE_USERS, REGION_BUYERS)
+
 _CHANGED = "before != after"
 _COLUMNS_COUNTED = {
     BROWSER: ("click_id", "event_id", "event_timestamp", "browser_name"),
-    LOCATION: ("event_id", "page_url_path"),
-    DEVICE: ("click_id", "device_type", "user_custom_id"),
+    LOCATION: ("event_id", "page_url_path", "utm_source", "utm_campaign"),
+    DEVICE: ("click_id", *DEVICE_CHOICE),
+    GEO: ("click_id", *PLACE_CHOICE),
 }
 
 
-def catch_up_events_mart(warehouse: Warehouse) -> DataFrame:
-    """Merge the loads that the stored events mart has not seen yet, and return the rows that changed.
+def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = INCREMENTAL_MARTS) -> dict[Mart, DataFrame]:
+    """Merge the loads that each mart has not seen yet, and return its changed rows with their ``action``.
 
-    The mart remembers the load it reflects, so calling this again finds nothing to do.
-    """
-    mart, store = warehouse.table(EVENTS), warehouse.raw
-    since, load = mart.position, store.latest_load
-    if mart.exists and since == NO_POSITION:
-        raise ValueError(f"{EVENTS.name} was not built from this warehouse's raw tables; rebuild it first")
-    if since >= load:
-        return EVENTS.empty(warehouse.spark, action="string")
-    with scratch_scope():
-        mart.add_counts(count_differences(store.history(since)), load)
-    return mart.changes_at(load)
-
-
-def count_differences(history: Clickstream) -> DataFrame:
-    """The events mart of the rows flagged ``after`` minus that of the rows flagged ``before``.
-
-    An event counts the same in both unless one of its rows or its click's device type changed, so only those
-    events are joined. Other events that slip through the narrowing come with all their rows and cancel out.
+    Deleted rows have counts of zero. A mart remembers the load it reflects, so calling this again finds nothing to do.
     """
-    history = _project(history)
-    touched = union_all(
-        rows.select("event_id")
-        for rows in (
-            history.browser.where(_CHANGED),
-            history.location.where(_CHANGED),
-            narrow_to(history.browser, _clicks_with_another_device(history.device), "click_id"),
-        )
-    )
-    recount = history.around(materialize(narrow_to(history.browser, touched, "event_id")))
+    tables = {mart: warehouse.table(mart) for mart in marts}
+    positions = {mart: table.position for mart, table in tables.items()}
+    for mart, table in tables.items():
+        if mart not in INCREMENTAL_MARTS or (table.exists and positions[mart] == NO_POSITION):
+            raise ValueError(f"{mart.name} must be rebuilt from the warehouse's raw tables")
+
+    load = warehouse.raw.latest_load
+    for since in {position for position in positions.values() if position < load}:
+        behind = [mart for mart in marts if positions[mart] == since]
+        history = _counted_columns(warehouse.raw.history(since, load))
+        with scratch_scope():
+            touched = _touched_events(history, with_places=REGION_BUYERS in behind)
+            merges = [partial(_merge, mart, tables[mart], history, touched, load) for mart in behind]
+            run_together(warehouse.spark, *merges)
+    return {
+        mart: table.changes_at(load).where(F.lit(positions[mart] < load)).fillna(0, mart.values)
+        for mart, table in tables.items()
+    }
+
+
+def _merge(mart: Mart, table: Table, history: Clickstream, touched: Clickstream, load: int) -> None:
+    counted = stack({flag: mart.build(_state(touched, flag)) for flag in ("before", "after")}, "side")
+    if mart in ADDITIVE_MARTS:
+        differences = [F.expr(f"sum(if(side = 'after', {count}, -{count})) AS {count}") for count in mart.values]
+        table.add_counts(counted.groupBy(*mart.key).agg(*differences), load)
+        return
+
+    # Distinct counts do not add up, so the hours of the touched events are counted anew. The calendar bounds them.
+    hours, now = materialize(counted.select("hour").distinct()), _state(history, "after")
+    in_those_hours = join_null_safe(now.events, F.broadcast(hours), ["hour"], "left_semi")
+    recounted = mart.build(now.around(materialize(in_those_hours.select(*_COLUMNS_COUNTED[BROWSER]))))
+    table.replace_groups(hours, recounted, load)
+
+
+def _touched_events(history: Clickstream, with_places: bool) -> Clickstream:
+    """The history of the touched events. Others that slip in come with all their rows, and so change nothing."""
+    moved = [_clicks_with_another_choice(history.device, DEVICE_CHOICE)]
+    if with_places:
+        moved.append(_clicks_with_another_choice(history.geo, PLACE_CHOICE))
+    causes = [
+        history.browser.where(_CHANGED),
+        history.location.where(_CHANGED),
+        narrow_to(history.browser, union_all(moved), "click_id"),
+    ]
+    browser = materialize(narrow_to(history.browser, union_all(causes), "event_id"))
+    around = history.around(browser)
     location, device = run_together(
-        recount.browser.sparkSession,
-        lambda: materialize(recount.location),
-        lambda: materialize(recount.device.distinct()),
+        browser.sparkSession, lambda: materialize(around.location), lambda: materialize(around.device.distinct())
     )
-    tables = {BROWSER: recount.browser, LOCATION: location, DEVICE: device}
+    return around.replacing({LOCATION: location, DEVICE: device})
 
-    def mart_of(flag: str) -> DataFrame:
-        return EVENTS.build(Clickstream(lambda table: tables[table].where(flag)))
 
+def _clicks_with_another_choice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The clicks whose least row changed, including those that gained their first row or lost their last."""
+    old, new = (F.min(F.when(F.col(flag), nulls_last(order))) for flag in ("before", "after"))
     return (
-        stack({"before": mart_of("before"), "after": mart_of("after")}, "side")
-        .groupBy(*EVENTS.key)
-        .agg(*(F.expr(f"sum(if(side = 'after', {count}, -{count})) AS {count}") for count in EVENTS.values))
+        narrow_to(rows, rows.where(_CHANGED), "click_id")
+        .groupBy("click_id")
+        .agg(old.eqNullSafe(new).alias("same"))
+        .where("NOT same")
     )
 
 
-def _project(history: Clickstream) -> Clickstream:
+def _counted_columns(history: Clickstream) -> Clickstream:
     return Clickstream(lambda table: history.table(table).select(*_COLUMNS_COUNTED[table], "before", "after"))
 
 
-def _clicks_with_another_device(device: DataFrame) -> DataFrame:
-    """The clicks whose device type changed, including those that gained their first row or lost their last."""
-    choice = nulls_last(["device_type"])
-    return (
-        narrow_to(device, device.where(_CHANGED), "click_id")
-        .groupBy("click_id")
-        .agg(F.min(F.when(F.col("before"), choice)).alias("old"), F.min(F.when(F.col("after"), choice)).alias("new"))
-        .where("NOT old <=> new")
-    )
+def _state(history: Clickstream, flag: str) -> Clickstream:
+    return Clickstream(lambda table: history.table(table).where(flag))

@@ -92,4 +92,4 @@ def without_automated_clicks(raw: Clickstream) -> Clickstream:
     """The clickstream less the events of automated clicks, ready for any mart or analysis."""
     automated = materialize(score_clicks(raw).where("is_automated").select("click_id", "is_automated"))
     human = lookup(raw.browser, automated, raw.hot_clicks, "left").where("is_automated IS NULL").drop("is_automated")
-    return Clickstream(lambda table: human if table is BROWSER else raw.table(table))
+    return raw.replacing({BROWSER: human})

@@ -4,22 +4,31 @@ PageRank and the absorption chances of a Markov chain are both of this form. Rep
 but takes hundreds of shuffles where flow leaks slowly, as it does around a crawler that never leaves. So
 after every few steps the steps are combined in the way that leaves the least residual (restarted GMRES, Saad
 and Schultz 1986). Only the inner products of those few steps are collected; graph and vectors stay in Spark.
+
+Traffic graphs settle in two or three such cycles. Long chains and long closed loops do not, so a graph that is
+still unsettled after a few cycles is solved directly, provided that a count shows it to be small.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.storage.scratch import materialize
 
 STEPS_PER_CYCLE = 12
-MAX_CYCLES = 1000
+MAX_CYCLES = 300
 TOLERANCE = 1e-13
 
+CYCLES_BEFORE_DIRECT = 5
+MAX_DIRECT_NODES = 4000
+
 # Inner products square the condition number, so one cycle can vouch for about seven more digits at most.
 _BEST_GAIN = 1e-7
+# A solution that is far larger than its inflow cannot be stored any closer than this.
+_ROUNDING = np.finfo(float).eps
 
 
 def solve_flow(edges: DataFrame, inflow: DataFrame) -> DataFrame:
@@ -33,17 +42,16 @@ def solve_flow(edges: DataFrame, inflow: DataFrame) -> DataFrame:
     moves = materialize(_with_stays(edges, inflow))
     state = inflow.selectExpr("*", "b AS x")
     least_residual = np.inf
-    for _ in range(MAX_CYCLES):
+    for cycle in range(MAX_CYCLES):
+        if cycle == CYCLES_BEFORE_DIRECT and _fits_one_task(moves, inflow):
+            return materialize(_solve_directly(moves, inflow))
         steps = materialize(_take_steps(state, moves))
-        products, inflow_size = _inner_products(steps)
-        weights, residual = _best_combination(products)
-        if residual > least_residual / 2:
-            # Combining has stalled. Plain steps always converge.
-            weights, residual = np.ones(STEPS_PER_CYCLE), np.sqrt(products[-1, -1])
-        least_residual = min(least_residual, residual)
+        products, inflow_size, solution_size = _inner_products(steps)
+        least_residual = min(least_residual, np.sqrt(products[0, 0]))
+        weights, residual = _combination(products, least_residual)
         update = " + ".join(f"{weight:.17e} * r{step}" for step, weight in enumerate(weights))
         state = steps.selectExpr("system", "node", "b", f"x + ({update}) AS x")
-        if residual <= TOLERANCE * inflow_size:
+        if residual <= TOLERANCE * inflow_size + _ROUNDING * solution_size:
             return state.selectExpr("system", "node", "x AS value")
     raise RuntimeError(f"the flow did not settle within {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
@@ -76,20 +84,21 @@ def _take_steps(state: DataFrame, moves: DataFrame) -> DataFrame:
     return steps
 
 
-def _inner_products(steps: DataFrame) -> tuple[np.ndarray, float]:
-    """The matrix of inner products of the residual columns, and the length of the inflow vector."""
+def _inner_products(steps: DataFrame) -> tuple[np.ndarray, float, float]:
+    """The matrix of inner products of the residual columns, and the lengths of inflow and solution."""
     rows, columns = np.triu_indices(STEPS_PER_CYCLE + 1)
-    terms = [f"r{row} * r{column}" for row, column in zip(rows, columns)] + ["b * b"]
-    *sums, inflow_squares = steps.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()
+    terms = [f"r{row} * r{column}" for row, column in zip(rows, columns)] + ["b * b", "x * x"]
+    *sums, b_squares, x_squares = steps.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()
     products = np.zeros((STEPS_PER_CYCLE + 1,) * 2)
     products[rows, columns] = products[columns, rows] = sums
-    return products, np.sqrt(inflow_squares)
+    return products, np.sqrt(b_squares), np.sqrt(x_squares)
 
 
-def _best_combination(products: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights w for which adding sum(w[j] * r[j]) to x leaves the least residual, and a bound on it.
+def _combination(products: np.ndarray, least_residual: float) -> tuple[np.ndarray, float]:
+    """The weights w for which adding sum(w[j] * r[j]) to x leaves the least residual, and a bound on that.
 
-    Adding r[j] to x takes r[j] - r[j + 1] from the residual, which makes this a least-squares problem.
+    Adding r[j] to x takes r[j] - r[j + 1] from the residual, which makes this a least-squares problem. If its
+    answer is no real progress on ``least_residual``, the plain steps are taken, since they always converge.
     """
     effects = np.eye(STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE) - np.eye(STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE, -1)
     normal = effects.T @ products @ effects
@@ -98,4 +107,24 @@ def _best_combination(products: np.ndarray) -> tuple[np.ndarray, float]:
     weights = scaled / scale
     left_over = np.eye(STEPS_PER_CYCLE + 1)[0] - effects @ weights
     residual = np.sqrt(max(left_over @ products @ left_over, 0))
+    if residual > 0.99 * least_residual:
+        return np.ones(STEPS_PER_CYCLE), np.sqrt(products[-1, -1])
     return weights, max(residual, _BEST_GAIN * np.abs(left_over) @ np.sqrt(products.diagonal()))
+
+
+def _fits_one_task(moves: DataFrame, inflow: DataFrame) -> bool:
+    return max(moves.select("source").distinct().count(), inflow.count()) <= MAX_DIRECT_NODES
+
+
+def _solve_directly(moves: DataFrame, inflow: DataFrame) -> DataFrame:
+    def solve(links: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
+        nodes, systems = pd.Index(links.source.unique()), pd.Index(sources.system.unique())
+        matrix, sides = np.eye(len(nodes)), np.zeros((len(nodes), len(systems)))
+        np.subtract.at(matrix, (nodes.get_indexer(links.target), nodes.get_indexer(links.source)), links.weight)
+        np.add.at(sides, (nodes.get_indexer(sources.node), systems.get_indexer(sources.system)), sources.b)
+        values = np.linalg.solve(matrix, sides)
+        # Where nothing flows, elimination can leave rounding noise in place of zero.
+        rows, columns = np.nonzero(np.abs(values) > TOLERANCE * np.abs(sides).max())
+        return pd.DataFrame({"system": systems[columns], "node": nodes[rows], "value": values[rows, columns]})
+
+    return moves.groupBy().cogroup(inflow.groupBy()).applyInPandas(solve, inflow.withColumnRenamed("b", "value").schema)

@@ -80,6 +80,11 @@ def dashboard_selected_views(spark: SparkSession, data_dir: str, warehouse_dir:
     return _with_all_marts(spark, data_dir, warehouse_dir).views(selections)
 
 
+def dashboard_filter_options(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The browsers, device types, sources and campaigns that the dashboard's drop-down lists can offer."""
+    return _with_all_marts(spark, data_dir, warehouse_dir).filter_options()
+
+
 def filter_browser_device(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Hourly events and purchases for each selection of time range, browsers and device types."""
     selections = read_table(spark, data_dir, DASHBOARD_FILTERS)

@@ -100,6 +100,16 @@ DASHBOARD_DEFAULT_VIEW = statement(f"SELECT * EXCLUDE (filter_id) FROM ({_all_ch
 
 DASHBOARD_SELECTED_VIEWS = statement(_all_charts("dashboard_filters"))
 
+DASHBOARD_FILTER_OPTIONS = statement("""
+    SELECT list_name, value, min(hour) AS first_hour, max(hour) AS last_hour
+    FROM (SELECT 'browsers' AS list_name, browser_name AS value, hour FROM device_pairs
+          UNION ALL SELECT 'device_types', device_type, hour FROM device_pairs
+          UNION ALL SELECT 'sources', utm_source, hour FROM device_pairs
+          UNION ALL SELECT 'sources', utm_source, hour FROM page_pairs WHERE is_purchase
+          UNION ALL SELECT 'campaigns', utm_campaign, hour FROM page_pairs WHERE is_purchase)
+    WHERE value IS NOT NULL AND hour IS NOT NULL GROUP BY ALL
+""")
+
 FILTER_BROWSER_DEVICE = statement(f"""
     SELECT filter_id, hour, sum(total_event_count)::bigint AS events, sum(buy_cnt)::bigint AS purchases
     FROM {_kept("events_mart")} GROUP BY ALL

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmart.clickstream import Clickstream
-from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, LEADING_PAGES, MARTS, REGION_BUYERS, SOURCE_USERS
+from trailmart.marts.definitions import (
+    CAMPAIGN_PURCHASES,
+    EVENTS,
+    LEADING_PAGES,
+    MARTS,
+    REGION_BUYERS,
+    SOURCE_USERS,
+    stack_marts,
+)
 from trailmart.marts.rebuild import rebuild_mart, rebuild_marts
 from trailmart.models.automation import without_automated_clicks
-from trailmart.operators.grouping import stack
 from trailmart.storage.warehouse import Warehouse
 
 
@@ -43,10 +50,7 @@ def rebuild_all_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """All five marts from one state of the raw tables, stacked and labelled by ``mart``."""
     warehouse = Warehouse(spark, warehouse_dir)
     rebuild_marts(warehouse, Clickstream.from_folder(spark, data_dir))
-    dimensions = dict.fromkeys(column for mart in MARTS for column in mart.key)
-    counts = dict.fromkeys(column for mart in MARTS for column in mart.values)
-    stored = {mart.name: warehouse.table(mart).read() for mart in MARTS}
-    return stack(stored, "mart").select("mart", *dimensions, *counts)
+    return stack_marts({mart: warehouse.table(mart).read() for mart in MARTS})
 
 
 def human_events_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def reconcile_mart_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_purchases(Clickstream.from_folder(spark, data_dir))
 
 
+def reconcile_leading_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product page, how far the leading-pages mart is off by sorting clock texts and pooling signed-out users."""
+    return quality.reconcile_leading_pages(Clickstream.from_folder(spark, data_dir))
+
+
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with under half or over twice their usual events: outages, missing files and bursts."""
     return quality.unusual_hours(Clickstream.from_folder(spark, data_dir))

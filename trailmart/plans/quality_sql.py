@@ -66,6 +66,17 @@ RECONCILE_MART_PURCHASES = statement(f"""
     GROUP BY hour
 """)
 
+RECONCILE_LEADING_PAGES = statement("""
+    SELECT page_url_path AS page_url, count(*) AS view_count, count(*) FILTER (in_mart) AS credited,
+           count(*) FILTER (in_time) AS followed, count(*) FILTER (in_mart AND NOT in_time) AS overcredited,
+           count(*) FILTER (in_time AND NOT in_mart) AS missed
+    FROM (SELECT *, confirmation_group > 0 AS in_mart,
+                 coalesce(event_time <= max(event_time) FILTER (is_purchase) OVER visitor, false) AS in_time
+          FROM numbered_pairs
+          WINDOW visitor AS (PARTITION BY user_custom_id, if(user_custom_id IS NULL, click_id, NULL)))
+    WHERE is_product_page GROUP BY page_url_path
+""")
+
 TRAFFIC_ANOMALIES = statement("""
     WITH grid AS (
         SELECT DISTINCT event_time::date + to_hours(h) AS hour FROM timed_rows, range(24) t(h)

@@ -70,10 +70,15 @@ class RawStore:
 
         return Clickstream(read)
 
-    def history(self, since: int) -> Clickstream:
-        """The rows that the tables held after load ``since`` or hold now, flagged ``before`` and ``after``."""
-        later_loads = [version for version in self.versions.committed() if version.number > since and not version.full]
-        versions = self._live(since) + later_loads
+    def history(self, since: int, until: int) -> Clickstream:
+        """The rows that the tables held after either of two loads, flagged ``before`` and ``after``."""
+        versions = self._live(since)
+        if since == NO_POSITION:
+            versions = self._live(until)
+        elif versions and all(self.versions.files.exists(version.path) for version in versions):
+            versions += [each for each in self.versions.committed() if since < each.number <= until and not each.full]
+        else:
+            raise FileNotFoundError(f"the raw tables as of load {since} have expired")
 
         def read(table: RawTable) -> DataFrame:
             rows = self._written(table, versions)

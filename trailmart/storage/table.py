@@ -113,7 +113,7 @@ class Table:
             return
         with self.versions.commit(full=False, position=position) as version:
             rows.withColumn("version", F.lit(version.number)).write.parquet(version.path)
-        if self.spec.key and len(since_last_full(self.versions.committed())) > MAX_CHANGE_VERSIONS:
+        if len(since_last_full(self.versions.committed())) > MAX_CHANGE_VERSIONS:
             self.overwrite(self.read(), position)
 
     def _latest_changes(self, versions: list[Version]) -> DataFrame:

@@ -37,10 +37,11 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.files = Files(spark, root)
+        self._markers = f"{root}/_commits"
 
     def committed(self) -> list[Version]:
         """Every committed version, oldest first."""
-        return [self._version(name) for name in self.files.names(f"{self.root}/_commits")]
+        return [self._version(name) for name in self.files.names(self._markers)]
 
     @contextmanager
     def commit(self, *, full: bool, position: int = NO_POSITION) -> Iterator[Version]:
@@ -50,13 +51,17 @@ class Versions:
         yield self._version(name)
         if self._next_number() != number:
             raise RuntimeError(f"another job has written to {self.root} in the meantime")
-        self.files.create(f"{self.root}/_commits/{name}")
+        self.files.create(f"{self._markers}/{name}")
 
     def superseded(self) -> list[str]:
-        """The folders from before the latest full version, which a retention job may expire."""
+        """The markers and folders from before the latest full version, which a retention job may expire."""
         live = since_last_full(self.committed())
-        stored = map(self._version, self.files.names(self.root))
-        return [version.path for version in stored if live and version.number < live[0].number]
+        return [
+            f"{folder}/{name}"
+            for folder in (self._markers, self.root)
+            for name in self.files.names(folder)
+            if live and self._version(name).number < live[0].number
+        ]
 
     def _next_number(self) -> int:
         return max((version.number for version in self.committed()), default=-1) + 1

@@ -40,13 +40,13 @@ class Warehouse:
         """A stream's own corner, so that its tables never meet those of the daily run or another stream."""
         return Warehouse(self.spark, f"{self.root}/streams/{name}")
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that no table needs any more. The library leaves their removal to a retention job."""
+    def superseded_paths(self) -> list[str]:
+        """The paths that no table needs any more. The library leaves their removal to a retention job."""
         files = Files(self.spark, self.root)
         roots = [f"{self.root}/raw"]
         for area in (f"{self.root}/tables", f"{self.root}/exports", f"{self.root}/models"):
             roots += [f"{area}/{name}" for name in files.names(area)]
-        folders = [folder for root in roots for folder in Versions(self.spark, root).superseded()]
+        paths = [path for root in roots for path in Versions(self.spark, root).superseded()]
         for stream in files.names(f"{self.root}/streams"):
-            folders += self.for_stream(stream).superseded_folders()
-        return folders
+            paths += self.for_stream(stream).superseded_paths()
+        return paths
