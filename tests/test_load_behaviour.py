@@ -171,7 +171,7 @@ def test_a_watched_folder_is_loaded_as_files_arrive(spark, warehouse, tmp_path):
 
 
 def test_lines_keep_their_numbers_across_the_blocks_of_a_large_archive(bucket, monkeypatch):
-    for name, size in {"BLOCK_BYTES": 100, "BATCH_BYTES": 5000, "LARGE_ARCHIVE_BYTES": 0}.items():
+    for name, size in {"BLOCK_BYTES": 100, "BATCH_BYTES": 5000, "MIN_TASK_BYTES": 1}.items():
         monkeypatch.setattr(archives, name, size)
     lines = [b"" if number % 97 == 0 else b'{"a": "%s"}' % (b"x" * (number % 300)) for number in range(1, 971)]
     found = bad_lines(bucket(bucket_object("large.zip", zipped({"geo_events": b"\n".join(lines) + b"\n"}))))

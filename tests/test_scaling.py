@@ -1,12 +1,13 @@
 """Properties of the plans that matter only on large data."""
 
 import re
+import uuid
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, write_tables
+from tests.helpers import assert_same_rows, bucket_object, json_lines, write_tables, zipped
 from trailmart.analytics import audience, events, journeys, quality
 from trailmart.clickstream import Clickstream
 from trailmart.dashboard.board import Dashboard
@@ -14,7 +15,10 @@ from trailmart.dashboard.filters import Selection
 from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, LEADING_PAGES, MARTS
 from trailmart.marts.rebuild import rebuild_mart
 from trailmart.plans import dashboard, estimates, loading, streams
+from trailmart.schemas import BUCKET_OBJECTS
+from trailmart.sources.archives import read_archives
 from trailmart.sources.bucket import read_folder
+from trailmart.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -82,6 +86,14 @@ def test_files_outside_a_range_of_keys_are_not_opened(spark, tmp_path):
     assert_same_rows(objects.where("object_key BETWEEN 'a' AND 'b'").select("content"), [(b"a",), (b"b",)])
 
 
+def test_the_lines_of_one_large_archive_are_parsed_by_several_tasks(spark, tmp_path):
+    lines = json_lines(*({"event_id": str(uuid.uuid5(uuid.NAMESPACE_OID, str(n)))} for n in range(300_000)))
+    data_dir = write_tables(tmp_path, objects=[bucket_object("large.zip", zipped({"browser_events": lines}))])
+    records = read_archives(read_table(spark, data_dir, BUCKET_OBJECTS)).where("line IS NOT NULL")
+    per_task = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300_000 and max(per_task) < 120_000
+
+
 def test_copies_of_one_event_are_counted_without_being_paired(spark, tmp_path):
     copies = [{"event_id": "e", "click_id": "c", "page_url_path": "/confirmation"}] * 200_000
     raw = Clickstream.from_folder(spark, write_tables(tmp_path, browser=copies, location=copies, device=copies))

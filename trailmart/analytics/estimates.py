@@ -51,16 +51,17 @@ def selected_users(sketches: DataFrame, selections: DataFrame) -> DataFrame:
 
 def source_overlap(raw: Clickstream) -> DataFrame:
     """For every two sources, the users in either and in both audiences, from one theta sketch per source."""
-    sketches = (
+    sketches = materialize(
         source_audiences(raw)
         .dropna()
         .groupBy("utm_source")
         .agg(F.theta_sketch_agg(_user_hash(), SKETCH_LOG_SIZE).alias("users"))
     )
-    numbered = materialize(with_position(sketches, ["utm_source"], "number"))
+    numbered = materialize(with_position(sketches.select("utm_source"), ["utm_source"], "number"))
 
     def side(suffix: str) -> DataFrame:
-        return numbered.selectExpr(f"number AS {suffix}", f"utm_source AS source_{suffix}", f"users AS users_{suffix}")
+        names = {"number": suffix, "utm_source": f"source_{suffix}", "users": f"users_{suffix}"}
+        return numbered.join(sketches, "utm_source").withColumnsRenamed(names)
 
     # The result has a row for each two sources, and exactly those are formed, as pairs of numbers.
     pairs = numbered.where("number > 1").selectExpr("explode(sequence(1L, number - 1)) AS a", "number AS b")

@@ -6,7 +6,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -112,8 +112,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     for options in (command(daily, reads_bucket=True), command(load, reads_bucket=True)):
-        options.add_argument("--start-date", required=True, type=parse_date, help="the first file date, YYYY-MM-DD")
-        options.add_argument("--end-date", required=True, type=parse_date, help="the last file date, included")
+        options.add_argument("--start-date", required=True, type=_date, help="the first file date, YYYY-MM-DD")
+        options.add_argument("--end-date", required=True, type=_date, help="the last file date, included")
         options.add_argument("--strict", action="store_true", help="fail on any bad date or failed object")
         options.add_argument("--force", action="store_true", help="also load the objects that have not changed")
     command(backfill, reads_bucket=True).add_argument("--requests", required=True, help="a Parquet table of requests")
@@ -134,6 +134,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _date(text: str) -> date:
+    try:
+        return parse_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _objects(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     spark = warehouse.spark
     return read_folder(spark, args.bucket) if args.bucket else BUCKET_OBJECTS.read(spark, args.bucket_table)

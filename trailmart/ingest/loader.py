@@ -41,10 +41,6 @@ LOAD_REPORT = TableSpec(
     key=("object_key",),
 )
 
-# A scan is not split below the first size, but zipped text is worth a task of its own from the second.
-_SCAN_BYTES_PER_TASK = 4 << 20
-_UNZIP_BYTES_PER_TASK = 256 << 10
-
 _IDENTITY = ["object_key", "last_modified", "size_bytes"]
 _PROBLEMS_NAMED = 20
 
@@ -113,12 +109,10 @@ def load_batches(
     count = batch_size
     while count == batch_size:
         batch = remaining.orderBy("object_key").limit(batch_size)
-        extent = batch.selectExpr("count(*)", "sum(size_bytes)", "min(object_key)", "max(object_key)")
-        count, size_bytes, first_key, last_key = extent.first()
+        count, first_key, last_key = batch.selectExpr("count(*)", "min(object_key)", "max(object_key)").first()
         if count:
-            # The key range reaches the scan, so the content of other batches is not read.
-            in_range = objects.where(F.col("object_key").between(first_key, last_key))
-            _load_batch(store, in_range, batch, size_bytes)
+            # The key range reaches the scan, which skips the files and row groups outside it.
+            _load_batch(store, objects.where(F.col("object_key").between(first_key, last_key)), batch)
             remaining = pending.where(F.col("object_key") > last_key)
             yield count
 
@@ -137,12 +131,9 @@ def load_report(store: RawStore, listing: DataFrame) -> DataFrame:
     )
 
 
-def _load_batch(store: RawStore, objects: DataFrame, batch: DataFrame, size_bytes: int) -> None:
-    chosen = objects.join(F.broadcast(batch), _IDENTITY, "left_semi")
-    cores = store.spark.sparkContext.defaultParallelism
-    if size_bytes < cores * _SCAN_BYTES_PER_TASK:
-        chosen = chosen.repartition(min(cores, 1 + size_bytes // _UNZIP_BYTES_PER_TASK), "object_key")
-    store.add_load(parse_objects(chosen), lambda notes: object_outcomes(notes).join(batch, "object_key"))
+def _load_batch(store: RawStore, objects: DataFrame, batch: DataFrame) -> None:
+    records = parse_objects(objects.join(F.broadcast(batch), _IDENTITY, "left_semi"), sizes=batch)
+    store.add_load(records, lambda notes: object_outcomes(notes).join(batch, "object_key"))
 
 
 def _latest_entries(store: RawStore) -> DataFrame:
