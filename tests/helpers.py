@@ -41,13 +41,17 @@ _ARROW_TYPES = {
 }
 
 
+def arrow_table(spec, rows):
+    """A table from a list of dicts, in which missing values are null."""
+    return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()}))
+
+
 def write_tables(folder, **rows):
-    """Write all input tables from lists of dicts. Missing tables are empty, and missing values null."""
+    """Write all input tables from lists of dicts. Missing tables are empty."""
     folder.mkdir(exist_ok=True)
     for name, spec in TABLES.items():
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in spec.columns.items()})
         filled = [{schemas.SOURCE_FILE: "earlier.zip", **row} for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(filled, schema), folder / f"{spec.name}.parquet")
+        pq.write_table(arrow_table(spec, filled), folder / f"{spec.name}.parquet")
     return str(folder)
 
 

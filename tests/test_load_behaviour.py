@@ -6,7 +6,16 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, bucket_object, json_lines, key_for, read_rows, write_tables, zipped
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    bucket_object,
+    json_lines,
+    key_for,
+    read_rows,
+    write_tables,
+    zipped,
+)
 from trailmart.daily import run_daily
 from trailmart.ingest import loader
 from trailmart.ingest.audit import bad_lines
@@ -31,7 +40,7 @@ def delivery(name, *events, minute=0, day=5):
 
 @pytest.fixture
 def bucket(spark):
-    return lambda *objects: spark.createDataFrame(list(objects), BUCKET_OBJECTS.ddl()).coalesce(1)
+    return lambda *objects: spark.createDataFrame(arrow_table(BUCKET_OBJECTS, objects), BUCKET_OBJECTS.ddl())
 
 
 def stored_events(warehouse):
