@@ -18,10 +18,6 @@ def spark():
             "spark.driver.memory": "3g",
             # The jobs are too short for the optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            # Checksum files, success markers and the history of old jobs cost more than such small jobs do.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",

@@ -98,7 +98,7 @@ def _combination(products: np.ndarray, least_residual: float) -> tuple[np.ndarra
     """The weights w for which adding sum(w[j] * r[j]) to x leaves the least residual, and a bound on that.
 
     Adding r[j] to x takes r[j] - r[j + 1] from the residual, which makes this a least-squares problem. If its
-    answer is no real progress on ``least_residual``, the plain steps are taken, since they always converge.
+    answer does not halve ``least_residual``, the plain steps are taken, since they always converge.
     """
     effects = np.eye(STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE) - np.eye(STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE, -1)
     normal = effects.T @ products @ effects
@@ -107,7 +107,7 @@ def _combination(products: np.ndarray, least_residual: float) -> tuple[np.ndarra
     weights = scaled / scale
     left_over = np.eye(STEPS_PER_CYCLE + 1)[0] - effects @ weights
     residual = np.sqrt(max(left_over @ products @ left_over, 0))
-    if residual > 0.99 * least_residual:
+    if residual > least_residual / 2:
         return np.ones(STEPS_PER_CYCLE), np.sqrt(products[-1, -1])
     return weights, max(residual, _BEST_GAIN * np.abs(left_over) @ np.sqrt(products.diagonal()))
 
