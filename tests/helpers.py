@@ -12,11 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from trailmart import schemas
+from trailmart.operators.joins import BROADCAST_BYTES_SETTING
 from trailmart.operators.skew import HOT_KEY_ROWS_SETTING
 
 # These make small tables take the paths of large ones: hot keys, shuffled joins and several partitions.
 AS_IF_LARGE = {
     HOT_KEY_ROWS_SETTING: "20",
+    BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours comes first in a fresh
-pseudo-random order. The graph shrinks by a constant factor on average, so even a long chain takes a
-logarithmic number of passes, and it never grows.
+In each pass every node merges into whichever of itself and its neighbours comes first in a pseudo-random
+order. The graph shrinks by a constant factor on average, so even a long chain takes a logarithmic number of
+passes, and it never grows. Each order serves two passes, which is enough to collapse a star of any size.
 """
 
 from __future__ import annotations
@@ -10,26 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.operators.skew import lookup_stored
 from trailmart.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links (``a``, ``b``) a ``component``: some node that the whole group shares.
 
-    A link from a node to itself stands for a node on its own. Both sides of every join are stored tables,
-    so adaptive execution can split the partition of a node with very many links.
+    A link from a node to itself stands for a node on its own. Nodes with very many links and giant components
+    are spread over tasks. The result is a stored table.
     """
     merges: list[DataFrame] = []
     links = materialize(links.select("a", "b").distinct())
     while not merges or not links.isEmpty():
-        merges.append(materialize(_merge_targets(links, seed=len(merges))))
+        merges.append(materialize(_merge_targets(links, seed=len(merges) // 2)))
         links = materialize(_relink(links, merges[-1]))
 
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
-        joined = earlier.join(later, "component", "left")
-        components = joined.selectExpr("node", "coalesce(final, component) AS component")
+        joined = lookup_stored(earlier, later, "component", "left")
+        components = materialize(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return components
 
 
@@ -45,10 +46,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _relink(links: DataFrame, targets: DataFrame) -> DataFrame:
-    return (
-        links.join(targets.selectExpr("node AS a", "component AS new_a"), "a")
-        .join(targets.selectExpr("node AS b", "component AS new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+    for end in ("a", "b"):
+        links = lookup_stored(links, targets.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
+    ends = ("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return links.where("new_a != new_b").selectExpr(*ends).distinct()

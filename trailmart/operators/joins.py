@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 # The Bloom filter never has more rows than this, of two longs each, however many keys it holds.
 BLOOM_WORDS = 1 << 22
 
+BROADCAST_BYTES_SETTING = "spark.trailmart.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 << 20
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table that is read straight from files takes few enough bytes there to send to every executor."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table for a join: broadcast if it passes ``is_small``, and shuffled otherwise."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, but a null key matches a null key."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.operators.joins import join_null_safe
+from trailmart.operators.joins import is_small, join_null_safe
 from trailmart.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.trailmart.hotKeyRows"
@@ -83,3 +83,10 @@ def lookup(
         keys.append("salt")
     joined = join_null_safe(facts, dimension, keys, how) if nulls_match else facts.join(dimension, keys, how)
     return joined.drop("salt")
+
+
+def lookup_stored(facts: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` in a stored table. A small one is broadcast, which makes the search for hot keys needless."""
+    if is_small(stored):
+        return facts.join(F.broadcast(stored), key, how)
+    return lookup(facts, stored, find_hot_keys(facts, key), how)
