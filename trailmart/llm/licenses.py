@@ -94,15 +94,14 @@ def _band_keys(rows: DataFrame, keep: Sequence[str], banding: Banding, stride: i
     starts = f"sequence(0, greatest(size(words) - 2 - {banding.window - stride}, 0), {stride})"
     positions = [f"least(place + {shift}, size(words) - 2)" for shift in range(banding.window)]
     shingles = {f"shingle_{n}": f"hash(get(words, {at}), get(words, {at} + 1))" for n, at in enumerate(positions)}
-    seeds = [f"seed_{row}" for row in range(banding.rows)]
-    drawn = ", ".join(f"hash(band, {row}) AS {seed}" for row, seed in enumerate(seeds))
+    all_seeds = f"array({', '.join(f'hash({number})' for number in range(bands * banding.rows))})"
+    seeds = {f"seed_{row}": f"get({all_seeds}, band + {bands * row})" for row in range(banding.rows)}
     minima = [f"least({', '.join(f'hash({shingle} ^ {seed})' for shingle in shingles)})" for seed in seeds]
-    all_seeds = rows.sparkSession.sql(f"SELECT transform(sequence(1, {bands}), band -> struct({drawn}))").scalar()
     return (
         rows.selectExpr("*", f"explode_outer({starts}) AS place")
         .selectExpr(*keep, "place", *(f"{value} AS {name}" for name, value in shingles.items()))
-        .withColumn("seeds", all_seeds)
-        .selectExpr("*", "inline_outer(seeds)")
+        .selectExpr("*", f"explode_outer(sequence(0, {bands - 1})) AS band")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in seeds.items()))
         .selectExpr(*keep, "place", f"xxhash64({', '.join(minima)}) AS key")
     )
 
