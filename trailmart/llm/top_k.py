@@ -27,6 +27,7 @@ MAX_PIVOTS = 2048
 TILE_QUERIES = 2048
 TILE_ROWS = 4096
 
+_SAMPLE_PER_PIVOT = 4
 _BLOCK_ROWS = 512
 # Distances come from rounded inner products, so every bound is widened by this.
 _MARGIN = 1e-6
@@ -76,8 +77,10 @@ def route(queries: DataFrame, data: DataFrame, k: int, group_size: int) -> tuple
     if not rows or queries.isEmpty():
         return tuple(side.limit(0).withColumn("group", F.lit(0)) for side in (queries, data))
 
-    drawn = data.orderBy(F.xxhash64("vec_id")).limit(min(MAX_PIVOTS, math.isqrt(rows))).toArrow()
-    pivots = np.unique(_lift(_matrix(drawn["embedding"].combine_chunks(), width), longest), axis=0)
+    count = min(MAX_PIVOTS, math.isqrt(rows))
+    drawn = data.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_PIVOT * count)
+    sample = data.join(F.broadcast(drawn), "vec_id").toArrow().sort_by("vec_id")
+    pivots = _spread_out(_lift(_matrix(sample["embedding"].combine_chunks(), width), longest), count)
     space = context.broadcast(tuple(_Space(pivots, longest)))
     assigned = "vec_id bigint, embedding array<double>, cell int, distance double"
     queries = materialize(queries.mapInArrow(partial(_assign, space, True), assigned))
@@ -110,6 +113,15 @@ def _tiles_by_group(rows: DataFrame, tile_size: int) -> str:
     return f"coalesce(map({entries})[group], 1L)" if counts else "1L"
 
 
+def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct pivots: again and again the point of the sample that is farthest from the others."""
+    chosen, gaps = [], np.full(len(sample), np.inf)
+    while len(chosen) < count and gaps.max() > _MARGIN:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, _distances(sample, sample[chosen[-1]]))
+    return sample[chosen]
+
+
 def _plan_groups(
     pivots: np.ndarray, spread: pa.Table, nearest: pa.Table, k: int, group_size: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,7 +131,8 @@ def _plan_groups(
     query has k neighbours within ``radius + enough`` of itself, and so within ``2 * radius + enough`` of the pivot.
     """
     cells, sizes, radii = (column.to_numpy() for column in spread.sort_by("cell").columns)
-    apart, homes, nearness = _distances(pivots[cells], pivots), nearest["cell"].to_numpy(), nearest["nearness"].to_numpy()
+    apart = _distances(pivots[cells], pivots)
+    homes, nearness = nearest["cell"].to_numpy(), nearest["nearness"].to_numpy()
     enough = np.array([np.partition(row[homes] - nearness, k)[k] if len(homes) > k else np.inf for row in apart])
 
     tour, groups, filled, ahead = [0], [0], sizes[0], apart[:, cells]
@@ -165,7 +178,9 @@ def _assign(shipped: Broadcast, are_queries: bool, batches: Iterator[pa.RecordBa
     for block, points in _lifted_blocks(space, are_queries, batches):
         distances = _distances(points, space.pivots)
         with_cell = block.append_column("cell", pa.array(distances.argmin(axis=1), pa.int32()))
-        yield with_cell.append_column("distance", pa.array(distances.min(axis=1)))
+        # A query of zeros, the only one with a last coordinate of 1, ties with all rows. So its cell needs them all.
+        needs_all = are_queries & (points[:, -1] == 1)
+        yield with_cell.append_column("distance", pa.array(np.where(needs_all, np.inf, distances.min(axis=1))))
 
 
 def _replicate(shipped: Broadcast, plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

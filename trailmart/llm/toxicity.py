@@ -195,7 +195,9 @@ def _blame(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
 
     plausible = (toxic_texts > _CLEAN_WEIGHT * clean_texts + 1)[number]
     text, number = text[plausible], number[plausible]
-    trials, chance = toxic_texts + _CLEAN_WEIGHT * clean_texts + _ASSUMED_CLEAN, np.full(len(suspects), 0.01)
+    # Texts that repeat one context are no further evidence, so the clean ones are weighted up to match.
+    trials = toxic_texts * (1 + (_CLEAN_WEIGHT * clean_texts + _ASSUMED_CLEAN) / contexts)
+    chance = np.full(len(suspects), 0.01)
     for _ in range(_BLAME_STEPS):
         explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chance[number])))
         chance *= np.bincount(number, 1 / explained[text], len(suspects)) / trials
