@@ -41,7 +41,7 @@ def list_array(arrays: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text has none."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def folded_code_points(texts: pa.Array, keep: Callable[[str], bool], gap: int = 1) -> tuple[np.ndarray, np.ndarray]:

@@ -72,7 +72,7 @@ class Encoder:
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
 
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        encoded = pa.array(self._encode_words(as_bytes(words.dictionary)), pa.large_binary())
         _, id_bounds, ids = encoded.take(words.indices).buffers()
         id_bounds = np.frombuffer(id_bounds, np.int64)[np.searchsorted(word_bounds, text_bounds)]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(id_bounds.tolist())]
