@@ -6,7 +6,8 @@ prefixes of known length. The join uses this in two ways:
 - A *light* set, one below the size boundary, enumerates the two-shingle subsets of its prefix. Similar light
   sets share a subset, and others hardly ever do.
 - A *heavy* set has too many subsets. It goes through the inverted lists of its prefix shingles, in which the
-  light sets that are large enough to match it are listed too.
+  light sets that are large enough to match it are listed too. The larger it is, the greater its c: it must
+  find company in c lists, which the few shingles that long texts share by chance do not give it.
 
 The boundary is the size at which the estimated cost of both parts is least. No list is expanded into pairs.
 Lists that are led by the same document merge into its neighbourhood, which is cut into tiles of bounded size,
@@ -44,6 +45,9 @@ _MAX_LEVEL = 31
 _SIEVE_BITS = 23
 _COUNTING_BYTES = 16 << 20
 
+# A set's c grows by one for each so many shingles.
+_SHINGLES_PER_HIT = 64
+
 # Enumerating subsets is quadratic in the size, so a boundary above this is never the cheapest.
 _MAX_BOUNDARY = 4096
 
@@ -76,8 +80,8 @@ def similarity_groups(
     taking_part = sets.where("doc_id IS NOT NULL AND size > 0")
     copies = materialize(_copies(taking_part))
     distinct = taking_part.join(broadcast_if_small(copies).select("row"), "row", "left_anti")
-    boundary = size_boundary(distinct) if boundary is None else boundary
-    members = materialize(_neighbourhoods(_postings(distinct, exact, boundary)))
+    boundary = size_boundary(distinct, exact) if boundary is None else boundary
+    members = materialize(_neighbourhoods(_in_company(_postings(distinct, exact, boundary), exact, boundary)))
 
     link = partial(link_tiles, documents, threshold=exact, width=shingle_words)
     hubs = materialize(members.groupBy("hub").agg(F.ceil(F.sum("size") / tile_shingles).alias("blocks")))
@@ -93,19 +97,29 @@ def similarity_groups(
     return _with_groups(sets.selectExpr("doc_id", "bigint(size) AS n_shingles"), components)
 
 
-def size_boundary(sets: DataFrame) -> int:
+def size_boundary(sets: DataFrame, threshold: Fraction) -> int:
     """The size from which sets are heavy, chosen to make the estimated number of list entries least.
 
     A light set costs one entry per subset. A heavy set costs one per prefix shingle, plus a scan of the whole
     set for each level of common shingles in its prefix, since each leads it into some neighbourhood.
     """
-    light, heavy = "bigint(size(prefix)) * (size(prefix) - 1) DIV 2", "size(prefix) - 1 + levels * size"
+    spare = _spare(threshold)
+    light, heavy = f"({spare} + 2) * ({spare} + 1) DIV 2", f"{spare} + {_hits('size')} + levels * size"
     extra_cost = sets.where(f"size < {_MAX_BOUNDARY}").groupBy("size").agg(F.expr(f"sum({light} - ({heavy}))"))
     sizes, extras = zip((0, 0), *sorted(extra_cost.collect()))
     totals = np.cumsum(extras)
     return 1 + sizes[np.flatnonzero(totals == totals.min())[-1]]
 
 
+def _spare(threshold: Fraction) -> str:
+    """How many of a set's shingles a similar set may lack."""
+    return f"({threshold.denominator - threshold.numerator}L * size DIV {threshold.denominator})"
+
+
+def _hits(size: str) -> str:
+    return f"(1 + ({size}) DIV {_SHINGLES_PER_HIT})"
+
+
 def _common_shingles(documents: DataFrame, width: int) -> Broadcast:
     """The levels of the shingles that go last: at most ``MAX_COMMON_SHINGLES``, the commonest of all texts.
 
@@ -140,7 +154,7 @@ def _count_recurring(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _describe_sets(common: Broadcast, threshold: Fraction, width: int, texts: pa.Array) -> list:
     """Per text: the set's size, digest and percentage of rare shingles, and its prefix with the levels in it.
 
-    The prefix is the one for two-shingle subsets. That for single shingles lacks the last.
+    The prefix is long enough for both a light and a heavy set.
     """
     sieve, common_shingles, common_levels = common.value
     sets = shingle_sets(texts, width)
@@ -153,7 +167,7 @@ def _describe_sets(common: Broadcast, threshold: Fraction, width: int, texts: pa
     rarities, levels, prefixes = [], [], []
     for ordered in map(np.sort, np.split(places, np.cumsum(sizes)[:-1])):
         size, rare = len(ordered), int(ordered.searchsorted(1 << _HASH_BITS))
-        prefixes.append(ordered[: size - math.ceil(threshold * size) + 2])
+        prefixes.append(ordered[: size - math.ceil(threshold * size) + 2 + size // _SHINGLES_PER_HIT])
         rarities.append(100 * rare // max(size, 1))
         levels.append(len(set((prefixes[-1][rare:-1] >> _HASH_BITS).tolist())))
     return [sizes, list(map(xxhash.xxh3_128_digest, sets)), rarities, levels, list_array(prefixes, np.int64)]
@@ -172,28 +186,28 @@ def _copies(sets: DataFrame) -> DataFrame:
 def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     """One row per set and list: a subset for a light set, a shingle for a heavy one and those it can match.
 
-    ``reach`` is the size of the largest set that can be similar if nothing before the ``signature`` is shared.
+    ``reach`` is the size of the largest set that can be similar if the ``signature`` is among the first shared.
     Sets of one shingle are similar only to their copies, and have no row.
     """
-    top, bottom = threshold.as_integer_ratio()
+    (top, bottom), spare, hits = threshold.as_integer_ratio(), _spare(threshold), _hits("size")
 
     def posted(rows: DataFrame, signature: str, most_overlap: str) -> DataFrame:
         reach = f"int({top + bottom}L * ({most_overlap}) DIV {top} - size) AS reach"
         return rows.selectExpr(f"{signature} AS signature", "doc_id", "size", "rarity", reach)
 
-    shingles = sets.selectExpr("*", "size(prefix) - 1 AS last", "posexplode(prefix) AS (place, shingle)")
-    heavy = shingles.where(f"size >= {math.ceil(threshold * boundary)} AND place < last")
-    light = shingles.where(f"size < {boundary}").selectExpr("*", "explode(slice(prefix, 1, place)) AS earlier")
+    shingles = sets.where("size > 1").selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+    heavy = shingles.where(f"size >= {math.ceil(threshold * boundary)} AND place < {spare} + {hits}")
+    light = shingles.where(f"size < {boundary} AND place < {spare} + 2")
+    light = light.selectExpr("*", "explode(slice(prefix, 1, place)) AS earlier")
     subset = f"earlier ^ shiftrightunsigned(xxhash64(earlier, shingle), {64 - _HASH_BITS})"
-    return posted(heavy, "shingle", "size - place").union(posted(light, subset, "size - place + 1"))
+    return posted(heavy, "shingle", f"size - place + {hits} - 1").union(posted(light, subset, "size - place + 1"))
 
 
-def _neighbourhoods(postings: DataFrame) -> DataFrame:
-    """Rows of ``hub``, ``doc_id`` and ``size``, such that any two similar sets have a hub in common.
+def _in_company(postings: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
+    """The postings that may lead to a partner, of the sets that have as many of them as their smallest partner needs.
 
     The lists of rare signatures are short, and are sorted by size to drop the sets that have no possible partner
-    in them: nearly all. The lists of common ones can be huge, and are only ever aggregated. A list's hub is its
-    member with the least text of its own, which in a crowd of near copies is the one that the others resemble.
+    in them: nearly all. The lists of common ones can be huge, and are only ever aggregated.
     """
     by_size = Window.partitionBy("signature").orderBy("size", "doc_id")
     smaller_fits = F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("size")
@@ -202,6 +216,17 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     rare = postings.where(is_rare).withColumn("fits", smaller_fits | larger_fits).where("fits").drop("fits")
     shared = materialize(rare.union(postings.where(~is_rare)))
 
+    needed = f"if(size < {boundary}, 1, {_hits(f'size - {_spare(threshold)}')})"
+    hopeful = shared.groupBy("doc_id").agg(F.expr(f"count(*) >= min({needed}) AS enough")).where("enough")
+    return materialize(lookup_stored(shared, materialize(hopeful.select("doc_id")), "doc_id"))
+
+
+def _neighbourhoods(shared: DataFrame) -> DataFrame:
+    """Rows of ``hub``, ``doc_id`` and ``size``, such that any two similar sets have a hub in common.
+
+    A list's hub is its member with the least text of its own, which in a crowd of near copies is the one that the
+    others resemble.
+    """
     lists = shared.groupBy("signature").agg(
         F.expr("min(struct(rarity, doc_id)).doc_id AS hub"),
         F.expr("min(size) AS least_size"),
