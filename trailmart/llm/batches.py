@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2^64 divided by the golden ratio: an odd multiplier that scatters neighbouring values.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -57,16 +58,24 @@ def folded_code_points(texts: pa.Array, keep: Callable[[str], bool], gap: int =
     return folded.take(codes), np.cumsum([gap, *(len(text) + gap for text in decoded)])[:-1]
 
 
-def chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches, none empty, that hold about ``limit`` bytes of ``column`` or else one long value."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, none empty, that hold about ``CHUNK_BYTES`` of ``column`` or else one long value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-        for start, stop in pairwise(run_bounds(np.cumsum(sizes) // limit).tolist()):
+        for start, stop in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES).tolist()):
             yield batch.slice(start, stop - start)
 
 
+def map_batches(rows: DataFrame, run: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over wide rows. Unless the session says otherwise, batches are kept to a few megabytes.
+
+    Spark's default is made for narrow rows: each task would hold several copies of 64 MB outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     documents: DataFrame, keep: Sequence[str], columns: str, compute: Callable[[pa.Array], Sequence]
 ) -> DataFrame:
@@ -84,4 +93,4 @@ def map_texts(
             values = [pa.array(value, kind) for value, kind in zip(compute(chunk["text"]), types, strict=True)]
             yield pa.record_batch([*chunk.select(kept).columns, *values], names)
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields[: len(kept)], *added.fields]))
+    return map_batches(rows, run, StructType([*rows.schema.fields[: len(kept)], *added.fields]))

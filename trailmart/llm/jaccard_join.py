@@ -20,6 +20,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.llm.batches import chunks, list_array, map_texts, run_bounds
+from trailmart.llm.batches import chunks, list_array, map_batches, map_texts, run_bounds
 from trailmart.llm.jaccard_tiles import link_tiles
 from trailmart.llm.shingles import shingle_sets
 from trailmart.operators.components import connected_components
@@ -43,7 +44,7 @@ MAX_COMMON_SHINGLES = 1 << 20
 _HASH_BITS = 58
 _MAX_LEVEL = 31
 _SIEVE_BITS = 23
-_COUNTING_BYTES = 16 << 20
+_CHUNKS_PER_COUNT = 20
 
 # A set's c grows by one for each so many shingles.
 _SHINGLES_PER_HIT = 64
@@ -126,7 +127,7 @@ def _common_shingles(documents: DataFrame, width: int) -> Broadcast:
     Tasks report only the shingles that recur among the texts they hold at once, which spares a shuffle of all
     shingles. Any order gives the same result; a good one gives short lists.
     """
-    recurring = documents.select("text").mapInArrow(partial(_count_recurring, width), "shingle bigint, sets bigint")
+    recurring = map_batches(documents.select("text"), partial(_count_recurring, width), "shingle bigint, sets bigint")
     level = F.expr(f"least(int(log2(sum(sets))), {_MAX_LEVEL}) AS level")
     levels = materialize(recurring.groupBy("shingle").agg(level))
     lowest, room = _MAX_LEVEL + 1, MAX_COMMON_SHINGLES
@@ -143,8 +144,8 @@ def _common_shingles(documents: DataFrame, width: int) -> Broadcast:
 
 
 def _count_recurring(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for held in chunks(batches, limit=_COUNTING_BYTES):
-        shingles = np.concatenate([each for chunk in chunks([held]) for each in shingle_sets(chunk["text"], width)])
+    by_chunk = (np.concatenate(shingle_sets(chunk["text"], width)) for chunk in chunks(batches))
+    for shingles in map(np.concatenate, batched(by_chunk, _CHUNKS_PER_COUNT)):
         shingles.sort()
         repeats = shingles[1:][shingles[1:] == shingles[:-1]]
         bounds = run_bounds(repeats)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.llm.batches import CHUNK_BYTES, run_bounds
+from trailmart.llm.batches import CHUNK_BYTES, map_batches, run_bounds
 from trailmart.llm.shingles import shingle_sets
 from trailmart.operators.joins import broadcast_if_small
 from trailmart.storage.scratch import materialize
@@ -29,7 +29,7 @@ def link_tiles(documents: DataFrame, seats: DataFrame, threshold: Fraction, widt
     tiles = seated.groupBy("hub", "tile").agg(F.collect_set(F.struct("label", "text")).alias("members"))
     size = "aggregate(members, 0L, (bytes, member) -> bytes + octet_length(member.text)) AS bytes"
     scan = partial(_link_batches, threshold, width)
-    return tiles.selectExpr("hub", "members", size).mapInArrow(scan, "a bigint, b bigint")
+    return map_batches(tiles.selectExpr("hub", "members", size), scan, "a bigint, b bigint")
 
 
 def _link_batches(threshold: Fraction, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

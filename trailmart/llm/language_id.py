@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trailmart.llm.batches import GOLDEN, chunks, folded_code_points, map_texts
+from trailmart.llm.batches import GOLDEN, chunks, folded_code_points, map_batches, map_texts
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -43,7 +43,7 @@ def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageM
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     bits = min(_MAX_BUCKET_BITS, _MAX_CELL_BITS - (len(sizes) - 1).bit_length())
 
-    by_task = labelled.mapInArrow(partial(_count_ngrams, list(sizes), bits), "cell int, ngrams bigint")
+    by_task = map_batches(labelled, partial(_count_ngrams, list(sizes), bits), "cell int, ngrams bigint")
     cells, totals = by_task.groupBy("cell").sum("ngrams").toArrow().columns
     counts = np.zeros((len(sizes), 1 << bits))
     counts.flat[cells.to_numpy()] = totals.to_numpy()

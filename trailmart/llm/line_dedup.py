@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailmart.llm.batches import as_bytes, chunks, map_texts
+from trailmart.llm.batches import as_bytes, chunks, map_batches, map_texts
 from trailmart.llm.perfect_hash import CountTable
 from trailmart.operators.joins import is_small
 from trailmart.storage.scratch import materialize
@@ -45,7 +45,7 @@ def build_line_index(documents: DataFrame, min_documents: int = 2, shard_keys: i
     Most lines occur once. Hashes of fewer than ``min_documents`` rows take no slot: their probes fail on the
     fingerprint. So one index serves every threshold from ``min_documents`` up.
     """
-    partial = documents.select("text").mapInArrow(_count_lines, "high bigint, low bigint, documents bigint")
+    partial = map_batches(documents.select("text"), _count_lines, "high bigint, low bigint, documents bigint")
     counts = materialize(partial.groupBy("high", "low").agg(F.sum("documents").alias("documents")))
     indexed = F.col("documents") >= min_documents
     key_count, line_count = counts.agg(F.count_if(indexed), F.sum("documents")).first()
@@ -102,8 +102,7 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
 
     copies = 1 + index.line_count // (index.shard_count * PROBES_PER_TASK)
     probes = (
-        blocks.select("block", "document.text")
-        .mapInArrow(_block_hashes, "block bigint, high bigint, low bigint")
+        map_batches(blocks.select("block", "document.text"), _block_hashes, "block bigint, high bigint, low bigint")
         .distinct()
         .selectExpr("*", f"pmod(high, {index.shard_count}) AS shard", f"pmod(xxhash64(block, low), {copies}) AS copy")
     )

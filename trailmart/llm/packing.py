@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmart.llm.batches import chunks
+from trailmart.llm.batches import chunks, map_batches
 from trailmart.llm.tokens import tokenize
 from trailmart.operators.skew import lookup_stored
 from trailmart.session import shuffle_partitions
@@ -54,7 +54,7 @@ def pack_documents(
     # A hash join streams the tokens past the cuts, where a merge join would sort them.
     planned = tokens.join(cuts.hint("shuffle_hash"), "row").select("doc_id", "source", "doc_tokens", "cuts", "ids")
     schema = planned.selectExpr("doc_id", "source", "doc_tokens", "inline(cuts)", "ids").schema
-    return planned.mapInArrow(partial(_cut_pieces, id_type), schema)
+    return map_batches(planned, partial(_cut_pieces, id_type), schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from trailmart.llm.batches import map_batches
 from trailmart.operators.grouping import stack
 from trailmart.storage.files import Files
 
@@ -72,7 +73,7 @@ def hash_records(archives: DataFrame) -> DataFrame:
     no bytes, null content gives no row, and null names count as empty.
     """
     named = archives.selectExpr("coalesce(replica, '') AS replica", "coalesce(archive, '') AS archive", "content")
-    return named.mapInArrow(_hash_batches, from_arrow_schema(_RECORD))
+    return map_batches(named, _hash_batches, from_arrow_schema(_RECORD))
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
