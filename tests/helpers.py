@@ -10,6 +10,7 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from trailmart import schemas
 from trailmart.operators.joins import BROADCAST_BYTES_SETTING
@@ -29,6 +30,7 @@ TABLES = {
     "device": schemas.DEVICE,
     "geo": schemas.GEO,
     "objects": schemas.BUCKET_OBJECTS,
+    "later": schemas.BUCKET_OBJECTS_LATER,
     "requests": schemas.LOAD_REQUESTS,
     "filters": schemas.DASHBOARD_FILTERS,
 }
@@ -111,16 +113,25 @@ def assert_matches_sql(actual, data_dir, statement):
     assert_same_rows(actual, expected.fetchall())
 
 
+def largest_partition_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def settings(spark, values):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
+    """Change settings for a while; None stands for the default."""
+
+    def apply(chosen):
+        for key, value in chosen.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    apply(values)
+    try:
+        yield
+    finally:
+        apply(earlier)

@@ -37,7 +37,9 @@ def messy_tables(seed=7):
         rows += chance.sample(rows, len(rows) // 12)
         rows[:] = [{**row, "input_file_name": chance.choice(FILES)} for row in rows]
         chance.shuffle(rows)
-    return {**tables, "objects": _objects(tables), "requests": _requests(), "filters": _filters()}
+    objects = _objects(tables)
+    later = _later_objects(tables, objects)
+    return {**tables, "objects": objects, "later": later, "requests": _requests(), "filters": _filters()}
 
 
 def _add_click(tables, chance, click, events):
@@ -127,10 +129,15 @@ def _objects(tables):
         "notes.txt": b"\n\n",
     }
     bad_lines = [b"", b" \t\r", b'{"a": 1} x', b"{'a': 1}", b'{"a": NaN}', b"null", b'[{"a": 1}]', b'{"a": "caf\xe9"}']
+    bad_lines += [b'{"event_id":"x"},{"frame":""}]} junk']
+    extremes = [b'{"os": %s}' % (b"9" * 1200), b'{"deep": %s%s}' % (b"[" * 1100, b"]" * 1100)]
+    extremes += [b'{"%s": 1}' % (b"k" * 60_000)]
     uncompressed = zipped(visit("checksum"), zipfile.ZIP_STORED)
     contents = {
         key_for(31, "new"): zipped(visit("new")),
         key_for(31, "odd members"): zipped(odd_members),
+        key_for(31, "extreme lines"): zipped({"device_events.jsonl": b"\n".join(extremes)}),
+        **{key: zipped({"geo_events": b"{}"}) for key in (key_for(31, "_b"), key_for(31, ".c"), f"_in/{FILES[0]}")},
         key_for(31, "no members"): zipped({}),
         key_for(31, "it's 100% a+b (копия)"): zipped(visit("quoted", "/product_a")),
         "year=2019/x/year=2025/month=11=x/day=1/last day.zip": zipped(visit("last day")),
@@ -152,6 +159,24 @@ def _objects(tables):
     return [bucket_object(key, content) for key, content in contents.items()]
 
 
+def _later_objects(tables, objects):
+    """A third of the objects unchanged, two uploaded again, and corrections that change old credits."""
+
+    def corrected(table, key, **values):
+        rows = [{**row, **values} for row in tables[table] if row["input_file_name"] == key]
+        return zipped({f"{table}_events.jsonl": json_lines(*rows)})
+
+    contents = {
+        key_for(31, "new"): b"newly broken",
+        key_for(30, "not a zip"): objects[0]["content"],
+        FILES[4]: corrected("location", FILES[4], page_url_path="/product_a"),
+        FILES[5]: corrected("device", FILES[5], device_type="", user_custom_id="bo@shop.example"),
+        FILES[6]: corrected("browser", FILES[6], event_timestamp="2025-10-01 00:00:00"),
+    }
+    unchanged = [each for each in objects[::3] if each["object_key"] not in contents]
+    return unchanged + [bucket_object(key, content, datetime(2025, 11, 4)) for key, content in contents.items()]
+
+
 def _requests():
     ranges = [
         ("2025-10-31", "2025-10-31"),

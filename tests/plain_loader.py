@@ -66,9 +66,9 @@ class Delivery:
         return tables
 
 
-def deliveries(data_dir):
+def deliveries(data_dir, state=BUCKET_OBJECTS):
     found = []
-    for row in read_rows(data_dir, BUCKET_OBJECTS):
+    for row in read_rows(data_dir, state):
         try:
             archive = zipfile.ZipFile(io.BytesIO(row["content"]))
             members = [Member(entry.filename, archive.read(entry)) for entry in archive.infolist()]
@@ -78,13 +78,13 @@ def deliveries(data_dir):
     return found
 
 
-def load(data_dir, start=date(2020, 1, 1), end=date(2025, 11, 1)):
+def load(data_dir, start=date(2020, 1, 1), end=date(2025, 11, 1), state=BUCKET_OBJECTS):
     """The rows per (table, file) before the load, and those that the load brings."""
     before, brought = {}, {}
     for table in RAW_TABLES:
         for row in read_rows(data_dir, table):
             before.setdefault((table, row[SOURCE_FILE]), []).append(row)
-    for delivery in deliveries(data_dir):
+    for delivery in deliveries(data_dir, state):
         if delivery.within(start, end) and delivery.sound:
             brought |= {(table, delivery.key): rows for table, rows in delivery.rows().items()}
     return before, brought

@@ -1,6 +1,7 @@
 """Single selections, and the command line from an empty warehouse to a chart."""
 
 from datetime import datetime, timedelta, timezone
+from inspect import getmembers, isfunction
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,8 +13,10 @@ from trailmart.clickstream import Clickstream
 from trailmart.dashboard import charts
 from trailmart.dashboard.board import Dashboard
 from trailmart.dashboard.filters import Selection, apply_selections
-from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS
+from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, MARTS
+from trailmart.marts.incremental import catch_up_marts
 from trailmart.marts.rebuild import rebuild_mart
+from trailmart.plans import dashboard, loading, marts
 from trailmart.schemas import DASHBOARD_FILTERS
 from trailmart.sources.tables import read_table
 
@@ -38,6 +41,32 @@ def test_a_mart_that_was_never_built_is_an_error_and_not_an_empty_chart(warehous
         Dashboard(warehouse).chart(charts.EVENTS_PER_HOUR)
 
 
+def test_combinations_and_picks_of_a_single_selection(spark):
+    hour = datetime(2025, 10, 1)
+    rows = [(hour, browser, device) for browser in ("Fox", "Owl", None) for device in ("Mobile", "TV")]
+    mart = spark.createDataFrame(rows, "hour timestamp_ntz, browser_name string, device_type string")
+    combined = Selection(combinations=[("Fox", "Mobile"), (None, "TV"), ("Owl", "TV")], picked={"page_url": "/x"})
+    assert_same_rows(combined.apply(mart), [rows[0], rows[1], rows[3], rows[5]])
+    assert_same_rows(Selection(picked={"browser_name": None}).apply(mart), rows[4:])
+
+
+def test_dashboard_and_mart_queries_keep_what_the_daily_run_loaded(spark, messy_dir, warehouse):
+    def events():
+        return dashboard.chart_events_per_hour(spark, messy_dir, warehouse.root).groupBy().sum().first()[0]
+
+    loaded = loading.daily_load_and_marts(spark, messy_dir, warehouse_dir=warehouse.root)
+    versions = [warehouse.table(mart).versions.committed() for mart in MARTS]
+    for name, query in getmembers(dashboard, isfunction):
+        if query.__module__ == dashboard.__name__ and not name.startswith("_"):
+            query(spark, messy_dir, warehouse.root)
+    assert [warehouse.table(mart).versions.committed() for mart in MARTS] == versions
+    assert events() == loaded.groupBy().sum().first()[0]
+
+    marts.browser_device_hourly_events_agg(spark, messy_dir, warehouse.root)
+    assert events() == loaded.groupBy().sum().first()[0]
+    assert all(changes.isEmpty() for changes in catch_up_marts(warehouse).values())
+
+
 def test_command_line(spark, messy_dir, warehouse, capsys, monkeypatch):
     monkeypatch.setattr("trailmart.cli.build_session", lambda: spark)
 
@@ -50,10 +79,11 @@ def test_command_line(spark, messy_dir, warehouse, capsys, monkeypatch):
     assert "not a zip.zip (bad_archive)" in run(*daily, "--strict", status=1).err
     assert "has not been built" in run("chart", "top_pages", status=1).err
     assert "bad_archive" in run(*daily).out
-    assert "|2025-10-31 08:00:00|3 " in run("chart", "events_per_hour", "--device-types", "TV").out
+    assert "2025-10-31 08:00:00\t3\n" in run("chart", "events_per_hour", "--device-types", "TV").out
 
     # The backfill adds a fourth purchase to that hour, from the file of the first day.
-    assert "invalid" in run("backfill", *bucket, "--requests", f"{messy_dir}/load_requests.parquet").out
+    _, *shown, stored = run("backfill", *bucket, "--requests", f"{messy_dir}/load_requests.parquet").out.splitlines()
+    assert "invalid" in shown[-1] and len(shown) == spark.read.parquet(stored).count() == 10
     assert "update" in run("catch-up").out
     exported = run("chart", "purchases_per_hour", "--csv", "--time-from", "2025-10-01").out.strip()
     assert Path(urlparse(exported).path).read_text() == "hour,purchases\n2025-10-31T08:00:00.000,4\n"

@@ -4,12 +4,13 @@ import json
 import random
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_loader
 from tests.helpers import assert_same_rows, settings
-from trailmart.functions.json_lines import decoded, literals_as_text, object_entries, object_fields, why_no_object
+from trailmart.functions.json_lines import check_lines, line_entries, line_fields
 from trailmart.functions.object_keys import file_date, routed_table
 from trailmart.functions.times import event_time, hour_of, zone_or_utc
 
@@ -88,18 +89,24 @@ def test_only_exact_zone_names_are_used(spark):
     assert_same_rows(texts(spark, offsets).select("text", F.hour(local)), offsets.items())
 
 
+def checked(spark, lines):
+    original = pa.array(lines, pa.binary())
+    return spark.createDataFrame(pa.Table.from_struct_array(check_lines(original)).append_column("original", original))
+
+
 def test_values_that_are_not_text_are_read_as_written(spark):
     written = ["0.00050", "-0", "1E+2", "15.0", "1" * 40, "true", '[1.0,  "]"]', '{"a" : {"b":0.10}}']
     lines = {f'{{"q\\"": "\\": 1,", "a" :\t{value} , "b": 2}}': value for value in written}
     lines |= {'{"\\u0061": 1.50}': "1.50", '{"a": 1, "a": "last"}': "last", '{"A": 1, "b": {"a": 2}}': None}
-    rows = texts(spark, lines).withColumn("json", literals_as_text(F.col("text")))
-    assert_same_rows(rows.select("text", object_fields(F.col("json"), ["a"])["a"]), lines.items())
+    lines |= {f'{{"b": "x: 1", "a" :\t{value} }}': value for value in written} | {'{"a": " : 5"}': " : 5"}
+    rows = checked(spark, [line.encode() for line in lines])
+    assert_same_rows(rows.select(F.col("original").cast("string"), line_fields(["a"])["a"]), lines.items())
 
 
 def damaged_lines(count):
     chance = random.Random(3)
     nested = '{"a": "x\\n\\u00e9", "b": -1.5e3, "c": [true, null, {"a": ""}]}'
-    sound = [nested, '{"a":"1","z":"é"}', "{}", "[{}]", '"a"', "10"]
+    sound = [nested, '{"a":"1","z":"é"}', '{"a": -1.50, "b": null}', "{}", "[{}]", '"a"', "10"]
     pieces = [*'{}[]",:\\ \t\r\x00\x1c\xa0﻿0-.e/\'', "{}", "NaN", "null", "//", '],"x":[']
     for _ in range(count):
         line = chance.choice(sound)
@@ -111,21 +118,14 @@ def damaged_lines(count):
 
 def test_lines_get_the_faults_that_a_strict_json_parser_finds(spark):
     lines = sorted(set(damaged_lines(20_000)))
-    rows = spark.createDataFrame([(line,) for line in lines], "line binary").withColumn("text", decoded(F.col("line")))
-    rows = rows.withColumn("json", literals_as_text(F.col("text")))
-
-    def fault(text, parsed):
-        return F.when(parsed.isNull(), why_no_object(text))
-
-    verdicts = rows.select(
-        "line",
-        fault(rows.json, object_fields(rows.json, ["a", "b"])),
-        fault(rows.text, object_fields(rows.text, [])),
-        fault(rows.text, object_entries(rows.text)),
-    )
-    assert_same_rows(verdicts, [(line, *[plain_loader.fault(line)] * 3) for line in lines])
+    expected = []
+    for line in lines:
+        fault = plain_loader.fault(line)
+        expected.append((line, fault, fault is None, None if fault else sorted(plain_loader.parse(line))))
+    keys = F.sort_array(F.array_distinct(F.map_keys(line_entries())))
+    assert_same_rows(checked(spark, lines).select("original", "fault", line_fields(["a"]).isNotNull(), keys), expected)
 
 
 def test_very_long_values_are_kept_whole(spark):
-    line = json.dumps({"a": "x" * 25_000_000})
-    assert texts(spark, [line]).select(F.length(object_fields(F.col("text"), ["a"])["a"])).first()[0] == 25_000_000
+    line = json.dumps({"a": "x" * 25_000_000}).encode()
+    assert checked(spark, [line]).select(F.length(line_fields(["a"])["a"])).first()[0] == 25_000_000

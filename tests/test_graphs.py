@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 
 from tests.helpers import assert_same_rows, run_sql, write_tables
+from trailmart.operators import flow
 from trailmart.plans import audience, journeys
 from trailmart.plans.common_sql import statement
 
@@ -101,3 +102,20 @@ def test_removal_effect_is_null_when_nobody_converts(spark, tmp_path):
         device=[{"click_id": "c", "user_custom_id": "u"}],
     )
     assert_same_rows(journeys.source_removal_effect(spark, data_dir), [("(direct)", None, None)])
+
+
+def test_two_thousand_rare_sources_need_no_system_of_their_own(spark, tmp_path, monkeypatch):
+    rows = [
+        {
+            "click_id": f"c{n}",
+            "event_id": f"e{n}",
+            "event_timestamp": "2025-10-01",
+            "user_custom_id": f"u{n}",
+            "utm_source": f"s{n}",
+            "page_url_path": "/confirmation" if n % 2 else "/home",
+        }
+        for n in range(2000)
+    ]
+    monkeypatch.delattr(flow, "_take_steps")
+    effects = journeys.source_removal_effect(spark, write_tables(tmp_path, browser=rows, location=rows, device=rows))
+    assert_same_rows(effects, [(f"s{n}", n % 2 / 1000, n % 2 / 1000) for n in range(2000)])

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+import zipfile
 from datetime import datetime
 
 import pytest
@@ -24,10 +26,10 @@ from trailmart.marts.incremental import catch_up_marts
 from trailmart.plans import loading
 from trailmart.schemas import BUCKET_OBJECTS
 from trailmart.sources import archives
-from trailmart.sources.bucket import DateRange, stream_folder
+from trailmart.sources.bucket import DateRange
 from trailmart.storage.table import Table
 from trailmart.storage.warehouse import Warehouse
-from trailmart.streaming.ingest import ObjectLoader
+from trailmart.streaming.ingest import FolderWatcher
 
 OCTOBER = DateRange.parse("2025-10-1", "2025-10-31")
 
@@ -169,16 +171,36 @@ def test_a_folder_of_zips_loads_like_the_bucket_table(spark, messy_dir, tmp_path
     assert_same_rows(two, map(tuple, one.collect()))
 
 
-def test_a_watched_folder_is_loaded_as_files_arrive(spark, warehouse, tmp_path):
-    folder, job = tmp_path / "bucket", ObjectLoader(warehouse)
-    for arrivals in ([delivery("a", "1")], [delivery("b", "2"), bucket_object(key_for(6, "junk"), b"junk")]):
-        for item in arrivals:
-            put(folder, item)
-        job.start(stream_folder(spark, str(folder))).awaitTermination()
-    assert stored_events(warehouse) == ["1", "2"]
+def test_a_watched_folder_is_loaded_as_files_arrive_or_change(warehouse, tmp_path):
+    folder = tmp_path / "bucket"
+    job = FolderWatcher(warehouse, str(folder))
+    put(folder, delivery("a", "0"))
+    query = job.watch(every="1 hour")
+    while query.isActive and not query.lastProgress:
+        time.sleep(0.1)
+    query.stop()
+    assert stored_events(warehouse) == ["0"]
+
+    for item in (delivery("a", "1", "3"), delivery("_b", "2"), bucket_object(key_for(6, "empty"), b"")):
+        put(folder, item)
+    job.look(batch_id=2)
+    assert stored_events(warehouse) == ["1", "2", "3"]
     assert_same_rows(job.result().select("status"), [("loaded",), ("loaded",), ("failed",)])
 
 
+def test_a_batch_ends_at_its_share_of_bytes(warehouse, bucket, monkeypatch):
+    monkeypatch.setattr(loader, "BYTES_PER_BATCH", delivery("a", "a")["size_bytes"] + 1)
+    loader.load_date_range(warehouse, bucket(*(delivery(name, name) for name in "abc")), OCTOBER)
+    assert_same_rows(warehouse.raw.ledger().select("load"), [(0,), (0,), (1,)])
+
+
+def test_lines_that_came_before_a_late_checksum_failure_are_withdrawn(warehouse, bucket):
+    lines = json_lines(*[{"click_id": "x" * 100}] * 30_000, {"click_id": "last"})
+    damaged = zipped({"geo_events": lines}, zipfile.ZIP_STORED).replace(b"last", b"lost")
+    report = loader.load_date_range(warehouse, bucket(bucket_object(key_for(5, "a"), damaged)), OCTOBER)
+    assert report.first().reason == "bad_archive" and stored_events(warehouse) == []
+
+
 def test_lines_keep_their_numbers_across_the_blocks_of_a_large_archive(bucket, monkeypatch):
     for name, size in {"BLOCK_BYTES": 100, "BATCH_BYTES": 5000, "MIN_TASK_BYTES": 1}.items():
         monkeypatch.setattr(archives, name, size)

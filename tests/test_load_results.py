@@ -5,22 +5,27 @@ from datetime import date
 
 from tests import plain_loader
 from tests.helpers import TABLES, assert_matches_sql, assert_same_rows, run_sql, write_tables
-from trailmart.marts.definitions import EVENTS, MARTS
-from trailmart.marts.incremental import INCREMENTAL_MARTS
+from trailmart.marts.definitions import EVENTS, LEADING_PAGES, MARTS
+from trailmart.marts.incremental import catch_up_marts
 from trailmart.plans import loading, marts_sql, streams
-from trailmart.schemas import RAW_TABLES
+from trailmart.schemas import BUCKET_OBJECTS, BUCKET_OBJECTS_LATER, RAW_TABLES
 
 RANGE = (date(2020, 1, 1), date(2025, 11, 1))
 
 
-def loaded_folder(data_dir, tmp_path):
-    """A folder with the raw tables as they should be after the load."""
+def loaded_files(data_dir, loads):
+    """The rows per table and file after so many of the two loads."""
     before, brought = plain_loader.load(data_dir)
-    files = (before | brought).items()
+    return before | brought | (plain_loader.load(data_dir, state=BUCKET_OBJECTS_LATER)[1] if loads == 2 else {})
+
+
+def loaded_folder(data_dir, tmp_path, loads=1):
+    """A folder with the raw tables as they should be after the loads."""
+    files = loaded_files(data_dir, loads).items()
     tables = {
         name: [row for (table, _), rows in files if table is spec for row in rows] for name, spec in TABLES.items()
     }
-    return write_tables(tmp_path / "expected", **tables)
+    return write_tables(tmp_path / f"expected {loads}", **tables)
 
 
 def test_daily_run_stores_all_five_marts_of_the_loaded_tables(spark, data_dir, warehouse, tmp_path):
@@ -97,15 +102,50 @@ def test_merged_mart_equals_a_rebuild_and_merges_only_once(spark, data_dir, ware
     assert_matches_sql(warehouse.table(EVENTS).read(), expected_dir, statement)
 
 
-def test_four_merged_marts_equal_their_rebuilds_and_report_what_changed(spark, data_dir, warehouse, tmp_path):
+def test_all_merged_marts_equal_their_rebuilds_and_report_what_changed(spark, data_dir, warehouse, tmp_path):
     changes = loading.upsert_marts_after_load(spark, data_dir, warehouse_dir=warehouse.root)
     expected_dir = loaded_folder(data_dir, tmp_path)
-    for mart in INCREMENTAL_MARTS:
+    for mart in MARTS:
         assert_matches_sql(warehouse.table(mart).read(), expected_dir, getattr(marts_sql, mart.name.upper()))
         reported = changes.where(f"mart = '{mart.name}'").select(*mart.key, "action", *mart.values)
         assert_same_rows(reported, expected_changes(mart, data_dir, expected_dir))
 
 
+def test_leading_pages_are_merged_after_each_of_two_loads(spark, data_dir, warehouse, tmp_path):
+    folders, expected = [data_dir, *(loaded_folder(data_dir, tmp_path, loads) for loads in (1, 2))], []
+    statement = marts_sql.BROWSER_DEVICE_HOURLY_BUY_LEADING_PAGES_AGG
+    for load in (1, 2):
+        old = {row[:-1]: row[-1] for row in run_sql(folders[load - 1], statement).fetchall()}
+        changes = expected_changes(LEADING_PAGES, folders[load - 1], folders[load])
+        expected += [(load, *key, action, old.get(tuple(key), 0), count) for *key, action, count in changes]
+    assert_same_rows(loading.upsert_leading_pages_after_load(spark, data_dir, warehouse_dir=warehouse.root), expected)
+    assert_same_rows(catch_up_marts(warehouse, [LEADING_PAGES])[LEADING_PAGES], [])
+    assert_matches_sql(warehouse.table(LEADING_PAGES).read(), folders[2], statement)
+
+
+def test_a_second_run_loads_only_new_and_changed_objects(spark, data_dir, warehouse, tmp_path):
+    def versions(state):
+        selected = {each.key for each in plain_loader.deliveries(data_dir, state) if each.within(*RANGE)}
+        rows = run_sql(data_dir, f"SELECT object_key, last_modified, size_bytes FROM {state.name}").fetchall()
+        return {key: version for key, *version in rows if key in selected}
+
+    first, second, expected = versions(BUCKET_OBJECTS), versions(BUCKET_OBJECTS_LATER), []
+    sound = {each.key for each in plain_loader.deliveries(data_dir, BUCKET_OBJECTS_LATER) if each.sound}
+    counts = [Counter(key for (_, key), rows in loaded_files(data_dir, n).items() for _ in rows) for n in (1, 2)]
+    for key in first | second:
+        state = "new" if key not in first else "expired" if key not in second else "changed"
+        state = "unchanged" if first.get(key) == second.get(key) else state
+        outcome = "skipped" if state in ("expired", "unchanged") else "loaded" if key in sound else "failed"
+        expected.append((key, state, outcome, counts[0][key], counts[1][key]))
+
+    assert_same_rows(loading.sync_changed_objects(spark, data_dir, warehouse_dir=warehouse.root), expected)
+    expected_dir, load = loaded_folder(data_dir, tmp_path, loads=2), warehouse.raw.latest_load
+    for mart in MARTS:
+        assert_matches_sql(warehouse.table(mart).read(), expected_dir, getattr(marts_sql, mart.name.upper()))
+    again = loading.sync_changed_objects(spark, data_dir, warehouse_dir=warehouse.root)
+    assert again.where("outcome != 'skipped'").isEmpty() and warehouse.raw.latest_load == load
+
+
 def listing_status(delivery):
     if not all(delivery.date_parts):
         return "undated"

@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import TABLES, assert_matches_sql, read_rows, run_sql, write_tables
 from trailmart.models.segments import COUNTS
+from trailmart.models.automation import HUMAN_EVENTS
 from trailmart.plans import marts, marts_sql, models
 from trailmart.plans.common_sql import statement
 
@@ -132,7 +133,7 @@ def test_forecast_beats_the_training_average_on_the_held_out_week(spark, large_d
     assert (totals.actual - totals.forecast).abs().mean() <= 0.8 * (totals.actual - average).abs().mean()
 
 
-def test_monitors_and_crawlers_are_told_from_people_and_left_out_of_the_mart(spark, tmp_path):
+def test_monitors_and_crawlers_are_told_from_people_and_left_out_of_the_mart(spark, warehouse, tmp_path):
     def visit(click, events, seconds_apart, pages, agent="Browser/5.0 (Cubot phone)"):
         for number in range(events):
             time = datetime(2025, 10, 1) + timedelta(seconds=number * seconds_apart)
@@ -158,8 +159,8 @@ def test_monitors_and_crawlers_are_told_from_people_and_left_out_of_the_mart(spa
     assert flags == {row["click_id"]: False for row in people} | {row["click_id"]: True for row in programs}
 
     only_people = write_tables(tmp_path / "people", **dict.fromkeys(["browser", "location", "device"], people))
-    human_mart = marts.human_events_mart(spark, everyone)
-    assert_matches_sql(human_mart, only_people, marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG)
+    for human_mart in (marts.human_events_mart(spark, everyone, warehouse.root), warehouse.table(HUMAN_EVENTS).read()):
+        assert_matches_sql(human_mart, only_people, marts_sql.BROWSER_DEVICE_HOURLY_EVENTS_AGG)
 
 
 def test_only_the_site_monitor_of_the_sample_is_flagged(spark, sample_dir):

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import AS_IF_LARGE, assert_same_rows, largest_partition_share, settings
 from trailmart.operators import cooccurrence, flow
 from trailmart.operators.components import connected_components
 from trailmart.operators.grouping import least_row
 from trailmart.operators.joins import narrow_to
 from trailmart.operators.ordered import with_neighbours, with_position, with_running_sums
-from trailmart.operators.skew import find_hot_keys, lookup
+from trailmart.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys, lookup, lookup_stored
+from trailmart.storage.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -27,11 +28,6 @@ def skewed(spark):
     return spark.range(2000).selectExpr(key, "hash(id) AS time", "id", "nullif(id % 7, 0) AS value")
 
 
-def largest_partition_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(("how", "nulls_match"), [("inner", False), ("left", False), ("inner", True)])
 def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, how, nulls_match):
     labels = {"hot": "a", None: "b", "7": "c", "absent": "d"}
@@ -42,6 +38,19 @@ def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, how, nulls_
     assert largest_partition_share(joined) < 0.35
 
 
+def test_a_lookup_in_a_large_stored_table_spreads_the_hot_key(spark, skewed):
+    joined = lookup_stored(skewed, materialize(skewed.select("key").distinct()), "key")
+    assert joined.count() == 1600 and largest_partition_share(joined) < 0.35
+
+
+def test_the_salts_of_a_key_follow_its_size_and_not_the_cluster(spark):
+    keys = spark.range(4).selectExpr("id", "xxhash64(id) AS hash")
+    hot = HotKeys("id", dict(zip([row.hash for row in keys.collect()], [20_000, 1_000_000, 10**12])))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "20000", "spark.sql.shuffle.partitions": "60000"}):
+        salts = hot.salts(spark)
+    assert_same_rows(keys.select("id", salts), [(0, 7), (1, 210), (2, 240_000), (3, 1)])
+
+
 @pytest.mark.parametrize("rows", [2000, 44])
 def test_neighbours_cross_the_cuts_between_slices_of_any_size(skewed, rows):
     skewed, offsets = skewed.where(f"id < {rows}"), {"back": -3, "previous": -1, "ahead": 2}
@@ -82,37 +91,50 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert sorted(Counter(row.component for row in components).values()) == [1, 701, 1500]
 
 
+def mesh(nodes, keeps):
+    """Nodes that all link to each other, and so cannot be eliminated."""
+    return [(source, target, keeps / len(nodes)) for source in nodes for target in nodes]
+
+
 FLOWS = {
     "loop that hardly leaks": [(0, 1, 0.999999), (1, 2, 1.0), (2, 0, 1.0), (2, 3, 0.5)],
-    "long chain": [(node, node + 1, 1.0) for node in range(30)],
+    "chains around a mesh": [*((node, node + 1, 0.9) for node in range(6)), *mesh(range(6, 14), 0.99), (9, 0, 0.01)],
     "no edges": [],
 }
-LONG_LOOP = [(node, node + 1, 1.0) for node in range(300)] + [(300, 0, 0.999)]
+EDGES = "source int, target int, weight double"
 
 
-def assert_flow_is_solved(spark, links):
-    matrix = np.eye(400)
+def dense_solution(links, inflow_at):
+    matrix = np.eye(40)
     for source, target, weight in links:
         matrix[target, source] -= weight
-    values = np.linalg.solve(matrix, np.eye(400)[0]).tolist()
-    expected = [("only", node, value) for node, value in enumerate(values) if value]
-    edges = spark.createDataFrame([*links, (399, 0, 0.5)], "source int, target int, weight double")
-    assert_same_rows(flow.solve_flow(edges, spark.sql("SELECT 'only' AS system, 0 AS node, 1 AS value")), expected)
+    return np.linalg.solve(matrix, np.eye(40)[inflow_at]).tolist()
 
 
 @pytest.mark.parametrize("name", FLOWS)
-def test_flow_settles_by_iteration_alone(spark, monkeypatch, name):
-    monkeypatch.setattr(flow, "MAX_DIRECT_NODES", 0)
-    assert_flow_is_solved(spark, FLOWS[name])
-
-
-def test_flow_that_will_not_settle_is_solved_directly_if_small_and_else_an_error(spark, monkeypatch):
-    monkeypatch.setattr(flow, "CYCLES_BEFORE_DIRECT", 1)
-    monkeypatch.setattr(flow, "MAX_CYCLES", 2)
-    assert_flow_is_solved(spark, LONG_LOOP)
-    monkeypatch.setattr(flow, "MAX_DIRECT_NODES", 300)
-    with pytest.raises(RuntimeError, match="did not settle"):
-        assert_flow_is_solved(spark, LONG_LOOP)
+def test_flow_equals_dense_linear_algebra(spark, name):
+    expected = [("only", node, value) for node, value in enumerate(dense_solution(FLOWS[name], 0)) if value]
+    edges = spark.createDataFrame([*FLOWS[name], (39, 0, 0.5)], EDGES)
+    assert_same_rows(flow.solve_flow(edges, spark.sql("SELECT 'only' AS system, 0 AS node, 1 AS value")), expected)
+
+
+def test_a_chain_of_ten_thousand_and_a_loop_of_five_thousand_are_solved(spark):
+    chain = spark.range(9999).selectExpr("id AS source", "id + 1 AS target", "1d AS weight")
+    loop = spark.range(5000).selectExpr("-1 - id", "-1 - (id + 1) % 5000", "if(id = 4999, 0.75d, 1d)")
+    with settings(spark, dict.fromkeys(AS_IF_LARGE)):
+        solved = flow.solve_flow(chain.union(loop), spark.sql("SELECT 0 AS system, explode(array(0L, -1L)) node, 1 value"))
+    assert_same_rows(solved, [(0, node, 1.0 if node >= 0 else 4.0) for node in range(-5000, 10_000)])
+
+
+def test_flow_between_pairs_is_solved_in_blocks_and_substituted_back(spark, monkeypatch):
+    monkeypatch.setattr(flow, "SYSTEMS_PER_BLOCK", 6)
+    chance = random.Random(3)
+    links = mesh(range(7), 0.5) + [(chance.randrange(16), chance.randrange(16), 0.1) for _ in range(30)]
+    pairs = sorted({pair for node in range(17) for pair in [(node, node), (node, 0), (15, node)]})
+    expected = [(system, node, dense_solution(links, system)[node]) for system, node in pairs]
+    with settings(spark, dict.fromkeys(AS_IF_LARGE)):
+        found = flow.flow_between(spark.createDataFrame(links, EDGES), spark.createDataFrame(pairs, "system int, node int"))
+    assert_same_rows(found, expected)
 
 
 def shared_counts(spark, baskets):

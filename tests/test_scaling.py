@@ -2,23 +2,36 @@
 
 import re
 import uuid
+from collections import Counter
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, bucket_object, json_lines, write_tables, zipped
+from tests.helpers import (
+    assert_same_rows,
+    bucket_object,
+    json_lines,
+    key_for,
+    largest_partition_share,
+    write_tables,
+    zipped,
+)
 from trailmart.analytics import audience, events, journeys, quality
 from trailmart.clickstream import Clickstream
 from trailmart.dashboard.board import Dashboard
 from trailmart.dashboard.filters import Selection
+from trailmart.ingest.parsing import parse_objects
 from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, LEADING_PAGES, MARTS
-from trailmart.marts.rebuild import rebuild_mart
+from trailmart.marts.incremental import catch_up_marts
+from trailmart.marts.rebuild import rebuild_mart, refresh_marts
 from trailmart.plans import dashboard, estimates, loading, streams
 from trailmart.schemas import BUCKET_OBJECTS
 from trailmart.sources.archives import read_archives
 from trailmart.sources.bucket import read_folder
 from trailmart.sources.tables import read_table
+from trailmart.streaming.marts import credit_views
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -38,12 +51,14 @@ def raw(spark, messy_dir):
 
 
 def columns_read(plan_text):
-    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan_text))))
+    """The columns that are read from the input tables."""
+    schemas = re.findall(r"\.parquet\](?s:.*?)ReadSchema: (.*)", plan_text)
+    return set(re.findall(r"(\w+):", " ".join(schemas)))
 
 
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
-def test_marts_read_no_wide_column_and_need_neither_windows_nor_python(raw, plan, mart):
-    text = plan(mart.build(raw))
+def test_marts_read_no_wide_column_and_need_neither_windows_nor_python(raw, plan, writes, mart):
+    text = plan(mart.build(raw)) + "".join(writes.values())
     assert "event_id" in columns_read(text)
     assert not columns_read(text) & {"browser_user_agent", "page_url", "referer_url", "ip_address", "input_file_name"}
     assert not re.search("Window|Python|Arrow|SinglePartition|Broadcast", text)
@@ -83,13 +98,13 @@ def test_files_outside_a_range_of_keys_are_not_opened(spark, tmp_path):
         (tmp_path / name).write_text(name)
     objects = read_folder(spark, str(tmp_path))
     (tmp_path / "c").unlink()
-    assert_same_rows(objects.where("object_key BETWEEN 'a' AND 'b'").select("content"), [(b"a",), (b"b",)])
+    assert_same_rows(read_archives(objects.where("object_key < 'c'")).select("object_key"), [("a",), ("b",)])
 
 
 def test_the_lines_of_one_large_archive_are_parsed_by_several_tasks(spark, tmp_path):
     lines = json_lines(*({"event_id": str(uuid.uuid5(uuid.NAMESPACE_OID, str(n)))} for n in range(300_000)))
     data_dir = write_tables(tmp_path, objects=[bucket_object("large.zip", zipped({"browser_events": lines}))])
-    records = read_archives(read_table(spark, data_dir, BUCKET_OBJECTS)).where("line IS NOT NULL")
+    records = read_archives(read_table(spark, data_dir, BUCKET_OBJECTS)).where("line_number IS NOT NULL")
     per_task = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300_000 and max(per_task) < 120_000
 
@@ -104,3 +119,45 @@ def test_the_leading_pages_mart_equals_unnesting_every_purchases_pages(raw):
     unnested = events.pages_before_each_purchase(raw).select(F.explode("product_pages").alias("page_url"))
     expected = map(tuple, unnested.groupBy("page_url").count().collect())
     assert_same_rows(LEADING_PAGES.build(raw).groupBy("page_url").sum("cnt"), expected)
+
+
+def test_the_leading_pages_mart_joins_browser_and_location_rows_once(raw, plan, writes):
+    text = plan(LEADING_PAGES.build(raw)) + "".join(writes.values())
+    assert text.count("raw_browser_events.parquet") == text.count("raw_location_events.parquet") == 1
+
+
+def test_a_load_has_one_python_stage(spark, messy_dir, plan):
+    text = plan(parse_objects(read_table(spark, messy_dir, BUCKET_OBJECTS)))
+    assert re.findall(r"^\(\d+\) (\w*(?:Python|Arrow|Pandas)\w*)", text, re.MULTILINE) == ["MapInArrow"]
+
+
+def test_an_event_with_most_of_the_location_rows_is_spread_over_tasks(spark, tmp_path):
+    rows = [{"event_id": str(number), "click_id": str(number)} for number in range(2000)]
+    data_dir = write_tables(tmp_path, browser=rows, location=rows + rows[:1] * 18_000, device=rows, geo=rows)
+    enriched = events.enrich_events(Clickstream.from_folder(spark, data_dir))
+    assert enriched.count() == 20_000 and largest_partition_share(enriched) <= 0.25
+
+
+def test_a_huge_backlog_of_waiting_views_is_spread_over_tasks(spark):
+    backlog = spark.range(20_000).selectExpr("if(id % 10 = 0, string(id), NULL) AS user_custom_id", "id AS turn")
+    standings = backlog.groupBy("user_custom_id").agg(F.max("turn").alias("last_purchase"))
+    assert largest_partition_share(credit_views(backlog, standings)) <= 0.25
+
+
+def test_merging_a_load_stores_what_it_touches_and_not_the_history(spark, warehouse, tmp_path, writes, monkeypatch):
+    rows = [{"event_id": str(number), "click_id": str(number // 4), "device_type": "TV"} for number in range(5000)]
+    members = {"location_events": rows[:3], "device_events": [{"click_id": "9", "device_type": "Mobile"}, rows[80]]}
+    delivery = bucket_object(key_for(5, "a"), zipped({name: json_lines(*lines) for name, lines in members.items()}))
+    data_dir = write_tables(tmp_path / "old", browser=rows, location=rows, device=rows, objects=[delivery])
+    warehouse.raw.adopt(data_dir)
+    refresh_marts(warehouse, [EVENTS])
+    loading.load_raw_tables(spark, data_dir, warehouse_dir=warehouse.root)
+
+    writes.clear()
+    monkeypatch.setattr("trailmart.marts.incremental.scratch_scope", nullcontext)
+    changes = catch_up_marts(warehouse, [EVENTS])[EVENTS]
+    assert_same_rows(changes.select("device_type", "total_event_count"), [("TV", 4999), ("Mobile", 4)])
+    scans = Counter(re.findall(r"old/raw_(\w+)_events", "".join(writes.values())))
+    # Device rows are read to find the clicks that moved, and again for the clicks of the touched events.
+    assert scans == {"browser": 1, "location": 1, "device": 2}
+    assert max(spark.read.parquet(path).count() for path in writes) <= 10

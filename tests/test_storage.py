@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, settings
 from trailmart.schemas import TableSpec
 from trailmart.storage import table as table_module
 from trailmart.storage.scratch import materialize, scratch_scope, shared_folder
+from trailmart.storage.versions import live_versions
 
 COUNTS = TableSpec("counts", {"shop": "string", "page": "string", "views": "bigint"}, key=("shop", "page"))
 
@@ -67,6 +68,33 @@ def test_many_changes_are_folded_into_a_full_version(warehouse, rows, monkeypatc
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_later_folds_leave_the_full_version_alone(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_VERSIONS", 1)
+    table = warehouse.table(COUNTS)
+    for position, change in enumerate([1, 1, 1, 1, -4, 0]):
+        table.add_counts(rows(("a", "x", 1), *[("a", "gone", change)][: abs(change)]), position)
+    assert [version.full for version in live_versions(table.versions.committed())] == [True, False]
+    assert_same_rows(table.read(), [("a", "x", 6)])
+
+
+def test_a_table_without_a_key_is_never_rewritten_whole(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_VERSIONS", 1)
+    table = warehouse.table(TableSpec("log", COUNTS.columns))
+    for position in range(5):
+        table.append(rows(("a", "x", position)), position)
+    live = live_versions(table.versions.committed())
+    assert [COUNTS.read(table.spark, version.path).count() for version in live] == [2, 2, 1]
+    assert_same_rows(table.read(before=3).select("views"), [(0,), (1,), (2,)])
+
+
+def test_a_marker_that_a_stop_left_empty_commits_nothing(warehouse, rows):
+    table = warehouse.table(COUNTS)
+    table.versions.files.create(f"{table.versions.root}/_commits/000000000")
+    assert not table.exists
+    table.overwrite(rows(("a", "x", 1)))
+    assert_same_rows(table.read(), [("a", "x", 1)])
+
+
 def test_a_second_writer_is_refused(warehouse, rows):
     table = warehouse.table(COUNTS)
     with pytest.raises(RuntimeError, match="another job"), table.versions.commit(full=True):

@@ -1,5 +1,7 @@
 """Streaming jobs that are stopped between their writes end up where unbroken ones do."""
 
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -21,9 +23,9 @@ STATED = [name.lower() for name in vars(streams_sql) if name.startswith("STREAM_
 def test_a_stop_after_each_write_of_a_batch_loses_and_doubles_nothing(spark, messy_dir, warehouse, monkeypatch, name):
     create, stopped_after = Files.create, set()
 
-    def stop_once_per_table(files, path, *text):
-        create(files, path, *text)
-        table, _, version = path.partition("/_commits/")
+    def stop_once_per_table(files, path, version):
+        create(files, path, version)
+        table = path.partition("/_commits/")[0]
         if version.split("_")[2] == "1" and table not in stopped_after:
             stopped_after.add(table)
             raise InterruptedError
@@ -65,7 +67,7 @@ def test_a_late_event_joins_two_sessions(spark, warehouse, tmp_path):
     rows += [arriving(2, "10:30"), arriving(2, "10:00")]
     job = activity.ClickSessions(warehouse)
     replay(job, Clickstream.from_folder(spark, write_tables(tmp_path, browser=rows)).browser, delivery=by_file_date())
-    sessions = job.home.table(activity.CLICK_SESSIONS)
+    sessions = job.sessions
     assert_same_rows(sessions.read(before=1).select("events"), [(1,), (1,), (1,)])
     assert_same_rows(sessions.changes_at(1).select("action", "events"), [("update", 3), ("delete", None)])
 
@@ -86,12 +88,46 @@ def test_a_lesser_geo_row_moves_the_purchase_and_empties_its_old_region(spark, w
     assert_same_rows(job.result(), [(None, "XA", None, 1)])
 
 
-@pytest.mark.parametrize("days_per_delivery", [1, 1000])
-def test_an_hour_is_published_once_when_its_grace_period_is_over(spark, warehouse, tmp_path, days_per_delivery):
+@pytest.mark.parametrize(("options", "batches"), [({}, 3), ({"days_per_delivery": 1000}, 1)])
+def test_an_hour_is_published_once_when_its_grace_period_is_over(spark, warehouse, tmp_path, options, batches):
     clocks = {1: ["10:15", "12:59"], 2: ["10:20", "13:00"], 3: ["10:25", "09:00", "11:00", None]}
     data_dir = write_tables(tmp_path, browser=[arriving(day, clock) for day in clocks for clock in clocks[day]])
-    streams.stream_close_hours(spark, data_dir, warehouse.root, days_per_delivery)
+    streams.stream_close_hours(spark, data_dir, warehouse.root, **options)
+    assert len(list(Path(warehouse.root).glob("streams/*/checkpoint/commits/[0-9]*"))) == batches
     home = activity.HourCloser(warehouse).home
     published = home.table(activity.CLOSED_HOURS).read().selectExpr("hour(hour)", "on_time_rows")
     assert_same_rows(published, [(10, 2), (11, 1), (12, 1), (13, 1), (None, 1)])
     assert_same_rows(home.table(activity.LATE_ROWS).read().select("event_id"), [("10:25",), ("09:00",)])
+
+
+def shop_of(spark, tmp_path, visits):
+    """One user's click with an event for each (file day, clock, path)."""
+    rows = [
+        arriving(day, event_id=clock, event_timestamp=f"2025-10-{clock}:00", page_url_path=path, user_custom_id="u")
+        for day, clock, path in visits
+    ]
+    return Clickstream.from_folder(spark, write_tables(tmp_path, browser=rows, location=rows, device=rows))
+
+
+def test_a_batch_reads_no_state_of_other_days(spark, warehouse, tmp_path, writes):
+    raw = shop_of(spark, tmp_path, [(1, "01 10:00", "/"), (1, "02 10:00", "/"), (2, "02 10:05", "/")])
+    for job in (marts.SourceUsersStream(warehouse, raw), activity.ClickSessions(warehouse)):
+        replay(job, raw.browser, delivery=by_file_date())
+    second_of_october = "20363"
+    assert set(re.findall(r"day_number=(\d+)", "".join(writes.values()))) == {second_of_october}
+
+
+def test_a_session_grows_across_midnight_from_either_side(spark, warehouse, tmp_path):
+    raw = shop_of(spark, tmp_path, [(1, "01 23:50", "/"), (2, "02 00:20", "/"), (3, "01 23:20", "/")])
+    job = activity.ClickSessions(warehouse)
+    replay(job, raw.browser, delivery=by_file_date())
+    assert_same_rows(job.result(), [("c", datetime(2025, 10, 1, 23, 20), datetime(2025, 10, 2, 0, 20), 3)])
+
+
+def test_credited_views_stop_waiting(spark, warehouse, tmp_path):
+    visits = [(1, "01 10:00", "/product_a"), (1, "01 12:00", "/product_b"), (2, "01 11:00", "/confirmation")]
+    raw = shop_of(spark, tmp_path, visits)
+    job = marts.LeadingPagesStream(warehouse, raw)
+    replay(job, raw.browser, delivery=by_file_date())
+    assert_same_rows(job.result().select("page_url", "cnt"), [("/product_a", 1)])
+    assert_same_rows(job.home.table(marts.WAITING_VIEWS).read().select("page_url"), [("/product_b",)])

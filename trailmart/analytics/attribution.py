@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
 from trailmart.functions.pages import is_purchase
-from trailmart.operators.flow import solve_flow
+from trailmart.operators.flow import flow_between
 from trailmart.operators.grouping import union_all, with_share
 from trailmart.operators.ordered import with_neighbours, with_running_sums
 from trailmart.operators.skew import lookup
@@ -68,12 +68,12 @@ def removal_effects(raw: Clickstream) -> DataFrame:
 
     Journeys form a first-order Markov chain over sources. What a source's removal loses is the chance of ever
     reaching it times the chance of converting from there. The former is the expected number of visits to it
-    from the start over that from itself, so one solve over the whole chain serves every source.
+    from the start over that from itself, so three values per source of the whole chain's solution are enough.
     """
     steps = materialize(with_share(materialize(_journey_steps(raw)), ["state"], "count", "weight"))
     edges = steps.where("next IS NOT NULL").selectExpr("next AS source", "state AS target", "weight")
-    states = edges.selectExpr("source AS system").distinct()
-    visits = solve_flow(edges, states.selectExpr("system", "system AS node", "1 AS value"))
+    pairs = f"stack(3, source, source, source, '{_START}', '{_CONVERSION}', source) AS (system, node)"
+    visits = materialize(flow_between(edges, edges.selectExpr(pairs).distinct()))
 
     converting = visits.where(f"system = '{_CONVERSION}'")
     reaching = (

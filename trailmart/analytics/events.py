@@ -10,7 +10,7 @@ from trailmart.functions.pages import is_product_page, is_purchase
 from trailmart.marts.definitions import JOURNEY_ORDER
 from trailmart.operators.grouping import least_row
 from trailmart.operators.ordered import with_running_sums
-from trailmart.operators.skew import lookup
+from trailmart.operators.skew import find_hot_keys, in_bundles, join_spread, lookup
 from trailmart.schemas import TableSpec
 
 ENRICHED_EVENTS = TableSpec(
@@ -48,9 +48,9 @@ def chosen_geo_rows(raw: Clickstream) -> DataFrame:
 def enrich_events(raw: Clickstream) -> DataFrame:
     """One row per pair of a browser and a location row whose click has both a device and a place."""
     page_columns = ["page_url", "page_url_path", "utm_source", "utm_campaign"]
-    pairs = _every_pair(raw, ["event_time", "event_type", "browser_name"], page_columns)
+    clicks = raw.devices.join(raw.places, "click_id")
     return (
-        lookup(pairs, raw.devices.join(raw.places, "click_id"), raw.hot_clicks)
+        _every_pair(raw, ["event_time", "event_type", "browser_name"], page_columns, clicks)
         .withColumns({"is_purchase": _holds(is_purchase()), "is_product_page": _holds(is_product_page())})
         .select(*ENRICHED_EVENTS.columns)
     )
@@ -82,8 +82,7 @@ def pages_before_each_purchase(raw: Clickstream) -> DataFrame:
 
 def _counted_backwards(raw: Clickstream, **sums: Column) -> DataFrame:
     """Count purchases, and any other ``sums``, from each user's last event back to each of their events."""
-    pairs = _every_pair(raw, ["event_timestamp"], ["page_url_path"])
-    journeys = lookup(pairs, raw.devices, raw.hot_clicks).select(
+    journeys = _every_pair(raw, ["event_timestamp"], ["page_url_path"], raw.devices).select(
         "user_custom_id", *JOURNEY_ORDER, "page_url_path", _holds(is_purchase()).alias("bought")
     )
     backwards = [F.desc_nulls_first(column) for column in (*JOURNEY_ORDER, "bought", "page_url_path")]
@@ -91,10 +90,18 @@ def _counted_backwards(raw: Clickstream, **sums: Column) -> DataFrame:
     return with_running_sums(journeys, "user_custom_id", backwards, sums)
 
 
-def _every_pair(raw: Clickstream, event_columns: list[str], page_columns: list[str]) -> DataFrame:
-    """Like ``Clickstream.pairs`` for events with a click, but with a row for every copy."""
+def _every_pair(raw: Clickstream, event_columns: list[str], page_columns: list[str], clicks: DataFrame) -> DataFrame:
+    """Like ``Clickstream.pairs``, but with a row for every copy, and joined with its click's row in ``clicks``.
+
+    An event can be hot on either side. One with very many location rows also makes its click hot.
+    """
     events = raw.events.select("event_id", "click_id", *event_columns).dropna(subset=["event_id", "click_id"])
-    return lookup(events, raw.location.select("event_id", *page_columns), raw.hot_events)
+    pages = raw.location.select("event_id", *page_columns).where("event_id IS NOT NULL")
+    hot_pages, hot_clicks = find_hot_keys(pages, "event_id"), raw.hot_clicks
+    if hot_pages:
+        hot_clicks |= find_hot_keys(events.where(hot_pages.matches()), "click_id", weight=hot_pages.size())
+    pairs = join_spread(events, in_bundles(pages, hot_pages), raw.hot_events, hot_pages)
+    return lookup(pairs, clicks, hot_clicks).drop("bundle")
 
 
 def _holds(condition: Column) -> Column:

@@ -24,7 +24,7 @@ def identities(raw: Clickstream) -> DataFrame:
         .selectExpr("coalesce(login, cookie) AS a", "coalesce(cookie, login) AS b")
         .where("a IS NOT NULL")
     )
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = lookup(members, groups, find_hot_keys(members, "component"))
     return grouped.selectExpr("node AS identifier", "group_id", "group_size")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -14,7 +15,8 @@ from trailmart.daily import run_daily
 from trailmart.dashboard.board import Dashboard
 from trailmart.dashboard.charts import CHARTS
 from trailmart.dashboard.filters import LIST_COLUMNS, Selection
-from trailmart.ingest.backfill import run_backfill
+from trailmart.erasure import erase_inactive
+from trailmart.ingest.backfill import BACKFILL_REPORT, run_backfill
 from trailmart.ingest.loader import LoadRejected, load_date_range
 from trailmart.marts.definitions import stack_marts
 from trailmart.marts.incremental import catch_up_marts
@@ -26,7 +28,6 @@ from trailmart.storage.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
-SHOWN_ROWS = 50
 _CHARTS = {chart.name.removeprefix("chart_"): chart for chart in CHARTS}
 
 
@@ -58,6 +59,7 @@ def backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the date ranges in a table of requests."""
     requests = LOAD_REQUESTS.read(warehouse.spark, args.requests)
     _show(run_backfill(warehouse, _objects(warehouse, args), requests).orderBy("request_id"))
+    print(warehouse.table(BACKFILL_REPORT).versions.committed()[-1].path)
 
 
 def marts(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -66,14 +68,25 @@ def marts(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the latest loads into all marts but that of leading pages, without rebuilding them."""
+    """Merge the latest loads into the five marts, without rebuilding them."""
     _show(stack_marts(catch_up_marts(warehouse), "action").groupBy("mart", "action").count().orderBy("mart", "action"))
 
 
+def erase(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Erase the users who have not been seen since a date, and rebuild the marts."""
+    _show(erase_inactive(warehouse, args.cut_off).groupBy("raw_table").sum().orderBy("raw_table"))
+
+
 def chart(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show or export a chart. Without a time range it covers the last day."""
     chosen, board = _CHARTS[args.name], Dashboard(warehouse)
-    selection = Selection(args.time_from, args.time_to, **{name: getattr(args, name) for name in LIST_COLUMNS})
+    selection = Selection(
+        args.time_from,
+        args.time_to,
+        combinations=[tuple(None if side == "*" else side for side in each) for each in args.combination],
+        picked=dict(args.pick),
+        **{name: getattr(args, name) for name in LIST_COLUMNS},
+    )
     if args.csv:
         board.export(chosen, selection)
         print(warehouse.export(chosen.name).file)
@@ -119,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     command(backfill, reads_bucket=True).add_argument("--requests", required=True, help="a Parquet table of requests")
     command(marts)
     command(catch_up)
+    command(erase).add_argument("--cut-off", required=True, type=_date, help="the first file date that counts as active")
 
     options = command(chart)
     options.add_argument("name", choices=_CHARTS)
@@ -126,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--time-to", type=datetime.fromisoformat, help="the end of the range, excluded")
     for name in LIST_COLUMNS:
         options.add_argument(f"--{name.replace('_', '-')}", nargs="+", default=(), metavar="VALUE")
+    repeated_pair = {"nargs": 2, "action": "append", "default": []}
+    options.add_argument("--combination", metavar=("BROWSER", "DEVICE_TYPE"), help="* fits any", **repeated_pair)
+    options.add_argument("--pick", metavar=("COLUMN", "VALUE"), help="such as a page_url", **repeated_pair)
     options.add_argument("--csv", action="store_true", help="write a CSV file and print its path")
 
     command(adopt).add_argument("data_dir", help="the folder with the four raw_*.parquet tables")
@@ -151,4 +168,7 @@ def _summarise(report: DataFrame) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+    """Print all rows as tab-separated values, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())

@@ -18,6 +18,7 @@ from trailmart.operators.joins import narrow_to
 from trailmart.operators.skew import HotKeys, find_hot_keys, lookup
 from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RawTable
 from trailmart.sources.tables import read_table
+from trailmart.storage.scratch import materialize
 
 # Where a click's rows disagree, the least one by these columns speaks for it, so that results are repeatable.
 DEVICE_CHOICE = ("device_type", "user_custom_id")
@@ -107,6 +108,10 @@ class Clickstream:
         """Page views, each once however often it was delivered. They have a click, a time and a path."""
         return self.pairs("page_url_path", where=where).select("click_id", *VIEW_ORDER).dropna().distinct()
 
+    def for_reuse(self, pairs: DataFrame) -> DataFrame:
+        """Rows that come from ``pairs``, in a form that can be read several times without joining again."""
+        return materialize(pairs)
+
     def replacing(self, tables: Mapping[RawTable, DataFrame]) -> Clickstream:
         """This clickstream with other rows in some of its tables."""
         return Clickstream(lambda table: tables[table] if table in tables else self.table(table))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trailmart.ingest.loader import load_date_range
+from trailmart.ingest.loader import IDENTITY, load_date_range
 from trailmart.marts.rebuild import refresh_marts
-from trailmart.sources.bucket import DateRange
+from trailmart.schemas import SOURCE_FILE
+from trailmart.sources.bucket import DateRange, list_objects
 from trailmart.storage.warehouse import Warehouse
 
 
@@ -22,3 +24,40 @@ def run_daily(
     report = load_date_range(warehouse, objects, dates, strict=strict, force=force)
     refresh_marts(warehouse)
     return report
+
+
+def sync_bucket(warehouse: Warehouse, objects: DataFrame, dates: DateRange) -> DataFrame:
+    """``run_daily``, with a row for each key of ``dates`` that is in the bucket now or that an earlier run tried.
+
+    ``object_state`` is 'new', 'changed', 'unchanged' or 'expired', going by the ledger's sizes and upload times.
+    The ``outcome`` of the first two is 'loaded' or 'failed'; the others are 'skipped' and keep their rows.
+    ``rows_before`` and ``rows_after`` count the key's rows in all four raw tables.
+    """
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        selected = list_objects(rows.select(*IDENTITY), dates).where("status = 'selected'")
+        return selected.select("object_key", F.struct(*IDENTITY).alias(name))
+
+    earlier_load = warehouse.raw.latest_load
+    tried = versions(warehouse.raw.latest_entries().where("status != 'adopted'"), "tried")
+    report = run_daily(warehouse, objects, dates)
+    counts = (
+        warehouse.raw.history(earlier_load, warehouse.raw.latest_load)
+        .all_rows()
+        .groupBy(F.col(SOURCE_FILE).alias("object_key"))
+        .agg(F.count_if("before").alias("before"), F.count_if("after").alias("after"))
+    )
+    state = """CASE WHEN tried IS NULL THEN 'new' WHEN found IS NULL THEN 'expired'
+                    WHEN tried = found THEN 'unchanged' ELSE 'changed' END"""
+    return (
+        tried.join(versions(objects, "found"), "object_key", "full")
+        .join(report, "object_key", "left")
+        .join(counts, "object_key", "left")
+        .selectExpr(
+            "object_key",
+            f"{state} AS object_state",
+            "if(object_state IN ('new', 'changed'), status, 'skipped') AS outcome",
+            "coalesce(before, 0) AS rows_before",
+            "coalesce(after, 0) AS rows_after",
+        )
+    )

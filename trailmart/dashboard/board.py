@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,13 @@ from trailmart.dashboard.charts import CHARTS, Chart
 from trailmart.dashboard.filters import LIST_COLUMNS, Selection, apply_selections
 from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, MARTS, Mart
 from trailmart.operators.grouping import stack, union_all
+from trailmart.operators.joins import broadcast_if_small, join_null_safe
+from trailmart.session import run_together
+from trailmart.storage.scratch import materialize
 from trailmart.storage.warehouse import Warehouse
 
 _DIMENSIONS = ("hour", "page_url", "browser_name", "device_type", "utm_source", "utm_campaign", "geo_region_name")
+_FIGURES = ("rank", "value", "source_purchases", "share")
 
 
 class Dashboard:
@@ -30,20 +35,39 @@ class Dashboard:
     def chart(self, chart: Chart, selection: Selection | None = None) -> DataFrame:
         return chart.compute(self.mart(chart.mart, selection))
 
-    def export(self, chart: Chart, selection: Selection | None = None) -> DataFrame:
-        """Write a chart's groups and values as CSV, and return what the file holds."""
-        data = chart.values(self.mart(chart.mart, selection)).select(*chart.dimensions, chart.value)
+    def export(self, chart: Chart, selection: Selection | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Write what a chart shows as CSV, by default all its columns, and return what the file holds."""
+        data = self.chart(chart, selection).select(*columns)
         export = self.warehouse.export(chart.name)
         export.write(data)
         return export.read(data.schema)
 
-    def view(self, selection: Selection = Selection()) -> DataFrame:
-        """All nine charts under one selection, stacked: ``chart``, its dimensions and ``value``."""
-        return self._all_charts(selection.apply, per=())
+    def export_all(self, selection: Selection | None = None) -> DataFrame:
+        """``export`` the nine charts side by side, and stack what the files hold."""
+        exported = run_together(self.warehouse.spark, *(partial(self.export, chart, selection) for chart in CHARTS))
+        return _stack_charts(zip(CHARTS, exported), per=())
 
-    def views(self, selections: DataFrame) -> DataFrame:
-        """``view`` for every row of a table of selections."""
-        return self._all_charts(lambda rows: apply_selections(rows, selections), per=("filter_id",))
+    def view(self, selection: Selection = Selection()) -> DataFrame:
+        """All nine charts under one selection, stacked: ``chart``, its dimensions, ``rank`` and ``value``."""
+        return _charts_of([(mart, self.mart(mart, selection)) for mart in MARTS], per=())
+
+    def views(self, selections: DataFrame, marts: Sequence[Mart] = MARTS) -> DataFrame:
+        """``view`` for every row of a table of selections, with the charts of ``marts``."""
+        return _charts_of([(mart, apply_selections(self.mart(mart), selections)) for mart in marts], ("filter_id",))
+
+    def picked_views(self, picks: Sequence[DataFrame], per: Sequence[str]) -> DataFrame:
+        """The related charts, over all times, for every row of some tables of picks, which ``per`` identifies.
+
+        A pick is the values of the dimensions that were clicked. A mart is related if it has any of them, and
+        keeps the rows that equal the pick in all that it has; null equals null.
+        """
+        kept = []
+        for picked in map(materialize, picks):
+            for mart in MARTS:
+                if shared := [column for column in mart.key if column in picked.columns]:
+                    values = broadcast_if_small(picked).select(*per, *shared)
+                    kept.append((mart, join_null_safe(self.mart(mart), values, shared)))
+        return _charts_of(kept, per)
 
     def filter_options(self) -> DataFrame:
         """The values that each list of a selection can offer, with the first and last hour they occur in."""
@@ -89,9 +113,14 @@ class Dashboard:
             .agg(F.expr("count(measure) AS rows_kept"), F.expr("coalesce(sum(measure), 0) AS total"))
         )
 
-    def _all_charts(self, select: Callable[[DataFrame], DataFrame], per: Sequence[str]) -> DataFrame:
-        kept = {mart: select(self.mart(mart)) for mart in MARTS}
-        charts = {
-            chart.name: chart.values(kept[chart.mart], per).withColumnRenamed(chart.value, "value") for chart in CHARTS
-        }
-        return stack(charts, "chart").select(*per, "chart", *_DIMENSIONS, "value")
+
+def _charts_of(kept: Sequence[tuple[Mart, DataFrame]], per: Sequence[str]) -> DataFrame:
+    charts = [(chart, chart.values(rows, per)) for chart in CHARTS for mart, rows in kept if chart.mart is mart]
+    return _stack_charts(charts, per)
+
+
+def _stack_charts(charts: Iterable[tuple[Chart, DataFrame]], per: Sequence[str]) -> DataFrame:
+    stacked = union_all(
+        rows.withColumnRenamed(chart.value, "value").withColumn("chart", F.lit(chart.name)) for chart, rows in charts
+    )
+    return stacked.select(*per, "chart", *(name for name in (*_DIMENSIONS, *_FIGURES) if name in stacked.columns))

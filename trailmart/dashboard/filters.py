@@ -3,12 +3,15 @@
 The range includes its start and excludes its end. One missing bound is open; two mean the 24 hours that end
 with the mart's latest hour. The null hour never passes. A missing or empty list allows everything, and a
 mart obeys only the lists whose column it has.
+
+Two independent lists cannot say "this browser on Mobile or that one on Desktop". ``combinations`` of a browser and
+a device type can: a row must fit one of them, and a null side fits any value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +27,15 @@ LIST_COLUMNS = {
     "sources": "utm_source",
     "campaigns": "utm_campaign",
 }
+_COMBINATIONS = "combinations"
 
 
 @dataclass(frozen=True)
 class Selection:
-    """One selection; times without a zone are UTC. The default is what the dashboard opens with."""
+    """One selection; times without a zone are UTC. The default is what the dashboard opens with.
+
+    ``picked`` holds the values that were clicked in a chart, by column, such as a page or a region.
+    """
 
     time_from: datetime | None = None
     time_to: datetime | None = None
@@ -36,6 +43,8 @@ class Selection:
     device_types: Sequence[str] = ()
     sources: Sequence[str] = ()
     campaigns: Sequence[str] = ()
+    combinations: Sequence[tuple[str | None, str | None]] = ()
+    picked: Mapping[str, str | None] = field(default_factory=dict)
 
     def apply(self, mart: DataFrame) -> DataFrame:
         """The mart rows that pass. The conditions are plain filters, so they reach the scan."""
@@ -49,25 +58,51 @@ class Selection:
         for name, column in _lists_obeyed(mart).items():
             if chosen := getattr(self, name):
                 kept = kept.where(F.col(column).isin(*chosen))
+        for column in self.picked.keys() & set(mart.columns):
+            kept = kept.where(F.col(column).eqNullSafe(self.picked[column]))
+        if self.combinations:
+            sides = (F.lit(list(side)).cast("array<string>") for side in zip(*self.combinations))
+            kept = _fitting(kept, as_combinations(*sides))
         return kept
 
 
+def as_combinations(browsers: Column | str, device_types: Column | str) -> Column:
+    """Two lists read side by side as ``combinations``. The side that a shorter or null list leaves out is null."""
+    sides = {"browser": browsers, "device": device_types}
+    return F.arrays_zip(*(F.coalesce(side, F.array()).alias(name) for name, side in sides.items())).alias(_COMBINATIONS)
+
+
 def apply_selections(mart: DataFrame, selections: DataFrame) -> DataFrame:
-    """The mart rows that pass each of a table of selections, labelled with its ``filter_id``."""
-    lists = _lists_obeyed(mart)
+    """The mart rows that pass each of a table of selections, labelled with its ``filter_id``.
+
+    The table has the time range, and any of the lists and ``combinations``.
+    """
+    lists = {name: column for name, column in _lists_obeyed(mart).items() if name in selections.columns}
+    combined = _COMBINATIONS in selections.columns
     unbounded = F.expr("time_from IS NULL AND time_to IS NULL")
     ranges = selections.select(
         "filter_id",
         F.when(unbounded, _start_of_last_day(mart)).otherwise(F.col("time_from")).alias("time_from"),
         "time_to",
         *lists,
+        *([_COMBINATIONS] if combined else []),
     )
     dated = mart.withColumn("day", F.to_date("hour"))
     daily_ranges = days_covered(ranges, F.to_date("time_from"), F.to_date("time_to"), dated.select("day"))
     kept = dated.join(daily_ranges, "day").where("coalesce(hour >= time_from, true) AND coalesce(hour < time_to, true)")
     for name, column in lists.items():
         kept = kept.where(f"{name} IS NULL OR size({name}) = 0 OR array_contains({name}, {column})")
-    return kept.select("filter_id", *mart.columns)
+    return (_fitting(kept, F.col(_COMBINATIONS)) if combined else kept).select("filter_id", *mart.columns)
+
+
+def _fitting(rows: DataFrame, combinations: Column) -> DataFrame:
+    def fits(each: Column) -> Column:
+        browser_fits = each["browser"].isNull() | (each["browser"] == F.col("browser_name"))
+        return browser_fits & (each["device"].isNull() | (each["device"] == F.col("device_type")))
+
+    if "browser_name" not in rows.columns:
+        return rows
+    return rows.where((F.size(combinations) == 0) | F.exists(combinations, fits))
 
 
 def _lists_obeyed(mart: DataFrame) -> dict[str, str]:

@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from trailmart.functions.times import strict_date
 from trailmart.ingest.loader import load_listing
 from trailmart.operators.joins import days_covered
+from trailmart.schemas import TableSpec
 from trailmart.sources.bucket import DateRange, list_objects
 from trailmart.storage.scratch import materialize
 from trailmart.storage.warehouse import Warehouse
 
+BACKFILL_REPORT = TableSpec(
+    "backfill_report",
+    {
+        "request_id": "bigint",
+        "status": "string",
+        "objects_selected": "bigint",
+        "objects_failed": "bigint",
+        "rows_loaded": "bigint",
+    },
+    key=("request_id",),
+)
+
 
 def run_backfill(warehouse: Warehouse, objects: DataFrame, requests: DataFrame) -> DataFrame:
-    """Load what any valid request asks for, each object once, and report on every request.
+    """Load what any valid request asks for, each object once, and return the stored report on every request.
 
     A request is 'invalid' unless both its dates are real, 'failed' if one of its objects failed, and else
     'done'. Its counts are those it would have had on its own. The load report names the failed objects.
@@ -38,8 +51,11 @@ def run_backfill(warehouse: Warehouse, objects: DataFrame, requests: DataFrame)
     counts = per_day.columns[1:]
     totals = [F.sum(name).alias(name) for name in counts]
     per_request = requested_days.join(per_day, "file_date").groupBy("request_id").agg(*totals)
-    return requests.join(per_request, "request_id", "left").selectExpr(
+    results = requests.join(per_request, "request_id", "left").selectExpr(
         "request_id",
         "CASE WHEN NOT valid THEN 'invalid' WHEN objects_failed > 0 THEN 'failed' ELSE 'done' END AS status",
         *(f"if(valid, coalesce({name}, 0), NULL) AS {name}" for name in counts),
     )
+    table = warehouse.table(BACKFILL_REPORT)
+    table.overwrite(results)
+    return table.read()

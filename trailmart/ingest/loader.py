@@ -10,11 +10,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmart.ingest.parsing import object_outcomes, parse_objects
-from trailmart.operators.grouping import latest_row
 from trailmart.schemas import TableSpec
 from trailmart.sources.bucket import DateRange, list_objects
 from trailmart.storage.raw_store import RawStore
@@ -25,6 +24,8 @@ log = logging.getLogger(__name__)
 
 # Also the bound on the list of keys that is broadcast to pick a batch's content.
 OBJECTS_PER_BATCH = 50_000
+# A batch also ends once it has this many bytes, which bounds the work that a stop repeats.
+BYTES_PER_BATCH = 256 << 30
 
 # ``status`` is 'loaded' or 'failed' for a selected object, else 'out_of_range', 'undated' or 'bad_date'.
 LOAD_REPORT = TableSpec(
@@ -41,7 +42,7 @@ LOAD_REPORT = TableSpec(
     key=("object_key",),
 )
 
-_IDENTITY = ["object_key", "last_modified", "size_bytes"]
+IDENTITY = ["object_key", "last_modified", "size_bytes"]
 _PROBLEMS_NAMED = 20
 
 
@@ -102,24 +103,30 @@ def load_batches(
     """Load the selected objects that are not finished, in key order, yielding each committed batch's size."""
     if not 0 < batch_size <= OBJECTS_PER_BATCH:
         raise ValueError(f"batch_size must be between 1 and {OBJECTS_PER_BATCH}")
-    pending = listing.where("status = 'selected'").select(*_IDENTITY)
-    if not force:
-        pending = pending.join(_latest_entries(store), _IDENTITY, "left_anti")
-    remaining = pending = materialize(pending)
-    count = batch_size
-    while count == batch_size:
-        batch = remaining.orderBy("object_key").limit(batch_size)
+    selected = listing.where("status = 'selected'").select(*IDENTITY)
+    remaining = pending = materialize(selected if force else unfinished(store, selected))
+    bytes_before = F.sum("size_bytes").over(Window.orderBy("object_key").rowsBetween(Window.unboundedPreceding, -1))
+    left = pending.count()
+    while left > 0:
+        batch = remaining.orderBy("object_key").limit(batch_size).withColumn("bytes_before", bytes_before)
+        batch = batch.where(f"coalesce(bytes_before, 0) < {BYTES_PER_BATCH}").drop("bytes_before")
         count, first_key, last_key = batch.selectExpr("count(*)", "min(object_key)", "max(object_key)").first()
-        if count:
-            # The key range reaches the scan, which skips the files and row groups outside it.
-            _load_batch(store, objects.where(F.col("object_key").between(first_key, last_key)), batch)
-            remaining = pending.where(F.col("object_key") > last_key)
-            yield count
+        if not count:
+            return
+        # The key range reaches the scan, which skips the files and row groups outside it.
+        _load_batch(store, objects.where(F.col("object_key").between(first_key, last_key)), batch)
+        remaining, left = pending.where(F.col("object_key") > last_key), left - count
+        yield count
+
+
+def unfinished(store: RawStore, objects: DataFrame) -> DataFrame:
+    """The objects that no load has tried in their present version."""
+    return objects.join(store.latest_entries(), IDENTITY, "left_anti")
 
 
 def load_report(store: RawStore, listing: DataFrame) -> DataFrame:
     """What became of every listed object, including those that an earlier run finished."""
-    entries = _latest_entries(store).withColumnsRenamed({"object_key": "entry_key", "status": "outcome"})
+    entries = store.latest_entries().withColumnsRenamed({"object_key": "entry_key", "status": "outcome"})
     return listing.join(entries, F.expr("object_key = entry_key AND status = 'selected'"), "left").selectExpr(
         "object_key",
         "file_date",
@@ -132,9 +139,5 @@ def load_report(store: RawStore, listing: DataFrame) -> DataFrame:
 
 
 def _load_batch(store: RawStore, objects: DataFrame, batch: DataFrame) -> None:
-    records = parse_objects(objects.join(F.broadcast(batch), _IDENTITY, "left_semi"), sizes=batch)
+    records = parse_objects(objects.join(F.broadcast(batch), IDENTITY, "left_semi"), sizes=batch)
     store.add_load(records, lambda notes: object_outcomes(notes).join(batch, "object_key"))
-
-
-def _latest_entries(store: RawStore) -> DataFrame:
-    return latest_row(store.ledger(), "object_key", "load")

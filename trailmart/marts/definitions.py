@@ -61,23 +61,32 @@ def count_page_views(views: DataFrame) -> DataFrame:
     return views.groupBy("hour", "page_url", "browser_name", "device_type").agg(F.sum("copies").alias("cnt"))
 
 
+def last_purchases(purchases: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each user's ``last_purchase`` among the ``journey_views`` of purchases. All null users count as one."""
+    return (
+        purchases.groupBy("click_id")
+        .agg(F.max("turn").alias("turn"))
+        .join(devices, "click_id")
+        .groupBy("user_custom_id")
+        .agg(F.max("turn").alias("last_purchase"))
+    )
+
+
+def count_leading_views(raw: Clickstream, product_views: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Count the ``journey_views`` that are not after their user's row in ``last_purchases``."""
+    clicks_of_buyers = lookup(raw.devices, buyers, raw.hot_users, nulls_match=True)
+    return count_page_views(lookup(product_views, clicks_of_buyers, raw.hot_clicks).where("turn <= last_purchase"))
+
+
 def pages_leading_to_purchases(raw: Clickstream) -> DataFrame:
     """Product views that their user followed with a purchase, at any later time and in any click.
 
     That is so exactly if the view is not after the user's last purchase, so no user's events are sorted.
-    All null users count as one user.
+    Views and purchases come from one join of browser and location rows.
     """
-    last_purchases = (
-        journey_views(raw, is_purchase())
-        .groupBy("click_id")
-        .agg(F.max("turn").alias("turn"))
-        .join(raw.devices, "click_id")
-        .groupBy("user_custom_id")
-        .agg(F.max("turn").alias("last_purchase"))
-    )
-    clicks_of_buyers = lookup(raw.devices, last_purchases, raw.hot_users, nulls_match=True)
-    views = lookup(journey_views(raw, is_product_page()), clicks_of_buyers, raw.hot_clicks)
-    return count_page_views(views.where("turn <= last_purchase"))
+    views = raw.for_reuse(journey_views(raw, is_product_page() | is_purchase()))
+    buyers = last_purchases(views.where(is_purchase("page_url")), raw.devices)
+    return count_leading_views(raw, views.where(is_product_page("page_url")), buyers)
 
 
 def purchases_by_campaign(raw: Clickstream) -> DataFrame:
@@ -106,20 +115,16 @@ def buying_hours(raw: Clickstream) -> DataFrame:
     return hours.join(raw.devices, "click_id").select("click_id", "hour", "user_custom_id")
 
 
-def count_buyers(purchases: DataFrame, places: DataFrame) -> DataFrame:
-    """Count the users in ``buying_hours`` per hour and place."""
+def buyers_by_region(raw: Clickstream) -> DataFrame:
+    """Distinct signed-in buyers per hour, country and region."""
     return (
-        purchases.join(places, "click_id")
+        buying_hours(raw)
+        .join(raw.places, "click_id")
         .groupBy("hour", "geo_country", "geo_region_name")
         .agg(F.count_distinct("user_custom_id").alias("cnt_users"))
     )
 
 
-def buyers_by_region(raw: Clickstream) -> DataFrame:
-    """Distinct signed-in buyers per hour, country and region."""
-    return count_buyers(buying_hours(raw), raw.places)
-
-
 def _hourly_mart(
     name: str, dimensions: list[str], counts: list[str], build: Callable[[Clickstream], DataFrame]
 ) -> Mart:

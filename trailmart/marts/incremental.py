@@ -1,43 +1,42 @@
 """Bringing stored marts up to date by recounting only what loads have touched.
 
-An event is touched if one of its rows came or went, or if its click now has another device or place. The raw
-tables are scanned for those events, but only they are shuffled.
-
-The mart of leading pages is left to the full rebuild, because one purchase can credit views of any age.
+A browser row is touched if it came or went, if a location row of its event did, or if its click now has another
+device or place. What came is read from the loads' own folders, and what went from the files they withdrew. The
+raw tables are then scanned for the partners of those rows, and only these are stored or shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import DEVICE_CHOICE, PLACE_CHOICE, Clickstream
-from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, REGION_BUYERS, SOURCE_USERS, Mart
+from trailmart.functions.pages import is_product_page, is_purchase
+from trailmart.marts import definitions
+from trailmart.marts.definitions import JOURNEY_ORDER, LEADING_PAGES, MARTS, REGION_BUYERS, SOURCE_USERS, Mart
 from trailmart.operators.grouping import nulls_last, stack, union_all
-from trailmart.operators.joins import join_null_safe, narrow_to
-from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION
+from trailmart.operators.joins import broadcast_if_small, join_null_safe, restrict_to
+from trailmart.operators.skew import lookup, lookup_stored
+from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RawTable
 from trailmart.session import run_together
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.table import Table
 from trailmart.storage.versions import NO_POSITION
 from trailmart.storage.warehouse import Warehouse
 
-ADDITIVE_MARTS = (EVENTS, CAMPAIGN_PURCHASES)
-INCREMENTAL_MARTS = (*ADDITIVE_MARTS, SOURCE_USERS, REGION_BUYERS)
-
-_CHANGED = "before != after"
+_SIDES = ("before", "after")
+_CHOICES = {DEVICE: DEVICE_CHOICE, GEO: PLACE_CHOICE}
 _COLUMNS_COUNTED = {
     BROWSER: ("click_id", "event_id", "event_timestamp", "browser_name"),
     LOCATION: ("event_id", "page_url_path", "utm_source", "utm_campaign"),
-    DEVICE: ("click_id", *DEVICE_CHOICE),
-    GEO: ("click_id", *PLACE_CHOICE),
+    **{table: ("click_id", *choice) for table, choice in _CHOICES.items()},
 }
 
 
-def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = INCREMENTAL_MARTS) -> dict[Mart, DataFrame]:
+def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> dict[Mart, DataFrame]:
     """Merge the loads that each mart has not seen yet, and return its changed rows with their ``action``.
 
     Deleted rows have counts of zero. A mart remembers the load it reflects, so calling this again finds nothing to do.
@@ -45,69 +44,125 @@ def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = INCREMENTAL_MAR
     tables = {mart: warehouse.table(mart) for mart in marts}
     positions = {mart: table.position for mart, table in tables.items()}
     for mart, table in tables.items():
-        if mart not in INCREMENTAL_MARTS or (table.exists and positions[mart] == NO_POSITION):
+        if mart not in MARTS or (table.exists and positions[mart] == NO_POSITION):
             raise ValueError(f"{mart.name} must be rebuilt from the warehouse's raw tables")
 
     load = warehouse.raw.latest_load
     for since in {position for position in positions.values() if position < load}:
         behind = [mart for mart in marts if positions[mart] == since]
-        history = _counted_columns(warehouse.raw.history(since, load))
+        history, changes = warehouse.raw.history(since, load), warehouse.raw.changes(since, load)
         with scratch_scope():
-            touched = _touched_events(history, with_places=REGION_BUYERS in behind)
-            merges = [partial(_merge, mart, tables[mart], history, touched, load) for mart in behind]
-            run_together(warehouse.spark, *merges)
+            touch = _Touch(history, changes, [DEVICE, GEO] if REGION_BUYERS in behind else [DEVICE])
+            run_together(warehouse.spark, *(partial(_merge, mart, tables[mart], touch, load) for mart in behind))
     return {
         mart: table.changes_at(load).where(F.lit(positions[mart] < load)).fillna(0, mart.values)
         for mart, table in tables.items()
     }
 
 
-def _merge(mart: Mart, table: Table, history: Clickstream, touched: Clickstream, load: int) -> None:
-    counted = stack({flag: mart.build(_state(touched, flag)) for flag in ("before", "after")}, "side")
-    if mart in ADDITIVE_MARTS:
+class _Touch:
+    """``rows`` are the touched browser rows with all their partners, flagged like those of ``history``."""
+
+    def __init__(self, history: Clickstream, changes: Clickstream, click_tables: Sequence[RawTable]):
+        self.history, changes = _counted_columns(history), _counted_columns(changes)
+        moved = union_all(self._moved_clicks(table, changes.table(table)) for table in click_tables)
+        self._ids = {"click_id": _distinct(moved, "click_id"), "event_id": _distinct(changes.location, "event_id")}
+
+        # Both reasons are looked up in one scan. A row that has both counts for its click.
+        wanted = materialize(stack({name: ids.toDF("id") for name, ids in self._ids.items()}, "reason"))
+        reasons = "stack(2, 'click_id', click_id, 'event_id', event_id) AS (reason, id)"
+        found = materialize(restrict_to(self.history.browser.where("before AND after").selectExpr("*", reasons), wanted))
+        by_event = self._without(found.where("reason = 'event_id'"), "click_id")
+        browser = union_all([changes.browser, found.where("reason = 'click_id'"), by_event]).drop("reason", "id")
+        self.rows = self.with_partners(materialize(browser), [LOCATION, *click_tables])
+
+    def untouched(self, browser: DataFrame) -> DataFrame:
+        return self._without(self._without(browser.where("before AND after"), "click_id"), "event_id")
+
+    def with_partners(self, browser: DataFrame, tables: Sequence[RawTable]) -> Clickstream:
+        """Stored browser rows, with their rows in ``tables`` stored beside them."""
+
+        def partners(table: RawTable) -> DataFrame:
+            ids = _distinct(browser, "event_id" if table is LOCATION else "click_id")
+            rows = restrict_to(self.history.table(table), ids)
+            return materialize(rows if table is LOCATION else rows.distinct())
+
+        found = run_together(browser.sparkSession, *(partial(partners, table) for table in tables))
+        return self.history.replacing({BROWSER: browser, **dict(zip(tables, found))})
+
+    def _moved_clicks(self, table: RawTable, changed: DataFrame) -> DataFrame:
+        """The clicks whose least row changed, including those that gained their first row or lost their last."""
+        old, new = (F.min(F.when(F.col(side), nulls_last(_CHOICES[table]))) for side in _SIDES)
+        rows = restrict_to(self.history.table(table), _distinct(changed, "click_id"))
+        return rows.groupBy("click_id").agg(old.eqNullSafe(new).alias("same")).where("NOT same")
+
+    def _without(self, browser: DataFrame, column: str) -> DataFrame:
+        return browser.join(broadcast_if_small(self._ids[column]), column, "left_anti")
+
+
+def _merge(mart: Mart, table: Table, touch: _Touch, load: int) -> None:
+    counted = stack(_count_leading_pages(touch) if mart is LEADING_PAGES else _on_both(touch.rows, mart.build), "side")
+    if mart not in (SOURCE_USERS, REGION_BUYERS):
         differences = [F.expr(f"sum(if(side = 'after', {count}, -{count})) AS {count}") for count in mart.values]
         table.add_counts(counted.groupBy(*mart.key).agg(*differences), load)
         return
 
     # Distinct counts do not add up, so the hours of the touched events are counted anew. The calendar bounds them.
-    hours, now = materialize(counted.select("hour").distinct()), _state(history, "after")
+    hours, now = materialize(counted.select("hour").distinct()), _state(touch.history, "after")
     in_those_hours = join_null_safe(now.events, F.broadcast(hours), ["hour"], "left_semi")
     recounted = mart.build(now.around(materialize(in_those_hours.select(*_COLUMNS_COUNTED[BROWSER]))))
     table.replace_groups(hours, recounted, load)
 
 
-def _touched_events(history: Clickstream, with_places: bool) -> Clickstream:
-    """The history of the touched events. Others that slip in come with all their rows, and so change nothing."""
-    moved = [_clicks_with_another_choice(history.device, DEVICE_CHOICE)]
-    if with_places:
-        moved.append(_clicks_with_another_choice(history.geo, PLACE_CHOICE))
-    causes = [
-        history.browser.where(_CHANGED),
-        history.location.where(_CHANGED),
-        narrow_to(history.browser, union_all(moved), "click_id"),
-    ]
-    browser = materialize(narrow_to(history.browser, union_all(causes), "event_id"))
-    around = history.around(browser)
-    location, device = run_together(
-        browser.sparkSession, lambda: materialize(around.location), lambda: materialize(around.device.distinct())
-    )
-    return around.replacing({LOCATION: location, DEVICE: device})
+def _count_leading_pages(touch: _Touch) -> Mapping[str, DataFrame]:
+    """The mart, before and after, over the views whose credit may differ.
 
+    Besides the touched views, those are the views of any age that lie between their user's old and new last
+    purchase. Only users with touched rows can have a new one.
+    """
+    history = touch.history
+    users = materialize(touch.rows.device.select("user_custom_id").distinct())
+    clicks = _distinct(restrict_to(history.device, users), "click_id")
+    devices = materialize(restrict_to(history.device, clicks).distinct())
+    theirs = history.replacing({BROWSER: restrict_to(history.browser, clicks), DEVICE: devices})
+
+    receipts = materialize(history.location.where(is_purchase()))
+    buying = materialize(restrict_to(theirs.browser, receipts.select("event_id")))
+    buyers = _on_both(
+        theirs.replacing({BROWSER: buying, LOCATION: receipts}),
+        lambda raw: materialize(definitions.last_purchases(definitions.journey_views(raw, is_purchase()), raw.devices)),
+    )
 
-def _clicks_with_another_choice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The clicks whose least row changed, including those that gained their first row or lost their last."""
-    old, new = (F.min(F.when(F.col(flag), nulls_last(order))) for flag in ("before", "after"))
-    return (
-        narrow_to(rows, rows.where(_CHANGED), "click_id")
-        .groupBy("click_id")
-        .agg(old.eqNullSafe(new).alias("same"))
-        .where("NOT same")
+    old, new = (buyers[side].withColumnRenamed("last_purchase", f"last_{side}") for side in _SIDES)
+    shifts = join_null_safe(old, new, ["user_custom_id"], "full").where("NOT last_before <=> last_after")
+    now = _state(theirs, "after")
+    shifted_clicks = materialize(lookup(now.devices, shifts, now.hot_users, nulls_match=True))
+    passed = (
+        lookup_stored(restrict_to(history.browser, shifted_clicks.select("click_id")), shifted_clicks, "click_id")
+        .withColumn("turn", nulls_last(JOURNEY_ORDER))
+        .where("coalesce(turn <= last_before, false) != coalesce(turn <= last_after, false)")
+        .select(*history.browser.columns)
     )
+    affected = touch.with_partners(materialize(touch.rows.browser.unionByName(touch.untouched(passed))), [LOCATION])
+
+    def count(side: str) -> DataFrame:
+        raw = _state(affected.replacing({DEVICE: devices}), side)
+        return definitions.count_leading_views(raw, definitions.journey_views(raw, is_product_page()), buyers[side])
+
+    return {side: count(side) for side in _SIDES}
+
+
+def _distinct(rows: DataFrame, column: str) -> DataFrame:
+    return materialize(rows.select(column).dropna().distinct())
 
 
 def _counted_columns(history: Clickstream) -> Clickstream:
-    return Clickstream(lambda table: history.table(table).select(*_COLUMNS_COUNTED[table], "before", "after"))
+    return Clickstream(lambda table: history.table(table).select(*_COLUMNS_COUNTED[table], *_SIDES))
+
+
+def _on_both(history: Clickstream, compute: Callable[[Clickstream], DataFrame]) -> dict[str, DataFrame]:
+    return {side: compute(_state(history, side)) for side in _SIDES}
 
 
-def _state(history: Clickstream, flag: str) -> Clickstream:
-    return Clickstream(lambda table: history.table(table).where(flag))
+def _state(history: Clickstream, side: str) -> Clickstream:
+    return Clickstream(lambda table: history.table(table).where(side))

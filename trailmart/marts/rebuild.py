@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,9 @@ class _SharedClickstream(Clickstream):
         pairs = self._pairs if where is None else self._pairs.where(where)
         return pairs.select(*_EVENT_COLUMNS, *page_columns, "copies")
 
+    def for_reuse(self, pairs: DataFrame) -> DataFrame:
+        return pairs
+
 
 def rebuild_mart(warehouse: Warehouse, raw: Clickstream, mart: Mart, load: int = NO_POSITION) -> DataFrame:
     """Replace one mart's content and return it as stored. ``load`` is the raw load that ``raw`` reflects."""
@@ -45,14 +49,16 @@ def rebuild_mart(warehouse: Warehouse, raw: Clickstream, mart: Mart, load: int =
     return table.read()
 
 
-def rebuild_marts(warehouse: Warehouse, raw: Clickstream, load: int = NO_POSITION) -> None:
-    """Replace all five marts, side by side, from one state of the raw tables."""
+def rebuild_marts(
+    warehouse: Warehouse, raw: Clickstream, load: int = NO_POSITION, marts: Sequence[Mart] = MARTS
+) -> None:
+    """Replace the marts, side by side, from one state of the raw tables."""
     with scratch_scope():
-        shared = _SharedClickstream(warehouse.spark, raw)
-        run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, shared, mart, load) for mart in MARTS))
+        shared = _SharedClickstream(warehouse.spark, raw) if len(marts) > 1 else raw
+        run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, shared, mart, load) for mart in marts))
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
-    """Rebuild all five marts from the warehouse's own raw tables."""
+def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
+    """Rebuild the marts from the warehouse's own raw tables."""
     load = warehouse.raw.latest_load
-    rebuild_marts(warehouse, warehouse.raw.snapshot(load), load)
+    rebuild_marts(warehouse, warehouse.raw.snapshot(load), load, marts)

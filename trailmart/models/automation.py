@@ -6,11 +6,14 @@ independent chances: a click scores 1 minus the product of (1 - weight * strengt
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
 from trailmart.functions.times import floor_time
+from trailmart.marts.definitions import EVENTS
 from trailmart.operators.grouping import union_all
 from trailmart.operators.skew import lookup
 from trailmart.schemas import BROWSER
@@ -93,3 +96,6 @@ def without_automated_clicks(raw: Clickstream) -> Clickstream:
     automated = materialize(score_clicks(raw).where("is_automated").select("click_id", "is_automated"))
     human = lookup(raw.browser, automated, raw.hot_clicks, "left").where("is_automated IS NULL").drop("is_automated")
     return raw.replacing({BROWSER: human})
+
+
+HUMAN_EVENTS = replace(EVENTS, name="human_events_mart", build=lambda raw: EVENTS.build(without_automated_clicks(raw)))

@@ -1,79 +1,73 @@
-"""Item-to-item suggestions from product views.
+"""Product suggestions by implicit-feedback matrix factorisation (Hu, Koren and Volinsky, ICDM 2008).
 
-Two products are related when users discover one within a few products of the other. That makes the work
-linear in the views, also for a crawler that has seen the whole catalogue.
+The model learns from every user's whole history, at a cost that is linear in the views, and every product is
+scored for every user.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
 from trailmart.functions.pages import is_product_page
 from trailmart.functions.times import utc_time
-from trailmart.operators.grouping import top_per_group, union_all, with_share
-from trailmart.operators.ordered import with_neighbours, with_position
+from trailmart.operators.grouping import top_per_group, union_all
+from trailmart.operators.ordered import with_position
+from trailmart.operators.skew import lookup_stored
+from trailmart.schemas import TableSpec
 from trailmart.storage.scratch import materialize
 
 SUGGESTIONS = 5
-CONTEXT_WIDTH = 4
-NEAREST_PRODUCTS = 20
+FACTORS = 10
+CONFIDENCE_PER_CLICK = 5.0
+L2_PENALTY = 1.0
+ITERATIONS = 8
+HISTORY_ROWS_PER_BLOCK = 2_000_000
+
+_SUGGESTED = TableSpec("suggested", {"user_custom_id": "string", "rank": "int", "page_url": "string"})
 
 
 def product_histories(raw: Clickstream, until: datetime) -> DataFrame:
-    """Per user and product viewed before ``until``: when it was ``discovered``, and in how many ``clicks``."""
+    """Per user and product viewed before ``until``: in how many ``clicks``."""
     return (
         raw.views(where=is_product_page())
         .where(F.col("event_time") < utc_time(until))
-        .groupBy("click_id", F.col("page_url_path").alias("page_url"))
-        .agg(F.min("event_time").alias("discovered"))
+        .selectExpr("click_id", "page_url_path AS page_url")
+        .distinct()
         .join(raw.users, "click_id")
         .groupBy("user_custom_id", "page_url")
-        .agg(F.min("discovered").alias("discovered"), F.count("*").alias("clicks"))
-    )
-
-
-def nearest_products(histories: DataFrame) -> DataFrame:
-    """The model: each product's nearest ``related`` ones, with the ``affinity`` they have among all of its."""
-    following = {f"next_{distance}": distance for distance in range(1, CONTEXT_WIDTH + 1)}
-    together = (
-        with_neighbours(histories, "user_custom_id", ["discovered", "page_url"], "page_url", following)
-        .select("page_url", F.explode(F.array_compact(F.array(*following))).alias("related"))
-        .selectExpr("stack(2, page_url, related, related, page_url) AS (page_url, related)")
-        .groupBy("page_url", "related")
-        .count()
+        .agg(F.count("*").alias("clicks"))
     )
-    affinities = with_share(materialize(together), ["page_url"], "count", "affinity")
-    nearest = top_per_group(affinities, ["page_url"], "affinity", ["related"], NEAREST_PRODUCTS)
-    return nearest.select("page_url", "related", "affinity")
 
 
 def suggest_products(raw: Clickstream, until: datetime, count: int = SUGGESTIONS) -> DataFrame:
     """The best ``count`` products that each user had not viewed before ``until``; fewer only if none are left."""
     histories = materialize(product_histories(raw, until))
-    related = histories.join(materialize(nearest_products(histories)), "page_url").selectExpr(
-        "user_custom_id", "related AS page_url", "cast(clicks * affinity AS decimal(28, 12)) AS score"
-    )
-    seen = histories.selectExpr("user_custom_id", "page_url", "true AS seen")
-    candidates = (
-        union_all([related, _popular_fallback(histories, count), seen])
-        .groupBy("user_custom_id", "page_url")
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"), F.count("seen").alias("seen"))
-        .where("seen = 0")
-    )
-    best = top_per_group(candidates, ["user_custom_id"], "score", ["popularity", "page_url"], count)
-    return best.select("user_custom_id", "rank", "page_url")
+    rows = histories.count()
+    if not rows:
+        return _SUGGESTED.empty(histories.sparkSession)
+    users, products = _numbered(histories, "user_custom_id", "user"), _numbered(histories, "page_url", "item")
+    seen = lookup_stored(lookup_stored(histories, users, "user_custom_id"), products, "page_url")
+    seen = materialize(seen.select("user", "item", "clicks"))
 
+    learner = ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=L2_PENALTY, alpha=CONFIDENCE_PER_CLICK, seed=0)
+    learner.setImplicitPrefs(True).setRatingCol("clicks").setNumBlocks(1 + rows // HISTORY_ROWS_PER_BLOCK)
+    model = learner.fit(seen)
 
-def _popular_fallback(histories: DataFrame, count: int) -> DataFrame:
-    """For a user who has seen n products, the n + ``count`` most popular, of which ``count`` must be new."""
-    ranking = with_position(histories.groupBy("page_url").count(), [F.desc("count"), "page_url"], "popularity")
-    return (
-        histories.groupBy("user_custom_id")
-        .agg(F.count("*").alias("products"))
-        .selectExpr("user_custom_id", f"explode(sequence(1L, products + {count})) AS popularity")
-        .join(ranking.select("popularity", "page_url"), "popularity")
-    )
+    # Of a user's best n + count products, count are new if the user has seen n. Users go in tiers by that depth.
+    tiered = users.withColumn("depth", F.expr(f"int(pow(16, ceil(log(16, count + {count}))))"))
+    depths = [row.depth for row in tiered.select("depth").distinct().collect()]
+    offers = union_all(model.recommendForUserSubset(tiered.where(f"depth = {depth}"), depth) for depth in depths)
+    unseen = offers.selectExpr("`user`", "inline(recommendations)").join(seen, ["user", "item"], "left_anti")
+    best = materialize(top_per_group(unseen, ["user"], "rating", ["item"], count))
+    return lookup_stored(best, products, "item").join(users, "user").select(*_SUGGESTED.columns)
+
+
+def _numbered(histories: DataFrame, column: str, number: str) -> DataFrame:
+    """Each value of the column with its ``count`` of rows and the integer that the model knows it by."""
+    numbered = with_position(histories.groupBy(column).count(), [column], number)
+    return materialize(numbered.withColumn(number, F.col(number).cast("int")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmart.operators.skew import lookup_stored
 from trailmart.session import shuffle_partitions
 from trailmart.storage.scratch import materialize
 
@@ -25,13 +26,13 @@ def shared_baskets(contents: DataFrame) -> DataFrame:
     the number of baskets they have ``shared``, and each one's own number as ``baskets_a`` and ``baskets_b``.
     """
     sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = contents.join(sizes, "basket")
+    sized = materialize(lookup_stored(contents, sizes, "basket"))
     items = materialize(
         sized.groupBy("item")
         .agg(F.expr("count(*) AS baskets"), F.expr("max(struct(size, basket)) AS largest"))
         .where("baskets >= 2")
     )
-    prefixes = sized.where("size >= 2").join(items, "item").where("basket != largest.basket")
+    prefixes = lookup_stored(sized.where("size >= 2"), items, "item").where("basket != largest.basket")
 
     def side(suffix: str) -> DataFrame:
         return items.selectExpr(*(f"{column} AS {column}_{suffix}" for column in items.columns))

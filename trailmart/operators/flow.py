@@ -1,29 +1,30 @@
 """The steady state of flow through a weighted graph: the solution of x = b + Ax.
 
-PageRank and the absorption chances of a Markov chain are both of this form. Repeating x <- b + Ax converges,
-but takes hundreds of shuffles where flow leaks slowly, as it does around a crawler that never leaves. So
-after every few steps the steps are combined in the way that leaves the least residual (restarted GMRES, Saad
-and Schultz 1986). Only the inner products of those few steps are collected; graph and vectors stay in Spark.
-
-Traffic graphs settle in two or three such cycles. Long chains and long closed loops do not, so a graph that is
-still unsettled after a few cycles is solved directly, provided that a count shows it to be small.
+PageRank and the absorption chances of a Markov chain are both of this form. One method serves every size.
+Chains, loops and other thinly linked nodes are first eliminated exactly. On the well linked rest, repeating
+x <- b + Ax converges, but takes hundreds of shuffles where flow leaks slowly. So after every few steps the steps
+are combined in the way that leaves the least residual (restarted GMRES, Saad and Schultz 1986). Only the inner
+products of those few steps are collected; graph and vectors stay in Spark.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.storage.scratch import materialize
+from trailmart.operators.elimination import eliminate
+from trailmart.operators.grouping import union_all
+from trailmart.operators.skew import HotKeys, find_hot_keys, lookup
+from trailmart.storage.scratch import materialize, materialize_alone
 
 STEPS_PER_CYCLE = 12
 MAX_CYCLES = 300
 TOLERANCE = 1e-13
 
-CYCLES_BEFORE_DIRECT = 5
-MAX_DIRECT_NODES = 4000
+SYSTEMS_PER_BLOCK = 128
 
 # Inner products square the condition number, so one cycle can vouch for about seven more digits at most.
 _BEST_GAIN = 1e-7
@@ -38,14 +39,50 @@ def solve_flow(edges: DataFrame, inflow: DataFrame) -> DataFrame:
     Flow must be able to leak from every cycle. The result has the columns of ``inflow`` and leaves out the
     nodes that nothing flows to, whose value is exactly zero.
     """
-    inflow = materialize(inflow.selectExpr("system", "node", "double(value) AS b"))
+    rounds, core = eliminate(edges)
+    inflows = [materialize(inflow.selectExpr("system", "node", "double(value) AS value"))]
+    for each in rounds:
+        inflows.append(each.pass_on(inflows[-1]))
+    values = _iterate(core, inflows.pop())
+    for each in reversed(rounds):
+        values = each.substitute(inflows.pop(), values)
+    return values
+
+
+def flow_between(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each of the distinct ``pairs``, the ``value`` of its ``node`` when one unit flows in at its ``system``.
+
+    There may be pairs for every node. They ride along as weightless links, so that a node that is eliminated
+    needs no system of its own. The others are solved for a block at a time, of which only the links' values are kept.
+    """
+    asked = pairs.selectExpr("node AS source", "system AS target")
+    rounds, core = eliminate(union_all([edges, asked.withColumn("weight", F.lit(0.0))]))
+    nodes = materialize(core.selectExpr("explode(array(source, target)) AS node").distinct())
+    links = union_all([core.selectExpr("source AS node", "target AS system"), nodes.selectExpr("*", "node AS system")])
+    blocks = 1 + nodes.count() // SYSTEMS_PER_BLOCK
+
+    def solve_block(block: int) -> DataFrame:
+        chosen = nodes.where(f"pmod(xxhash64(node), {blocks}) = {block}")
+        values = _iterate(core, chosen.selectExpr("node AS system", "node", "1d AS value"))
+        kept = values.join(links, ["system", "node"], "left_semi")
+        return kept.selectExpr("node AS source", "system AS target", "value")
+
+    returns = union_all(materialize_alone(partial(solve_block, block)) for block in range(blocks))
+    for each in reversed(rounds):
+        returns = each.substitute_returns(returns)
+    found = asked.join(returns, ["source", "target"], "left")
+    return found.selectExpr("target AS system", "source AS node", "coalesce(value, 0) AS value")
+
+
+def _iterate(edges: DataFrame, inflow: DataFrame) -> DataFrame:
+    if edges.isEmpty():
+        return inflow
     moves = materialize(_with_stays(edges, inflow))
-    state = inflow.selectExpr("*", "b AS x")
+    hubs = find_hot_keys(moves, "source")
+    state = inflow.selectExpr("system", "node", "value AS b", "value AS x")
     least_residual = np.inf
-    for cycle in range(MAX_CYCLES):
-        if cycle == CYCLES_BEFORE_DIRECT and _fits_one_task(moves, inflow):
-            return materialize(_solve_directly(moves, inflow))
-        steps = materialize(_take_steps(state, moves))
+    for _ in range(MAX_CYCLES):
+        steps = materialize(_take_steps(state, moves, hubs))
         products, inflow_size, solution_size = _inner_products(steps)
         least_residual = min(least_residual, np.sqrt(products[0, 0]))
         weights, residual = _combination(products, least_residual)
@@ -66,14 +103,13 @@ def _with_stays(edges: DataFrame, inflow: DataFrame) -> DataFrame:
     return edges.selectExpr("source", "target", "double(weight) AS weight", "0d AS stay").unionByName(stays)
 
 
-def _take_steps(state: DataFrame, moves: DataFrame) -> DataFrame:
+def _take_steps(state: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
     """Add the residual ``r0`` = b + Ax - x, and ``r1`` = A r0, ``r2`` = A r1 and so on."""
 
     def pass_on(vectors: DataFrame, column: str, result: str) -> DataFrame:
         kept = [F.expr(f"sum(stay * {name}) AS {name}") for name in vectors.columns if name not in ("system", "node")]
         return (
-            vectors.withColumnRenamed("node", "source")
-            .join(moves, "source")
+            lookup(moves, vectors.withColumnRenamed("node", "source"), hubs)
             .groupBy("system", F.expr("target AS node"))
             .agg(*kept, F.expr(f"sum(weight * {column}) AS {result}"))
         )
@@ -110,21 +146,3 @@ def _combination(products: np.ndarray, least_residual: float) -> tuple[np.ndarra
     if residual > least_residual / 2:
         return np.ones(STEPS_PER_CYCLE), np.sqrt(products[-1, -1])
     return weights, max(residual, _BEST_GAIN * np.abs(left_over) @ np.sqrt(products.diagonal()))
-
-
-def _fits_one_task(moves: DataFrame, inflow: DataFrame) -> bool:
-    return max(moves.select("source").distinct().count(), inflow.count()) <= MAX_DIRECT_NODES
-
-
-def _solve_directly(moves: DataFrame, inflow: DataFrame) -> DataFrame:
-    def solve(links: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
-        nodes, systems = pd.Index(links.source.unique()), pd.Index(sources.system.unique())
-        matrix, sides = np.eye(len(nodes)), np.zeros((len(nodes), len(systems)))
-        np.subtract.at(matrix, (nodes.get_indexer(links.target), nodes.get_indexer(links.source)), links.weight)
-        np.add.at(sides, (nodes.get_indexer(sources.node), systems.get_indexer(sources.system)), sources.b)
-        values = np.linalg.solve(matrix, sides)
-        # Where nothing flows, elimination can leave rounding noise in place of zero.
-        rows, columns = np.nonzero(np.abs(values) > TOLERANCE * np.abs(sides).max())
-        return pd.DataFrame({"system": systems[columns], "node": nodes[rows], "value": values[rows, columns]})
-
-    return moves.groupBy().cogroup(inflow.groupBy()).applyInPandas(solve, inflow.withColumnRenamed("b", "value").schema)

@@ -58,3 +58,10 @@ def days_covered(ranges: DataFrame, first: Column, last: Column, days: DataFrame
     calendar = days.agg(F.collect_set(day)).scalar()
     covered = F.filter("calendar", lambda each: each.between(F.coalesce(first, each), F.coalesce(last, each)))
     return ranges.withColumn("calendar", calendar).withColumn(day, F.explode(covered)).drop("calendar")
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that agree with one of the stored ``keys`` on all its columns. Few others are shuffled."""
+    if is_small(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return join_null_safe(narrow_to(rows, keys, *keys.columns), keys, keys.columns, "left_semi")

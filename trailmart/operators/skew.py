@@ -7,7 +7,9 @@ not. And it goes by bytes, while a million copies of one row compress to almost
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,39 +25,61 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _SALTS_PER_PARTITION = 4
+_SALTS_OF_LEAST_HOT_KEY = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the values of ``column`` that have too many rows for one task. Null can be one of them.
+    """The estimated ``rows``, by hash, of the values of ``column`` that have too many for one task. Null can be one.
 
     They only decide where rows are processed, so a wrong guess costs time but never changes a result.
     """
 
     column: str
-    hashes: tuple[int, ...] = ()
+    rows: Mapping[int, float]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.rows)
+
+    def __or__(self, other: HotKeys) -> HotKeys:
+        both = {**self.rows, **other.rows}
+        return HotKeys(self.column, {key: self.rows.get(key, 0) + other.rows.get(key, 0) for key in both})
 
     def matches(self) -> Column:
-        return F.expr(f"xxhash64({self.column}) IN ({', '.join(f'{each}L' for each in self.hashes)})")
+        return F.expr(self._among(self.rows))
 
+    def size(self) -> Column:
+        """The rows of a row's key, rounded up to a power of two; 1 unless it is hot."""
+        by_size = defaultdict(list)
+        for key, rows in self.rows.items():
+            by_size[2 ** math.ceil(math.log2(rows))].append(key)
+        cases = " ".join(f"WHEN {self._among(keys)} THEN {size}L" for size, keys in by_size.items())
+        return F.expr(f"CASE WHEN NOT {self._among(self.rows)} THEN 1L {cases} END" if self else "1L")
 
-def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Estimate the hot keys from a sample of one column. ``rows`` should be cheap to scan."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    heaviest = (
-        rows.select(column)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(column).alias("hash"))
-        .count()
-        .where(f"count >= {hot_rows * fraction}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return HotKeys(column, tuple(row.hash for row in heaviest.collect()))
+    def salts(self, spark: SparkSession) -> Column:
+        """Over how many tasks to spread a row's key: in proportion to its size, up to a few per partition."""
+        wanted = F.ceil(self.size() * _SALTS_OF_LEAST_HOT_KEY / max(hot_key_rows(spark), _SALTS_OF_LEAST_HOT_KEY))
+        return F.least(wanted, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark))).cast("int")
+
+    def _among(self, keys: Iterable[int]) -> str:
+        return f"xxhash64({self.column}) IN ({', '.join(f'{each}L' for each in keys)})"
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, column: str, weight: Column | None = None) -> HotKeys:
+    """Estimate the hot keys from a sample of one column. ``rows`` should be cheap to scan.
+
+    With a ``weight``, the number of rows that each one stands for, all rows are counted.
+    """
+    hot_rows = hot_key_rows(rows.sparkSession)
+    if weight is None:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+        rows, weight = rows.select(column).sample(fraction, seed=0), F.lit(1 / fraction)
+    sizes = rows.groupBy(F.xxhash64(column)).agg(F.sum(weight).alias("size"))
+    return HotKeys(column, dict(sizes.where(f"size >= {hot_rows}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)))
 
 
 def lookup(
@@ -75,11 +99,7 @@ def lookup(
     """
     keys = [hot.column]
     if hot:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-        spread = F.hash(F.spark_partition_id(), *(facts.columns if spread_by is None else spread_by))
-        last_salt = F.when(hot.matches(), salts - 1).otherwise(0)
-        facts = facts.withColumn("salt", F.when(hot.matches(), F.pmod(spread, F.lit(salts))).otherwise(0))
-        dimension = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        facts, dimension = _salted(facts, dimension, hot, facts.columns if spread_by is None else spread_by, "salt")
         keys.append("salt")
     joined = join_null_safe(facts, dimension, keys, how) if nulls_match else facts.join(dimension, keys, how)
     return joined.drop("salt")
@@ -90,3 +110,38 @@ def lookup_stored(facts: DataFrame, stored: DataFrame, key: str, how: str = "inn
     if is_small(stored):
         return facts.join(F.broadcast(stored), key, how)
     return lookup(facts, stored, find_hot_keys(facts, key), how)
+
+
+def join_spread(left: DataFrame, right: DataFrame, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """Inner join of two tables that may both have hot keys. A key that is hot in both is joined on a grid."""
+    if not hot_right:
+        return lookup(left, right, hot_left)
+    left_columns, right_columns = left.columns, right.columns
+    left, right = _salted(left, right, hot_left, left_columns, "left_salt")
+    right, left = _salted(right, left, hot_right, right_columns, "right_salt")
+    return left.join(right, [hot_left.column, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
+
+
+def in_bundles(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add a ``bundle`` number that tells the equal rows of hot keys apart, so that even they can be spread."""
+    plain = rows.withColumn("bundle", F.lit(0))
+    if not hot:
+        return plain
+    size = max(1, hot_key_rows(rows.sparkSession) // _SALTS_OF_LEAST_HOT_KEY)
+    bundled = (
+        rows.where(hot.matches())
+        .groupBy(*rows.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(0, (count - 1) DIV {size})) AS bundle")
+        .repartition(shuffle_partitions(rows.sparkSession), *plain.columns)
+        .selectExpr("*", f"explode(sequence(1, least({size}, count - bundle * {size})))")
+    )
+    return plain.where(~hot.matches()).union(bundled.select(*plain.columns))
+
+
+def _salted(
+    spread: DataFrame, repeated: DataFrame, hot: HotKeys, by: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    salts = hot.salts(spread.sparkSession)
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *by), salts)).otherwise(0)
+    return spread.withColumn(name, salt), repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))

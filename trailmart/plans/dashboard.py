@@ -1,18 +1,18 @@
-"""The dashboard over the raw tables in ``data_dir``.
+"""The dashboard, with the saved selections in ``data_dir``.
 
-Each query stores the marts that it needs in the warehouse and answers from there. To answer from marts
-that a daily run maintains, without rebuilding them, use ``Dashboard`` directly.
+Each query answers from the warehouse's stored marts and leaves them as they are. Only a mart that does not exist
+yet is built first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.clickstream import Clickstream
 from trailmart.dashboard import charts
 from trailmart.dashboard.board import Dashboard
-from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, Mart
-from trailmart.marts.rebuild import rebuild_mart, rebuild_marts
+from trailmart.dashboard.filters import as_combinations
+from trailmart.marts.definitions import CAMPAIGN_PURCHASES, EVENTS, LEADING_PAGES, MARTS, REGION_BUYERS, Mart
+from trailmart.plans.inputs import build_missing_marts
 from trailmart.schemas import DASHBOARD_FILTERS
 from trailmart.sources.tables import read_table
 from trailmart.storage.warehouse import Warehouse
@@ -71,54 +71,76 @@ def chart_top_regions(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def dashboard_default_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All nine charts as the dashboard opens: each over the last day of its mart."""
-    return _with_all_marts(spark, data_dir, warehouse_dir).view()
+    return _board(spark, data_dir, warehouse_dir, *MARTS).view().drop("rank")
 
 
 def dashboard_selected_views(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All nine charts under every saved selection."""
     selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
-    return _with_all_marts(spark, data_dir, warehouse_dir).views(selections)
+    return _board(spark, data_dir, warehouse_dir, *MARTS).views(selections).drop("rank")
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The browsers, device types, sources and campaigns that the dashboard's drop-down lists can offer."""
-    return _with_all_marts(spark, data_dir, warehouse_dir).filter_options()
+    return _board(spark, data_dir, warehouse_dir, *MARTS).filter_options()
 
 
 def filter_browser_device(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Hourly events and purchases for each selection of time range, browsers and device types."""
     selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
-    return _with_mart(spark, data_dir, warehouse_dir, EVENTS).hourly_activity(selections)
+    return _board(spark, data_dir, warehouse_dir, EVENTS).hourly_activity(selections)
 
 
 def filter_source_campaign(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Purchases per source and campaign for each selection of time range, sources and campaigns."""
     selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
-    return _with_mart(spark, data_dir, warehouse_dir, CAMPAIGN_PURCHASES).campaign_purchases(selections)
+    return _board(spark, data_dir, warehouse_dir, CAMPAIGN_PURCHASES).campaign_purchases(selections)
 
 
 def cross_filter_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What each selection keeps of each of the five marts."""
     selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
-    return _with_all_marts(spark, data_dir, warehouse_dir).cross_filter(selections)
+    return _board(spark, data_dir, warehouse_dir, *MARTS).cross_filter(selections)
+
+
+def filter_browser_device_combinations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The six charts that know browsers and devices, with each selection's two lists read as combinations."""
+    selections = read_table(spark, data_dir, DASHBOARD_FILTERS)
+    combined = selections.select("filter_id", "time_from", "time_to", as_combinations("browsers", "device_types"))
+    marts = (EVENTS, LEADING_PAGES)
+    return _board(spark, data_dir, warehouse_dir, *marts).views(combined, marts)
+
+
+def cross_filter_chart_picks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The related charts after a click on each row of the three top tens."""
+    board = _board(spark, data_dir, warehouse_dir, EVENTS, LEADING_PAGES, REGION_BUYERS)
+    per = ("picked_chart", "picked_rank")
+    picks = [
+        board.chart(chart).selectExpr(f"'{chart.name}' AS picked_chart", "rank AS picked_rank", *chart.dimensions)
+        for chart in charts.CHARTS
+        if chart.top
+    ]
+    return board.picked_views(picks, per)
 
 
 def export_chart_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the purchases per source and campaign as one CSV file, and return what is read back from it."""
-    return _with_mart(spark, data_dir, warehouse_dir, CAMPAIGN_PURCHASES).export(charts.PURCHASES_BY_SOURCE_CAMPAIGN)
+    chart = charts.PURCHASES_BY_SOURCE_CAMPAIGN
+    return _board(spark, data_dir, warehouse_dir, chart.mart).export(chart, columns=[*chart.dimensions, chart.value])
 
 
-def _chart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, chart: charts.Chart) -> DataFrame:
-    return _with_mart(spark, data_dir, warehouse_dir, chart.mart).chart(chart)
+def export_dashboard_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Export each of the nine charts with every column it shows, and return what is read back from the files."""
+    return _board(spark, data_dir, warehouse_dir, *MARTS).export_all()
 
 
-def _with_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: Mart) -> Dashboard:
-    warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_mart(warehouse, Clickstream.from_folder(spark, data_dir), mart)
-    return Dashboard(warehouse)
+def _chart(spark: SparkSession, data_dir: str, warehouse_dir: str | None, chart: charts.Chart) -> DataFrame:
+    return _board(spark, data_dir, warehouse_dir, chart.mart).chart(chart)
 
 
-def _with_all_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Dashboard:
+def _board(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *marts: Mart) -> Dashboard:
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_marts(warehouse, Clickstream.from_folder(spark, data_dir))
+    build_missing_marts(warehouse, data_dir, marts)
     return Dashboard(warehouse)

@@ -14,10 +14,28 @@ _LISTS = {
 _NOTHING_CHOSEN = """(SELECT 0 AS filter_id, NULL::timestamp AS time_from, NULL::timestamp AS time_to,
     NULL::text[] AS browsers, NULL::text[] AS device_types, NULL::text[] AS sources, NULL::text[] AS campaigns)"""
 
+_FITS_A_COMBINATION = """ AND coalesce(list_bool_or([
+    (browsers[i] IS NULL OR browsers[i] IS NOT DISTINCT FROM browser_name)
+    AND (device_types[i] IS NULL OR device_types[i] IS NOT DISTINCT FROM device_type)
+    FOR i IN generate_series(1, greatest(len(browsers), len(device_types), 0))]), true)"""
+
+# Each chart's mart, dimensions and measure.
+_CHARTS = {
+    "events_per_hour": ("events_mart", "hour", "total_event_count"),
+    "purchases_per_hour": ("events_mart", "hour", "buy_cnt"),
+    "top_pages": ("pages_mart", "page_url", "cnt"),
+    "events_by_browser_device": ("events_mart", "hour, browser_name, device_type", "total_event_count"),
+    "purchases_by_browser_device": ("events_mart", "browser_name, device_type", "buy_cnt"),
+    "top_pages_by_browser_device": ("pages_mart", "page_url, device_type, browser_name", "cnt"),
+    "purchases_by_source_campaign": ("campaigns_mart", "utm_source, utm_campaign", "cnt"),
+    "user_share_by_source": ("sources_mart", "utm_source", "cnt_users"),
+    "top_regions": ("regions_mart", "geo_region_name", "cnt_users"),
+}
+
 
-def _kept(mart: str, selections: str = "dashboard_filters") -> str:
-    """The rows of a mart that pass each selection."""
-    lists = "".join(
+def _kept(mart: str, selections: str = "dashboard_filters", lists: str | None = None) -> str:
+    """The rows of a mart that pass each selection; ``lists`` replaces the conditions of its lists."""
+    lists = lists or "".join(
         f" AND (coalesce(len({name}), 0) = 0 OR list_contains({name}, {column}))"
         for name, column in _LISTS[mart].items()
     )
@@ -34,28 +52,39 @@ def _top_ten(mart: str, dimensions: str, measure: str, value: str) -> str:
         FROM (SELECT {dimensions}, sum({measure})::bigint AS {value} FROM {mart} GROUP BY ALL) QUALIFY rank <= 10""")
 
 
-def _all_charts(selections: str) -> str:
+def _charts(rows_of_marts: dict[str, str], per: str) -> str:
+    """The charts of the given rows of marts, separately for each value of ``per``."""
+
     def chart(name: str, mart: str, dimensions: str, measure: str) -> str:
-        top = f"QUALIFY row_number() OVER (PARTITION BY filter_id ORDER BY value DESC, {dimensions}) <= 10"
+        rank = f"(row_number() OVER (PARTITION BY {per} ORDER BY value DESC, {dimensions}))::int"
         return f"""(
-            SELECT * FROM (SELECT filter_id, 'chart_{name}' AS chart, {dimensions}, sum({measure})::bigint AS value
-                           FROM {_kept(mart, selections)} GROUP BY ALL) {top if name.startswith("top_") else ""})"""
-
-    charts = [
-        chart("events_per_hour", "events_mart", "hour", "total_event_count"),
-        chart("purchases_per_hour", "events_mart", "hour", "buy_cnt"),
-        chart("top_pages", "pages_mart", "page_url", "cnt"),
-        chart("events_by_browser_device", "events_mart", "hour, browser_name, device_type", "total_event_count"),
-        chart("purchases_by_browser_device", "events_mart", "browser_name, device_type", "buy_cnt"),
-        chart("top_pages_by_browser_device", "pages_mart", "page_url, device_type, browser_name", "cnt"),
-        chart("purchases_by_source_campaign", "campaigns_mart", "utm_source, utm_campaign", "cnt"),
-        chart("user_share_by_source", "sources_mart", "utm_source", "cnt_users"),
-        chart("top_regions", "regions_mart", "geo_region_name", "cnt_users"),
-    ]
+            FROM (SELECT *, {rank if name.startswith("top_") else "NULL::int"} AS rank
+                  FROM (SELECT {per}, 'chart_{name}' AS chart, {dimensions}, sum({measure})::bigint AS value
+                        FROM {rows_of_marts[mart]} GROUP BY ALL)) WHERE coalesce(rank, 0) <= 10)"""
+
+    charts = [chart(name, *parts) for name, parts in _CHARTS.items() if parts[0] in rows_of_marts]
+    return f"({' UNION ALL BY NAME '.join(charts)})"
+
+
+def _all_charts(selections: str) -> str:
     return f"""
         SELECT filter_id, chart, hour, page_url, browser_name, device_type, utm_source, utm_campaign, geo_region_name,
                value
-        FROM ({" UNION ALL BY NAME ".join(charts)})"""
+        FROM {_charts({mart: _kept(mart, selections) for mart in _LISTS}, "filter_id")}"""
+
+
+def _whole_charts(*marts: str) -> str:
+    return _charts({mart: f"(SELECT *, 0 AS whole FROM {mart})" for mart in marts}, "whole")
+
+
+def _picked(name: str, **shared_columns: str) -> str:
+    """The charts of the related marts, for each row of the named chart."""
+    picks = f"(FROM {_whole_charts(_CHARTS[name][0])} WHERE chart = 'chart_{name}')"
+    kept = {}
+    for mart, columns in shared_columns.items():
+        same = " AND ".join(f"p.{column} IS NOT DISTINCT FROM m.{column}" for column in columns.split())
+        kept[mart] = f"(SELECT chart AS picked_chart, rank AS picked_rank, m.* FROM {picks} p, {mart} m WHERE {same})"
+    return _charts(kept, "picked_chart, picked_rank")
 
 
 def _totals(name: str, mart: str, measure: str) -> str:
@@ -131,3 +160,32 @@ CROSS_FILTER_MARTS = statement(f"""
 EXPORT_CHART_CSV = statement("""
     SELECT utm_source, utm_campaign, count(*) AS purchases FROM page_pairs WHERE is_purchase GROUP BY ALL
 """)
+
+FILTER_BROWSER_DEVICE_COMBINATIONS = statement(f"""
+    SELECT filter_id, chart, hour, page_url, browser_name, device_type, rank, value
+    FROM {_charts({m: _kept(m, lists=_FITS_A_COMBINATION) for m in ("events_mart", "pages_mart")}, "filter_id")}
+""")
+
+_PICKS = [
+    _picked("top_pages", pages_mart="page_url"),
+    _picked(
+        "top_pages_by_browser_device",
+        pages_mart="page_url browser_name device_type",
+        events_mart="browser_name device_type",
+    ),
+    _picked("top_regions", regions_mart="geo_region_name"),
+]
+
+CROSS_FILTER_CHART_PICKS = statement(f"""
+    SELECT picked_chart, picked_rank, chart, hour, page_url, browser_name, device_type, geo_region_name, rank, value
+    FROM ({" UNION ALL BY NAME ".join(_PICKS)})
+""")
+
+EXPORT_DASHBOARD_CSV = statement(f"""
+    SELECT chart, hour, page_url, browser_name, device_type, utm_source, utm_campaign, geo_region_name, rank, value,
+           if(chart = 'chart_purchases_by_source_campaign', sum(value) OVER (PARTITION BY chart, utm_source), NULL)
+               ::bigint AS source_purchases,
+           if(chart = 'chart_user_share_by_source', value / nullif(sum(value) OVER (PARTITION BY chart), 0), NULL)
+               AS share
+    FROM {_whole_charts(*_LISTS)}
+""")

@@ -1,9 +1,14 @@
-"""What the queries that load start from."""
+"""What the queries that use a warehouse start from."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmart.clickstream import Clickstream
+from trailmart.marts.definitions import Mart
+from trailmart.marts.rebuild import rebuild_marts, refresh_marts
 from trailmart.schemas import BUCKET_OBJECTS
 from trailmart.sources.bucket import read_folder
 from trailmart.sources.tables import read_table
@@ -21,3 +26,20 @@ def adopted_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     if not warehouse.raw.exists:
         warehouse.raw.adopt(data_dir)
     return warehouse
+
+
+def raw_tables(warehouse: Warehouse, data_dir: str) -> Clickstream:
+    """The warehouse's own raw tables if it has any, and else those in ``data_dir``."""
+    return warehouse.raw.snapshot() if warehouse.raw.exists else Clickstream.from_folder(warehouse.spark, data_dir)
+
+
+def build_marts(warehouse: Warehouse, data_dir: str, marts: Sequence[Mart]) -> None:
+    """Rebuild marts from ``raw_tables``, so that what a load has brought is never lost."""
+    if warehouse.raw.exists:
+        refresh_marts(warehouse, marts)
+    else:
+        rebuild_marts(warehouse, raw_tables(warehouse, data_dir), marts=marts)
+
+
+def build_missing_marts(warehouse: Warehouse, data_dir: str, marts: Sequence[Mart]) -> None:
+    build_marts(warehouse, data_dir, [mart for mart in marts if not warehouse.table(mart).exists])

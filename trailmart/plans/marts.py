@@ -1,10 +1,12 @@
-"""Rebuilding marts from the raw tables in ``data_dir``. Each query returns the rows as stored."""
+"""Rebuilding marts from the warehouse's raw tables, or from those in ``data_dir`` if it has none.
+
+Each query returns the rows as stored.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmart.clickstream import Clickstream
 from trailmart.marts.definitions import (
     CAMPAIGN_PURCHASES,
     EVENTS,
@@ -12,47 +14,56 @@ from trailmart.marts.definitions import (
     MARTS,
     REGION_BUYERS,
     SOURCE_USERS,
+    Mart,
     stack_marts,
 )
-from trailmart.marts.rebuild import rebuild_mart, rebuild_marts
-from trailmart.models.automation import without_automated_clicks
+from trailmart.marts.rebuild import rebuild_mart
+from trailmart.models.automation import HUMAN_EVENTS
+from trailmart.plans.inputs import build_marts, raw_tables
 from trailmart.storage.warehouse import Warehouse
 
 
 def browser_device_hourly_events_agg(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Events and purchases per hour, browser and device type."""
-    return rebuild_mart(Warehouse(spark, warehouse_dir), Clickstream.from_folder(spark, data_dir), EVENTS)
+    return _rebuilt(spark, data_dir, warehouse_dir, EVENTS)
 
 
 def browser_device_hourly_buy_leading_pages_agg(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Product views that their user followed with a purchase, per hour, page, browser and device type."""
-    return rebuild_mart(Warehouse(spark, warehouse_dir), Clickstream.from_folder(spark, data_dir), LEADING_PAGES)
+    return _rebuilt(spark, data_dir, warehouse_dir, LEADING_PAGES)
 
 
 def source_campaign_buy_events_agg(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Purchases per hour, traffic source and campaign."""
-    return rebuild_mart(Warehouse(spark, warehouse_dir), Clickstream.from_folder(spark, data_dir), CAMPAIGN_PURCHASES)
+    return _rebuilt(spark, data_dir, warehouse_dir, CAMPAIGN_PURCHASES)
 
 
 def hourly_sources_users_agg(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct users per hour and traffic source."""
-    return rebuild_mart(Warehouse(spark, warehouse_dir), Clickstream.from_folder(spark, data_dir), SOURCE_USERS)
+    return _rebuilt(spark, data_dir, warehouse_dir, SOURCE_USERS)
 
 
 def hourly_country_regions_users_agg(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct buying users per hour, country and region."""
-    return rebuild_mart(Warehouse(spark, warehouse_dir), Clickstream.from_folder(spark, data_dir), REGION_BUYERS)
+    return _rebuilt(spark, data_dir, warehouse_dir, REGION_BUYERS)
 
 
 def rebuild_all_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All five marts from one state of the raw tables, stacked and labelled by ``mart``."""
     warehouse = Warehouse(spark, warehouse_dir)
-    rebuild_marts(warehouse, Clickstream.from_folder(spark, data_dir))
+    build_marts(warehouse, data_dir, MARTS)
     return stack_marts({mart: warehouse.table(mart).read() for mart in MARTS})
 
 
-def human_events_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events mart without the traffic of monitors and crawlers."""
-    return EVENTS.build(without_automated_clicks(Clickstream.from_folder(spark, data_dir)))
+def human_events_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The events mart without the traffic of monitors and crawlers, as a table of its own."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return rebuild_mart(warehouse, raw_tables(warehouse, data_dir), HUMAN_EVENTS)
+
+
+def _rebuilt(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: Mart) -> DataFrame:
+    warehouse = Warehouse(spark, warehouse_dir)
+    build_marts(warehouse, data_dir, [mart])
+    return warehouse.table(mart).read()

@@ -95,7 +95,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def stream_close_hours(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days_per_delivery: int = 7
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days_per_delivery: int = 1
 ) -> DataFrame:
     """Per hour, the rows published after a two-hour grace period and the rows that came too late for it."""
     raw = Clickstream.from_folder(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +119,9 @@ BUCKET_OBJECTS = TableSpec(
     key=("object_key",),
 )
 
+# The same bucket as a later run finds it.
+BUCKET_OBJECTS_LATER = replace(BUCKET_OBJECTS, name="bucket_objects_later")
+
 LOAD_REQUESTS = TableSpec(
     "load_requests",
     {"request_id": "bigint", "start_date": "string", "end_date": "string"},

@@ -6,15 +6,13 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.functions.object_keys import file_date, names_a_date
+from trailmart.sources.folders import list_files
 from trailmart.storage.files import Files
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class DateRange:
@@ -29,24 +27,14 @@ class DateRange:
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, keyed by their path from there, except names that start with '.' or '_'.
+    """All files below ``root``, keyed by their path from there.
 
-    A filter on the key skips files before they are opened, and content is read only if it is selected.
+    In place of their ``content`` they have their ``folder``, and are opened by the task that unzips them.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    scanned = _as_objects(files.withColumn("uri", F.col("_metadata.file_path")), root)
-    # Spark lists empty files but does not scan them. They are failed uploads, which the report must name.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())})).selectExpr(
-        "uri", "timestamp_micros(0) AS modificationTime", "0L AS length", "X'' AS content"
-    )
-    return scanned.unionByName(_as_objects(listed, root).join(scanned, "object_key", "left_anti"))
-
-
-def stream_folder(spark: SparkSession, root: str) -> DataFrame:
-    """``read_folder`` as a stream. Each key arrives once; replaced and empty files are left to a daily run."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true")
-    files = reader.option("maxFileAge", "36500d").load(root)
-    return _as_objects(files.withColumn("uri", F.col("_metadata.file_path")), root)
+    files = Files(spark, root)
+    if not files.exists(root):
+        raise FileNotFoundError(f"there is no bucket at {root}")
+    return list_files(spark, files.qualified(root)).withColumn("folder", F.lit(files.qualified(root)))
 
 
 def list_objects(objects: DataFrame, dates: DateRange) -> DataFrame:
@@ -60,18 +48,6 @@ def list_objects(objects: DataFrame, dates: DateRange) -> DataFrame:
     return objects.drop("content").withColumn("file_date", file_date("object_key")).withColumn("status", status)
 
 
-def _as_objects(files: DataFrame, root: str) -> DataFrame:
-    folder = re.sub(r"^\w+:/*", "", Files(files.sparkSession, root).qualified(root)).rstrip("/")
-    # In a URI's path a plus sign stands for itself.
-    path = r"regexp_replace(url_decode(replace(uri, '+', '%2B')), r'^\w+:/*', '')"
-    return files.selectExpr(
-        f"substring({path}, {len(folder) + 2}) AS object_key",
-        "timestamp_ntz'1970-01-01' + unix_micros(modificationTime) * interval 1 microsecond AS last_modified",
-        "length AS size_bytes",
-        "content",
-    )
-
-
 def parse_date(text: str) -> date:
     parts = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)", text, re.ASCII)
     if parts is None:

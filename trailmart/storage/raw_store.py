@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
+from trailmart.operators.grouping import latest_row
 from trailmart.schemas import RAW_TABLES, SOURCE_FILE, RawTable, TableSpec
 from trailmart.sources.tables import read_table
 from trailmart.storage.files import Files
-from trailmart.storage.versions import NO_POSITION, Version, Versions, since_last_full
+from trailmart.storage.versions import NO_POSITION, Version, Versions, live_versions
 
 # One entry per object and load. ``status`` is 'loaded', 'failed' or 'adopted'; ``line_counts`` has the
 # lines for each raw table that the object has members for, even if there are none.
@@ -41,9 +42,16 @@ WITHDRAWN = TableSpec(
     "withdrawn", {"raw_table": "string", SOURCE_FILE: "string", "load": "int", "withdrawn_by": "int"}
 )
 
+ERASURE_REPORT = TableSpec(
+    "erasure_report", {"raw_table": "string", SOURCE_FILE: "string", "rows_erased": "bigint", "rows_kept": "bigint"}
+)
+
 ADOPTED_LOAD = 0
 _ADOPTED_FROM = "adopted_from.txt"
 
+# Up to so many names of withdrawn files are pushed into a scan, which then skips the row groups without them.
+_MAX_PUSHED_FILES = 2000
+
 
 class RawStore:
     def __init__(self, spark: SparkSession, path: str):
@@ -72,22 +80,21 @@ class RawStore:
 
     def history(self, since: int, until: int) -> Clickstream:
         """The rows that the tables held after either of two loads, flagged ``before`` and ``after``."""
-        versions = self._live(since)
-        if since == NO_POSITION:
-            versions = self._live(until)
-        elif versions and all(self.versions.files.exists(version.path) for version in versions):
-            versions += [each for each in self.versions.committed() if since < each.number <= until and not each.full]
-        else:
-            raise FileNotFoundError(f"the raw tables as of load {since} have expired")
+        versions = self._between(since, until)
+        return Clickstream(lambda table: self._flagged(table, self._written(table, versions), versions, since))
+
+    def changes(self, since: int, until: int) -> Clickstream:
+        """The rows of ``history`` that came or went. Of the older loads, only the withdrawn files are read."""
+        versions = self._between(since, until)
+        older = [version for version in versions if version.number <= since]
+        newer = versions[len(older) :]
 
         def read(table: RawTable) -> DataFrame:
-            rows = self._written(table, versions)
-            flagged = rows.join(self._withdrawn(table, versions), [SOURCE_FILE, "load"], "left").selectExpr(
-                *table.columns,
-                f"load <= {since} AND coalesce(withdrawn_by > {since}, true) AS before",
-                "withdrawn_by IS NULL AS after",
-            )
-            return flagged.where("before OR after")
+            gone = self._withdrawn(table, newer).where(f"load <= {since}").select(SOURCE_FILE)
+            names = [name for (name,) in gone.take(_MAX_PUSHED_FILES + 1)]
+            in_gone_file = F.col(SOURCE_FILE).isin(names) if len(names) <= _MAX_PUSHED_FILES else F.lit(True)
+            rows = self._written(table, newer).unionByName(self._written(table, older).where(in_gone_file))
+            return self._flagged(table, rows, versions, since).where("before != after")
 
         return Clickstream(read)
 
@@ -95,6 +102,10 @@ class RawStore:
         """What became of every object that was ever opened."""
         return LEDGER.read(self.spark, *(f"{version.path}/ledger" for version in self._live()))
 
+    def latest_entries(self) -> DataFrame:
+        """Each object's latest entry in the ledger."""
+        return latest_row(self.ledger(), "object_key", "load")
+
     def adopt(self, data_dir: str) -> None:
         """Start an empty store from existing raw tables. They are read in place and never changed."""
         if self.exists:
@@ -128,14 +139,48 @@ class RawStore:
 
     def compact(self) -> None:
         """Rewrite the tables without their withdrawn rows, after which all earlier folders may expire."""
-        snapshot, ledger = self.snapshot(), self.ledger()
         with self.versions.commit(full=True) as version:
-            for table in RAW_TABLES:
-                snapshot.table(table).write.parquet(f"{version.path}/part={table.name}")
-            ledger.write.parquet(f"{version.path}/ledger")
+            self._write_whole(version, self.snapshot())
+
+    def erase(self, marked: Clickstream, reason: str) -> None:
+        """Rewrite the tables without the rows that a ``marked`` snapshot flags as ``erased``."""
+        counts = [F.expr("count_if(erased) AS rows_erased"), F.expr("count_if(NOT erased) AS rows_kept")]
+        report = marked.all_rows().groupBy("raw_table", SOURCE_FILE).agg(*counts)
+        with self.versions.commit(full=True) as version:
+            self._write_whole(version, Clickstream(lambda table: marked.table(table).where("NOT erased").drop("erased")))
+            report.write.parquet(f"{version.path}/erasure/{reason}")
+
+    def erasure_report(self, reason: str) -> DataFrame | None:
+        """The counts per file of the latest commit, if that is an erasure for this reason."""
+        folders = [f"{version.path}/erasure/{reason}" for version in self.versions.committed()[-1:]]
+        return ERASURE_REPORT.read(self.spark, *folders) if any(map(self.versions.files.exists, folders)) else None
+
+    def _write_whole(self, version: Version, tables: Clickstream) -> None:
+        for table in RAW_TABLES:
+            tables.table(table).write.parquet(f"{version.path}/part={table.name}")
+        self.ledger().write.parquet(f"{version.path}/ledger")
+
+    def _between(self, since: int, until: int) -> list[Version]:
+        """The versions that make up the tables as of both loads."""
+        if since == NO_POSITION:
+            return self._live(until)
+        exists = self.versions.files.exists
+        versions, later = self._live(since), [each for each in self.versions.committed() if since < each.number <= until]
+        erased = any(exists(f"{version.path}/erasure") for version in later)
+        if erased or not versions or not all(exists(version.path) for version in versions):
+            raise FileNotFoundError(f"the raw tables as of load {since} have expired")
+        return versions + [version for version in later if not version.full]
+
+    def _flagged(self, table: RawTable, rows: DataFrame, versions: list[Version], since: int) -> DataFrame:
+        flagged = rows.join(self._withdrawn(table, versions), [SOURCE_FILE, "load"], "left").selectExpr(
+            *table.columns,
+            f"load <= {since} AND coalesce(withdrawn_by > {since}, true) AS before",
+            "withdrawn_by IS NULL AS after",
+        )
+        return flagged.where("before OR after")
 
     def _live(self, load: int | None = None) -> list[Version]:
-        return since_last_full([each for each in self.versions.committed() if load is None or each.number <= load])
+        return live_versions([each for each in self.versions.committed() if load is None or each.number <= load])
 
     def _written(self, table: RawTable, versions: list[Version]) -> DataFrame:
         files = self.versions.files

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,7 +54,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     This cuts the lineage and tells the planner the true size. The table lasts until the enclosing
     ``scratch_scope`` ends, or else until the application does.
     """
-    intermediate = _Intermediate(rows, spark or rows.sparkSession)
+    return _keep(_Intermediate(rows, spark or rows.sparkSession))
+
+
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove at once whatever it materialized on the way."""
+    with scratch_scope():
+        rows = compute()
+        intermediate = _Intermediate(rows, rows.sparkSession)
+    return _keep(intermediate)
+
+
+def _keep(intermediate: _Intermediate) -> DataFrame:
     scope = _scope.get()
     if scope is None:
         intermediate.remove_on_exit()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmart.operators.joins import join_null_safe, narrow_to
 from trailmart.schemas import TableSpec
 from trailmart.storage.scratch import materialize
-from trailmart.storage.versions import NO_POSITION, Version, Versions, since_last_full
+from trailmart.storage.versions import NO_POSITION, Version, Versions, live_versions
 
-# After this many sets of changes the next write folds them into a full version, which keeps reads cheap.
+# After this many sets of changes the next write folds them into one version, which keeps reads cheap.
 MAX_CHANGE_VERSIONS = 64
 
+_DAY_FOLDER = "day_number"
+
 
 class Table:
     """Parquet rows under ``path``.
@@ -20,11 +24,14 @@ class Table:
     Incremental writes take the ``position`` of their input (a micro-batch id or a load number) and do
     nothing if the table has already reached it. Together with ``read(before=position)`` this makes a step
     that writes several tables safe to repeat after a stop between any two of them.
+
+    With ``by_day``, a time column of the key, each day has folders of its own, and a write reads only its days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, by_day: str | None = None):
         self.spark = spark
         self.spec = spec
+        self.by_day = by_day
         self.versions = Versions(spark, path)
 
     @property
@@ -36,24 +43,30 @@ class Table:
         committed = self.versions.committed()
         return committed[-1].position if committed else NO_POSITION
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those the table held before it reached position ``before``."""
+    def days_of(self, rows: DataFrame) -> set[str] | None:
+        """The days in which the rows lie, for ``read``. The calendar bounds them."""
+        if not self.by_day:
+            return None
+        return {f"{_DAY_FOLDER}={day}" for (day,) in rows.select(self._day()).distinct().collect()}
+
+    def read(self, before: int | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those the table held before it reached position ``before``; of all or some days."""
         committed = self.versions.committed()
-        live = since_last_full([each for each in committed if before is None or each.position < before])
+        live = live_versions([each for each in committed if before is None or each.position < before])
         changes = [version for version in live if self.spec.key and not version.full]
-        rows = self.spec.read(self.spark, *(version.path for version in live if version not in changes))
-        return self._apply(rows, self._latest_changes(changes)) if changes else rows
+        rows = self.spec.read(self.spark, *self._folders([version for version in live if version not in changes], days))
+        return self._apply(rows, self._latest_changes(changes, days)) if changes else rows
 
     def changes_at(self, position: int) -> DataFrame:
         """The rows that the merge at ``position`` wrote, each with its ``action``."""
         committed = self.versions.committed()
-        return self._latest_changes([each for each in committed if each.position == position and not each.full])
+        return self._latest_changes([each for each in committed if each.position == position and _is_plain(each)])
 
     def overwrite(self, rows: DataFrame, position: int = NO_POSITION) -> None:
         """Replace the whole content. Files are sorted by the key, so that filters on it can skip most of them."""
         rows = self._conform(rows)
         with self.versions.commit(full=True, position=position) as version:
-            (rows.sortWithinPartitions(*self.spec.key) if self.spec.key else rows).write.parquet(version.path)
+            self._write(rows.sortWithinPartitions(*self.spec.key) if self.spec.key else rows, version)
 
     def append(self, rows: DataFrame, position: int) -> None:
         """Add rows to a table without a key."""
@@ -73,10 +86,11 @@ class Table:
         A row is deleted when its first count falls to zero.
         """
         counts = self.spec.values
-        stored = self.read().withColumnsRenamed({count: f"stored_{count}" for count in counts})
+        stored = self.spec.empty(self.spark)
         if self.exists:
             deltas = materialize(deltas)
-            stored = narrow_to(stored, deltas, *self.spec.key)
+            stored = narrow_to(self.read(days=self.days_of(deltas)), deltas, *self.spec.key)
+        stored = stored.withColumnsRenamed({count: f"stored_{count}" for count in counts})
         action = f"""CASE WHEN stored_{counts[0]} IS NULL THEN 'insert'
                           WHEN {counts[0]} < 0 AND stored_{counts[0]} + {counts[0]} = 0 THEN 'delete'
                           WHEN {" OR ".join(f"{count} != 0" for count in counts)} THEN 'update' END"""
@@ -92,8 +106,12 @@ class Table:
 
         The columns of ``groups`` are part of the key, and ``rows`` lie inside those groups.
         """
+        self.replace_rows(self.read_groups(groups), rows, position)
+
+    def replace_rows(self, stored: DataFrame, rows: DataFrame, position: int) -> None:
+        """Put ``rows`` in the place of some ``stored`` ones, merging only what differs."""
         values = f"struct({', '.join(self.spec.values)})"
-        old = self.read_groups(groups).selectExpr(*self.spec.key, f"{values} AS old")
+        old = stored.selectExpr(*self.spec.key, f"{values} AS old")
         new = self._conform(rows).selectExpr(*self.spec.key, f"{values} AS new")
         differing = join_null_safe(old, new, self.spec.key, "full").where("NOT old <=> new")
         action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
@@ -101,7 +119,7 @@ class Table:
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``groups`` on all its columns. Few others are shuffled."""
-        candidates = narrow_to(self.read(), groups, *groups.columns)
+        candidates = narrow_to(self.read(days=self.days_of(groups)), groups, *groups.columns)
         return join_null_safe(candidates, groups, groups.columns, "left_semi")
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
@@ -112,13 +130,40 @@ class Table:
         if self.position >= position:
             return
         with self.versions.commit(full=False, position=position) as version:
-            rows.withColumn("version", F.lit(version.number)).write.parquet(version.path)
-        if len(since_last_full(self.versions.committed())) > MAX_CHANGE_VERSIONS:
+            self._write(rows.withColumn("version", F.lit(version.number)), version)
+        self._fold(position)
+
+    def _fold(self, position: int) -> None:
+        """Fold many recent versions into one. Older ones are rewritten only to apply changes to keys.
+
+        That happens each time the number of versions has doubled, so the bytes written stay proportional to the input.
+        """
+        live = live_versions(self.versions.committed())
+        recent = [version for version in live if _is_plain(version)]
+        if len(recent) <= MAX_CHANGE_VERSIONS:
+            return
+        if self.spec.key and (not live[0].full or live[-1].number >= 2 * live[0].number):
             self.overwrite(self.read(), position)
+            return
+        rows = self._latest_changes(recent) if self.spec.key else self.spec.read(self.spark, *self._folders(recent))
+        with self.versions.commit(full=False, position=position, replaces_from=recent[0].number) as version:
+            self._write(rows.withColumn("version", F.lit(version.number)), version)
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        writer = rows.withColumn(_DAY_FOLDER, self._day()).write.partitionBy(_DAY_FOLDER) if self.by_day else rows.write
+        writer.parquet(version.path)
+
+    def _day(self) -> Column:
+        return F.expr(f"coalesce(string(unix_date(date({self.by_day}))), 'none')")
 
-    def _latest_changes(self, versions: list[Version]) -> DataFrame:
-        paths = [version.path for version in versions]
-        changes = self.spec.read(self.spark, *paths, action="string", version="int")
+    def _folders(self, versions: list[Version], days: Collection[str] | None = None) -> list[str]:
+        if not self.by_day:
+            return [version.path for version in versions]
+        listed = ((version.path, day) for version in versions for day in self.versions.files.names(version.path))
+        return [f"{path}/{day}" for path, day in listed if days is None or day in days]
+
+    def _latest_changes(self, versions: list[Version], days: Collection[str] | None = None) -> DataFrame:
+        changes = self.spec.read(self.spark, *self._folders(versions, days), action="string", version="int")
         if len(versions) > 1:
             newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("version"))
             changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
@@ -127,3 +172,8 @@ class Table:
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_null_safe(rows, changes, self.spec.key, "left_anti")
         return untouched.unionByName(changes.where("action != 'delete'").drop("action"))
+
+
+def _is_plain(version: Version) -> bool:
+    """Whether a version holds the changes of a single write."""
+    return not version.full and version.replaces_from == version.number

@@ -1,8 +1,9 @@
 """Write a new folder, then mark it: the commit rule behind every stored table and export.
 
-A folder counts only once an empty file of its name exists in ``_commits``. A job that stops earlier leaves
-a folder that nobody reads. Nothing is renamed or deleted, so the rule also holds on object stores, and a
-running query keeps the state it started with. Each table has one writer at a time.
+A folder counts only once a file in ``_commits`` names it. A job that stops earlier leaves a folder that nobody
+reads. The marker is called by the version's number alone and is never overwritten, so of two writers that want
+one number, only one gets it. Nothing is renamed or deleted, so the rule also holds on object stores, and a
+running query keeps the state it started with.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from trailmart.storage.files import Files
@@ -23,12 +25,14 @@ NO_POSITION = -1
 class Version:
     """One committed folder.
 
-    A ``full`` version holds the whole content; any other holds changes to the versions before it.
+    A ``full`` version holds the whole content; any other holds changes to the versions before it. It takes the
+    place of all versions from the number ``replaces_from`` on, which for plain changes is its own.
     ``position`` says how far the input had been consumed, such as a micro-batch id or a load number.
     """
 
     number: int
     full: bool
+    replaces_from: int
     position: int
     path: str
 
@@ -38,40 +42,58 @@ class Versions:
         self.root = root
         self.files = Files(spark, root)
         self._markers = f"{root}/_commits"
+        self._folders: dict[str, str] = {}
 
     def committed(self) -> list[Version]:
-        """Every committed version, oldest first."""
-        return [self._version(name) for name in self.files.names(self._markers)]
+        """Every committed version, oldest first. A marker that a stop left empty only uses up its number."""
+        markers = self.files.names(self._markers)
+        for marker in markers:
+            if not self._folders.get(marker):
+                # Older warehouses have markers that are called like their folders.
+                self._folders[marker] = marker if "_" in marker else self.files.read(f"{self._markers}/{marker}")
+        return [self._version(self._folders[marker]) for marker in markers if self._folders[marker]]
 
     @contextmanager
-    def commit(self, *, full: bool, position: int = NO_POSITION) -> Iterator[Version]:
+    def commit(
+        self, *, full: bool, position: int = NO_POSITION, replaces_from: int | None = None
+    ) -> Iterator[Version]:
         """Yield the next version to write into; it is committed if the block ends normally."""
-        number = self._next_number()
-        name = f"{number:09d}_{'full' if full else 'changes'}_{position}_{uuid.uuid4().hex[:12]}"
+        number = max(map(_number, self.files.names(self._markers)), default=-1) + 1
+        kind = "full" if full else "changes" if replaces_from is None else f"since{replaces_from}"
+        name, marker = f"{number:09d}_{kind}_{position}_{uuid.uuid4().hex[:12]}", f"{self._markers}/{number:09d}"
         yield self._version(name)
-        if self._next_number() != number:
-            raise RuntimeError(f"another job has written to {self.root} in the meantime")
-        self.files.create(f"{self._markers}/{name}")
+        try:
+            self.files.create(marker, name)
+        except Py4JJavaError as error:
+            if self.files.exists(marker):
+                raise RuntimeError(f"another job has written to {self.root} in the meantime") from error
+            raise
 
     def superseded(self) -> list[str]:
-        """The markers and folders from before the latest full version, which a retention job may expire."""
-        live = since_last_full(self.committed())
+        """The markers and folders whose place a later version has taken, which a retention job may expire."""
+        live = {version.number for version in live_versions(self.committed())}
         return [
             f"{folder}/{name}"
             for folder in (self._markers, self.root)
             for name in self.files.names(folder)
-            if live and self._version(name).number < live[0].number
+            if _number(name) < max(live, default=0) and _number(name) not in live
         ]
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self.committed()), default=-1) + 1
-
     def _version(self, name: str) -> Version:
         number, kind, position, _ = name.split("_")
-        return Version(int(number), kind == "full", int(position), f"{self.root}/{name}")
+        replaces_from = {"full": 0, "changes": number}.get(kind, kind.removeprefix("since"))
+        return Version(int(number), kind == "full", int(replaces_from), int(position), f"{self.root}/{name}")
+
+
+def live_versions(versions: list[Version]) -> list[Version]:
+    """The versions that make up the content: those whose place no later one has taken."""
+    live: list[Version] = []
+    for version in versions:
+        while live and live[-1].number >= version.replaces_from:
+            live.pop()
+        live.append(version)
+    return live
 
 
-def since_last_full(versions: list[Version]) -> list[Version]:
-    """The versions that make up the content: the latest full one, if any, and all after it."""
-    start = max((index for index, version in enumerate(versions) if version.full), default=0)
-    return versions[start:]
+def _number(name: str) -> int:
+    return int(name.partition("_")[0])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 from trailmart.schemas import TableSpec
@@ -22,13 +24,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
+        self._tables: dict[tuple[TableSpec, str | None], Table] = {}
 
-    @property
+    @cached_property
     def raw(self) -> RawStore:
         return RawStore(self.spark, f"{self.root}/raw")
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
+    def table(self, spec: TableSpec, by_day: str | None = None) -> Table:
+        """A table's handle, which is kept because it remembers the commits that it has read."""
+        if (spec, by_day) not in self._tables:
+            self._tables[spec, by_day] = Table(self.spark, f"{self.root}/tables/{spec.name}", spec, by_day)
+        return self._tables[spec, by_day]
 
     def export(self, name: str) -> CsvExport:
         return CsvExport(self.spark, f"{self.root}/exports/{name}")

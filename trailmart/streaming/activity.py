@@ -12,7 +12,7 @@ from trailmart.functions.times import event_time, hour_of
 from trailmart.operators.copies import fold_copies
 from trailmart.operators.grouping import top_per_group, union_all
 from trailmart.operators.joins import join_null_safe
-from trailmart.operators.sessions import merge_spans, session_slot
+from trailmart.operators.sessions import IDLE_MINUTES, merge_spans, session_slot
 from trailmart.schemas import BROWSER, SOURCE_FILE, TableSpec
 from trailmart.session import run_together
 from trailmart.storage.scratch import materialize
@@ -25,8 +25,14 @@ GRACE_HOURS = 2
 
 CLICK_SESSIONS = TableSpec(
     "click_sessions",
-    {"click_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "events": "bigint"},
-    key=("click_id", "session_start"),
+    {
+        "day": "date",
+        "click_id": "string",
+        "session_start": "timestamp_ntz",
+        "session_end": "timestamp_ntz",
+        "events": "bigint",
+    },
+    key=("day", "click_id", "session_start"),
 )
 WINDOW_VIEWS = TableSpec(
     "window_views",
@@ -46,28 +52,36 @@ _END_OF_STREAM = 2**62
 
 
 class ClickSessions(MicroBatchJob):
-    """Each click's bursts of activity. A late event may extend a stored session or join two."""
+    """Each click's bursts of activity. A late event may extend a stored session or join two.
+
+    A session is stored under every day on which an event could reach it, so a batch reads only its events' days.
+    """
 
     name = "click_sessions"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.sessions = self.home.table(CLICK_SESSIONS, by_day="day")
+
     def prepare(self, browser: DataFrame) -> DataFrame:
         events = browser.select("click_id", "event_id", event_time().alias("event_time")).dropna()
         return fold_copies(events, events.columns).drop("copies").dropDuplicates().drop("event_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        sessions = self.home.table(CLICK_SESSIONS)
         spans = batch.groupBy("click_id", session_slot()).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("events"),
         )
-        clicks = batch.select("click_id").distinct()
-        known = sessions.read_groups(clicks)
+        reached = materialize(self.sessions.read_groups(batch.selectExpr("date(event_time) AS day", "click_id")))
+        known = reached.drop("day").distinct()
         merged = merge_spans(union_all([known, spans]), "click_id", F.sum("events").alias("events"))
-        sessions.replace_groups(clicks, merged, batch_id)
+        gap = f"interval {IDLE_MINUTES} minutes"
+        days = f"explode(sequence(date(session_start - {gap}), date(session_end + {gap}))) AS day"
+        self.sessions.replace_rows(known.selectExpr("*", days), merged.selectExpr("*", days), batch_id)
 
     def result(self) -> DataFrame:
-        return self.home.table(CLICK_SESSIONS).read()
+        return self.sessions.read().where("day = date(session_start)").drop("day")
 
 
 class TrendingProducts(MicroBatchJob):

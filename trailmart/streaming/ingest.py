@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trailmart.ingest.loader import LOAD_REPORT, load_report, load_selected
 from trailmart.operators.copies import fold_copies
 from trailmart.operators.grouping import latest_row
 from trailmart.schemas import BROWSER
-from trailmart.sources.bucket import DateRange, list_objects
+from trailmart.sources.bucket import DateRange, list_objects, read_folder
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.warehouse import Warehouse
 from trailmart.streaming.job import StreamJob
@@ -44,6 +44,32 @@ class ObjectLoader(StreamJob):
         return self.report.read()
 
 
+class FolderWatcher(ObjectLoader):
+    """Lists a bucket's folder on every trigger, and loads what the ledger does not know in that version.
+
+    Spark's own file stream would miss replaced and empty files, and names that start with '_' or '.'.
+    """
+
+    name = "folder_watcher"
+
+    def __init__(self, warehouse: Warehouse, root: str):
+        super().__init__(warehouse)
+        self.root = root
+
+    def watch(self, every: str) -> StreamingQuery:
+        return self.start(self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), every=every)
+
+    def writer(self, ticks: DataFrame) -> DataStreamWriter:
+        return ticks.writeStream.foreachBatch(lambda _, batch_id: self.look(batch_id))
+
+    def look(self, batch_id: int) -> None:
+        with scratch_scope():
+            objects = read_folder(self.spark, self.root)
+            listing = list_objects(objects, DateRange())
+            load_selected(self.store, objects, listing)
+            self.report.replace_groups(listing.select("object_key"), load_report(self.store, listing), batch_id)
+
+
 class EventDeduplicator(StreamJob):
     """Appends the first browser row of each event id to a table, however much later its copies come."""
 

@@ -1,7 +1,8 @@
 """The five marts, kept current while rows stream in. Each ends up equal to its full rebuild.
 
 Tables that stand still are narrowed to a micro-batch's ids as they are scanned, so a batch shuffles in
-proportion to its own size, and only the mart rows that it changes are written.
+proportion to its own size. The marts and all state that has an hour are stored by day: a batch reads only the days
+of its own events, and writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from trailmart.functions.pages import is_product_page, is_purchase
 from trailmart.functions.times import event_time, hour_of
 from trailmart.marts import definitions as marts
 from trailmart.operators.copies import fold_copies
-from trailmart.operators.grouping import least_row, union_all
-from trailmart.operators.joins import join_null_safe, narrow_to
+from trailmart.operators.grouping import least_row, nulls_last, union_all
+from trailmart.operators.joins import join_null_safe, narrow_to, restrict_to
 from trailmart.operators.skew import find_hot_keys, lookup
 from trailmart.schemas import TableSpec
 from trailmart.session import run_together
@@ -37,12 +38,16 @@ WAITING_VIEWS = TableSpec(
         "page_url": "string",
         "browser_name": "string",
         "device_type": "string",
+        "batch_id": "bigint",
         "copies": "bigint",
     },
+    key=("user_custom_id", "turn", "hour", "page_url", "browser_name", "device_type", "batch_id"),
 )
 SEEN_USERS = TableSpec("seen_users", {"hour": "timestamp_ntz", "utm_source": "string", "user_custom_id": "string"})
 BUYING_HOURS = TableSpec("buying_hours", {"click_id": "string", "hour": "timestamp_ntz", "user_custom_id": "string"})
-BUYER_PLACES = TableSpec("buyer_places", dict.fromkeys(["click_id", *PLACE_CHOICE], "string"), ("click_id",))
+PLACED_PURCHASES = TableSpec(
+    "placed_purchases", BUYING_HOURS.columns | dict.fromkeys(PLACE_CHOICE, "string"), key=tuple(BUYING_HOURS.columns)
+)
 
 
 class MartStream(MicroBatchJob):
@@ -50,7 +55,7 @@ class MartStream(MicroBatchJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.mart = self.home.table(self.spec)
+        self.mart = self.home.table(self.spec, by_day="hour")
 
     def result(self) -> DataFrame:
         return self.mart.read()
@@ -81,7 +86,7 @@ class LeadingPagesStream(BrowserMartStream):
     """A product view counts at once if its user has already bought after it, and else waits for a purchase.
 
     Waiting views are rows of a table and not one list per user, since all signed-out visitors are one user.
-    A user's last purchase only moves forward, and passes each waiting view once.
+    A user's last purchase only moves forward, and the views that it passes leave the table.
     """
 
     name = "leading_pages_mart"
@@ -95,16 +100,20 @@ class LeadingPagesStream(BrowserMartStream):
         standings = materialize(self._standings(views, buyers.read(before=batch_id)))
         advanced = standings.where("NOT last_purchase <=> known_purchase")
 
-        hot_users = find_hot_keys(views, "user_custom_id")
-        arrived = lookup(views.where(is_product_page("page_url")), standings, hot_users, nulls_match=True)
-        candidates = narrow_to(waiting.read(before=batch_id), advanced, "user_custom_id")
-        woken = lookup(candidates, advanced, hot_users, nulls_match=True)
-        uncounted = arrived.unionByName(woken.where("known_purchase IS NULL OR turn > known_purchase"))
+        products = views.where(is_product_page("page_url")).withColumn("batch_id", F.lit(batch_id))
+        backlog = materialize(narrow_to(waiting.read(before=batch_id), advanced, "user_custom_id"))
+        judged = credit_views(products.unionByName(backlog), standings)
+        settled = materialize(judged.where(f"credited OR batch_id = {batch_id}"))
+        moves = (
+            settled.where(f"credited != (batch_id = {batch_id})")
+            .groupBy(*WAITING_VIEWS.key, F.expr("if(credited, 'delete', 'insert') AS action"))
+            .agg(F.sum("copies").alias("copies"))
+        )
         run_together(
             self.spark,
             lambda: buyers.upsert(advanced, batch_id),
-            lambda: waiting.append(arrived.where("last_purchase IS NULL OR turn > last_purchase"), batch_id),
-            lambda: self.mart.add_counts(marts.count_page_views(uncounted.where("turn <= last_purchase")), batch_id),
+            lambda: waiting.merge(moves, batch_id),
+            lambda: self.mart.add_counts(marts.count_page_views(settled.where("credited")), batch_id),
         )
 
     @staticmethod
@@ -117,6 +126,12 @@ class LeadingPagesStream(BrowserMartStream):
         return both.withColumn("last_purchase", F.greatest("last_purchase", "known_purchase"))
 
 
+def credit_views(views: DataFrame, standings: DataFrame) -> DataFrame:
+    """Whether each view, new or waiting, is ``credited``. A user with a huge backlog is spread over tasks."""
+    judged = lookup(views, standings, find_hot_keys(views, "user_custom_id"), nulls_match=True)
+    return judged.selectExpr(*views.columns, "coalesce(turn <= last_purchase, false) AS credited")
+
+
 class SourceUsersStream(BrowserMartStream):
     """A user adds to an hour and source only the first time they are seen there."""
 
@@ -124,9 +139,9 @@ class SourceUsersStream(BrowserMartStream):
     spec = marts.SOURCE_USERS
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.home.table(SEEN_USERS)
+        seen = self.home.table(SEEN_USERS, by_day="hour")
         visits = materialize(marts.source_visits(self.raw.around(batch)).distinct())
-        known = narrow_to(seen.read(before=batch_id), visits, *visits.columns)
+        known = narrow_to(seen.read(batch_id, seen.days_of(visits)), visits, *visits.columns)
         new = join_null_safe(visits, known, visits.columns, "left_anti")
         counts = new.groupBy(*self.spec.key).agg(F.count("user_custom_id").alias("cnt_users"))
         run_together(self.spark, lambda: seen.append(new, batch_id), lambda: self.mart.add_counts(counts, batch_id))
@@ -162,19 +177,26 @@ class RegionBuyersStream(MartStream):
         self.raw = raw
 
     def prepare(self, geo: DataFrame) -> DataFrame:
-        return geo.where("click_id IS NOT NULL").select(*BUYER_PLACES.columns)
+        return geo.where("click_id IS NOT NULL").select("click_id", *PLACE_CHOICE)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        purchases, places = self._purchases(), self.home.table(BUYER_PLACES)
-        offered = narrow_to(batch, purchases, "click_id").withColumn("is_new", F.lit(True))
-        known = narrow_to(places.read(before=batch_id), batch, "click_id").withColumn("is_new", F.lit(False))
-        places.upsert(least_row(union_all([known, offered]), "click_id", PLACE_CHOICE).where("is_new"), batch_id)
-
-        hours = materialize(narrow_to(purchases, places.changes_at(batch_id), "click_id").select("hour").distinct())
-        # The hours are bounded by the calendar.
-        affected = join_null_safe(purchases, F.broadcast(hours), ["hour"], "left_semi")
-        recounted = marts.count_buyers(affected, narrow_to(places.read(), affected, "click_id"))
-        self.mart.replace_groups(hours, recounted, batch_id)
+        placed = self.home.table(PLACED_PURCHASES, by_day="hour")
+        purchases = narrow_to(self._purchases(), batch, "click_id")
+        offered = materialize(purchases.join(least_row(batch, "click_id", PLACE_CHOICE), "click_id"))
+        hours = materialize(offered.select("hour").distinct())
+        known = restrict_to(placed.read(batch_id, placed.days_of(hours)), hours)
+        current = materialize(
+            union_all([known.withColumn("is_new", F.lit(False)), offered.withColumn("is_new", F.lit(True))])
+            .groupBy(*PLACED_PURCHASES.key)
+            .agg(F.min(nulls_last(PLACE_CHOICE, "is_new")).alias("least"))
+            .select(*PLACED_PURCHASES.key, "least.*")
+        )
+        recounted = current.groupBy(*self.spec.key).agg(F.count_distinct("user_custom_id").alias("cnt_users"))
+        run_together(
+            self.spark,
+            lambda: placed.upsert(current.where("is_new"), batch_id),
+            lambda: self.mart.replace_groups(hours, recounted, batch_id),
+        )
 
     def _purchases(self) -> DataFrame:
         table = self.home.table(BUYING_HOURS)
