@@ -26,7 +26,7 @@ def marginals(model: ChainModel, features: np.ndarray, opens: np.ndarray) -> tup
 
     ``features`` has one row per feature template and one column per token.
     """
-    log_odds = model.weights.take(features).sum(axis=0, dtype=np.float64) + model.bias
+    log_odds = sum(map(model.weights.take, features), np.float64(model.bias))
     odds = np.exp(np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
     with_previous = np.where(opens, 1.0, np.exp(model.coupling))
     with_next = np.roll(with_previous, -1)
@@ -47,9 +47,9 @@ def fit_chain(features: np.ndarray, opens: np.ndarray, tags: np.ndarray, penalty
         return ChainModel(weights, -_MAX_LOG_ODDS, 0.0)
     # As is usual, only features of some inside token get a weight. All others share the last one, which stays 0.
     supported = np.unique(features[:, tags])
-    numbers = np.full(len(weights), len(supported))
+    numbers = np.full(len(weights), len(supported), np.int32)
     numbers[supported] = np.arange(len(supported))
-    features, pairs = numbers.take(features), np.count_nonzero(tags[1:] & tags[:-1] & ~opens[1:])
+    features, pairs = numbers[features], np.count_nonzero(tags[1:] & tags[:-1] & ~opens[1:])
 
     values = np.append(np.zeros(len(supported) + 1), [np.log(tags.mean()), 0])
     strides, last_signs = np.full(len(values), 0.5), np.zeros(len(values))

@@ -8,6 +8,7 @@ training sample is bounded, and every word of every document is tagged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import median_high
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ _STEPS = 20
 
 # A long clean text has very many tokens of tiny probability. Those below this must not add up to a verdict.
 _LEAST_EVIDENCE = 0.05
+_BORDERLINES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0)
 
 # When blame is assigned, every feature counts as seen in so many clean documents, and a real one weighs so much.
 _ASSUMED_CLEAN = 1.5
@@ -38,6 +40,14 @@ _BLAME_STEPS = 100
 # A feature is blamed in any case if its texts are e^14 times likelier at this precision than by chance.
 _PRECISION = 0.95
 _CONCLUSIVE_EVIDENCE = 14
+_FEW_TEXTS = 2
+
+
+class ToxicityModel(NamedTuple):
+    """The tagger, and the expected number of toxic tokens at which a document scores 0.5."""
+
+    chain: ChainModel
+    borderline: float = 0.5
 
 
 class _Tokens(NamedTuple):
@@ -55,7 +65,7 @@ class _Tokens(NamedTuple):
 
 def fit_from_spans(
     annotated: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_chars: int = MAX_TRAINING_CHARS
-) -> ChainModel:
+) -> ToxicityModel:
     """Train on ``text`` with its toxic ``spans``, an array of (``start``, ``stop``) in code points from 0.
 
     The sample has at most ``max_documents`` distinct whole texts and ``max_chars`` characters. A text with no
@@ -67,7 +77,7 @@ def fit_from_spans(
     for own, spans in zip(map(slice, bounds, bounds[1:]), sample["spans"].to_pylist()):
         for span in filter(None, spans):
             tags[own] |= (tokens.start[own] < (span["stop"] or 0)) & (tokens.stop[own] > (span["start"] or 0))
-    return fit_chain(tokens.features, tokens.opens, tags, _PENALTY, _STEPS)
+    return ToxicityModel(fit_chain(tokens.features, tokens.opens, tags, _PENALTY, _STEPS))
 
 
 def fit_from_labels(
@@ -75,7 +85,7 @@ def fit_from_labels(
     labels: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_chars: int = MAX_TRAINING_CHARS,
-) -> ChainModel:
+) -> ToxicityModel:
     """Train on documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     The sample has at most ``max_documents`` distinct whole texts and ``max_chars`` characters, half for each
@@ -90,45 +100,55 @@ def fit_from_labels(
     labelled = materialize(documents.select("doc_id", "text").join(F.broadcast(clean_ids.union(toxic_ids)), "doc_id"))
     classes = (labelled.where(f"toxic = {verdict} AND text IS NOT NULL") for verdict in (0, 1))
     sample = pa.concat_tables(_sample(rows, max_documents // 2, max_chars // 2) for rows in classes)
-
-    tokens, is_toxic = _tokenize_sample(sample), sample["toxic"].to_numpy() == 1
-    tags = _blame(tokens, is_toxic)
-    # A toxic text in which no token is blamed would only teach that its toxic words are clean.
-    explained = (np.bincount(tokens.text[tags], minlength=len(sample)) > 0) | ~is_toxic
-    used = explained[tokens.text]
-    return fit_chain(tokens.features[:, used], tokens.opens[used], tags[used], _PENALTY, _STEPS)
+    return _fit_weakly(_tokenize_sample(sample), sample["toxic"].to_numpy() == 1)
 
 
-def score_toxicity(documents: DataFrame, model: ChainModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per row: ``keep``, a ``score`` from 0 to 1, and the offending ``spans`` of its whole ``text``.
 
-    The score is the chance that some token is toxic, taking the marginals as independent. A span is a run of
-    tokens with a marginal of 0.5 or more: ``start`` and ``stop`` in code points, and its greatest ``probability``.
+    The marginals add up to the expected number of toxic tokens, and each ``borderline`` of those halves the
+    score's distance from 1. A span is a run of tokens with a marginal of 0.5 or more: its ``start`` and ``stop`` in
+    code points, and its greatest ``probability``.
 
     A null text, or one without words, scores 0 and has no span. Length alone never raises a score. Rows are
     scored on their own, so repeated rows tie. Nulls in ``keep`` pass through, other columns are ignored, and no
     rows give no rows. The model has a fixed size of 16 MB and is broadcast.
     """
-    shipped = documents.sparkSession.sparkContext.broadcast(tuple(model))
+    shipped, borderline = documents.sparkSession.sparkContext.broadcast(tuple(model.chain)), model.borderline
     columns = "score double, spans array<struct<start: bigint, stop: bigint, probability: double>>"
-    return map_texts(documents, keep, columns, lambda texts: _score(ChainModel(*shipped.value), texts))
+    return map_texts(documents, keep, columns, lambda texts: _score(ChainModel(*shipped.value), borderline, texts))
 
 
-def _score(model: ChainModel, texts: pa.Array) -> list:
-    tokens = _tokenize(texts)
+def _fit_weakly(tokens: _Tokens, is_toxic: np.ndarray) -> ToxicityModel:
+    tags = _blame(tokens, is_toxic)
+    # A toxic text in which no token is blamed would only teach that its toxic words are clean.
+    explained = (np.bincount(tokens.text[tags], minlength=len(is_toxic)) > 0) | ~is_toxic
+    used = explained[tokens.text]
+    chain = fit_chain(tokens.features[:, used], tokens.opens[used], tags[used], _PENALTY, _STEPS)
+    _, expected = _tag(chain, tokens, len(is_toxic))
+    errors = {borderline: np.sum((expected >= borderline) != is_toxic) for borderline in _BORDERLINES}
+    return ToxicityModel(chain, median_high(each for each in errors if errors[each] == min(errors.values())))
+
+
+def _tag(chain: ChainModel, tokens: _Tokens, text_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's marginal, and each text's expected number of toxic tokens."""
     opens = tokens.opens
-    inside, _ = marginals(model, tokens.features, opens)
-    telling = inside >= _LEAST_EVIDENCE
-    all_clean = np.ones(len(texts))
-    np.multiply.at(all_clean, tokens.text[telling], 1 - inside[telling])
+    inside, _ = marginals(chain, tokens.features, opens)
+    telling, likeliest = inside >= _LEAST_EVIDENCE, np.zeros(text_count)
+    likeliest[tokens.text[opens]] = np.maximum.reduceat(inside, np.flatnonzero(opens))
+    return inside, np.maximum(np.bincount(tokens.text[telling], inside[telling], text_count), likeliest)
+
 
+def _score(chain: ChainModel, borderline: float, texts: pa.Array) -> list:
+    tokens = _tokenize(texts)
+    inside, expected = _tag(chain, tokens, len(texts))
     toxic = np.flatnonzero(inside >= 0.5)
     bounds = run_bounds(toxic - np.arange(len(toxic)) + tokens.text[toxic])
     first, last = toxic[bounds[:-1]], toxic[bounds[1:] - 1]
     fields = [tokens.start[first], tokens.stop[last], np.maximum.reduceat(inside[toxic], bounds[:-1])]
     spans = pa.StructArray.from_arrays(fields, ["start", "stop", "probability"])
     by_text = np.searchsorted(tokens.text[first], np.arange(len(texts) + 1)).astype(np.int32)
-    return [1 - all_clean, pa.ListArray.from_arrays(by_text, spans)]
+    return [1 - 0.5 ** (expected / borderline), pa.ListArray.from_arrays(by_text, spans)]
 
 
 def _tokenize(texts: pa.Array) -> _Tokens:
@@ -188,15 +208,17 @@ def _blame(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
         return np.bincount(features, minlength=1 << FEATURE_BITS)[suspects]
 
     words = tokens.features[0].astype(np.int64)
-    contexts = np.minimum(count_distinct(np.roll(words, 1) << 16 ^ np.roll(words, -1), in_toxic_text), toxic_texts)
+    contexts = count_distinct(np.roll(words, 1) << 16 ^ np.roll(words, -1), in_toxic_text)
+    # Any word may recur within a few texts, so further contexts count only once it is in more than a few.
+    sightings = np.minimum(contexts, np.maximum(toxic_texts, 3 * (toxic_texts - _FEW_TEXTS)))
     clean_texts = count_distinct(tokens.text, ~in_toxic_text)
     share = (in_toxic_text.sum() + 1) / (len(in_toxic_text) + 2)
-    evidence = contexts * np.log(_PRECISION / share) + clean_texts * np.log((1 - _PRECISION) / (1 - share))
+    evidence = sightings * np.log(_PRECISION / share) + clean_texts * np.log((1 - _PRECISION) / (1 - share))
 
     plausible = (toxic_texts > _CLEAN_WEIGHT * clean_texts + 1)[number]
     text, number = text[plausible], number[plausible]
     # Texts that repeat one context are no further evidence, so the clean ones are weighted up to match.
-    trials = toxic_texts * (1 + (_CLEAN_WEIGHT * clean_texts + _ASSUMED_CLEAN) / contexts)
+    trials = toxic_texts * (1 + (_CLEAN_WEIGHT * clean_texts + _ASSUMED_CLEAN) / np.minimum(contexts, toxic_texts))
     chance = np.full(len(suspects), 0.01)
     for _ in range(_BLAME_STEPS):
         explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chance[number])))
