@@ -1,25 +1,27 @@
-"""Turning texts into token ids with a ``tokenizers`` file."""
+"""Turning texts into the token ids of a ``tokenizers`` file."""
 
 from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Sequence
-from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from trailmart.llm.batches import as_bytes, map_texts
 
-_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 512
+# How byte-level tokenizers split a text, and the bytes that stand for themselves in their vocabularies.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# The first bytes of all white space characters in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BEYOND_LATIN = re.compile("[^\x00-ȟ]+")
+_LONG_RUN = 2000
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, keep: Sequence[str]) -> tuple[DataFrame, np.dtype]:
@@ -30,81 +32,72 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, keep: Seque
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.dtype("<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4")
-    shipped, encoders = documents.sparkSession.sparkContext.broadcast(definition), []
-    end = np.array(end_id, id_type).tobytes()
+    shipped = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(texts: pa.Array) -> list:
-        if not encoders:
-            encoders.append(Encoder(shipped.value, id_type))
-        ids = [each + end for each in encoders[0].encode(as_bytes(texts))]
-        return [ids, [len(each) // id_type.itemsize for each in ids]]
+        # A Python worker keeps its copy of a broadcast from task to task, so it builds the encoder only once.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"])
+        encoded = (shipped.value["encoder"].encode(text.decode(errors="replace")) for text in as_bytes(texts))
+        ids = [np.append(each, end_id).astype(id_type) for each in encoded]
+        return [[each.tobytes() for each in ids], list(map(len, ids))]
 
     return map_texts(documents, keep, "ids binary, doc_tokens bigint", encode), id_type
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode`` without special tokens, but encodes a repeated word only once.
+    """Gives the ids of ``Tokenizer.encode`` without special tokens added.
 
-    A plain byte-level tokenizer always starts a new token at a space that is followed by no white space, so
-    texts can be cut into words there. Any other tokenizer gets the texts whole.
+    If the file is a plain byte-level BPE, ``tiktoken`` makes the same merges several times faster. Texts on which
+    the two libraries could split differently, and all other kinds of tokenizer, are left to ``tokenizers``.
     """
 
-    def __init__(self, definition: str, id_type: np.dtype):
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._cuts_at_spaces:
-            return [self._ids(text).tobytes() for text in texts]
-        texts = [text.decode(errors="replace").encode() for text in texts]
-        content = np.frombuffer(b"".join(texts), np.uint8)
-        text_bounds = np.cumsum([0, *map(len, texts)])
-        cuts = np.zeros(len(content) + 1, bool)
-        cuts[:-2] = (content[:-1] == ord(" ")) & ~_MAY_START_SPACE.take(content[1:])
-        cuts[text_bounds - 1] = False
-        cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers).dictionary_encode()
-
-        encoded = pa.array(self._encode_words(as_bytes(words.dictionary)), pa.large_binary())
-        _, id_bounds, ids = encoded.take(words.indices).buffers()
-        id_bounds = np.frombuffer(id_bounds, np.int64)[np.searchsorted(word_bounds, text_bounds)]
-        return [ids[start:stop].to_pybytes() for start, stop in pairwise(id_bounds.tolist())]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        joinable = []
-        for word in filterfalse(self._known.__contains__, words):
-            if len(word) > 1 and word.startswith(b" ") and not _MAY_START_SPACE[word[1]]:
-                joinable.append(word)
-            else:
-                self._known[word] = self._ids(word).tobytes()
-        for some in batched(joinable, _WORDS_PER_CALL):
-            ids = self._ids(b"".join(some))
-            bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, some)]), "right")
-            ids, bounds = ids.tobytes(), (bounds * ids.itemsize).tolist()
-            self._known.update(zip(some, [ids[start:stop] for start, stop in pairwise(bounds)]))
-        return list(map(self._known.get, words))
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type)
-
-
-def _cuts_at_spaces(definition: dict) -> bool:
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        self.by_rank = _as_ranks(json.loads(definition), self._tokenizer)
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.by_rank and text and _splits_alike(text):
+            return self.by_rank.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _as_ranks(definition: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """Merging by token id equals merging by the list if ids rise along it and every token merges into itself."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    if (
+        definition["normalizer"]
+        or not splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        or "merges" not in model
+        or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] or not token["special"] for token in added)
+    ):
+        return None
+    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + at): byte for at, byte in enumerate(others)}
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or any(len(tokenizer.model.tokenize(token)) != 1 for token in [*byte_of, *merged]):
+        return None
+    return tiktoken.Encoding(
+        "converted",
+        pat_str=_BYTE_LEVEL_SPLIT,
+        mergeable_ranks={bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]},
+        special_tokens={token["content"]: token["id"] for token in added},
     )
+
+
+def _splits_alike(text: str) -> bool:
+    """Whether a text has no character that Unicode versions class differently, and no run too long to backtrack."""
+
+    def kind(category: str) -> str:
+        return category[0] if category[0] in "LNZ" else ""
+
+    for char in set("".join(_BEYOND_LATIN.findall(text))):
+        category = unicodedata.category(char)
+        if category == "Cn" or kind(category) != kind(unicodedata.ucd_3_2_0.category(char)):
+            return False
+    blocks = (text[stop - _LONG_RUN : stop] for stop in range(_LONG_RUN, len(text), _LONG_RUN))
+    return all(" " in block and not block.isspace() for block in blocks)
