@@ -53,10 +53,10 @@ def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageM
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """One row per row: ``keep``, the likeliest language ``lang_pred`` of its whole ``text`` and its posterior ``score``.
+    """One row per row: ``keep``, the likeliest language ``lang_pred`` of its ``text`` and its posterior ``score``.
 
     A null text, one without a letter, and any text under a model that learned no language are ``und`` with a
-    score of 0. Ties go to the language that sorts first. Rows are scored on their own, however long or often
+    score of 0. Ties go to the language that sorts first. Rows are scored whole and on their own, however long or
     repeated. Nulls in ``keep`` pass through, other columns are ignored, and no rows give no rows.
     """
     shipped = documents.sparkSession.sparkContext.broadcast(tuple(model))

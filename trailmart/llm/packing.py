@@ -48,7 +48,8 @@ def pack_documents(
     ignored, and no rows give no rows. The result does not depend on how the input is partitioned.
     """
     tokens, id_type = tokenize(documents, tokenizer_file, end_id, ["doc_id", "source"])
-    tokens = materialize(tokens.selectExpr("*", "monotonically_increasing_id() AS row", "xxhash64(doc_id, ids) AS draw"))
+    identity = {"row": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "ids")}
+    tokens = materialize(tokens.withColumns(identity))
     plan = plan_windows(tokens.select("row", "source", "draw", "doc_tokens"), window, weights)
     cuts = plan.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("cuts"))
     # A hash join streams the tokens past the cuts, where a merge join would sort them.

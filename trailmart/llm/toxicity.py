@@ -208,7 +208,7 @@ def _blame(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
         return np.bincount(features, minlength=1 << FEATURE_BITS)[suspects]
 
     words = tokens.features[0].astype(np.int64)
-    contexts = count_distinct(np.roll(words, 1) << 16 ^ np.roll(words, -1), in_toxic_text)
+    contexts = np.minimum(*(count_distinct(np.roll(words, side), in_toxic_text) for side in (1, -1)))
     # Any word may recur within a few texts, so further contexts count only once it is in more than a few.
     sightings = np.minimum(contexts, np.maximum(toxic_texts, 3 * (toxic_texts - _FEW_TEXTS)))
     clean_texts = count_distinct(tokens.text, ~in_toxic_text)
