@@ -44,7 +44,7 @@ def texts(spark, rows):
 
 def documents(spark, rows):
     """Documents with all their columns, from (id, text, source) triples."""
-    return frame(spark, [(key, text, None, source, text and len(text) or 0) for key, text, source in rows], DOCUMENTS.ddl())
+    return frame(spark, [(key, text, None, source, len(text or "")) for key, text, source in rows], DOCUMENTS.ddl())
 
 
 def assert_matches_corpus_sql(actual, data_dir, statement):

@@ -49,7 +49,7 @@ def test_each_kind_of_damage_is_located(spark, records, either_size):
         "tie": [one, other, None],
         None: [one, one, b""],
     }
-    rows = [(replica, name, content) for name, contents in archives.items() for replica, content in zip("abc", contents)]
+    rows = [(replica, name, content) for name, copies in archives.items() for replica, content in zip("abc", copies)]
     audit = audit_replicas(frame(spark, [*rows, rows[4], (None, "intact", one)], ARCHIVES), "abc", 4096, 8).cache()
     expected = [
         ("bit", "b", "corrupt", at[20], "a"),

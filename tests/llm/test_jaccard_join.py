@@ -72,6 +72,8 @@ def test_odd_rows(spark):
         *[(11, "same row")] * 2,
         (12, "é"),
         (12, "same row"),
+        (4, None),
+        (7, ""),
         (13, long_text),
         (-14, edited(long_text, 0, 3000)),
     ]

@@ -1,5 +1,5 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -8,7 +8,7 @@ from trailmart.llm import queries
 from trailmart.llm.language_id import fit_language_model, identify_languages
 
 LABELLED = "text string, lang string"
-EXAMPLES = [("the cat and the dog", "en"), ("with the other", "en"), ("der hund und die tür", "de"), ("кот и пёс", "ru")]
+EXAMPLES = [("the cat and dog", "en"), ("with the other", "en"), ("der hund und die tür", "de"), ("кот и пёс", "ru")]
 
 
 def test_posteriors_equal_plain_naive_bayes(spark):
@@ -16,10 +16,13 @@ def test_posteriors_equal_plain_naive_bayes(spark):
         padded = f" {text}    "
         return [padded[at : at + n] for at in range(len(text) + 1) for n in range(1, 5)]
 
-    counts = {lang: Counter(ngram for text, own in EXAMPLES if own == lang for ngram in ngrams(text)) for _, lang in EXAMPLES}
+    counts = defaultdict(Counter)
+    for text, lang in EXAMPLES:
+        counts[lang].update(ngrams(text))
     seen, priors = set().union(*counts.values()), Counter(lang for _, lang in EXAMPLES)
+    known = [ngram for ngram in ngrams("nd") if ngram in seen]
     joint = {
-        lang: priors[lang] * math.prod((own[g] + 0.1) / (own.total() + 0.1 * len(seen)) for g in ngrams("nd") if g in seen)
+        lang: priors[lang] * math.prod((own[ngram] + 0.1) / (own.total() + 0.1 * len(seen)) for ngram in known)
         for lang, own in counts.items()
     }
     row = identify_languages(texts(spark, [(1, "ND")]), fit_language_model(frame(spark, EXAMPLES, LABELLED))).first()

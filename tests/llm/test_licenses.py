@@ -60,5 +60,6 @@ def test_empty_tables(spark):
 def test_the_query_is_native_and_agrees_with_a_plain_search(spark, sample_dir, assert_native):
     notices = queries.license_notices(spark, sample_dir)
     assert_native(notices)
-    plain = spark.read.parquet(f"{sample_dir}/documents.parquet").where(r"text RLIKE r'(?i)under\W+the\W+MIT\W+License'")
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    plain = documents.where(r"text RLIKE r'(?i)under\W+the\W+MIT\W+License'")
     assert_same_rows(notices.where("license = 'MIT'").select("doc_id"), plain.select("doc_id").collect())

@@ -14,13 +14,12 @@ def vectors(spark, rows):
 
 
 def brute_force(matrix, query_ids, k):
-    scores = matrix @ matrix.T
-    return [
-        (query, rank, other, scores[query, other].item())
-        for query in query_ids
-        for rank, other in enumerate(sorted(set(range(len(matrix))) - {query}, key=lambda at: (-scores[query, at], at)), 1)
-        if rank <= k
-    ]
+    found = []
+    for query in query_ids:
+        scores = (matrix @ matrix[query]).tolist()
+        best = sorted((-score, other) for other, score in enumerate(scores) if other != query)[:k]
+        found += [(query, rank, other, scores[other]) for rank, (_, other) in enumerate(best, start=1)]
+    return found
 
 
 def test_many_tiles_with_ties_copies_and_lengths(spark, as_if_large):

@@ -62,7 +62,8 @@ def test_annotated_spans_teach_that_a_word_is_toxic_only_in_company(spark):
     for seed in range(60):
         before = f"{prose(seed, 10)} total {prose(-seed, 5)} "
         rows.append((f"{before}total grubnik {prose(seed + 100, 10)}", [(len(before), len(before) + 13)]))
-    annotated = frame(spark, [*rows, (None, []), ("x", None)], "text string, spans array<struct<start: int, stop: int>>")
+    rows += [(None, []), ("x", None)]
+    annotated = frame(spark, rows, "text string, spans array<struct<start: int, stop: int>>")
     fresh = texts(spark, [(1, "the total is six"), (2, "you total grubnik there")])
     scored = score_toxicity(fresh, fit_from_spans(annotated)).collect()
     assert [[span[:2] for span in row.spans] for row in scored] == [[], [(4, 17)]]

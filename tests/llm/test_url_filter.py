@@ -50,7 +50,8 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, either_size):
         (6, "http://d.test/", canonical("http://spam.test/mirror")),
         (7, "http://good.test/story", None),
     ]
-    result = judge(spark, pages, rules, [*hops, ("http://hop.test/12", "http://spam.test/end"), (None, "http://c.test/")])
+    hops += [("http://hop.test/12", "http://spam.test/end"), (None, "http://c.test/")]
+    result = judge(spark, pages, rules, hops)
     blocked = [(page, "block", "spam.test/") for page in (1, 2, 3)]
     others = [(4, "allow", None), (5, "block", None), (6, "allow", "good.test/"), (7, "allow", None)]
     assert_same_rows(result.select("page_id", "verdict", "alias_rule"), blocked + others)
@@ -59,9 +60,10 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, either_size):
 def test_relative_links_resolve_as_in_a_browser(spark):
     base = "http://site.test/a/b/c?x=1"
     links = ["d", "./d/", "../d", "../../../d", "/d", "?y=2", "#top", "//other.test", "https://other.test/d"]
-    rows = frame(spark, [(base, canonical(link), urljoin(base, link)) for link in links], "u string, h string, t string")
-    resolved = normal_form(declared_aliases(F.col("u"), F.col("h"))[0])
-    assert all(left == right for left, right in rows.select(resolved, normal_form(F.col("t"))).collect())
+    cases = [(base, canonical(link), urljoin(base, link)) for link in links]
+    rows = frame(spark, cases, "url string, html string, target string")
+    resolved = normal_form(declared_aliases(F.col("url"), F.col("html"))[0])
+    assert all(left == right for left, right in rows.select(resolved, normal_form(F.col("target"))).collect())
 
 
 def test_empty_tables(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator
 from fractions import Fraction
@@ -25,7 +26,8 @@ def link_tiles(documents: DataFrame, seats: DataFrame, threshold: Fraction, widt
     ``seats`` puts each ``doc_id`` into tiles (``hub``, ``tile``) under a ``label``. Documents of one label are
     known to be connected. A tile of n labels gives fewer than n links, however many of its pairs are similar.
     """
-    seated = documents.select("doc_id", "text").join(broadcast_if_small(materialize(seats)), "doc_id")
+    worded = documents.select("doc_id", "text").where(F.btrim("text", F.lit(string.whitespace)) != "")
+    seated = worded.join(broadcast_if_small(materialize(seats)), "doc_id")
     tiles = seated.groupBy("hub", "tile").agg(F.collect_set(F.struct("label", "text")).alias("members"))
     size = "aggregate(members, 0L, (bytes, member) -> bytes + octet_length(member.text)) AS bytes"
     scan = partial(_link_batches, threshold, width)

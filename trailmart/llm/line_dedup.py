@@ -32,11 +32,12 @@ _RESULT = "text string, n_lines bigint, n_dropped bigint"
 
 @dataclass(frozen=True)
 class LineIndex:
-    """A stored table with one row per ``shard``, and the number of lines that were counted for it."""
+    """A stored table with one row per ``shard``, the number of lines that were counted, and the least count kept."""
 
     shards: DataFrame
     shard_count: int
     line_count: int
+    min_documents: int
 
 
 def build_line_index(documents: DataFrame, min_documents: int = 2, shard_keys: int = SHARD_KEYS) -> LineIndex:
@@ -52,7 +53,7 @@ def build_line_index(documents: DataFrame, min_documents: int = 2, shard_keys: i
     shard_count = 1 + key_count // shard_keys
     sharded = counts.where(indexed).withColumn("shard", F.pmod("high", F.lit(shard_count)))
     shards = sharded.groupBy("shard").applyInArrow(_build_shard, f"shard bigint, {CountTable.COLUMNS}")
-    return LineIndex(materialize(shards), shard_count, line_count or 0)
+    return LineIndex(materialize(shards), shard_count, line_count or 0, min_documents)
 
 
 def drop_repeated_lines(
@@ -67,8 +68,8 @@ def drop_repeated_lines(
     loses all its lines becomes empty. Texts of any length are read whole. Repeated rows count as separate
     documents, nulls in ``keep`` pass through, other columns are ignored, and no rows give no rows.
     """
-    if min_documents < 1:
-        raise ValueError("min_documents must be at least 1")
+    if min_documents < (index.min_documents if index else 1):
+        raise ValueError("min_documents must be at least 1, and at least that of the index")
     index = index or build_line_index(documents, min(2, min_documents))
     keep = [name for name in keep if name.lower() not in StructType.fromDDL(_RESULT).names]
     probe = _probe_in_place if is_small(index.shards) else _probe_at_shards

@@ -122,7 +122,9 @@ def _queues(
         rounds += math.ceil(longest * total_weight / window)
 
     wait = F.ceil(min_turn / quantum)
-    first_round = opening + F.pmod(F.xxhash64("queue"), F.least(wait, F.ceil(F.col("tokens") / quantum)))
+    # A queue may start so late that its last turn still comes when it would without waiting.
+    latest_start = (F.ceil(F.col("tokens") / quantum) - 1) % wait
+    first_round = opening + F.pmod(F.xxhash64("queue"), latest_start + 1)
     schedule = {"first_round": first_round, "wait": wait, "credit": wait * quantum}
     return sources.select("queue", *(value.alias(name) for name, value in schedule.items())), rounds
 
