@@ -23,7 +23,10 @@ def at(day, hour, minute=0, second=0):
 
 @pytest.fixture
 def shop(tmp_path):
-    return lambda rows, **tables: write_tables(tmp_path, **dict.fromkeys(["browser", "location", "device"], rows) | tables)
+    def write(rows, **tables):
+        return write_tables(tmp_path, **dict.fromkeys(["browser", "location", "device"], rows) | tables)
+
+    return write
 
 
 def test_devices_are_chosen_location_rows_multiply_and_unreadable_clocks_form_an_hour(spark, shop):
@@ -59,7 +62,7 @@ def test_one_blank_line_fails_a_file_and_values_are_read_as_text(spark, shop):
 
 def test_a_range_includes_its_start_and_the_last_day_has_24_hours(spark, shop):
     clocks = ["01 10:30:00", "01 11:00:00", "02 10:00:00", None]
-    rows = [view(str(number), clock, "/", browser_name="Fox" if number else None) for number, clock in enumerate(clocks)]
+    rows = [view(str(n), clock, "/", browser_name="Fox" if n else None) for n, clock in enumerate(clocks)]
     filters = [
         {"filter_id": 1, "time_from": at(1, 10), "time_to": at(1, 11)},
         {"filter_id": 2, "time_from": at(1, 10, 1), "browsers": []},
@@ -86,7 +89,7 @@ def test_the_look_back_includes_both_its_ends(spark, shop):
 
 def test_funnel_stages_count_only_in_order(spark, shop):
     trails = {"whole": ["/product_a", "/", "/cart", "/payment", BUY], "skips": ["/payment", "/product_a", "/cart", BUY]}
-    rows = [view(f"{c}{n}", "01 10:00:00", path, click=c) for c, paths in trails.items() for n, path in enumerate(paths)]
+    rows = [view(f"{c}{n}", "01 10:00:00", path, click=c) for c in trails for n, path in enumerate(trails[c])]
     rows.append(view("tv", "01 10:00:00", "/cart", click="tv", device_type="TV"))
     expected = [(None, 1, 2, None), (None, 2, 2, 1.0), (None, 3, 1, 0.5), (None, 4, 1, 1.0)]
     assert_same_rows(journeys.purchase_funnel(spark, shop(rows)), expected + [("TV", n, 0, None) for n in (1, 2, 3, 4)])

@@ -167,3 +167,11 @@ def test_only_the_site_monitor_of_the_sample_is_flagged(spark, sample_dir):
     busiest = "SELECT click_id FROM raw_browser_events GROUP BY ALL ORDER BY count(*) DESC LIMIT 1"
     flagged = models.detect_automated_clicks(spark, sample_dir).where("is_automated").select("click_id")
     assert_matches_sql(flagged, sample_dir, busiest)
+
+
+def test_held_out_programs_of_the_outlet_are_recognised(spark, large_dir):
+    verdicts = spark.read.parquet(f"{large_dir}/click_labels.parquet").selectExpr("click_id", "is_automated AS truth")
+    judged = models.classify_outlet_clicks(spark, large_dir).where("held_out").join(verdicts.dropna(), "click_id")
+    counts = (f"count_if({test})" for test in ("is_automated AND truth", "is_automated", "truth"))
+    caught, flagged, programs = judged.selectExpr(*counts).first()
+    assert caught >= 0.6 * programs and caught >= 0.8 * flagged

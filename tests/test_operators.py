@@ -121,8 +121,9 @@ def test_flow_equals_dense_linear_algebra(spark, name):
 def test_a_chain_of_ten_thousand_and_a_loop_of_five_thousand_are_solved(spark):
     chain = spark.range(9999).selectExpr("id AS source", "id + 1 AS target", "1d AS weight")
     loop = spark.range(5000).selectExpr("-1 - id", "-1 - (id + 1) % 5000", "if(id = 4999, 0.75d, 1d)")
+    inflow = spark.sql("SELECT 0 AS system, explode(array(0L, -1L)) AS node, 1 AS value")
     with settings(spark, dict.fromkeys(AS_IF_LARGE)):
-        solved = flow.solve_flow(chain.union(loop), spark.sql("SELECT 0 AS system, explode(array(0L, -1L)) node, 1 value"))
+        solved = flow.solve_flow(chain.union(loop), inflow)
     assert_same_rows(solved, [(0, node, 1.0 if node >= 0 else 4.0) for node in range(-5000, 10_000)])
 
 
@@ -132,8 +133,9 @@ def test_flow_between_pairs_is_solved_in_blocks_and_substituted_back(spark, monk
     links = mesh(range(7), 0.5) + [(chance.randrange(16), chance.randrange(16), 0.1) for _ in range(30)]
     pairs = sorted({pair for node in range(17) for pair in [(node, node), (node, 0), (15, node)]})
     expected = [(system, node, dense_solution(links, system)[node]) for system, node in pairs]
+    asked = spark.createDataFrame(pairs, "system int, node int")
     with settings(spark, dict.fromkeys(AS_IF_LARGE)):
-        found = flow.flow_between(spark.createDataFrame(links, EDGES), spark.createDataFrame(pairs, "system int, node int"))
+        found = flow.flow_between(spark.createDataFrame(links, EDGES), asked)
     assert_same_rows(found, expected)
 
 

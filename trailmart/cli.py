@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     command(backfill, reads_bucket=True).add_argument("--requests", required=True, help="a Parquet table of requests")
     command(marts)
     command(catch_up)
-    command(erase).add_argument("--cut-off", required=True, type=_date, help="the first file date that counts as active")
+    command(erase).add_argument("--cut-off", required=True, type=_date, help="the first active file date")
 
     options = command(chart)
     options.add_argument("name", choices=_CHARTS)

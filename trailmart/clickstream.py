@@ -7,6 +7,7 @@ which is one visit, has device rows (with its user) and geo rows. Any of them ma
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +35,9 @@ class Clickstream:
         self.table = cache(read)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Clickstream:
-        return cls(lambda table: read_table(spark, data_dir, table))
+    def from_folder(cls, spark: SparkSession, data_dir: str, site: str = "raw") -> Clickstream:
+        """The four tables whose names start with ``site``."""
+        return cls(lambda table: read_table(spark, data_dir, replace(table, name=f"{site}_{table.kind}")))
 
     @property
     def browser(self) -> DataFrame:

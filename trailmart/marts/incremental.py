@@ -71,7 +71,8 @@ class _Touch:
         # Both reasons are looked up in one scan. A row that has both counts for its click.
         wanted = materialize(stack({name: ids.toDF("id") for name, ids in self._ids.items()}, "reason"))
         reasons = "stack(2, 'click_id', click_id, 'event_id', event_id) AS (reason, id)"
-        found = materialize(restrict_to(self.history.browser.where("before AND after").selectExpr("*", reasons), wanted))
+        unchanged = self.history.browser.where("before AND after")
+        found = materialize(restrict_to(unchanged.selectExpr("*", reasons), wanted))
         by_event = self._without(found.where("reason = 'event_id'"), "click_id")
         browser = union_all([changes.browser, found.where("reason = 'click_id'"), by_event]).drop("reason", "id")
         self.rows = self.with_partners(materialize(browser), [LOCATION, *click_tables])

@@ -1,6 +1,6 @@
 """Telling monitors and crawlers from people.
 
-There are no labels to learn from, so each sign of automation has a stated weight. Signs combine like
+This needs no labels to learn from: each sign of automation has a stated weight. Signs combine like
 independent chances: a click scores 1 minus the product of (1 - weight * strength) over all signs.
 """
 

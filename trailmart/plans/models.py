@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmart.clickstream import Clickstream
-from trailmart.models import automation, forecast, propensity, recommendations, segments
+from trailmart.models import automation, forecast, propensity, recommendations, labelled_clicks, segments
+from trailmart.schemas import CLICK_LABELS
+from trailmart.sources.tables import read_table
 from trailmart.storage.warehouse import Warehouse
 
 # The end of the training period, in UTC, unless another is given.
@@ -40,3 +43,11 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str, split: datetime
 def detect_automated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with a score for how much it behaves like a monitor or crawler, and the signs behind it."""
     return automation.score_clicks(Clickstream.from_folder(spark, data_dir))
+
+
+def classify_outlet_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet click's chance of being a program's, learned from the verdicts on all but a held-out fifth."""
+    held_out = F.crc32("click_id") % 5 == 0
+    verdicts = read_table(spark, data_dir, CLICK_LABELS).where(~held_out)
+    scored = labelled_clicks.learn_automation(Clickstream.from_folder(spark, data_dir, "outlet"), verdicts)
+    return scored.withColumns({"is_automated": F.col("probability") >= automation.AUTOMATED_FROM, "held_out": held_out})

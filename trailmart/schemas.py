@@ -122,6 +122,10 @@ BUCKET_OBJECTS = TableSpec(
 # The same bucket as a later run finds it.
 BUCKET_OBJECTS_LATER = replace(BUCKET_OBJECTS, name="bucket_objects_later")
 
+CLICK_LABELS = TableSpec(
+    "click_labels", {"click_id": "string", "is_automated": "boolean", "reviewed_at": "timestamp_ntz"}, key=("click_id",)
+)
+
 LOAD_REQUESTS = TableSpec(
     "load_requests",
     {"request_id": "bigint", "start_date": "string", "end_date": "string"},

@@ -146,8 +146,9 @@ class RawStore:
         """Rewrite the tables without the rows that a ``marked`` snapshot flags as ``erased``."""
         counts = [F.expr("count_if(erased) AS rows_erased"), F.expr("count_if(NOT erased) AS rows_kept")]
         report = marked.all_rows().groupBy("raw_table", SOURCE_FILE).agg(*counts)
+        kept = Clickstream(lambda table: marked.table(table).where("NOT erased").drop("erased"))
         with self.versions.commit(full=True) as version:
-            self._write_whole(version, Clickstream(lambda table: marked.table(table).where("NOT erased").drop("erased")))
+            self._write_whole(version, kept)
             report.write.parquet(f"{version.path}/erasure/{reason}")
 
     def erasure_report(self, reason: str) -> DataFrame | None:
@@ -164,8 +165,8 @@ class RawStore:
         """The versions that make up the tables as of both loads."""
         if since == NO_POSITION:
             return self._live(until)
-        exists = self.versions.files.exists
-        versions, later = self._live(since), [each for each in self.versions.committed() if since < each.number <= until]
+        versions, exists = self._live(since), self.versions.files.exists
+        later = [each for each in self.versions.committed() if since < each.number <= until]
         erased = any(exists(f"{version.path}/erasure") for version in later)
         if erased or not versions or not all(exists(version.path) for version in versions):
             raise FileNotFoundError(f"the raw tables as of load {since} have expired")

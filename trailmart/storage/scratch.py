@@ -28,14 +28,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/trailmart-{label}-{uuid.uuid4().hex}"
 
 
-class _Intermediate:
-    """Rows written to a folder of their own. This is the only kind of folder the library ever removes."""
+class _OwnFolder:
+    """A new place in the shared folder. This is the only kind of folder the library ever removes."""
 
-    def __init__(self, rows: DataFrame, spark: SparkSession):
-        folder = new_folder(spark, "intermediate")
-        rows.write.parquet(folder)
-        self.rows = spark.read.schema(rows.schema).parquet(folder)
-        self._folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_folder(spark, label)
+        self._folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def remove(self) -> None:
@@ -44,6 +42,24 @@ class _Intermediate:
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._folder)
 
+    def make(self) -> None:
+        self._system.mkdirs(self._folder)
+
+
+class _Intermediate(_OwnFolder):
+    def __init__(self, rows: DataFrame, spark: SparkSession):
+        super().__init__(spark, "intermediate")
+        rows.write.parquet(self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts until the application ends."""
+    folder = _OwnFolder(spark, label)
+    folder.make()
+    folder.remove_on_exit()
+    return folder.path
+
 
 _scope: ContextVar[list[_Intermediate] | None] = ContextVar("scratch_scope", default=None)
 

@@ -10,7 +10,7 @@ from trailmart.schemas import TableSpec
 from trailmart.storage.csv_export import CsvExport
 from trailmart.storage.files import Files
 from trailmart.storage.raw_store import RawStore
-from trailmart.storage.scratch import new_folder
+from trailmart.storage.scratch import temporary_folder
 from trailmart.storage.table import Table
 from trailmart.storage.versions import Versions
 
@@ -18,12 +18,12 @@ from trailmart.storage.versions import Versions
 class Warehouse:
     """Raw tables, marts, stream state, models and exports under ``root``.
 
-    Without a root, a new warehouse is started in the cluster's shared checkpoint folder.
+    Without a root, a new warehouse is started in the cluster's shared checkpoint folder, until the application ends.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
+        self.root = (root or temporary_folder(spark, "warehouse")).rstrip("/")
         self._tables: dict[tuple[TableSpec, str | None], Table] = {}
 
     @cached_property
