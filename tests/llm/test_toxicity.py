@@ -57,6 +57,17 @@ def test_scores_and_offsets_of_odd_rows(spark, model):
     assert [row.score for row in scored[1:4]] == [0] * 3 and scored[4].score < 0.05
 
 
+def test_a_common_word_that_is_a_little_commoner_in_toxic_texts_is_not_blamed(spark):
+    def text(seed, is_toxic, has_common_word):
+        words = prose(seed, 40).split() + ["grubnik"] * is_toxic + ["this"] * 4 * has_common_word
+        return " ".join(random.Random(seed).sample(words, len(words)))
+
+    rows = [(key, text(key, key % 2, key < (300 if key % 2 else 180))) for key in range(400)]
+    learned = fit_from_labels(texts(spark, rows), frame(spark, [(key, key % 2) for key in range(400)], LABELS))
+    scored = score_toxicity(texts(spark, [(1, "this and this and this"), (2, "a grubnik")]), learned).collect()
+    assert [row.score >= 0.5 for row in scored] == [False, True]
+
+
 def test_annotated_spans_teach_that_a_word_is_toxic_only_in_company(spark):
     rows = []
     for seed in range(60):

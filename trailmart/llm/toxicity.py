@@ -8,7 +8,6 @@ training sample is bounded, and every word of every document is tagged.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import median_high
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +24,17 @@ MAX_TRAINING_CHARS = 6_000_000
 
 _PREFIX_LENGTHS = (4, 5, 6)
 _SUFFIX_LENGTH = 6
+_HASH_BITS = 31
 _PENALTY = 0.1
 _STEPS = 20
 
 # A long clean text has very many tokens of tiny probability. Those below this must not add up to a verdict.
-_LEAST_EVIDENCE = 0.05
+_LEAST_EVIDENCE = 0.2
 _BORDERLINES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0)
 
-# When blame is assigned, every feature counts as seen in so many clean documents, and a real one weighs so much.
-_ASSUMED_CLEAN = 1.5
+# A feature is doubted as if it were in as many clean texts as it could be in toxic ones by this much luck, and
+# each clean text that it really is in weighs so much.
+_LUCK = 0.05
 _CLEAN_WEIGHT = 3
 _BLAME_STEPS = 100
 
@@ -62,6 +63,23 @@ class _Tokens(NamedTuple):
     def opens(self) -> np.ndarray:
         return np.diff(self.text, prepend=-1) != 0
 
+    @property
+    def slots(self) -> np.ndarray:
+        """Where the features' weights lie. Sharing one of five does a word no harm, but sharing its blame would."""
+        return self.features >> (_HASH_BITS - FEATURE_BITS)
+
+
+class _Usage(NamedTuple):
+    """In how many texts features occur, and beside how many different words on their less varied side."""
+
+    texts: np.ndarray
+    contexts: np.ndarray
+
+    @property
+    def sightings(self) -> np.ndarray:
+        """Any word may recur within a few texts, so further contexts count only once it is in more than a few."""
+        return np.minimum(self.contexts, np.maximum(self.texts, 3 * (self.texts - _FEW_TEXTS)))
+
 
 def fit_from_spans(
     annotated: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_chars: int = MAX_TRAINING_CHARS
@@ -77,7 +95,7 @@ def fit_from_spans(
     for own, spans in zip(map(slice, bounds, bounds[1:]), sample["spans"].to_pylist()):
         for span in filter(None, spans):
             tags[own] |= (tokens.start[own] < (span["stop"] or 0)) & (tokens.stop[own] > (span["start"] or 0))
-    return ToxicityModel(fit_chain(tokens.features, tokens.opens, tags, _PENALTY, _STEPS))
+    return ToxicityModel(fit_chain(tokens.slots, tokens.opens, tags, _PENALTY, _STEPS))
 
 
 def fit_from_labels(
@@ -124,16 +142,17 @@ def _fit_weakly(tokens: _Tokens, is_toxic: np.ndarray) -> ToxicityModel:
     # A toxic text in which no token is blamed would only teach that its toxic words are clean.
     explained = (np.bincount(tokens.text[tags], minlength=len(is_toxic)) > 0) | ~is_toxic
     used = explained[tokens.text]
-    chain = fit_chain(tokens.features[:, used], tokens.opens[used], tags[used], _PENALTY, _STEPS)
+    chain = fit_chain(tokens.slots[:, used], tokens.opens[used], tags[used], _PENALTY, _STEPS)
+    if not tags.any():
+        return ToxicityModel(chain, np.inf)
     _, expected = _tag(chain, tokens, len(is_toxic))
-    errors = {borderline: np.sum((expected >= borderline) != is_toxic) for borderline in _BORDERLINES}
-    return ToxicityModel(chain, median_high(each for each in errors if errors[each] == min(errors.values())))
+    return ToxicityModel(chain, min(_BORDERLINES, key=lambda borderline: np.sum((expected >= borderline) != is_toxic)))
 
 
 def _tag(chain: ChainModel, tokens: _Tokens, text_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's marginal, and each text's expected number of toxic tokens."""
     opens = tokens.opens
-    inside, _ = marginals(chain, tokens.features, opens)
+    inside, _ = marginals(chain, tokens.slots, opens)
     telling, likeliest = inside >= _LEAST_EVIDENCE, np.zeros(text_count)
     likeliest[tokens.text[opens]] = np.maximum.reduceat(inside, np.flatnonzero(opens))
     return inside, np.maximum(np.bincount(tokens.text[telling], inside[telling], text_count), likeliest)
@@ -168,7 +187,7 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     ]
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, text_starts), append=len(start)))
     origin = text_starts[text]
-    return _Tokens(text, start - origin, stop - origin, (np.stack(features) >> (64 - FEATURE_BITS)).astype(np.int32))
+    return _Tokens(text, start - origin, stop - origin, (np.stack(features) >> (64 - _HASH_BITS)).astype(np.int32))
 
 
 def _sample(rows: DataFrame, max_documents: int, max_chars: int) -> pa.Table:
@@ -201,36 +220,45 @@ def _blame(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """
     in_toxic_text = is_toxic[tokens.text]
     text, feature = _distinct_pairs(tokens.text[in_toxic_text], tokens.features[:, in_toxic_text])
-    suspects, number, toxic_texts = np.unique(feature, return_inverse=True, return_counts=True)
-
-    def count_distinct(owners: np.ndarray, among: np.ndarray) -> np.ndarray:
-        _, features = _distinct_pairs(owners[among], tokens.features[:, among])
-        return np.bincount(features, minlength=1 << FEATURE_BITS)[suspects]
-
-    words = tokens.features[0].astype(np.int64)
-    contexts = np.minimum(*(count_distinct(np.roll(words, side), in_toxic_text) for side in (1, -1)))
-    # Any word may recur within a few texts, so further contexts count only once it is in more than a few.
-    sightings = np.minimum(contexts, np.maximum(toxic_texts, 3 * (toxic_texts - _FEW_TEXTS)))
-    clean_texts = count_distinct(tokens.text, ~in_toxic_text)
+    suspects = np.unique(feature)
+    toxic, clean = (_usage(tokens, among, suspects) for among in (in_toxic_text, ~in_toxic_text))
     share = (in_toxic_text.sum() + 1) / (len(in_toxic_text) + 2)
-    evidence = sightings * np.log(_PRECISION / share) + clean_texts * np.log((1 - _PRECISION) / (1 - share))
+    against = np.maximum(clean.sightings, clean.texts)
+    evidence = toxic.sightings * np.log(_PRECISION / share) + against * np.log((1 - _PRECISION) / (1 - share))
 
-    plausible = (toxic_texts > _CLEAN_WEIGHT * clean_texts + 1)[number]
-    text, number = text[plausible], number[plausible]
+    plausible = np.isin(feature, suspects[toxic.texts > _CLEAN_WEIGHT * clean.texts + 1])
+    text, number = text[plausible], np.searchsorted(suspects, feature[plausible])
     # Texts that repeat one context are no further evidence, so the clean ones are weighted up to match.
-    trials = toxic_texts * (1 + (_CLEAN_WEIGHT * clean_texts + _ASSUMED_CLEAN) / np.minimum(contexts, toxic_texts))
+    doubts = _CLEAN_WEIGHT * clean.texts + np.log(_LUCK) / np.log(share)
+    trials = toxic.texts * (1 + doubts / np.minimum(toxic.contexts, toxic.texts))
     chance = np.full(len(suspects), 0.01)
     for _ in range(_BLAME_STEPS):
         explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chance[number])))
         chance *= np.bincount(number, 1 / explained[text], len(suspects)) / trials
         chance[evidence >= _CONCLUSIVE_EVIDENCE] = _PRECISION
 
-    harmless = np.ones(1 << FEATURE_BITS, np.float32)
-    harmless[suspects] = 1 - chance
-    return in_toxic_text & (harmless.take(tokens.features).prod(axis=0) < 0.5)
+    harmless = np.ones(len(in_toxic_text))
+    for features in tokens.features:
+        blamed = np.isin(features, suspects[chance > 0.01], kind="sort")
+        harmless[blamed] *= 1 - chance[np.searchsorted(suspects, features[blamed])]
+    return in_toxic_text & (harmless < 0.5)
+
+
+def _usage(tokens: _Tokens, among: np.ndarray, suspects: np.ndarray) -> _Usage:
+    def count_distinct(owners: np.ndarray) -> np.ndarray:
+        _, features = _distinct_pairs(owners[among], tokens.features[:, among])
+        return np.searchsorted(features, suspects, "right") - np.searchsorted(features, suspects)
+
+    neighbours = (count_distinct(np.roll(tokens.features[0], side)) for side in (1, -1))
+    return _Usage(count_distinct(tokens.text), np.minimum(*neighbours))
 
 
 def _distinct_pairs(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = (owners << FEATURE_BITS | features).ravel()
+    """The distinct pairs of a token's owner and one of its features, in the order of the features."""
+    pairs = features.astype(np.int64, order="C")
+    pairs <<= 32
+    pairs |= owners
+    pairs = pairs.ravel()
     pairs.sort()
-    return np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << FEATURE_BITS)
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return pairs.astype(np.int32), (pairs >> 32).astype(np.int32)
