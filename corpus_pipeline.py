@@ -32,9 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more rows share, and count ``n_chars`` anew where a text changed.
 
-    Every row stays, even if its text becomes empty. Null texts stay null, and repeated rows count again.
+    A document of nothing but such lines goes. Null and empty texts stay as they are, and repeated rows count again.
     """
     cleaned = line_dedup.drop_repeated_lines(docs, BOILERPLATE_DOCUMENTS, COLUMNS)
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.expr("if(n_dropped > 0, length(text), n_chars)")).select(*COLUMNS)
 
 
