@@ -1,6 +1,7 @@
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose, with_clashes
-from trailmart.llm.tables import DOCUMENTS
+from trailmart.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from trailmart.sources.tables import read_table
 from trailmart.storage.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def stage_by_stage(spark, docs, data_dir):
 
 
 def test_each_stage_removes_its_cases_and_keeps_odd_rows(spark, large_dir):
-    labels, corpus, items = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("labels", "documents", "benchmark"))
+    labels, corpus, items = (read_table(spark, large_dir, table) for table in (LABELS, DOCUMENTS, BENCHMARK))
     toxic = corpus.join(labels, "doc_id").where("toxic = 1").orderBy("n_chars", ascending=False).first().text
     rows = [
         (1, toxic, "a"),
@@ -26,14 +27,15 @@ def test_each_stage_removes_its_cases_and_keeps_odd_rows(spark, large_dir):
         (None, "no id", "a"),
         *[(7, "repeated row", "b")] * 2,
         (8, prose("long", 100_000), "b"),
+        (9, "subscribe NOW\n \n", "c"),
         *((key, f"Subscribe now\n{prose(key, 30)}", "c") for key in range(10, 20)),
     ]
     results = stage_by_stage(spark, documents(spark, rows), large_dir)
 
     everyone = {row[0] for row in rows}
     gone = {name: everyone - {row.doc_id for row in kept} for name, kept in results.items()}
-    assert list(gone.values()) == [{1}, {1}, {1, 3}, {1, 3, 4}, {1, 3, 4}]
-    assert [len(kept) for kept in results.values()][:4] == [19, 19, 17, 16]
+    assert list(gone.values()) == [{1}, {1, 9}, {1, 9, 3}, {1, 9, 3, 4}, {1, 9, 3, 4}]
+    assert [len(kept) for kept in results.values()][:4] == [20, 19, 17, 16]
     cleaned = {row.doc_id: (row.text, row.n_chars) for row in results["line_dedup"]}
     assert cleaned[10] == (prose(10, 30), len(prose(10, 30))) and cleaned[5][0] is None
 
@@ -45,5 +47,5 @@ def test_no_documents(spark, sample_dir):
 def test_a_run_stores_every_stage_and_packs_what_is_left(spark, sample_dir, tmp_path):
     packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert 1000 > counts[0] == counts[1] > counts[2] > counts[3] > 650
+    assert 1000 > counts[0] >= counts[1] > counts[2] > counts[3] > 650
     assert packed.select("doc_id").distinct().count() == counts[3]
