@@ -58,11 +58,13 @@ def folded_code_points(texts: pa.Array, keep: Callable[[str], bool], gap: int =
     return folded.take(codes), np.cumsum([gap, *(len(text) + gap for text in decoded)])[:-1]
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of the batches, none empty, that hold about ``CHUNK_BYTES`` of ``column`` or else one long value."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, none empty, that hold about ``chunk_bytes`` of ``column`` or else one long value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-        for start, stop in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES).tolist()):
+        for start, stop in pairwise(run_bounds(np.cumsum(sizes) // chunk_bytes).tolist()):
             yield batch.slice(start, stop - start)
 
 
@@ -77,7 +79,11 @@ def map_batches(rows: DataFrame, run: Callable[..., Iterator[pa.RecordBatch]], s
 
 
 def map_texts(
-    documents: DataFrame, keep: Sequence[str], columns: str, compute: Callable[[pa.Array], Sequence]
+    documents: DataFrame,
+    keep: Sequence[str],
+    columns: str,
+    compute: Callable[[pa.Array], Sequence],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """One row per row: the columns ``keep``, then the ``columns`` (DDL) that ``compute`` makes from ``text``.
 
@@ -89,7 +95,7 @@ def map_texts(
     names, types = [*kept, *added.names], to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes=chunk_bytes):
             values = [pa.array(value, kind) for value, kind in zip(compute(chunk["text"]), types, strict=True)]
             yield pa.record_batch([*chunk.select(kept).columns, *values], names)
 

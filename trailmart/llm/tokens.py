@@ -6,6 +6,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,16 @@ from trailmart.llm.batches import as_bytes, map_texts
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_BEYOND_LATIN = re.compile("[^\x00-ȟ]+")
+# A space before a character that is surely no white space. That split always starts a new token there.
+_WORD_START = re.compile(rb" [^\x00-\x20\xC2\xE1-\xE3]|\Z")
+_STARTS_WORD = np.array([bool(_WORD_START.match(bytes([0x20, byte]))) for byte in range(256)])
+
+_BEYOND_LATIN = re.compile(r"[^\x00-\xFF]+")
 _LONG_RUN = 2000
 
+# The more text is encoded at once, the more of its words repeat.
+_CHUNK_BYTES = 8 << 20
+
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, keep: Sequence[str]) -> tuple[DataFrame, np.dtype]:
     """The columns ``keep`` with ``ids`` (a text's ids, then ``end_id``) and their number ``doc_tokens``.
@@ -32,47 +40,87 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, keep: Seque
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_type = np.dtype("<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4")
-    shipped = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+    shipped = documents.sparkSession.sparkContext.broadcast({"definition": definition, "ranks": as_ranks(definition)})
 
     def encode(texts: pa.Array) -> list:
         # A Python worker keeps its copy of a broadcast from task to task, so it builds the encoder only once.
         if "encoder" not in shipped.value:
-            shipped.value["encoder"] = Encoder(shipped.value["definition"])
-        encoded = (shipped.value["encoder"].encode(text.decode(errors="replace")) for text in as_bytes(texts))
+            shipped.value["encoder"] = Encoder(**shipped.value)
+        encoded = shipped.value["encoder"].encode([text.decode(errors="replace") for text in as_bytes(texts)])
         ids = [np.append(each, end_id).astype(id_type) for each in encoded]
         return [[each.tobytes() for each in ids], list(map(len, ids))]
 
-    return map_texts(documents, keep, "ids binary, doc_tokens bigint", encode), id_type
+    return map_texts(documents, keep, "ids binary, doc_tokens bigint", encode, _CHUNK_BYTES), id_type
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens added.
 
-    If the file is a plain byte-level BPE, ``tiktoken`` makes the same merges several times faster. Texts on which
-    the two libraries could split differently, and all other kinds of tokenizer, are left to ``tokenizers``.
+    Given the ``ranks`` of a byte-level BPE, each distinct word of a batch is encoded once, by ``tiktoken``, which
+    makes the same merges several times faster. Texts on which the two libraries could split differently, and all
+    other kinds of tokenizer, are left to ``tokenizers``.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.by_rank = _as_ranks(json.loads(definition), self._tokenizer)
-
-    def encode(self, text: str) -> np.ndarray:
-        if self.by_rank and text and _splits_alike(text):
-            return self.by_rank.encode_to_numpy(text, allowed_special="all")
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-def _as_ranks(definition: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | None:
-    """Merging by token id equals merging by the list if ids rise along it and every token merges into itself."""
-    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    def __init__(self, definition: str, ranks: dict | None):
+        self._definition = definition
+        self._by_rank = ranks and tiktoken.Encoding("converted", pat_str=_BYTE_LEVEL_SPLIT, **ranks)
+        if ranks:
+            vocabulary = ranks["mergeable_ranks"] | ranks["special_tokens"]
+            self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        fast = {at: text.encode() for at, text in enumerate(texts) if self._by_rank and _splits_alike(text)}
+        cuts = {at: _WORD_START.search(text).start() for at, text in fast.items()}
+        tails = dict(zip(fast, self._encode_words([text[cuts[at] :] for at, text in fast.items()])))
+
+        def ids(at: int) -> np.ndarray:
+            if at not in fast:
+                return np.array(self._tokenizer.encode(texts[at], add_special_tokens=False).ids, np.uint32)
+            head = self._by_rank.encode(fast[at][: cuts[at]].decode(), allowed_special="all")
+            return np.concatenate([np.array(head, np.uint32), tails[at]])
+
+        return list(map(ids, range(len(texts))))
+
+    def _encode_words(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Encode texts that begin at the start of a word. Such words can be encoded in any order, end to end."""
+        content = np.frombuffer(b"".join(texts), np.uint8)
+        if not len(content):
+            return [np.empty(0, np.uint32)] * len(texts)
+        spaces = np.flatnonzero(content[:-1] == 0x20)
+        bounds = np.append(spaces[_STARTS_WORD[content[spaces + 1]]], len(content))
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content))
+        words = words.dictionary_encode()
+
+        _, offsets, distinct = words.dictionary.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1)
+        ids = self._by_rank.encode_to_numpy(distinct[: offsets[-1]].to_pybytes().decode(), allowed_special="all")
+        by_word = pa.LargeListArray.from_arrays(np.cumsum(self._token_bytes[ids]).searchsorted(offsets, "right"), ids)
+        spelled = by_word.take(words.indices)
+        text_ends = spelled.offsets.to_numpy()[bounds.searchsorted(np.cumsum(list(map(len, texts))))]
+        return np.split(spelled.values.to_numpy(), text_ends[:-1])
+
+
+def as_ranks(definition: str) -> dict | None:
+    """The vocabulary as ``tiktoken`` takes it, if the tokenizer is a plain byte-level BPE.
+
+    Merging by token id equals merging by the list if ids rise along it and every token merges into itself.
+    """
+    parts, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
     if (
-        definition["normalizer"]
+        parts["normalizer"]
         or not splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         or "merges" not in model
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] or not token["special"] for token in added)
+        or any(" " in token["content"] or not token["content"].isascii() for token in added)
     ):
         return None
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
@@ -81,12 +129,10 @@ def _as_ranks(definition: dict, tokenizer: Tokenizer) -> tiktoken.Encoding | Non
     ids = [model["vocab"][token] for token in merged]
     if ids != sorted(set(ids)) or any(len(tokenizer.model.tokenize(token)) != 1 for token in [*byte_of, *merged]):
         return None
-    return tiktoken.Encoding(
-        "converted",
-        pat_str=_BYTE_LEVEL_SPLIT,
-        mergeable_ranks={bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]},
-        special_tokens={token["content"]: token["id"] for token in added},
-    )
+    return {
+        "mergeable_ranks": {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]},
+        "special_tokens": {token["content"]: token["id"] for token in added},
+    }
 
 
 def _splits_alike(text: str) -> bool:
@@ -95,7 +141,8 @@ def _splits_alike(text: str) -> bool:
     def kind(category: str) -> str:
         return category[0] if category[0] in "LNZ" else ""
 
-    for char in set("".join(_BEYOND_LATIN.findall(text))):
+    is_latin = len(text.encode("latin-1", "ignore")) == len(text)
+    for char in () if is_latin else set("".join(_BEYOND_LATIN.findall(text))):
         category = unicodedata.category(char)
         if category == "Cn" or kind(category) != kind(unicodedata.ucd_3_2_0.category(char)):
             return False
