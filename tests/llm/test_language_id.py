@@ -8,7 +8,7 @@ from trailmart.llm import queries
 from trailmart.llm.language_id import fit_language_model, identify_languages
 
 LABELLED = "text string, lang string"
-EXAMPLES = [("the cat and dog", "en"), ("with the other", "en"), ("der hund und die tür", "de"), ("кот и пёс", "ru")]
+EXAMPLES = [("the cat and dog", "en"), ("with other", "en"), ("der hund und die tür", "de"), ("кот и пёс", "ru")]
 
 
 def test_posteriors_equal_plain_naive_bayes(spark):

@@ -49,3 +49,10 @@ def test_a_run_stores_every_stage_and_packs_what_is_left(spark, sample_dir, tmp_
     counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert 1000 > counts[0] >= counts[1] > counts[2] > counts[3] > 650
     assert packed.select("doc_id").distinct().count() == counts[3]
+
+
+def test_the_toxicity_stage_keeps_clean_documents(spark, large_dir):
+    kept = corpus_pipeline.drop_toxic(spark, read_table(spark, large_dir, DOCUMENTS), large_dir)
+    labels = read_table(spark, large_dir, LABELS)
+    toxic_share = labels.selectExpr("avg(toxic)").first()[0]
+    assert abs(kept.count() / read_table(spark, large_dir, DOCUMENTS).count() - (1 - toxic_share)) < 0.02

@@ -15,16 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmart.llm.batches import GOLDEN, chunks, folded_code_points, map_texts, mix, run_bounds
-from trailmart.llm.crf import FEATURE_BITS, ChainModel, fit_chain, marginals
+from trailmart.llm.batches import chunks, map_texts, run_bounds
+from trailmart.llm.crf import ChainModel, fit_chain, marginals
+from trailmart.llm.weak_labels import blame_words
+from trailmart.llm.word_features import Words, split_words
 from trailmart.storage.scratch import materialize
 
 MAX_TRAINING_DOCUMENTS = 8_000
 MAX_TRAINING_CHARS = 6_000_000
 
-_PREFIX_LENGTHS = (4, 5, 6)
-_SUFFIX_LENGTH = 6
-_HASH_BITS = 31
 _PENALTY = 0.1
 _STEPS = 20
 
@@ -32,17 +31,6 @@ _STEPS = 20
 _LEAST_EVIDENCE = 0.2
 _BORDERLINES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0)
 
-# A feature is doubted as if it were in as many clean texts as it could be in toxic ones by this much luck, and
-# each clean text that it really is in weighs so much.
-_LUCK = 0.05
-_CLEAN_WEIGHT = 3
-_BLAME_STEPS = 100
-
-# A feature is blamed in any case if its texts are e^14 times likelier at this precision than by chance.
-_PRECISION = 0.95
-_CONCLUSIVE_EVIDENCE = 14
-_FEW_TEXTS = 2
-
 
 class ToxicityModel(NamedTuple):
     """The tagger, and the expected number of toxic tokens at which a document scores 0.5."""
@@ -51,36 +39,6 @@ class ToxicityModel(NamedTuple):
     borderline: float = 0.5
 
 
-class _Tokens(NamedTuple):
-    """Runs of letters and digits: the number of each one's text, its code point offsets there, and its features."""
-
-    text: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-    features: np.ndarray
-
-    @property
-    def opens(self) -> np.ndarray:
-        return np.diff(self.text, prepend=-1) != 0
-
-    @property
-    def slots(self) -> np.ndarray:
-        """Where the features' weights lie. Sharing one of five does a word no harm, but sharing its blame would."""
-        return self.features >> (_HASH_BITS - FEATURE_BITS)
-
-
-class _Usage(NamedTuple):
-    """In how many texts features occur, and beside how many different words on their less varied side."""
-
-    texts: np.ndarray
-    contexts: np.ndarray
-
-    @property
-    def sightings(self) -> np.ndarray:
-        """Any word may recur within a few texts, so further contexts count only once it is in more than a few."""
-        return np.minimum(self.contexts, np.maximum(self.texts, 3 * (self.texts - _FEW_TEXTS)))
-
-
 def fit_from_spans(
     annotated: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_chars: int = MAX_TRAINING_CHARS
 ) -> ToxicityModel:
@@ -90,7 +48,7 @@ def fit_from_spans(
     span is clean, and rows with a null text or null spans are left out.
     """
     sample = _sample(annotated.select("text", "spans").dropna(), max_documents, max_chars)
-    tokens = _tokenize_sample(sample)
+    tokens = _words_of_sample(sample)
     tags, bounds = np.zeros(len(tokens.text), bool), np.searchsorted(tokens.text, np.arange(len(sample) + 1))
     for own, spans in zip(map(slice, bounds, bounds[1:]), sample["spans"].to_pylist()):
         for span in filter(None, spans):
@@ -118,7 +76,7 @@ def fit_from_labels(
     labelled = materialize(documents.select("doc_id", "text").join(F.broadcast(clean_ids.union(toxic_ids)), "doc_id"))
     classes = (labelled.where(f"toxic = {verdict} AND text IS NOT NULL") for verdict in (0, 1))
     sample = pa.concat_tables(_sample(rows, max_documents // 2, max_chars // 2) for rows in classes)
-    return _fit_weakly(_tokenize_sample(sample), sample["toxic"].to_numpy() == 1)
+    return _fit_weakly(_words_of_sample(sample), sample["toxic"].to_numpy() == 1)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -137,8 +95,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
     return map_texts(documents, keep, columns, lambda texts: _score(ChainModel(*shipped.value), borderline, texts))
 
 
-def _fit_weakly(tokens: _Tokens, is_toxic: np.ndarray) -> ToxicityModel:
-    tags = _blame(tokens, is_toxic)
+def _fit_weakly(tokens: Words, is_toxic: np.ndarray) -> ToxicityModel:
+    tags = blame_words(tokens, is_toxic)
     # A toxic text in which no token is blamed would only teach that its toxic words are clean.
     explained = (np.bincount(tokens.text[tags], minlength=len(is_toxic)) > 0) | ~is_toxic
     used = explained[tokens.text]
@@ -149,7 +107,7 @@ def _fit_weakly(tokens: _Tokens, is_toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(chain, min(_BORDERLINES, key=lambda borderline: np.sum((expected >= borderline) != is_toxic)))
 
 
-def _tag(chain: ChainModel, tokens: _Tokens, text_count: int) -> tuple[np.ndarray, np.ndarray]:
+def _tag(chain: ChainModel, tokens: Words, text_count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each token's marginal, and each text's expected number of toxic tokens."""
     opens = tokens.opens
     inside, _ = marginals(chain, tokens.slots, opens)
@@ -159,7 +117,7 @@ def _tag(chain: ChainModel, tokens: _Tokens, text_count: int) -> tuple[np.ndarra
 
 
 def _score(chain: ChainModel, borderline: float, texts: pa.Array) -> list:
-    tokens = _tokenize(texts)
+    tokens = split_words(texts)
     inside, expected = _tag(chain, tokens, len(texts))
     toxic = np.flatnonzero(inside >= 0.5)
     bounds = run_bounds(toxic - np.arange(len(toxic)) + tokens.text[toxic])
@@ -170,26 +128,6 @@ def _score(chain: ChainModel, borderline: float, texts: pa.Array) -> list:
     return [1 - 0.5 ** (expected / borderline), pa.ListArray.from_arrays(by_text, spans)]
 
 
-def _tokenize(texts: pa.Array) -> _Tokens:
-    """A token's features are hashes of the lower-cased word, of its beginnings and of its end."""
-    codes, text_starts = folded_code_points(texts, str.isalnum)
-    edges = run_bounds(codes != 0)[1:-1]
-    start, stop = edges[::2].copy(), edges[1::2].copy()
-
-    # A polynomial hash of any stretch is the difference of two running sums, divided by the power it starts at.
-    sums = np.cumsum(codes * np.cumprod(np.broadcast_to(GOLDEN, len(codes))))
-    inverses = np.cumprod(np.broadcast_to(np.uint64(pow(int(GOLDEN), -1, 1 << 64)), len(codes)))
-    beginnings = [(start, np.minimum(start + length, stop)) for length in _PREFIX_LENGTHS]
-    stretches = [(start, stop), *beginnings, (np.maximum(stop - _SUFFIX_LENGTH, start), stop)]
-    features = [
-        mix((sums.take(end - 1) - sums.take(begin - 1)) * inverses.take(begin) + number)
-        for number, (begin, end) in enumerate(stretches)
-    ]
-    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, text_starts), append=len(start)))
-    origin = text_starts[text]
-    return _Tokens(text, start - origin, stop - origin, (np.stack(features) >> (64 - _HASH_BITS)).astype(np.int32))
-
-
 def _sample(rows: DataFrame, max_documents: int, max_chars: int) -> pa.Table:
     """Distinct texts in the order of their hashes, as many as fit both bounds."""
     rows = rows.withColumn("draw", F.xxhash64("text"))
@@ -202,63 +140,10 @@ def _sample(rows: DataFrame, max_documents: int, max_chars: int) -> pa.Table:
     return drawn.dropDuplicates(["draw"]).toArrow().sort_by("draw")
 
 
-def _tokenize_sample(sample: pa.Table) -> _Tokens:
-    parts, texts_before = [_tokenize(pa.array([], pa.string()))], 0
+def _words_of_sample(sample: pa.Table) -> Words:
+    parts, texts_before = [split_words(pa.array([], pa.string()))], 0
     for chunk in chunks(sample.to_batches()):
-        tokens = _tokenize(chunk["text"])
+        tokens = split_words(chunk["text"])
         parts.append(tokens._replace(text=tokens.text + texts_before))
         texts_before += len(chunk)
-    return _Tokens(*(np.concatenate(values, axis=-1) for values in zip(*parts)))
-
-
-def _blame(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
-    """Label the tokens that make their texts toxic.
-
-    Each feature has a chance of making a text toxic on its own, which expectation-maximisation estimates.
-    Features compete to explain a text, so words that merely keep bad company, as in copies, lose out. So would
-    an insult that never comes alone; but it is used in many different contexts, nearly all of them toxic.
-    """
-    in_toxic_text = is_toxic[tokens.text]
-    text, feature = _distinct_pairs(tokens.text[in_toxic_text], tokens.features[:, in_toxic_text])
-    suspects = np.unique(feature)
-    toxic, clean = (_usage(tokens, among, suspects) for among in (in_toxic_text, ~in_toxic_text))
-    share = (in_toxic_text.sum() + 1) / (len(in_toxic_text) + 2)
-    against = np.maximum(clean.sightings, clean.texts)
-    evidence = toxic.sightings * np.log(_PRECISION / share) + against * np.log((1 - _PRECISION) / (1 - share))
-
-    plausible = np.isin(feature, suspects[toxic.texts > _CLEAN_WEIGHT * clean.texts + 1])
-    text, number = text[plausible], np.searchsorted(suspects, feature[plausible])
-    # Texts that repeat one context are no further evidence, so the clean ones are weighted up to match.
-    doubts = _CLEAN_WEIGHT * clean.texts + np.log(_LUCK) / np.log(share)
-    trials = toxic.texts * (1 + doubts / np.minimum(toxic.contexts, toxic.texts))
-    chance = np.full(len(suspects), 0.01)
-    for _ in range(_BLAME_STEPS):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chance[number])))
-        chance *= np.bincount(number, 1 / explained[text], len(suspects)) / trials
-        chance[evidence >= _CONCLUSIVE_EVIDENCE] = _PRECISION
-
-    harmless = np.ones(len(in_toxic_text))
-    for features in tokens.features:
-        blamed = np.isin(features, suspects[chance > 0.01], kind="sort")
-        harmless[blamed] *= 1 - chance[np.searchsorted(suspects, features[blamed])]
-    return in_toxic_text & (harmless < 0.5)
-
-
-def _usage(tokens: _Tokens, among: np.ndarray, suspects: np.ndarray) -> _Usage:
-    def count_distinct(owners: np.ndarray) -> np.ndarray:
-        _, features = _distinct_pairs(owners[among], tokens.features[:, among])
-        return np.searchsorted(features, suspects, "right") - np.searchsorted(features, suspects)
-
-    neighbours = (count_distinct(np.roll(tokens.features[0], side)) for side in (1, -1))
-    return _Usage(count_distinct(tokens.text), np.minimum(*neighbours))
-
-
-def _distinct_pairs(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a token's owner and one of its features, in the order of the features."""
-    pairs = features.astype(np.int64, order="C")
-    pairs <<= 32
-    pairs |= owners
-    pairs = pairs.ravel()
-    pairs.sort()
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs.astype(np.int32), (pairs >> 32).astype(np.int32)
+    return Words(*(np.concatenate(values, axis=-1) for values in zip(*parts)))
