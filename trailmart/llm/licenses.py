@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,14 @@ class Banding:
         """
         run = min(template_shingles, self.window - self.stride + 1)
         similarity = run / (self.window + min(template_shingles, self.window) - run)
-        band_misses = max(1 - similarity**self.rows, 1e-9)
+        usable = 1 - run ** (1 - self.rows) if self.needs_two_shingles(template_shingles) else 1
+        band_misses = max(1 - usable * similarity**self.rows, 1e-9)
         return math.ceil(math.log(1 - self.collision_probability, band_misses))
 
+    def needs_two_shingles(self, template_shingles: int) -> bool:
+        """Whether a template does without the bands that one shingle fills, by which "of the" would retrieve it."""
+        return self.rows > 1 and min(template_shingles, self.window - self.stride + 1) > 2
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -77,7 +82,7 @@ def scan_licenses(
         raise ValueError("too much template text for one scan; scan for a part of the templates at a time")
 
     texts = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-    candidates = materialize(_retrieve(texts, known, banding, bands))
+    candidates = materialize(_retrieve(texts, _template_bands(known, lengths, banding, bands), banding, bands))
     suspects = _with_words(join_null_safe(texts, broadcast_if_small(candidates), _ROW))
     return _best_notices(_verify(suspects, known, banding.window, min_containment))
 
@@ -96,7 +101,8 @@ def _band_keys(rows: DataFrame, keep: Sequence[str], banding: Banding, stride: i
     shingles = {f"shingle_{n}": f"hash(get(words, {at}), get(words, {at} + 1))" for n, at in enumerate(positions)}
     all_seeds = f"array({', '.join(f'hash({number})' for number in range(bands * banding.rows))})"
     seeds = {f"seed_{row}": f"get({all_seeds}, band + {bands * row})" for row in range(banding.rows)}
-    minima = [f"least({', '.join(f'hash({shingle} ^ {seed})' for shingle in shingles)})" for seed in seeds]
+    least = "least" if len(shingles) > 1 else ""
+    minima = [f"{least}({', '.join(f'hash({shingle} ^ {seed})' for shingle in shingles)})" for seed in seeds]
     return (
         rows.selectExpr("*", f"explode_outer({starts}) AS place")
         .selectExpr(*keep, "place", *(f"{value} AS {name}" for name, value in shingles.items()))
@@ -106,13 +112,20 @@ def _band_keys(rows: DataFrame, keep: Sequence[str], banding: Banding, stride: i
     )
 
 
-def _retrieve(texts: DataFrame, known: DataFrame, banding: Banding, bands: int) -> DataFrame:
-    """Per text that collides, its ``guesses``: a ``template`` and about where it would start, its ``origin``."""
-    index = materialize(
+def _template_bands(known: DataFrame, lengths: Sequence[int], banding: Banding, bands: int) -> DataFrame:
+    """The ``key`` of each band of each ``template``, and about how many shingles precede its window."""
+    choosy = known.where(F.col("length").isin(set(filter(banding.needs_two_shingles, lengths))))
+    of_one_shingle = _band_keys(choosy, ["template"], replace(banding, window=1), 1, bands)
+    return materialize(
         _band_keys(known, ["template"], banding, 1, bands)
+        .join(of_one_shingle, ["template", "key"], "left_anti")
         .selectExpr("key", "template", f"place - place % {banding.window} AS depth")
         .distinct()
     )
+
+
+def _retrieve(texts: DataFrame, index: DataFrame, banding: Banding, bands: int) -> DataFrame:
+    """Per text that collides, its ``guesses``: a ``template`` and about where it would start, its ``origin``."""
     windows = _band_keys(_with_words(texts), _ROW, banding, banding.stride, bands)
     guesses = F.expr("collect_set(struct(template, place - depth AS origin)) AS guesses")
     return windows.join(F.broadcast(index), "key").groupBy(*_ROW).agg(guesses)
