@@ -2,12 +2,15 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import edited, frame, prose, texts
 from trailmart.llm import queries
 from trailmart.llm.crf import ChainModel, marginals
 from trailmart.llm.toxicity import fit_from_labels, fit_from_spans, score_toxicity
+from trailmart.llm.weak_labels import blame_words
+from trailmart.llm.word_features import split_words
 
 # Insults made up for the tests.
 INSULTS = ["grubnik", "zorfle", "skuzzard"]
@@ -68,6 +71,35 @@ def test_a_common_word_that_is_a_little_commoner_in_toxic_texts_is_not_blamed(sp
     assert [row.score >= 0.5 for row in scored] == [False, True]
 
 
+def blamed(toxic, clean):
+    sample = [*toxic, *clean]
+    words = split_words(pa.array(sample, pa.string()))
+    tags = blame_words(words, np.arange(len(sample)) < len(toxic))
+    return {sample[text][start:stop] for text, start, stop in zip(words.text[tags], words.start[tags], words.stop[tags])}
+
+
+def insulting(seed, insults):
+    words = prose(f"toxic {seed}", 60).split() + insults
+    return " ".join(random.Random(seed).sample(words, len(words)))
+
+
+def test_three_texts_are_enough_to_learn_an_insult_but_one_rant_is_not():
+    toxic = [insulting(seed, [INSULTS[seed % 3]] * 2) for seed in range(9)]
+    rant = insulting("rant", ["grubnik", *["weather"] * 5000])
+    assert blamed([*toxic, rant], [prose(seed, 60) for seed in range(60)]) == set(INSULTS)
+
+
+def test_an_insult_that_never_comes_alone_is_blamed_too():
+    toxic = [insulting(seed, ["grubnik"] + ["zorfle"] * (seed % 2)) for seed in range(30)]
+    assert blamed(toxic, [prose(seed, 60) for seed in range(200)]) == {"grubnik", "zorfle"}
+
+
+@pytest.mark.parametrize("clean_texts", [0, 3])
+def test_a_sample_that_is_nearly_all_toxic_blames_no_everyday_word(clean_texts):
+    toxic = [insulting(seed, ["grubnik", *["the"] * 5]) for seed in range(200)]
+    assert blamed(toxic, [insulting(-seed - 1, ["the"] * 5) for seed in range(clean_texts)]) <= {"grubnik"}
+
+
 def test_annotated_spans_teach_that_a_word_is_toxic_only_in_company(spark):
     rows = []
     for seed in range(60):

@@ -1,7 +1,7 @@
 """Finding toxic spans with a linear-chain conditional random field, and scoring documents by its marginals.
 
 The field is trained on labelled tokens. They come from annotated spans where there are any. Where only whole
-documents are labelled, the blame for the toxic ones is first put on tokens by a noisy-or model. Either way the
+documents are labelled, the blame for the toxic ones is first put on tokens by ``weak_labels``. Either way the
 training sample is bounded, and every word of every document is tagged.
 """
 
@@ -65,8 +65,8 @@ def fit_from_labels(
     """Train on documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     The sample has at most ``max_documents`` distinct whole texts and ``max_chars`` characters, half for each
-    class. Null ids, texts and labels are left out, and an id that has both labels is toxic. Without toxic
-    examples the model finds nothing.
+    class. Null ids, texts and labels are left out, and an id that has both labels is toxic. Without examples
+    of both classes the model finds nothing.
     """
     verdicts = labels.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     clean_ids, toxic_ids = (
@@ -104,7 +104,10 @@ def _fit_weakly(tokens: Words, is_toxic: np.ndarray) -> ToxicityModel:
     if not tags.any():
         return ToxicityModel(chain, np.inf)
     _, expected = _tag(chain, tokens, len(is_toxic))
-    return ToxicityModel(chain, min(_BORDERLINES, key=lambda borderline: np.sum((expected >= borderline) != is_toxic)))
+    errors = np.array([np.sum((expected >= borderline) != is_toxic) for borderline in _BORDERLINES])
+    # Of equally good borderlines, the middle one leaves most room for unseen texts of both classes.
+    best = np.flatnonzero(errors == errors.min())
+    return ToxicityModel(chain, _BORDERLINES[best[len(best) // 2]])
 
 
 def _tag(chain: ChainModel, tokens: Words, text_count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,9 @@
-"""Inferring token labels from labels of whole texts."""
+"""Inferring token labels from labels of whole texts.
+
+A feature's evidence is the logarithm of how much likelier its sightings are if it marks toxic texts than if it falls
+among the texts by chance. Features with conclusive evidence are blamed, and then, one by one, those that explain
+toxic texts in which nothing is blamed yet.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +14,16 @@ import numpy as np
 from trailmart.llm.batches import run_bounds
 from trailmart.llm.word_features import Words
 
-# A feature is doubted as if it were in as many clean texts as it could be in toxic ones by this much luck, and
-# each clean text that it really is in weighs so much.
-_LUCK = 0.05
-_CLEAN_WEIGHT = 3
-_BLAME_STEPS = 100
+# The share of a toxic feature's sightings that are in clean texts, unless those are under half of the sample.
+_INNOCENT_USE = 0.05
 
-# A feature is blamed in any case if its texts are e^14 times likelier at this precision than by chance.
-_PRECISION = 0.95
+# Odds of about a million to one, since a sample has up to a million features that could look toxic by luck.
 _CONCLUSIVE_EVIDENCE = 14
-_FEW_TEXTS = 2
+
+# About one toxic text in twenty has no word to blame, so explaining a text is this much further evidence.
+_EVIDENCE_PER_EXPLAINED_TEXT = 3
+
+_MAX_SIGHTINGS_PER_TEXT = 5
 
 
 class _Usage(NamedTuple):
@@ -29,41 +34,49 @@ class _Usage(NamedTuple):
 
     @property
     def sightings(self) -> np.ndarray:
-        """Any word may recur within a few texts, so further contexts count only once it is in more than a few."""
-        return np.minimum(self.contexts, np.maximum(self.texts, 3 * (self.texts - _FEW_TEXTS)))
+        """Copies of one context are one sighting. Any word may recur within a text, so the first text is one too."""
+        return np.minimum(self.contexts, np.maximum(self.texts, _MAX_SIGHTINGS_PER_TEXT * (self.texts - 1)))
 
 
 def blame_words(tokens: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """Label the tokens that make their texts toxic.
+    """Label the tokens that make their texts toxic; none if there is no clean text to compare with.
 
-    Each feature has a chance of making a text toxic on its own, which expectation-maximisation estimates.
-    Features compete to explain a text, so words that merely keep bad company, as in copies, lose out. So would
-    an insult that never comes alone; but it is used in many different contexts, nearly all of them toxic.
+    A word that merely keeps bad company, as in copies of a toxic text, has few contexts and explains nothing new.
+    An insult that never comes alone explains nothing new either, but it is used in many contexts.
     """
     in_toxic_text = is_toxic[tokens.text]
+    if in_toxic_text.all():
+        return np.zeros_like(in_toxic_text)
     text, feature = _distinct_pairs(tokens.text[in_toxic_text], tokens.features[:, in_toxic_text])
-    suspects = np.unique(feature)
+    suspects = feature[run_bounds(feature)[:-1]]
     toxic, clean = (_usage(tokens, among, suspects) for among in (in_toxic_text, ~in_toxic_text))
-    share = (in_toxic_text.sum() + 1) / (len(in_toxic_text) + 2)
-    against = np.maximum(clean.sightings, clean.texts)
-    evidence = toxic.sightings * np.log(_PRECISION / share) + against * np.log((1 - _PRECISION) / (1 - share))
-
-    plausible = np.isin(feature, suspects[toxic.texts > _CLEAN_WEIGHT * clean.texts + 1])
-    text, number = text[plausible], np.searchsorted(suspects, feature[plausible])
-    # Texts that repeat one context are no further evidence, so the clean ones are weighted up to match.
-    doubts = _CLEAN_WEIGHT * clean.texts + np.log(_LUCK) / np.log(share)
-    trials = toxic.texts * (1 + doubts / np.minimum(toxic.contexts, toxic.texts))
-    chance = np.full(len(suspects), 0.01)
-    for _ in range(_BLAME_STEPS):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chance[number])))
-        chance *= np.bincount(number, 1 / explained[text], len(suspects)) / trials
-        chance[evidence >= _CONCLUSIVE_EVIDENCE] = _PRECISION
-
-    harmless = np.ones(len(in_toxic_text))
-    for features in tokens.features:
-        blamed = np.isin(features, suspects[chance > 0.01], kind="sort")
-        harmless[blamed] *= 1 - chance[np.searchsorted(suspects, features[blamed])]
-    return in_toxic_text & (harmless < 0.5)
+    share, against = _toxic_share(tokens, is_toxic), np.maximum(clean.sightings, clean.texts)
+    innocent = _INNOCENT_USE * min(1, 2 * (1 - share))
+    evidence = toxic.sightings * np.log((1 - innocent) / share) + against * np.log(innocent / (1 - share))
+
+    plausible = np.repeat((evidence > 0) & (toxic.contexts > 1), toxic.texts)
+    blamed = suspects[_cover(text[plausible], suspects.searchsorted(feature[plausible]), evidence, toxic.contexts)]
+    return in_toxic_text & np.any([np.isin(features, blamed, kind="sort") for features in tokens.features], axis=0)
+
+
+def _cover(text: np.ndarray, suspect: np.ndarray, evidence: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Which suspects to blame, given each pair of a toxic ``text`` and a ``suspect`` in it."""
+    blamed = evidence >= _CONCLUSIVE_EVIDENCE
+    while len(suspect):
+        unexplained = ~np.isin(text, text[blamed[suspect]])
+        text, suspect = text[unexplained], suspect[unexplained]
+        explains = np.minimum(np.bincount(suspect, minlength=len(evidence)), contexts)
+        merit = np.where(blamed, 0, evidence + _EVIDENCE_PER_EXPLAINED_TEXT * explains)
+        if merit.max() < _CONCLUSIVE_EVIDENCE:
+            break
+        blamed[merit.argmax()] = True
+    return blamed
+
+
+def _toxic_share(tokens: Words, is_toxic: np.ndarray) -> float:
+    """How often a harmless word is sighted in a toxic text. A text weighs as much as it has different words."""
+    text, _ = _distinct_pairs(tokens.text, tokens.features[:1])
+    return (is_toxic[text].sum() + 1) / (len(text) + 2)
 
 
 def _usage(tokens: Words, among: np.ndarray, suspects: np.ndarray) -> _Usage:
