@@ -46,8 +46,12 @@ class Folder:
             if info.type in (fs.FileType.File, fs.FileType.Directory):
                 yield info.path.removeprefix(self._prefix), (info.mtime_ns or 0) // 1000, info.size, info.is_file
 
+    def open(self, key: str) -> pa.NativeFile:
+        """The file, for reading at any offset."""
+        return self._system.open_input_file(self._prefix + key)
+
     def read(self, key: str) -> bytes:
-        with self._system.open_input_file(self._prefix + key) as file:
+        with self.open(key) as file:
             return file.read()
 
 
