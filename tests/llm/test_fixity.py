@@ -1,6 +1,9 @@
 import gzip
+import tracemalloc
+from hashlib import sha1, sha256
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpus import frame, prose
 from trailmart.llm.fixity import MerkleForest, audit_replicas, build_forest, locate_damage
 from trailmart.llm.warc import hash_records, read_replicas, response_record
+from trailmart.llm.warc_reader import WarcReader
 
 ARCHIVES = "replica string, archive string, content binary"
 
@@ -85,5 +89,38 @@ def test_gzipped_files_in_folders(spark, records, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_files_read_in_ranges_give_the_records_of_files_read_whole(spark, records, tmp_path):
+    quoted = b"".join(records[3:9])
+    quoting = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(quoted), quoted)
+    members = [gzip.compress(record, mtime=0) for record in records[3:]]
+    files = {
+        "_incoming/.hidden.warc": b"".join(records[3:]),
+        "quoting.warc": b"".join([records[9], quoting, *records[10:14], quoting]),
+        "zeroed.warc": quoted + bytes(5000) + quoted[100:] + quoted[:-7],
+        "stored.warc.gz": gzip.compress(b"".join(members[:9]), 0, mtime=0) + flipped(b"".join(members), 1001),
+        "empty.warc": b"",
+    }
+    for name, content in {**files, "index.txt": quoted}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    whole = hash_records(frame(spark, [("a", *file) for file in files.items()], ARCHIVES)).collect()
+    assert sum(record.length for record in whole) == sum(map(len, files.values()))
+    assert_same_rows(hash_records(read_replicas(spark, {"a": str(tmp_path)}), range_bytes=1000), whole)
+
+
+def test_records_and_gaps_of_any_length_are_read_in_little_memory(tmp_path):
+    block = bytes(40 << 20)
+    header = f"WARC/1.1\r\nWARC-Block-Digest: sha1:{sha1(block).hexdigest()}\r\nContent-Length: {len(block)}\r\n\r\n"
+    record = header.encode() + block + b"\r\n\r\n"
+    (tmp_path / "long.warc").write_bytes(record + block + record)
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "long.warc")) as file:
+        found = [(each.digest, each.sound) for each in WarcReader(file, "long.warc").records(0, file.size())]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(sha256(part).digest(), part is record) for part in (record, block, record)]
+    assert peak < len(block) / 2
+
+
 def test_no_archives(spark):
     assert audit_replicas(frame(spark, [], ARCHIVES), "ab").collect() == []

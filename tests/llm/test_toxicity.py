@@ -75,7 +75,7 @@ def blamed(toxic, clean):
     sample = [*toxic, *clean]
     words = split_words(pa.array(sample, pa.string()))
     tags = blame_words(words, np.arange(len(sample)) < len(toxic))
-    return {sample[text][start:stop] for text, start, stop in zip(words.text[tags], words.start[tags], words.stop[tags])}
+    return {sample[words.text[at]][words.start[at] : words.stop[at]] for at in np.flatnonzero(tags)}
 
 
 def insulting(seed, insults):

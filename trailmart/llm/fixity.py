@@ -105,7 +105,7 @@ def locate_damage(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
 def audit_replicas(
     archives: DataFrame, replicas: Sequence[str], leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """Compare the named replicas of archives (``replica``, ``archive``, ``content``) and locate their damage.
+    """Compare the named replicas of archives, given as ``hash_records`` takes them, and locate their damage.
 
     Returns, per archive and replica, its ``root`` and number of ``records``, once with the ``status`` ``intact``
     or else once for each finding of ``locate_damage``.

@@ -1,27 +1,27 @@
-"""Writing WARC records (ISO 28500), and cutting archives into hashed records even where they are damaged."""
+"""Writing WARC records (ISO 28500), and hashing the records of archives of any size in parallel."""
 
 from __future__ import annotations
 
-import base64
-import hashlib
-import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache, partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailmart.llm.batches import map_batches
+from trailmart.llm.warc_reader import WarcReader
 from trailmart.operators.grouping import stack
-from trailmart.storage.files import Files
+from trailmart.operators.joins import broadcast_if_small
+from trailmart.session import shuffle_partitions
+from trailmart.sources.bucket import read_folder
+from trailmart.sources.folders import Folder
+from trailmart.storage.scratch import materialize
+
+RANGE_BYTES = 128 << 20
 
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]{1,65536}\r\n){1,256})\r\n")
-_END = b"\r\n\r\n"
-_GZIP_START = b"\x1f\x8b\x08"
-_INFLATE_BYTES = 1 << 14
 _RECORDS_PER_BATCH = 10_000
 
 _RECORD = pa.schema(
@@ -35,6 +35,8 @@ _RECORD = pa.schema(
         "sound": pa.bool_(),
     }
 )
+_RECORD_IN_RANGE = _RECORD.append(pa.field("start", pa.int64()))
+_RANGE = ["replica", "archive", "start"]
 
 
 def response_record(url: Column, html: Column, fetched: Column) -> Column:
@@ -48,104 +50,86 @@ def response_record(url: Column, html: Column, fetched: Column) -> Column:
         "Content-Length: %s\r\n\r\n",
         *(uuid, fetched, url, F.sha2(block, 256), F.octet_length(block)),
     )
-    return F.concat(header, block, F.lit(_END.decode())).cast("binary")
+    return F.concat(header, block, F.lit("\r\n\r\n")).cast("binary")
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The WARC files below each named folder: ``replica``, ``archive`` (the relative path) and ``content``.
+    """The WARC files below each named folder: ``replica``, ``archive`` (the relative path), ``folder``, ``size_bytes``.
 
-    A task holds one file at a time, and Spark reads no file of more than 2 GB.
+    Empty files and those with hidden names are among them. None is opened yet.
     """
-    replicas = {}
-    for replica, folder in folders.items():
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-        root = Files(spark, folder).qualified(folder).rstrip("/")
-        replicas[replica] = files.selectExpr(f"substr(path, {len(root) + 2}) AS archive", "content")
-    return stack(replicas, "replica")
+    files = stack({replica: read_folder(spark, folder) for replica, folder in folders.items()}, "replica")
+    archives = files.where(F.col("object_key").rlike(r"\.warc(\.gz)?\z"))
+    return archives.selectExpr("replica", "object_key AS archive", "folder", "size_bytes")
+
 
+def hash_records(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Cut archives, plain or gzipped by record, into records.
 
-def hash_records(archives: DataFrame) -> DataFrame:
-    """Cut archives (``replica``, ``archive``, ``content``), plain or gzipped by record, into records.
+    The archives are rows of ``replica``, ``archive`` and ``content``, or the files of ``read_replicas``. Files are
+    read in ranges of ``range_bytes``, side by side, with the same result as if they were read from end to end.
 
     Every byte lies in exactly one row, with its record's ``offset``, ``length``, SHA-256 ``digest`` as stored and
     ``target_uri``. A record is ``sound`` if it is well framed and passes its own checksum, where it has one.
     Bytes that are no record form an unsound one that ends where the next begins. Empty content is one record of
     no bytes, null content gives no row, and null names count as empty.
     """
+    if "content" not in archives.columns:
+        return _hash_files(archives, range_bytes)
     named = archives.selectExpr("coalesce(replica, '') AS replica", "coalesce(archive, '') AS archive", "content")
-    return map_batches(named, _hash_batches, from_arrow_schema(_RECORD))
+    return _map_rows(named, _content_records, _RECORD)
 
 
-def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (replica.as_py(), archive.as_py(), *record)
-        for batch in batches
-        for replica, archive, content in zip(*batch.columns)
-        if content.is_valid
-        for record in _records(content.as_py(), archive.as_py().endswith(".gz"))
-    )
-    for some in batched(rows, _RECORDS_PER_BATCH):
-        yield pa.record_batch(list(map(list, zip(*some))), _RECORD)
-
-
-def _records(content: bytes, named_gzip: bool) -> Iterator[tuple]:
-    if not content:
-        yield 0, 0, hashlib.sha256().digest(), None, False
-    read = _read_gzipped if named_gzip or content.startswith(_GZIP_START) else _read_plain
-    offset = 0
-    while offset < len(content):
-        stop, fields, sound = read(content, offset)
-        digest = hashlib.sha256(memoryview(content)[offset:stop]).digest()
-        yield offset, stop - offset, digest, fields.get("warc-target-uri"), sound
-        offset = stop
-
-
-def _read_plain(content: bytes, offset: int) -> tuple[int, dict[str, str], bool]:
-    fields, block_start = _header(content, offset)
-    if re.fullmatch("[0-9]{1,12}", fields.get("content-length", "")):
-        block_stop = block_start + int(fields["content-length"])
-        if content.startswith(_END, block_stop):
-            block = memoryview(content)[block_start:block_stop]
-            return block_stop + len(_END), fields, _fits_digest(block, fields.get("warc-block-digest", ""))
-    following = _HEADER.search(content, offset + 1)
-    return following.start() if following else len(content), fields, False
-
-
-def _read_gzipped(content: bytes, offset: int) -> tuple[int, dict[str, str], bool]:
-    if member := _gzip_member(content, offset):
-        stop, beginning = member
-        return stop, _header(beginning, 0)[0], True
-    following = content.find(_GZIP_START, offset + 1)
-    while following >= 0 and not _gzip_member(content, following):
-        following = content.find(_GZIP_START, following + 1)
-    return following if following >= 0 else len(content), {}, False
-
-
-def _gzip_member(content: bytes, offset: int) -> tuple[int, bytes] | None:
-    """Where the member ends and how its text begins, or nothing if it is cut off or fails its checksum."""
-    inflater, beginning = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
-    for start in range(offset, len(content), _INFLATE_BYTES):
-        try:
-            text = inflater.decompress(content[start : start + _INFLATE_BYTES])
-        except zlib.error:
-            return None
-        beginning = beginning or text
-        if inflater.eof:
-            return min(start + _INFLATE_BYTES, len(content)) - len(inflater.unused_data), beginning
-    return None
-
-
-def _header(content: bytes, offset: int) -> tuple[dict[str, str], int]:
-    match = _HEADER.match(content, offset)
-    if not match:
-        return {}, offset
-    lines = (line.partition(":") for line in match[1].decode(errors="replace").split("\r\n"))
-    return {name.lower(): value.strip() for name, _, value in lines}, match.end()
-
-
-def _fits_digest(block: memoryview, declared: str) -> bool:
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+def _hash_files(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Each range guesses where its first record starts, and is read again if the records before it end elsewhere.
+
+    That takes damage at the start of the range, or a record that quotes another there. Every pass settles at
+    least the first wrong range of each file.
+    """
+    starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0), {range_bytes}L)) AS start"
+    ranges = files.selectExpr("replica", "archive", "folder", "size_bytes", starts).distinct()
+    ranges = materialize(ranges.selectExpr(*_RANGE, "folder", f"least(start + {range_bytes}L, size_bytes) AS stop"))
+    records = materialize(_read_ranges(ranges.withColumn("first_offset", F.expr("if(start = 0, 0L, NULL)"))))
+    while not (wrong := materialize(_misread_ranges(ranges, records))).isEmpty():
+        right = records.join(broadcast_if_small(wrong), _RANGE, "left_anti")
+        records = materialize(right.unionByName(_read_ranges(wrong)))
+    return records.select(*_RECORD.names)
+
+
+def _misread_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
+    """The ranges whose records do not begin at ``first_offset``, where those of the earlier ranges end."""
+    extents = records.groupBy(*_RANGE).agg(F.expr("min(offset) AS begins"), F.expr("max(offset + length) AS ends"))
+    earlier = Window.partitionBy("replica", "archive").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    chained = ranges.join(extents, _RANGE, "left").withColumn("first_offset", F.max("ends").over(earlier))
+    return chained.where("first_offset >= start AND NOT (begins <=> if(first_offset < stop, first_offset, NULL))")
+
+
+def _read_ranges(ranges: DataFrame) -> DataFrame:
+    spread = ranges.repartition(shuffle_partitions(ranges.sparkSession), *_RANGE)
+    return _map_rows(spread.select(*_RANGE, "stop", "first_offset", "folder"), _range_records, _RECORD_IN_RANGE)
+
+
+def _range_records(ranges: Iterator[list]) -> Iterator[tuple]:
+    folder_at = cache(Folder)
+    for replica, archive, start, stop, first_offset, root in ranges:
+        with folder_at(root).open(archive) as file:
+            reader = WarcReader(file, archive)
+            for record in reader.records(reader.find_record(start) if first_offset is None else first_offset, stop):
+                yield replica, archive, *record, start
+
+
+def _content_records(archives: Iterator[list]) -> Iterator[tuple]:
+    for replica, archive, content in archives:
+        if content is not None:
+            for record in WarcReader(pa.BufferReader(content), archive).records(0, len(content)):
+                yield replica, archive, *record
+
+
+def _map_rows(rows: DataFrame, expand: Callable[[Iterator[list]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    return map_batches(rows, partial(_expand_batches, expand, schema), from_arrow_schema(schema))
+
+
+def _expand_batches(expand: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+    for some in batched(expand(rows), _RECORDS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*some))), schema)
