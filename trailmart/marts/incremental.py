@@ -2,24 +2,28 @@
 
 A browser row is touched if it came or went, if a location row of its event did, or if its click now has another
 device or place. What came is read from the loads' own folders, and what went from the files they withdrew. The
-raw tables are then scanned for the partners of those rows, and only these are stored or shuffled.
+raw tables are then scanned for the partners of those rows, and few others are stored or shuffled.
+
+In the marts that follow users, a touched row counts or not depending on its user's other rows. To find those, one
+device row per click and all purchases are stored, once for all these marts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmart.clickstream import DEVICE_CHOICE, PLACE_CHOICE, Clickstream
 from trailmart.functions.pages import is_product_page, is_purchase
 from trailmart.marts import definitions
 from trailmart.marts.definitions import JOURNEY_ORDER, LEADING_PAGES, MARTS, REGION_BUYERS, SOURCE_USERS, Mart
+from trailmart.marts.rebuild import shared_by
 from trailmart.operators.grouping import nulls_last, stack, union_all
-from trailmart.operators.joins import broadcast_if_small, join_null_safe, restrict_to
-from trailmart.operators.skew import lookup, lookup_stored
+from trailmart.operators.joins import broadcast_if_small, join_null_safe, narrow_to_stored, restrict_to
+from trailmart.operators.skew import lookup, lookup_narrowed
 from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RawTable
 from trailmart.session import run_together
 from trailmart.storage.scratch import materialize, scratch_scope
@@ -28,6 +32,7 @@ from trailmart.storage.versions import NO_POSITION
 from trailmart.storage.warehouse import Warehouse
 
 _SIDES = ("before", "after")
+_FOLLOW_USERS = {LEADING_PAGES, SOURCE_USERS, REGION_BUYERS}
 _CHOICES = {DEVICE: DEVICE_CHOICE, GEO: PLACE_CHOICE}
 _COLUMNS_COUNTED = {
     BROWSER: ("click_id", "event_id", "event_timestamp", "browser_name"),
@@ -47,13 +52,15 @@ def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> dict[
         if mart not in MARTS or (table.exists and positions[mart] == NO_POSITION):
             raise ValueError(f"{mart.name} must be rebuilt from the warehouse's raw tables")
 
-    load = warehouse.raw.latest_load
+    spark, load = warehouse.spark, warehouse.raw.latest_load
     for since in {position for position in positions.values() if position < load}:
         behind = [mart for mart in marts if positions[mart] == since]
-        history, changes = warehouse.raw.history(since, load), warehouse.raw.changes(since, load)
+        history = _counted_columns(warehouse.raw.history(since, load))
+        changes = _counted_columns(warehouse.raw.changes(since, load))
         with scratch_scope():
-            touch = _Touch(history, changes, [DEVICE, GEO] if REGION_BUYERS in behind else [DEVICE])
-            run_together(warehouse.spark, *(partial(_merge, mart, tables[mart], touch, load) for mart in behind))
+            find_present = partial(_Present, spark, history) if _FOLLOW_USERS.intersection(behind) else lambda: None
+            touch, present = run_together(spark, partial(_Touch, spark, history, changes, behind), find_present)
+            run_together(spark, *(partial(_merge, mart, tables[mart], touch, present, load) for mart in behind))
     return {
         mart: table.changes_at(load).where(F.lit(positions[mart] < load)).fillna(0, mart.values)
         for mart, table in tables.items()
@@ -61,96 +68,185 @@ def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> dict[
 
 
 class _Touch:
-    """``rows`` are the touched browser rows with all their partners, flagged like those of ``history``."""
+    """``sides`` are the touched browser rows with all their partners, before and after the loads."""
+
+    def __init__(self, spark: SparkSession, history: Clickstream, changes: Clickstream, marts: Sequence[Mart]):
+        click_tables = [DEVICE, GEO] if REGION_BUYERS in marts else [DEVICE]
+
+        def moved_clicks() -> DataFrame:
+            moved = run_together(spark, *(partial(_moved_clicks, history, changes, table) for table in click_tables))
+            return _distinct(union_all(moved), "click_id")
 
-    def __init__(self, history: Clickstream, changes: Clickstream, click_tables: Sequence[RawTable]):
-        self.history, changes = _counted_columns(history), _counted_columns(changes)
-        moved = union_all(self._moved_clicks(table, changes.table(table)) for table in click_tables)
-        self._ids = {"click_id": _distinct(moved, "click_id"), "event_id": _distinct(changes.location, "event_id")}
+        clicks, events = run_together(spark, moved_clicks, lambda: _distinct(changes.location, "event_id"))
+        self._ids = {"click_id": clicks, "event_id": events}
 
         # Both reasons are looked up in one scan. A row that has both counts for its click.
-        wanted = materialize(stack({name: ids.toDF("id") for name, ids in self._ids.items()}, "reason"))
+        wanted = stack({name: ids.toDF("id") for name, ids in self._ids.items()}, "reason")
         reasons = "stack(2, 'click_id', click_id, 'event_id', event_id) AS (reason, id)"
-        unchanged = self.history.browser.where("before AND after")
+        unchanged = history.browser.where("before AND after")
         found = materialize(restrict_to(unchanged.selectExpr("*", reasons), wanted))
         by_event = self._without(found.where("reason = 'event_id'"), "click_id")
         browser = union_all([changes.browser, found.where("reason = 'click_id'"), by_event]).drop("reason", "id")
-        self.rows = self.with_partners(materialize(browser), [LOCATION, *click_tables])
+        browser, tables = materialize(browser), [LOCATION, *click_tables]
+        partners = run_together(spark, *(partial(_partners, history, browser, table) for table in tables))
+        rows = history.replacing({BROWSER: browser, **dict(zip(tables, partners))})
+        sides = run_together(spark, *(partial(shared_by, spark, _state(rows, side), marts) for side in _SIDES))
+        self.sides: dict[str, Clickstream] = dict(zip(_SIDES, sides))
 
     def untouched(self, browser: DataFrame) -> DataFrame:
+        """Those of some stored browser rows that have the same partners on both sides."""
         return self._without(self._without(browser.where("before AND after"), "click_id"), "event_id")
 
-    def with_partners(self, browser: DataFrame, tables: Sequence[RawTable]) -> Clickstream:
-        """Stored browser rows, with their rows in ``tables`` stored beside them."""
+    def _without(self, browser: DataFrame, column: str) -> DataFrame:
+        return browser.join(broadcast_if_small(self._ids[column]), column, "left_anti")
 
-        def partners(table: RawTable) -> DataFrame:
-            ids = _distinct(browser, "event_id" if table is LOCATION else "click_id")
-            rows = restrict_to(self.history.table(table), ids)
-            return materialize(rows if table is LOCATION else rows.distinct())
 
-        found = run_together(browser.sparkSession, *(partial(partners, table) for table in tables))
-        return self.history.replacing({BROWSER: browser, **dict(zip(tables, found))})
+class _Present:
+    """The state after the loads. ``raw`` has one device row per click, and ``purchases`` no other events."""
 
-    def _moved_clicks(self, table: RawTable, changed: DataFrame) -> DataFrame:
-        """The clicks whose least row changed, including those that gained their first row or lost their last."""
-        old, new = (F.min(F.when(F.col(side), nulls_last(_CHOICES[table]))) for side in _SIDES)
-        rows = restrict_to(self.history.table(table), _distinct(changed, "click_id"))
-        return rows.groupBy("click_id").agg(old.eqNullSafe(new).alias("same")).where("NOT same")
+    def __init__(self, spark: SparkSession, history: Clickstream):
+        self._history, now = history, _state(history, "after")
 
-    def _without(self, browser: DataFrame, column: str) -> DataFrame:
-        return browser.join(broadcast_if_small(self._ids[column]), column, "left_anti")
+        def find_purchases() -> dict[RawTable, DataFrame]:
+            receipts = materialize(now.location.where(is_purchase()).select("event_id", "page_url_path").dropna())
+            browser = materialize(restrict_to(history.browser, _distinct(receipts, "event_id")))
+            return {BROWSER: browser.where("after"), LOCATION: receipts}
+
+        purchases, devices, self._hot_clicks = run_together(
+            spark, find_purchases, lambda: materialize(now.devices), lambda: history.hot_clicks
+        )
+        self.raw = now.replacing({DEVICE: devices})
+        self.purchases = self.raw.replacing(purchases)
+
+    def events_of(self, users: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+        """The history's events in the clicks of stored ``users``, each with its device type and its user's columns."""
+        clicks = materialize(lookup_narrowed(self.raw.device, users, self.raw.hot_users, nulls_match=True))
+        browser = narrow_to_stored(self._history.browser, clicks.select("click_id"))
+        events = self._history.replacing({BROWSER: browser}).events
+        events = events if hours is None else _in_hours(events, hours)
+        return lookup(events, broadcast_if_small(clicks), self._hot_clicks)
 
+    def partners(self, browser: DataFrame, table: RawTable) -> DataFrame:
+        return _partners(self._history, browser, table).where("after")
 
-def _merge(mart: Mart, table: Table, touch: _Touch, load: int) -> None:
-    counted = stack(_count_leading_pages(touch) if mart is LEADING_PAGES else _on_both(touch.rows, mart.build), "side")
-    if mart not in (SOURCE_USERS, REGION_BUYERS):
-        differences = [F.expr(f"sum(if(side = 'after', {count}, -{count})) AS {count}") for count in mart.values]
-        table.add_counts(counted.groupBy(*mart.key).agg(*differences), load)
-        return
+    def with_pages(self, browser: DataFrame) -> Clickstream:
+        return self.raw.replacing({BROWSER: browser, LOCATION: self.partners(browser, LOCATION)})
 
-    # Distinct counts do not add up, so the hours of the touched events are counted anew. The calendar bounds them.
-    hours, now = materialize(counted.select("hour").distinct()), _state(touch.history, "after")
-    in_those_hours = join_null_safe(now.events, F.broadcast(hours), ["hour"], "left_semi")
-    recounted = mart.build(now.around(materialize(in_those_hours.select(*_COLUMNS_COUNTED[BROWSER]))))
-    table.replace_groups(hours, recounted, load)
 
+def _merge(mart: Mart, table: Table, touch: _Touch, present: _Present | None, load: int) -> None:
+    if mart is SOURCE_USERS:
+        _merge_source_users(table, touch, present, load)
+    elif mart is REGION_BUYERS:
+        _merge_region_buyers(table, touch, present, load)
+    elif mart is LEADING_PAGES:
+        table.add_counts(_differences(mart, _count_leading_pages(touch, present)), load)
+    else:
+        table.add_counts(_differences(mart, {side: mart.build(raw) for side, raw in touch.sides.items()}), load)
 
-def _count_leading_pages(touch: _Touch) -> Mapping[str, DataFrame]:
-    """The mart, before and after, over the views whose credit may differ.
 
-    Besides the touched views, those are the views of any age that lie between their user's old and new last
-    purchase. Only users with touched rows can have a new one.
+def _differences(mart: Mart, counted: Mapping[str, DataFrame]) -> DataFrame:
+    differences = [F.expr(f"sum(if(side = 'after', {count}, -{count})) AS {count}") for count in mart.values]
+    return stack(counted, "side").groupBy(*mart.key).agg(*differences)
+
+
+def _merge_region_buyers(table: Table, touch: _Touch, present: _Present, load: int) -> None:
+    """Distinct counts do not add up, so the purchases in the hours of the touched ones are counted anew."""
+    touched = union_all(raw.pairs(where=is_purchase()).select("hour") for raw in touch.sides.values())
+    hours = materialize(touched.distinct())
+    bought = materialize(_in_hours(present.purchases.events, hours).select(*_COLUMNS_COUNTED[BROWSER]))
+    tables = {BROWSER: bought, DEVICE: _partners(present.raw, bought, DEVICE), GEO: present.partners(bought, GEO)}
+    table.replace_groups(hours, REGION_BUYERS.build(present.purchases.replacing(tables)), load)
+
+
+def _merge_source_users(table: Table, touch: _Touch, present: _Present, load: int) -> None:
+    """Add the users whom an hour and source gained, and take off those it lost.
+
+    A row counts no user, and yet stays, as long as it has a signed-out visit.
     """
-    history = touch.history
-    users = materialize(touch.rows.device.select("user_custom_id").distinct())
-    clicks = _distinct(restrict_to(history.device, users), "click_id")
-    devices = materialize(restrict_to(history.device, clicks).distinct())
-    theirs = history.replacing({BROWSER: restrict_to(history.browser, clicks), DEVICE: devices})
-
-    receipts = materialize(history.location.where(is_purchase()))
-    buying = materialize(restrict_to(theirs.browser, receipts.select("event_id")))
-    buyers = _on_both(
-        theirs.replacing({BROWSER: buying, LOCATION: receipts}),
-        lambda raw: materialize(definitions.last_purchases(definitions.journey_views(raw, is_purchase()), raw.devices)),
-    )
+    key = SOURCE_USERS.key
+    gained = F.expr("sum(if(user_custom_id IS NULL, 0, int(after) - int(before))) AS gained")
+    groups = materialize(_deciding_visits(touch, present).groupBy(*key).agg(gained, F.bool_or("after").alias("seen")))
+    stored = materialize(table.read_groups(groups.select(*key)))
+    rows = join_null_safe(groups, stored, key, "left").withColumn("cnt_users", F.expr("nvl(cnt_users, 0) + gained"))
+    table.replace_rows(stored, rows.where("seen OR cnt_users > 0"), load)
+
 
-    old, new = (buyers[side].withColumnRenamed("last_purchase", f"last_{side}") for side in _SIDES)
-    shifts = join_null_safe(old, new, ["user_custom_id"], "full").where("NOT last_before <=> last_after")
-    now = _state(theirs, "after")
-    shifted_clicks = materialize(lookup(now.devices, shifts, now.hot_users, nulls_match=True))
-    passed = (
-        lookup_stored(restrict_to(history.browser, shifted_clicks.select("click_id")), shifted_clicks, "click_id")
+def _deciding_visits(touch: _Touch, present: _Present) -> DataFrame:
+    """Distinct ``source_visits``, flagged ``before`` and ``after``: enough of them to tell how each mart row changes.
+
+    A touched visit that came or went may repeat an untouched one, so its user's events of that hour are fetched.
+    So are the signed-out events of an hour in which a source is left without touched visits.
+    """
+
+    def distinct(*visits: DataFrame) -> DataFrame:
+        flags = ((F.count_if(side) > 0).alias(side) for side in _SIDES)
+        return union_all(visits).groupBy(*SOURCE_USERS.key, "user_custom_id").agg(*flags)
+
+    flagged = (definitions.source_visits(raw).withColumn(side, F.lit(True)) for side, raw in touch.sides.items())
+    touched = materialize(distinct(*flagged))
+    came_or_went = touched.where("before != after AND user_custom_id IS NOT NULL").select("hour", "user_custom_id")
+    emptied = touched.groupBy(*SOURCE_USERS.key).agg(F.bool_or("after").alias("seen")).where("NOT seen")
+    wanted = materialize(union_all([came_or_went, emptied.select("hour")]).distinct())
+
+    users, hours = (wanted.select(column).distinct() for column in ("user_custom_id", "hour"))
+    theirs = materialize(restrict_to(present.events_of(materialize(users), hours), wanted).drop("event_time"))
+    others = present.with_pages(theirs.where("before AND after")).pairs("utm_source")
+    return distinct(touched, touch.untouched(others).select(*touched.columns))
+
+
+def _count_leading_pages(touch: _Touch, present: _Present) -> Mapping[str, DataFrame]:
+    """The mart, before and after, over the views whose credit may differ. A key may have several rows.
+
+    Besides the touched views, those are the views of any age that lie between their user's old and new last purchase.
+    """
+    buyers = _last_purchases(touch, present)
+    shifts = materialize(buyers.where("NOT last_before <=> last_after"))
+    credits = {f"credited_{side}": F.expr(f"coalesce(turn <= last_{side}, false)") for side in _SIDES}
+    passed = materialize(
+        present.events_of(shifts)
         .withColumn("turn", nulls_last(JOURNEY_ORDER))
-        .where("coalesce(turn <= last_before, false) != coalesce(turn <= last_after, false)")
-        .select(*history.browser.columns)
+        .withColumns(credits)
+        .where("credited_before != credited_after")
+        .select(*present.raw.browser.columns, "device_type", *credits)
     )
-    affected = touch.with_partners(materialize(touch.rows.browser.unionByName(touch.untouched(passed))), [LOCATION])
+    pairs = present.with_pages(passed.where("before AND after")).pairs("page_url_path", where=is_product_page())
+    others = touch.untouched(pairs).withColumnRenamed("page_url_path", "page_url")
+
+    def count(side: str, raw: Clickstream) -> DataFrame:
+        last = buyers.selectExpr("user_custom_id", f"last_{side} AS last_purchase")
+        touched = definitions.count_leading_views(raw, definitions.journey_views(raw, is_product_page()), last)
+        return touched.unionByName(definitions.count_page_views(others.where(f"credited_{side}")))
+
+    return {side: count(side, raw) for side, raw in touch.sides.items()}
 
-    def count(side: str) -> DataFrame:
-        raw = _state(affected.replacing({DEVICE: devices}), side)
-        return definitions.count_leading_views(raw, definitions.journey_views(raw, is_product_page()), buyers[side])
 
-    return {side: count(side) for side in _SIDES}
+def _last_purchases(touch: _Touch, present: _Present) -> DataFrame:
+    """Each buyer's last purchase on both sides, as ``last_before`` and ``last_after``."""
+    untouched = touch.untouched(present.purchases.browser).withColumn("turn", nulls_last(JOURNEY_ORDER))
+    found = {"both": definitions.last_purchases(untouched, present.raw.device)}
+    for side, raw in touch.sides.items():
+        found[side] = definitions.last_purchases(definitions.journey_views(raw, is_purchase()), raw.devices)
+    last = (F.expr(f"max(if(side IN ('both', '{side}'), last_purchase, NULL)) AS last_{side}") for side in _SIDES)
+    return materialize(stack(found, "side").groupBy("user_custom_id").agg(*last))
+
+
+def _moved_clicks(history: Clickstream, changes: Clickstream, table: RawTable) -> DataFrame:
+    """The clicks whose least row changed, including those that gained their first row or lost their last."""
+    old, new = (F.min(F.when(F.col(side), nulls_last(_CHOICES[table]))) for side in _SIDES)
+    rows = narrow_to_stored(history.table(table), _distinct(changes.table(table), "click_id"))
+    return rows.groupBy("click_id").agg(old.eqNullSafe(new).alias("same")).where("NOT same")
+
+
+def _partners(raw: Clickstream, browser: DataFrame, table: RawTable) -> DataFrame:
+    """Store the rows of ``table`` that belong to some stored browser rows, and a few that join none of them."""
+    ids = browser.select("event_id" if table is LOCATION else "click_id")
+    rows = narrow_to_stored(raw.table(table).dropna(subset=ids.columns), ids)
+    return materialize(rows if table is LOCATION else rows.distinct())
+
+
+def _in_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
+    """The events of some distinct hours. The calendar bounds these."""
+    return join_null_safe(events, F.broadcast(hours), ["hour"])
 
 
 def _distinct(rows: DataFrame, column: str) -> DataFrame:
@@ -161,9 +257,5 @@ def _counted_columns(history: Clickstream) -> Clickstream:
     return Clickstream(lambda table: history.table(table).select(*_COLUMNS_COUNTED[table], *_SIDES))
 
 
-def _on_both(history: Clickstream, compute: Callable[[Clickstream], DataFrame]) -> dict[str, DataFrame]:
-    return {side: compute(_state(history, side)) for side in _SIDES}
-
-
 def _state(history: Clickstream, side: str) -> Clickstream:
     return Clickstream(lambda table: history.table(table).where(side))

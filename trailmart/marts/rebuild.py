@@ -42,6 +42,11 @@ class _SharedClickstream(Clickstream):
         return pairs
 
 
+def shared_by(spark: SparkSession, raw: Clickstream, marts: Sequence[Mart]) -> Clickstream:
+    """``raw``, with the work that several marts would each repeat done once."""
+    return _SharedClickstream(spark, raw) if len(marts) > 1 else raw
+
+
 def rebuild_mart(warehouse: Warehouse, raw: Clickstream, mart: Mart, load: int = NO_POSITION) -> DataFrame:
     """Replace one mart's content and return it as stored. ``load`` is the raw load that ``raw`` reflects."""
     table = warehouse.table(mart)
@@ -54,7 +59,7 @@ def rebuild_marts(
 ) -> None:
     """Replace the marts, side by side, from one state of the raw tables."""
     with scratch_scope():
-        shared = _SharedClickstream(warehouse.spark, raw) if len(marts) > 1 else raw
+        shared = shared_by(warehouse.spark, raw, marts)
         run_together(warehouse.spark, *(partial(rebuild_mart, warehouse, shared, mart, load) for mart in marts))
 
 
