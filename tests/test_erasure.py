@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, key_for, write_tables
 from trailmart.marts.definitions import EVENTS
+from trailmart.operators import joins
 from trailmart.plans import loading
 
 OLD, NEW, UNDATED = key_for(16, "a"), key_for(17, "a"), "misc/undated.zip"
@@ -46,5 +48,30 @@ def test_a_stopped_and_restarted_erasure_removes_exactly_the_inactive_users_rows
     assert_same_rows(stored.select("click_id"), [("kept",), ("signed out",), ("undated",)])
 
 
+def test_kept_rows_are_stored_without_being_shuffled(spark, warehouse, tmp_path, as_if_large, monkeypatch):
+    ids = [f"{number:04}" for number in range(400)]
+    rows = [
+        {"input_file_name": NEW if int(each) % 2 else OLD, "click_id": each, "event_id": each, "user_custom_id": each}
+        for each in ids
+    ]
+    data_dir = write_tables(tmp_path / "given", browser=rows, location=rows, device=rows, geo=rows)
+    monkeypatch.setattr("trailmart.erasure.refresh_marts", lambda warehouse: None)
+    report = loading.erase_inactive_users(spark, data_dir, warehouse_dir=warehouse.root)
+
+    assert_same_rows(report.drop("raw_table"), [(OLD, 200, 0), (NEW, 0, 200)] * 4)
+    for kind, key in {"browser": "click_id", "location": "event_id", "device": "click_id", "geo": "click_id"}.items():
+        files = Path(warehouse.root).glob(f"raw/*/part=raw_{kind}_events/*.parquet")
+        stored = [pq.ParquetFile(file).read()[key].to_pylist() for file in files]
+        assert list(filter(None, stored)) == [ids[1::2]]
+
+
+def test_rows_that_pass_a_crowded_bloom_filter_by_chance_are_not_excluded(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 16)
+    rows = spark.range(2000).selectExpr("string(nullif(id % 1000, 0)) AS key")
+    keys = spark.range(1, 1000, 2).selectExpr("string(id) AS key")
+    kept = [(str(number) if number else None,) for number in range(0, 1000, 2)]
+    assert_same_rows(joins.exclude(rows, keys), kept * 2)
+
+
 def test_nothing_to_erase(spark, empty_dir):
     assert loading.erase_inactive_users(spark, empty_dir).collect() == []

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from trailmart.clickstream import Clickstream
 from trailmart.functions.object_keys import file_date
 from trailmart.marts.rebuild import refresh_marts
-from trailmart.operators.skew import lookup_stored
-from trailmart.schemas import LOCATION, SOURCE_FILE, RawTable
+from trailmart.operators.joins import exclude
+from trailmart.operators.skew import HotKeys, lookup_narrowed
+from trailmart.schemas import DEVICE, LOCATION, SOURCE_FILE, RawTable
 from trailmart.storage.scratch import materialize, scratch_scope
 from trailmart.storage.warehouse import Warehouse
 
@@ -39,22 +40,30 @@ def mark_inactive(raw: Clickstream, cut_off: date) -> Clickstream:
     Those are their device rows, all rows of the same clicks, and the location rows of those clicks' events.
     """
 
-    def marked(rows: DataFrame, column: str) -> DataFrame:
-        return materialize(rows.select(column).dropna().distinct().withColumn(f"erased_{column}", F.lit(True)))
+    def listed(rows: DataFrame, column: str) -> DataFrame:
+        return materialize(rows.select(column).dropna().distinct())
 
     sightings = raw.device.select("user_custom_id", SOURCE_FILE).distinct()
     is_old = F.coalesce(file_date(SOURCE_FILE) < cut_off, F.lit(False))
     inactive = sightings.groupBy("user_custom_id").agg(F.bool_and(is_old).alias("inactive")).where("inactive")
-    users = marked(inactive, "user_custom_id")
-    clicks = marked(lookup_stored(raw.device, users, "user_custom_id"), "click_id")
-    events = marked(lookup_stored(raw.browser.select("click_id", "event_id"), clicks, "click_id"), "event_id")
+    users = listed(inactive, "user_custom_id")
+    clicks = listed(lookup_narrowed(raw.device.select("user_custom_id", "click_id"), users, raw.hot_users), "click_id")
+    events = listed(lookup_narrowed(raw.browser.select("click_id", "event_id"), clicks, raw.hot_clicks), "event_id")
 
     def read(table: RawTable) -> DataFrame:
-        lists = {"event_id": events} if table is LOCATION else {"click_id": clicks, "user_custom_id": users}
-        rows, columns = raw.table(table), [column for column in lists if column in table.columns]
-        for column in columns:
-            rows = lookup_stored(rows, lists[column], column, "left")
-        erased = F.coalesce(*(f"erased_{column}" for column in columns), F.lit(False))
-        return rows.select(*raw.table(table).columns, erased.alias("erased"))
+        rows = raw.table(table)
+        if table is LOCATION:
+            return _marked(rows, events, raw.hot_events)
+        if table is not DEVICE:
+            return _marked(rows, clicks, raw.hot_clicks)
+        # An inactive user's device row that has a click goes with that click.
+        by_click = _marked(rows.where("click_id IS NOT NULL"), clicks, raw.hot_clicks)
+        return by_click.unionByName(_marked(rows.where("click_id IS NULL"), users, raw.hot_users))
 
     return Clickstream(read)
+
+
+def _marked(rows: DataFrame, keys: DataFrame, hot: HotKeys) -> DataFrame:
+    """Kept and erased rows are found apart, so reading the kept ones alone shuffles hardly any whole row."""
+    kept = exclude(rows, keys).withColumn("erased", F.lit(False))
+    return kept.unionByName(lookup_narrowed(rows, keys, hot).withColumn("erased", F.lit(True)))
