@@ -109,6 +109,16 @@ def test_the_lines_of_one_large_archive_are_parsed_by_several_tasks(spark, tmp_p
     assert sum(per_task) == 300_000 and max(per_task) < 120_000
 
 
+def test_a_batch_that_one_task_reads_is_unzipped_by_all_cores(spark, tmp_path):
+    cores, content = spark.sparkContext.defaultParallelism, zipped({"browser_events": json_lines({"event_id": "e"})})
+    data_dir = write_tables(tmp_path, objects=[bucket_object(f"{number}.zip", content) for number in range(16 * cores)])
+    # The sizes are made up for the test: 16 MB for each core.
+    batch = read_table(spark, data_dir, BUCKET_OBJECTS).withColumn("size_bytes", F.lit(1 << 20)).coalesce(1)
+    rows = parse_objects(batch, sizes=batch).where("event_id = 'e'")
+    per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 16 * cores and len(per_task) == cores
+
+
 def test_copies_of_one_event_are_counted_without_being_paired(spark, tmp_path):
     copies = [{"event_id": "e", "click_id": "c", "page_url_path": "/confirmation"}] * 200_000
     raw = Clickstream.from_folder(spark, write_tables(tmp_path, browser=copies, location=copies, device=copies))

@@ -1,17 +1,17 @@
 """Bringing stored marts up to date by recounting only what loads have touched.
 
-A browser row is touched if it came or went, if a location row of its event did, or if its click now has another
-device or place. What came is read from the loads' own folders, and what went from the files they withdrew. The
-raw tables are then scanned for the partners of those rows, and few others are stored or shuffled.
+A browser row is touched if it came or went, if a location row of its event did, if its click now has another device
+or place, or if its user's last purchase moved past it. One scan of the browser rows finds all of these, and one of
+the location rows their pages. Few other rows are stored or shuffled.
 
-In the marts that follow users, a touched row counts or not depending on its user's other rows. To find those, one
-device row per click and all purchases are stored, once for all these marts.
+In the marts that follow users, a touched row counts or not depending on its user's other rows. To find those, each
+click's device row and all purchases are stored as they were before and after, once for all these marts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,14 @@ from trailmart.marts import definitions
 from trailmart.marts.definitions import JOURNEY_ORDER, LEADING_PAGES, MARTS, REGION_BUYERS, SOURCE_USERS, Mart
 from trailmart.marts.rebuild import shared_by
 from trailmart.operators.grouping import nulls_last, stack, union_all
-from trailmart.operators.joins import broadcast_if_small, join_null_safe, narrow_to_stored, restrict_to
+from trailmart.operators.joins import (
+    broadcast_if_small,
+    flag_likely,
+    is_small,
+    join_null_safe,
+    narrow_to_stored,
+    restrict_to,
+)
 from trailmart.operators.skew import lookup, lookup_narrowed
 from trailmart.schemas import BROWSER, DEVICE, GEO, LOCATION, RawTable
 from trailmart.session import run_together
@@ -58,8 +65,8 @@ def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> dict[
         history = _counted_columns(warehouse.raw.history(since, load))
         changes = _counted_columns(warehouse.raw.changes(since, load))
         with scratch_scope():
-            find_present = partial(_Present, spark, history) if _FOLLOW_USERS.intersection(behind) else lambda: None
-            touch, present = run_together(spark, partial(_Touch, spark, history, changes, behind), find_present)
+            present = _Present(spark, history) if _FOLLOW_USERS.intersection(behind) else None
+            touch = _Touch(spark, history, changes, present, behind)
             run_together(spark, *(partial(_merge, mart, tables[mart], touch, present, load) for mart in behind))
     return {
         mart: table.changes_at(load).where(F.lit(positions[mart] < load)).fillna(0, mart.values)
@@ -68,26 +75,40 @@ def catch_up_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> dict[
 
 
 class _Touch:
-    """``sides`` are the touched browser rows with all their partners, before and after the loads."""
+    """``sides`` are the touched browser rows with all their partners, before and after the loads.
 
-    def __init__(self, spark: SparkSession, history: Clickstream, changes: Clickstream, marts: Sequence[Mart]):
+    A few rows are among them only by the chance of a Bloom filter. They count the same on both sides.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        history: Clickstream,
+        changes: Clickstream,
+        present: _Present | None,
+        marts: Sequence[Mart],
+    ):
         click_tables = [DEVICE, GEO] if REGION_BUYERS in marts else [DEVICE]
+        history = present.history if present else history
 
-        def moved_clicks() -> DataFrame:
-            moved = run_together(spark, *(partial(_moved_clicks, history, changes, table) for table in click_tables))
-            return _distinct(union_all(moved), "click_id")
+        def chosen_rows(table: RawTable) -> DataFrame:
+            if present and table is DEVICE:
+                return history.device
+            return _chosen(narrow_to_stored(history.table(table), _distinct(changes.table(table), "click_id")), table)
 
-        clicks, events = run_together(spark, moved_clicks, lambda: _distinct(changes.location, "event_id"))
+        def moved_clicks() -> DataFrame:
+            chosen = run_together(spark, *(partial(chosen_rows, table) for table in click_tables))
+            return _distinct(union_all(chosen).where("before != after"), "click_id")
+
+        clicks, events, shifted = run_together(
+            spark,
+            moved_clicks,
+            lambda: _distinct(changes.location, "event_id"),
+            lambda: present.shifted_clicks() if LEADING_PAGES in marts else None,
+        )
         self._ids = {"click_id": clicks, "event_id": events}
 
-        # Both reasons are looked up in one scan. A row that has both counts for its click.
-        wanted = stack({name: ids.toDF("id") for name, ids in self._ids.items()}, "reason")
-        reasons = "stack(2, 'click_id', click_id, 'event_id', event_id) AS (reason, id)"
-        unchanged = history.browser.where("before AND after")
-        found = materialize(restrict_to(unchanged.selectExpr("*", reasons), wanted))
-        by_event = self._without(found.where("reason = 'event_id'"), "click_id")
-        browser = union_all([changes.browser, found.where("reason = 'click_id'"), by_event]).drop("reason", "id")
-        browser, tables = materialize(browser), [LOCATION, *click_tables]
+        browser, tables = materialize(_touched_rows(history, clicks, events, shifted)), [LOCATION, *click_tables]
         partners = run_together(spark, *(partial(_partners, history, browser, table) for table in tables))
         rows = history.replacing({BROWSER: browser, **dict(zip(tables, partners))})
         sides = run_together(spark, *(partial(shared_by, spark, _state(rows, side), marts) for side in _SIDES))
@@ -102,36 +123,59 @@ class _Touch:
 
 
 class _Present:
-    """The state after the loads. ``raw`` has one device row per click, and ``purchases`` no other events."""
+    """The state after the loads. ``raw`` has one device row per click, and ``purchases`` pair no other events.
 
-    def __init__(self, spark: SparkSession, history: Clickstream):
-        self._history, now = history, _state(history, "after")
+    ``history`` has that device row for each side.
+    """
 
+    def __init__(self, spark: SparkSession, history: Clickstream):
         def find_purchases() -> dict[RawTable, DataFrame]:
-            receipts = materialize(now.location.where(is_purchase()).select("event_id", "page_url_path").dropna())
-            browser = materialize(restrict_to(history.browser, _distinct(receipts, "event_id")))
-            return {BROWSER: browser.where("after"), LOCATION: receipts}
-
-        purchases, devices, self._hot_clicks = run_together(
-            spark, find_purchases, lambda: materialize(now.devices), lambda: history.hot_clicks
+            receipts = history.location.where(is_purchase()).select("event_id", "page_url_path", *_SIDES)
+            receipts = materialize(receipts.dropna(subset="event_id"))
+            browser = narrow_to_stored(history.browser.dropna(subset="event_id"), receipts.select("event_id"))
+            return {BROWSER: materialize(browser), LOCATION: receipts}
+
+        purchases, devices = run_together(spark, find_purchases, lambda: materialize(_chosen(history.device, DEVICE)))
+        self.history = history.replacing({DEVICE: devices})
+        self._purchase_history = self.history.replacing(purchases)
+        self.raw, self.purchases = _state(self.history, "after"), _state(self._purchase_history, "after")
+
+    @cached_property
+    def buyers(self) -> DataFrame:
+        """Each buyer's last purchase on both sides, as ``last_before`` and ``last_after``."""
+        bought, turn = self._purchase_history, nulls_last(JOURNEY_ORDER)
+        paid = bought.location.groupBy("event_id").agg(*(F.bool_or(side).alias(f"paid_{side}") for side in _SIDES))
+        in_click = (F.max(F.when(F.expr(f"{side} AND paid_{side}"), turn)).alias(f"last_{side}") for side in _SIDES)
+        return materialize(
+            lookup(bought.browser, paid, bought.hot_events)
+            .groupBy("click_id")
+            .agg(*in_click)
+            .join(narrow_to_stored(bought.device, bought.browser.select("click_id")), "click_id")
+            .groupBy("user_custom_id")
+            .agg(*(F.expr(f"max(if({side}, last_{side}, NULL)) AS last_{side}") for side in _SIDES))
         )
-        self.raw = now.replacing({DEVICE: devices})
-        self.purchases = self.raw.replacing(purchases)
 
-    def events_of(self, users: DataFrame, hours: DataFrame | None = None) -> DataFrame:
-        """The history's events in the clicks of stored ``users``, each with its device type and its user's columns."""
-        clicks = materialize(lookup_narrowed(self.raw.device, users, self.raw.hot_users, nulls_match=True))
-        browser = narrow_to_stored(self._history.browser, clicks.select("click_id"))
-        events = self._history.replacing({BROWSER: browser}).events
-        events = events if hours is None else _in_hours(events, hours)
-        return lookup(events, broadcast_if_small(clicks), self._hot_clicks)
+    def shifted_clicks(self) -> DataFrame:
+        """The clicks of the ``buyers`` whose last purchase changed, with both of those purchases."""
+        clicks = self._clicks_of(materialize(self.buyers.where("NOT last_before <=> last_after")))
+        return materialize(clicks.where("before").select("click_id", "last_before", "last_after"))
+
+    def events_of(self, users: DataFrame, hours: DataFrame) -> DataFrame:
+        """The history's events of some hours in the clicks of stored ``users``, each with its device type and user."""
+        clicks = materialize(self._clicks_of(users).drop(*_SIDES))
+        browser = narrow_to_stored(self.history.browser, clicks.select("click_id"))
+        events = _in_hours(self.history.replacing({BROWSER: browser}).events, hours)
+        return _with_clicks(self.history, events, clicks)
 
     def partners(self, browser: DataFrame, table: RawTable) -> DataFrame:
-        return _partners(self._history, browser, table).where("after")
+        return _partners(self.history, browser, table).where("after")
 
     def with_pages(self, browser: DataFrame) -> Clickstream:
         return self.raw.replacing({BROWSER: browser, LOCATION: self.partners(browser, LOCATION)})
 
+    def _clicks_of(self, users: DataFrame) -> DataFrame:
+        return lookup_narrowed(self.raw.device, users, self.raw.hot_users, nulls_match=True)
+
 
 def _merge(mart: Mart, table: Table, touch: _Touch, present: _Present | None, load: int) -> None:
     if mart is SOURCE_USERS:
@@ -195,46 +239,50 @@ def _deciding_visits(touch: _Touch, present: _Present) -> DataFrame:
 
 
 def _count_leading_pages(touch: _Touch, present: _Present) -> Mapping[str, DataFrame]:
-    """The mart, before and after, over the views whose credit may differ. A key may have several rows.
-
-    Besides the touched views, those are the views of any age that lie between their user's old and new last purchase.
-    """
-    buyers = _last_purchases(touch, present)
-    shifts = materialize(buyers.where("NOT last_before <=> last_after"))
-    credits = {f"credited_{side}": F.expr(f"coalesce(turn <= last_{side}, false)") for side in _SIDES}
-    passed = materialize(
-        present.events_of(shifts)
-        .withColumn("turn", nulls_last(JOURNEY_ORDER))
-        .withColumns(credits)
-        .where("credited_before != credited_after")
-        .select(*present.raw.browser.columns, "device_type", *credits)
-    )
-    pairs = present.with_pages(passed.where("before AND after")).pairs("page_url_path", where=is_product_page())
-    others = touch.untouched(pairs).withColumnRenamed("page_url_path", "page_url")
+    """The mart, before and after, over the touched views."""
 
     def count(side: str, raw: Clickstream) -> DataFrame:
-        last = buyers.selectExpr("user_custom_id", f"last_{side} AS last_purchase")
-        touched = definitions.count_leading_views(raw, definitions.journey_views(raw, is_product_page()), last)
-        return touched.unionByName(definitions.count_page_views(others.where(f"credited_{side}")))
+        last = present.buyers.selectExpr("user_custom_id", f"last_{side} AS last_purchase")
+        return definitions.count_leading_views(raw, definitions.journey_views(raw, is_product_page()), last)
 
     return {side: count(side, raw) for side, raw in touch.sides.items()}
 
 
-def _last_purchases(touch: _Touch, present: _Present) -> DataFrame:
-    """Each buyer's last purchase on both sides, as ``last_before`` and ``last_after``."""
-    untouched = touch.untouched(present.purchases.browser).withColumn("turn", nulls_last(JOURNEY_ORDER))
-    found = {"both": definitions.last_purchases(untouched, present.raw.device)}
-    for side, raw in touch.sides.items():
-        found[side] = definitions.last_purchases(definitions.journey_views(raw, is_purchase()), raw.devices)
-    last = (F.expr(f"max(if(side IN ('both', '{side}'), last_purchase, NULL)) AS last_{side}") for side in _SIDES)
-    return materialize(stack(found, "side").groupBy("user_custom_id").agg(*last))
-
+def _touched_rows(history: Clickstream, clicks: DataFrame, events: DataFrame, shifted: DataFrame | None) -> DataFrame:
+    """From one scan, the browser rows that came or went, those of stored ``clicks`` and ``events``, and a few others.
 
-def _moved_clicks(history: Clickstream, changes: Clickstream, table: RawTable) -> DataFrame:
-    """The clicks whose least row changed, including those that gained their first row or lost their last."""
-    old, new = (F.min(F.when(F.col(side), nulls_last(_CHOICES[table]))) for side in _SIDES)
-    rows = narrow_to_stored(history.table(table), _distinct(changes.table(table), "click_id"))
-    return rows.groupBy("click_id").agg(old.eqNullSafe(new).alias("same")).where("NOT same")
+    Of ``shifted`` clicks come the rows of any age that lie between their user's old and new last purchase.
+    """
+    rows = flag_likely(flag_likely(history.browser, clicks, "click_moved"), events, "page_changed")
+    touched = F.expr("before != after OR (after AND (click_moved OR page_changed))")
+    if shifted is not None:
+        rows = flag_likely(rows, shifted.select("click_id"), "shifted").where(touched | F.expr("after AND shifted"))
+        rows = _with_clicks(history, rows, shifted, "left").withColumn("turn", nulls_last(JOURNEY_ORDER))
+        was_credited, is_credited = (F.expr(f"coalesce(turn <= last_{side}, false)") for side in _SIDES)
+        touched |= was_credited != is_credited
+    return rows.where(touched).select(*history.browser.columns)
+
+
+def _with_clicks(history: Clickstream, browser: DataFrame, clicks: DataFrame, how: str = "inner") -> DataFrame:
+    """Join some of the history's browser rows to stored clicks. Hot clicks are searched for only before a shuffle."""
+    if is_small(clicks):
+        return browser.join(F.broadcast(clicks), "click_id", how)
+    return lookup(browser, clicks, history.hot_clicks, how)
+
+
+def _chosen(rows: DataFrame, table: RawTable) -> DataFrame:
+    """Each click's least row on either side, flagged ``before`` and ``after``. It is one row unless it changed."""
+    choice = _CHOICES[table]
+    old, new = (F.min(F.when(F.col(side), nulls_last(choice))) for side in _SIDES)
+    sides = "stack(2, old, true, old <=> new, if(old <=> new, NULL, new), false, true) AS (least, before, after)"
+    return (
+        rows.where("click_id IS NOT NULL")
+        .groupBy("click_id")
+        .agg(old.alias("old"), new.alias("new"))
+        .selectExpr("click_id", sides)
+        .where("least IS NOT NULL")
+        .select("click_id", *(f"least.{column}" for column in choice), *_SIDES)
+    )
 
 
 def _partners(raw: Clickstream, browser: DataFrame, table: RawTable) -> DataFrame:
